@@ -1,105 +1,107 @@
-"""Random forests on MLlib. The 0/1 label is regressed, so the trees' mean prediction is a click probability."""
+"""Random forests on MLlib. The 0/1 label is regressed, so the trees' mean prediction is a click probability.
+
+MLlib keeps a weight per row and tree and visits every row at every level. So the rows with equal bins are dealt at
+random into a few bundles, and MLlib gets each bundle as one weighted point. Splits gain exactly what they would on the
+bundle's rows, and the number of points stops growing with the log.
+"""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.clicks import click_rate, summed
-from clicklens.functions.numbers import fill_missing
+from clicklens.functions.numbers import total
+from clicklens.models.binning import Bins, learn_bins
 from clicklens.models.splits import ROOT, Split, leaf_rule, leaves_of
-from clicklens.operators.encoding import Features, factor_values, level_number
-from clicklens.operators.sampling import DEFAULT_SEED
-from clicklens.storage import read_document, shared_folder, small_frame, write_document
+from clicklens.operators.encoding import Features
+from clicklens.operators.sampling import DEFAULT_SEED, lot
+from clicklens.storage import materialize, read_document, shared_folder, small_frame, write_document
 
 TREES = 50
 # Each tree draws this share of the rows without replacement: as many distinct rows as a bootstrap sample holds.
 ROW_SHARE = 0.632
 MIN_LEAF_ROWS = 5
 DEFAULT_DEPTH = 6
-MIN_BINS = 64
-# A factor's rarer levels beyond these many are treated as one level, together with those that training never saw.
-MAX_LEVELS = 255
-ROWS_PER_TASK = (20_000, 2_000_000)
+
+BUNDLES = 4
+MIN_POINTS_PER_TASK = 20_000
+MAX_POINTS_PER_TASK = 1_000_000
+
+_LEAF_SCHEMA = "tree_id int, leaf_id bigint, leaf_rule string, prediction double"
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest with the factor levels that it learned. Without training rows there is no ``model``."""
+    """A fitted forest with the bins and levels that it learned. Without training rows there is no ``model``."""
 
     spark: SparkSession
-    features: Features
-    levels: Mapping[str, Sequence[int]]
+    bins: Bins
     row_count: int
     model: RandomForestRegressionModel | None
 
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
-        """Add the trees' mean prediction, or 0 if there is none. Missing features count as -1."""
+        """Add the trees' mean prediction, or 0 if there is none."""
         if self.model is None:
             return rows.withColumn(name, F.lit(0.0))
-        predicted = self.model.transform(_with_vector(rows, self.features, self.levels))
+        predicted = self.model.transform(_with_vector(self.bins.add_to(rows), self.bins))
         return predicted.select(*rows.columns, F.col("_prediction").alias(name)).fillna(0.0, name)
 
     def importance(self) -> DataFrame:
         """Each feature's share of the squared error that splits removed, over all trees, and its rank by that."""
-        removed = dict.fromkeys(self.features.names, 0.0)
+        removed = dict.fromkeys(self.bins.features, 0.0)
         for nodes in self._trees.values():
-            for node in nodes.values():
-                if node.leftChild >= 0:
-                    removed[self.features.names[node.featureIndex]] += node.gain * node.rawCount
+            for node in filter(_is_split, nodes.values()):
+                removed[self.bins.features[node.featureIndex]] += node.gain * node.weight
         overall = sum(removed.values()) or 1.0
         ranked = sorted(removed, key=lambda feature: (-removed[feature], feature))
         return small_frame(
             self.spark,
-            [(feature, self.row_count, removed[feature] / overall, rank) for rank, feature in enumerate(ranked, start=1)],
+            [(name, self.row_count, removed[name] / overall, rank) for rank, name in enumerate(ranked, start=1)],
             "feature string, row_count bigint, importance double, importance_rank int",
         )
 
     def leaf_summary(self, rows: DataFrame, label: str) -> DataFrame:
-        """Per tree and leaf of a forest on numeric features: its rule and prediction, and the given rows that reach it."""
-        if self.features.factors:
+        """Per tree and leaf: its rule and prediction, and the rows, clicks and click rate of the given rows in it.
+
+        The forest's features must be numeric, and the rules speak of rows in which none is missing.
+        """
+        if self.bins.levels:
             raise ValueError("Leaf rules are only available for numeric features")
-        leaves = small_frame(
-            self.spark,
-            [(tree_no, *leaf) for tree_no, nodes in self._trees.items() for leaf in self._describe_leaves(nodes)],
-            "tree_no int, leaf_no int, leaf_id bigint, leaf_rule string, prediction double",
-        )
-        cells = rows.groupBy(*self.features.names).agg(F.count("*").alias("row_count"), F.sum(label).alias("clicks"))
         if self.model is None:
-            routed = cells.withColumn("_leaves", F.array().cast("array<int>"))
-        else:
-            routed = self.model.transform(_with_vector(cells, self.features, {}), {self.model.leafCol: "_leaves"})
-            routed = routed.withColumn("_leaves", vector_to_array(F.col("_leaves")).cast("array<int>"))
-        return (
-            routed.select(F.posexplode_outer("_leaves").alias("tree_no", "leaf_no"), "row_count", "clicks")
-            .groupBy("tree_no", "leaf_no")
+            return small_frame(self.spark, [], f"{_LEAF_SCHEMA}, row_count bigint, clicks bigint, click_rate double")
+        leaves = [leaf for tree_no, nodes in self._trees.items() for leaf in self._describe_leaves(tree_no + 1, nodes)]
+        counts = [F.count("*").alias("row_count"), F.sum(label).alias("clicks")]
+        cells = self.bins.add_to(rows).groupBy(*self.bins.columns).agg(*counts)
+        reached = (
+            self.model.transform(_with_vector(cells, self.bins), {self.model.leafCol: "leaves"})
+            .select(F.posexplode(vector_to_array(F.col("leaves"))).alias("tree_no", "leaf_no"), "row_count", "clicks")
+            .groupBy((F.col("tree_no") + 1).alias("tree_id"), F.col("leaf_no").cast("int").alias("leaf_no"))
             .agg(*summed("row_count", "clicks"))
-            .join(leaves, ["tree_no", "leaf_no"])
-            .select(
-                (F.col("tree_no") + 1).alias("tree_id"),
-                *("leaf_id", "leaf_rule", "prediction", "row_count", "clicks"),
-                click_rate("row_count").alias("click_rate"),
-            )
+        )
+        return (
+            small_frame(self.spark, leaves, f"{_LEAF_SCHEMA}, leaf_no int")
+            .join(reached, ["tree_id", "leaf_no"])
+            .drop("leaf_no")
+            .withColumn("click_rate", click_rate("row_count"))
         )
 
     def save(self, path: str) -> None:
         if self.model is not None:
             self.model.write().overwrite().save(f"{path}/trees")
-        inputs = {"numeric": self.features.numeric, "levels": self.levels, "row_count": self.row_count}
-        write_document(self.spark, f"{path}/inputs", inputs)
+        write_document(self.spark, f"{path}/inputs", {"bins": asdict(self.bins), "row_count": self.row_count})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         inputs = read_document(spark, f"{path}/inputs")
-        features = Features(tuple(inputs["numeric"]), tuple(inputs["levels"]))
         model = RandomForestRegressionModel.load(f"{path}/trees") if inputs["row_count"] else None
-        return cls(spark, features, inputs["levels"], inputs["row_count"], model)
+        return cls(spark, Bins(**inputs["bins"]), inputs["row_count"], model)
 
     @cached_property
     def _trees(self) -> dict[int, dict[int, Row]]:
@@ -108,7 +110,8 @@ class Forest:
             return {}
         folder = shared_folder(self.spark).new_scratch_folder() / "forest"
         self.model.save(str(folder))
-        saved = self.spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*", "nodeData.split.*")
+        weight = F.col("nodeData.impurityStats")[0].alias("weight")
+        saved = self.spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*", "nodeData.split.*", weight)
         trees, numbers = defaultdict(dict), {}
         # Saved ids run in pre-order, so a parent comes before its children.
         for node in sorted(saved.drop("split", "impurityStats").collect()):
@@ -117,14 +120,14 @@ class Forest:
             numbers[node.treeID, node.leftChild], numbers[node.treeID, node.rightChild] = 2 * number, 2 * number + 1
         return trees
 
-    def _describe_leaves(self, nodes: Mapping[int, Row]) -> list[tuple]:
-        splits = {
-            number: Split(self.features.names[node.featureIndex], node.leftCategoriesOrThreshold[0])
-            for number, node in nodes.items()
-            if node.leftChild >= 0
-        }
+    def _describe_leaves(self, tree_id: int, nodes: Mapping[int, Row]) -> list[tuple]:
+        def as_split(node: Row) -> Split:
+            feature, last_left_bin = self.bins.features[node.featureIndex], int(node.leftCategoriesOrThreshold[0])
+            return Split(feature, [float("-inf"), *self.bins.thresholds[feature]][last_left_bin], nulls_left=True)
+
+        splits = {number: as_split(node) for number, node in nodes.items() if _is_split(node)}
         return [
-            (leaf_no, leaf, leaf_rule(splits, leaf), nodes[leaf].prediction)
+            (tree_id, leaf, leaf_rule(splits, leaf), nodes[leaf].prediction, leaf_no)
             for leaf_no, leaf in enumerate(leaves_of(splits))
         ]
 
@@ -133,55 +136,50 @@ def fit_forest(
     rows: DataFrame, key: str, label: str, features: Features, *, depth: int = DEFAULT_DEPTH, seed: int = DEFAULT_SEED
 ) -> Forest:
     """Fit a forest to rows with a unique ``key`` and a 0/1 label. ``rows`` is read more than once."""
-    spark = rows.sparkSession
-    row_count = rows.count()
-    # MLlib refuses a factor with more levels than there are rows, and one level is kept for unseen values.
-    levels = _commonest_levels(rows, features.factors, min(MAX_LEVELS, row_count - 1))
+    spark, bins = rows.sparkSession, learn_bins(rows, label, features)
+    point_key = [*bins.columns, "bundle"]
+    points = materialize(
+        bins.add_to(rows)
+        .withColumn("bundle", F.pmod(lot(key, seed, "bundle"), BUNDLES))
+        .groupBy(*point_key)
+        .agg(F.count("*").alias("weight"), F.avg(label).alias("click_share"))
+    )
+    point_count, row_count = points.agg(F.count("*"), total("weight")).first()
     if not row_count:
-        return Forest(spark, features, levels, 0, None)
-
-    # MLlib draws rows by their place in a partition. A fixed order lets a recomputed partition draw the same ones.
-    fewest, most = ROWS_PER_TASK
-    tasks = max(min(spark.sparkContext.defaultParallelism, row_count // fewest + 1), row_count // most + 1)
-    ordered = rows.select(key, label, *features.names).repartition(tasks, key).sortWithinPartitions(key)
+        return Forest(spark, bins, 0, None)
+
+    most_bins = 1 + max(map(len, [*bins.thresholds.values(), *bins.levels.values()]))
+    if point_count < most_bins:
+        # MLlib refuses a factor that has more levels than there are points. Weightless copies change no split.
+        points = points.union(points.withColumn("weight", F.lit(0)))
+    # MLlib draws points by their place in a partition. A fixed order lets a recomputed partition draw the same ones.
+    busy_cores = min(spark.sparkContext.defaultParallelism, point_count // MIN_POINTS_PER_TASK)
+    tasks = max(busy_cores, point_count // MAX_POINTS_PER_TASK + 1)
+    ordered = points.repartition(tasks, *point_key).sortWithinPartitions(*point_key, "weight")
     estimator = RandomForestRegressor(
         featuresCol="_vector",
-        labelCol=label,
+        labelCol="click_share",
+        weightCol="weight",
         predictionCol="_prediction",
         numTrees=TREES,
         bootstrap=False,
         subsamplingRate=ROW_SHARE,
         featureSubsetStrategy="onethird",
-        minInstancesPerNode=MIN_LEAF_ROWS,
+        minWeightFractionPerNode=min(MIN_LEAF_ROWS / row_count, 0.49),
         maxDepth=depth,
-        maxBins=max([MIN_BINS, *(len(values) + 1 for values in levels.values())]),
+        maxBins=max(most_bins, 2),
         seed=seed,
     )
-    return Forest(spark, features, levels, row_count, estimator.fit(_with_vector(ordered, features, levels)))
-
-
-def _commonest_levels(rows: DataFrame, factors: Sequence[str], count: int) -> dict[str, list[int]]:
-    if not factors:
-        return {}
-    filled = rows.select(*(fill_missing(F.col(name)).alias(name) for name in factors))
-    by_frequency = Window.partitionBy("feature").orderBy(F.desc("count"), "level_value")
-    commonest = (
-        factor_values(filled, factors)
-        .groupBy("feature", "level_value")
-        .count()
-        .withColumn("rank", F.row_number().over(by_frequency))
-        .where(F.col("rank") <= count)
-        .collect()
-    )
-    return {name: sorted(level.level_value for level in commonest if level.feature == name) for name in factors}
-
-
-def _with_vector(rows: DataFrame, features: Features, levels: Mapping[str, Sequence[int]]) -> DataFrame:
-    """Add MLlib's feature vector, in which factors are marked as unordered."""
-    inputs = [fill_missing(F.col(name)).cast("double").alias(f"_{name}") for name in features.numeric]
-    for name in features.factors:
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(levels[name]) + 1}}
-        number = level_number(fill_missing(F.col(name)), levels[name])
-        inputs.append(number.cast("double").alias(f"_{name}", metadata=nominal))
-    assembler = VectorAssembler(inputCols=[f"_{name}" for name in features.names], outputCol="_vector")
-    return assembler.transform(rows.select("*", *inputs))
+    return Forest(spark, bins, row_count, estimator.fit(_with_vector(ordered, bins)))
+
+
+def _is_split(node: Row) -> bool:
+    return node.leftChild >= 0
+
+
+def _with_vector(binned: DataFrame, bins: Bins) -> DataFrame:
+    """Add MLlib's feature vector of bin numbers, in which those of factors are marked as unordered."""
+    for name, column in zip(bins.features, bins.columns, strict=True):
+        if name in bins.levels:
+            binned = binned.withMetadata(column, {"ml_attr": {"type": "nominal", "num_vals": len(bins.levels[name]) + 1}})
+    return VectorAssembler(inputCols=bins.columns, outputCol="_vector").transform(binned)

@@ -21,14 +21,13 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.clicks import summed
 from clicklens.functions.numbers import constant_array
+from clicklens.models.binning import learn_bins
 from clicklens.models.splits import ROOT, Split, depth_of, leaf_rule, leaves_of, value_by_leaf
+from clicklens.operators.encoding import Features
 from clicklens.operators.metrics import label_counts
-from clicklens.operators.ordering import running_totals, with_slots
 from clicklens.operators.sampling import DEFAULT_SEED, fold_number
-from clicklens.storage import cached, materialize, read_document, small_frame, write_document
+from clicklens.storage import cached, read_document, small_frame, write_document
 
-# Bin edges lie at these many quantiles of the rows, and of the clicks, which are found where rows are scarce.
-QUANTILES = 32
 # Bounds the counts that one level returns: 128 nodes per tree, times the features, times their bins.
 MAX_DEPTH = 8
 MIN_LEAF_ROWS = 20
@@ -186,10 +185,7 @@ class _Sapling(NamedTuple):
 
 @dataclass(frozen=True)
 class _BinnedRows:
-    """Label counts per ``fold`` and array of ``bins``.
-
-    Bin 0 of a feature holds its nulls, and bin b its values up to ``thresholds[feature][b - 1]``.
-    """
+    """Label counts per ``fold`` and array of ``bins``, with the thresholds at which each feature's bins end."""
 
     cells: DataFrame
     thresholds: dict[str, list[float]]
@@ -282,39 +278,7 @@ class _BinnedRows:
 
 @contextmanager
 def _binned(rows: DataFrame, label: str, features: Sequence[str], fold: Column) -> Iterator[_BinnedRows]:
-    numbers = rows.select(label, fold.alias("fold"), *(F.col(name).cast("double") for name in features))
-    edges = _quantile_edges(numbers, label, features)
-    searches = {f"_slot_{name}": (F.col(name), constant_array(edges[name])) for name in features}
-    slotted = with_slots(numbers, searches, max(map(len, edges.values())))
-    bins = [F.when(F.col(name).isNull(), 0).otherwise(F.col(f"_slot_{name}") + 1).alias(name) for name in features]
-    merged = slotted.groupBy("fold", *bins).agg(*label_counts(label))
-    with cached(merged) as cells:
-        yield _BinnedRows(
-            cells.select("fold", F.array(*features).alias("bins"), "clicks", "non_clicks"),
-            {name: [*edges[name], math.inf] for name in features},
-        )
-
-
-def _quantile_edges(numbers: DataFrame, label: str, features: Sequence[str]) -> dict[str, list[float]]:
-    """Each feature's exact quantiles, by rows and by clicks; all its values if it has no more than that."""
-    values = materialize(
-        numbers.unpivot([label], list(features), "feature", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("feature", "value")
-        .agg(F.count("*").alias("rows"), F.count_if(F.col(label) == 1).alias("clicks"))
-    )
-    overall = values.groupBy("feature").agg(
-        F.sum("rows").alias("all_rows"), F.sum("clicks").alias("all_clicks"), F.count("*").alias("all_values")
-    )
-    summed_up = running_totals(values, ["value"], {"rows_so_far": F.col("rows"), "clicks_so_far": F.col("clicks")}, ["feature"])
-
-    def reaches_quantile(weight: str) -> Column:
-        def quantiles_within(amount: Column) -> Column:
-            return F.floor(F.try_divide(amount * QUANTILES, f"all_{weight}"))
-
-        so_far = F.col(f"{weight}_so_far")
-        return quantiles_within(so_far) > quantiles_within(so_far - F.col(weight))
-
-    is_edge = reaches_quantile("rows") | reaches_quantile("clicks") | (F.col("all_values") <= 2 * QUANTILES)
-    found = sorted(summed_up.join(F.broadcast(overall), "feature").where(is_edge).select("value", "feature").collect())
-    return {name: [value for value, feature in found if feature == name] for name in features}
+    bins = learn_bins(rows, label, Features(tuple(features)))
+    with cached(bins.add_to(rows).groupBy(fold.alias("fold"), *bins.columns).agg(*label_counts(label))) as cells:
+        packed = cells.select("fold", F.array(*bins.columns).alias("bins"), "clicks", "non_clicks")
+        yield _BinnedRows(packed, bins.thresholds)

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.members import Members, passes, place_in
-from clicklens.operators.ordering import rank_rows
-from clicklens.storage import materialize
+from clicklens.operators.ordering import running_totals
 
 
 def with_mean(totals: DataFrame, measure: str) -> DataFrame:
@@ -54,7 +53,6 @@ def pick_lists(rows: DataFrame, choices: Mapping[str, Members]) -> DataFrame:
         )
         for name in choices
     ]
-    members = materialize(rows.select(F.inline(F.array(*offers))).where("is_offered").drop("is_offered").distinct())
-    null_last = [F.col("member").isNull().cast("int"), F.coalesce("member", F.lit(0))]
-    ranked = rank_rows(members, null_last, "sort_rank", by=["dimension"])
+    members = rows.select(F.inline(F.array(*offers))).where("is_offered").drop("is_offered").distinct()
+    ranked = running_totals(members, [F.asc_nulls_last("member")], {"sort_rank": F.lit(1)}, by=["dimension"])
     return ranked.withColumn("sort_rank", F.col("sort_rank").cast("int"))

@@ -3,9 +3,12 @@
 Spark merges equal points and condenses them into a grid of bounded size. Starting centres, and k if it is open, are
 worked out on that summary, where iterations cost nothing. Lloyd's iterations then run on Spark over all points until
 no centre moves, which from such a start takes few passes.
+
+A point's coordinates are given as column names or SQL expressions. Rows with a null coordinate are left out.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,18 +28,56 @@ SPREAD_OUT_STARTS = 10
 class Clusters:
     """Cluster centres in ascending order, one per row; cluster ids count them from 1."""
 
+    coordinates: Sequence[str]
     centres: np.ndarray
 
-    def cluster_id(self, coordinates: Sequence[Column]) -> Column:
-        """The id of the nearest centre, the lower one on a tie."""
-        if not len(self.centres):
-            return F.lit(None).cast("int")
-        distances = _squared_distances(coordinates, self.centres)
-        return F.array_position(distances, F.array_min(distances)).cast("int")
+    def cluster_id(self) -> Column:
+        """The id of a row's nearest centre, the lower one on a tie; null if a coordinate is null."""
+        distances = _squared_distances(self.coordinates, self.centres)
+        return F.expr(f"int(array_position({distances}, array_min({distances})))")
 
     def centre(self, cluster_id: Column, axis: int = 0) -> Column:
         """One coordinate of a cluster's centre; null for an id that is no cluster's."""
-        return F.get(constant_array(self.centres[:, axis]), cluster_id - 1)
+        return F.get(constant_array(centre[axis] for centre in self.centres), cluster_id - 1)
+
+
+def fit_kmeans(rows: DataFrame, coordinates: Sequence[str], k: int, *, tolerance: float = 0, seed: int = 1) -> Clusters:
+    """Find k clusters, or one per distinct point if there are fewer.
+
+    A centre that moves by no more than ``tolerance`` along any axis counts as standing still.
+    """
+    if k < 1:
+        raise ValueError(f"There must be at least one cluster, got {k}")
+    with _distinct_points(rows, coordinates) as points:
+        if not points.size:
+            return Clusters(coordinates, np.empty(0))
+        summary, random = points.summary(), np.random.default_rng(seed)
+        starts = [summary.even_start(k), *(summary.spread_out_start(k, random) for _ in range(SPREAD_OUT_STARTS))]
+        best = min((_lloyd(summary, start, k, tolerance) for start in starts), key=lambda fit: fit.squared_error)
+        return Clusters(coordinates, _lloyd(points, best.means, k, tolerance).means)
+
+
+def fit_kmeans_choosing_k(
+    rows: DataFrame, coordinates: Sequence[str], *, max_k: int = 12, max_unexplained: float = 0.5
+) -> Clusters:
+    """Find clusters, taking as k the first peak of the Calinski-Harabasz index from 2 upwards.
+
+    A k that leaves more than ``max_unexplained`` of the variance within clusters is passed over.
+    """
+    with _distinct_points(rows, coordinates) as points:
+        if not points.size:
+            return Clusters(coordinates, np.empty(0))
+        summary = points.summary()
+        chosen, chosen_index = _lloyd(summary, summary.even_start(1), 1), 0.0
+        variance = chosen.squared_error
+        for k in range(2, min(max_k, summary.size) + 1):
+            fit = _lloyd(summary, summary.even_start(k), k)
+            between = (variance - fit.squared_error) / (k - 1) * (summary.weights.sum() - k)
+            index = between / max(fit.squared_error, variance * 1e-15)
+            if index <= chosen_index and chosen.squared_error <= max_unexplained * variance:
+                break
+            chosen, chosen_index = fit, index
+        return Clusters(coordinates, _lloyd(points, chosen.means, len(chosen.means)).means)
 
 
 class _Assignment(NamedTuple):
@@ -44,24 +85,28 @@ class _Assignment(NamedTuple):
 
     means: np.ndarray
     squared_error: float
-    farthest_point: np.ndarray | None
+    find_farthest_point: Callable[[], np.ndarray]
 
 
 @dataclass(frozen=True)
 class _Summary:
-    """The mean and the weight of the points in each occupied cell of a grid."""
+    """The mean and weight of the points in each occupied grid cell, by ascending sum of coordinates."""
 
     points: np.ndarray
     weights: np.ndarray
 
+    @property
+    def size(self) -> int:
+        return len(self.points)
+
     def assign(self, centres: np.ndarray) -> _Assignment:
         distances = self._distances(centres)
         gaps = distances.min(axis=1)
-        farthest = self.points[gaps.argmax()] if gaps.max() > 0 else None
-        return _Assignment(self._means(distances.argmin(axis=1)), float(self.weights @ gaps), farthest)
+        means = self._means(distances.argmin(axis=1))
+        return _Assignment(means, float((self.weights * gaps).sum()), lambda: self.points[gaps.argmax()])
 
     def even_start(self, k: int) -> np.ndarray:
-        """The means of k equally heavy groups along the sum of the coordinates."""
+        """The means of k equally heavy runs of cells."""
         weight_before = np.cumsum(self.weights) - self.weights
         return self._means((weight_before * k // self.weights.sum()).astype(int))
 
@@ -69,7 +114,7 @@ class _Summary:
         """The k-means++ start: each centre is drawn by its squared distance from those before it."""
         centres, odds = [], self.weights
         while len(centres) < k and odds.sum() > 0:
-            centres.append(self.points[random.choice(len(odds), p=odds / odds.sum())])
+            centres.append(self.points[random.choice(self.size, p=odds / odds.sum())])
             odds = self.weights * self._distances(np.array(centres)).min(axis=1)
         return np.array(centres)
 
@@ -82,108 +127,65 @@ class _Summary:
         return sums[weights > 0] / weights[weights > 0, None]
 
 
-def fit_kmeans(rows: DataFrame, coordinates: Sequence[Column], k: int, seed: int = 1) -> Clusters:
-    """Find k clusters, or one per distinct point if there are fewer. Rows with a null coordinate are left out."""
-
-    def best_start(summary: _Summary) -> np.ndarray:
-        random = np.random.default_rng(seed)
-        starts = [summary.even_start(k), *(summary.spread_out_start(k, random) for _ in range(SPREAD_OUT_STARTS))]
-        return min((_lloyd(summary.assign, start, k) for start in starts), key=lambda fit: fit.squared_error).means
-
-    return _fit(rows, coordinates, best_start, k)
-
+class _Points:
+    """All distinct points with their ``weight``, on the executors."""
 
-def fit_kmeans_choosing_k(
-    rows: DataFrame, coordinates: Sequence[Column], max_k: int = 12, max_unexplained: float = 0.5
-) -> Clusters:
-    """Find clusters, taking as k the first peak of the Calinski-Harabasz index from 2 upwards.
+    def __init__(self, points: DataFrame, axes: Sequence[str]):
+        self._points, self._axes = points, axes
+        self._mean = F.expr(f"array({', '.join(f'sum({axis} * weight) / sum(weight)' for axis in axes)}) AS mean")
+        extent = points.agg(F.count("*"), F.array(*map(F.min, axes)), F.array(*map(F.max, axes))).first()
+        self.size, self._lows, self._highs = extent
 
-    A k that leaves more than ``max_unexplained`` of the variance within clusters is passed over.
-    """
-
-    def first_peak(summary: _Summary) -> np.ndarray:
-        chosen, chosen_index = _lloyd(summary.assign, summary.even_start(1), 1), 0.0
-        variance = chosen.squared_error
-        for k in range(2, min(max_k, len(summary.points)) + 1):
-            fit = _lloyd(summary.assign, summary.even_start(k), k)
-            between = (variance - fit.squared_error) / (k - 1) * (summary.weights.sum() - k)
-            index = between / max(fit.squared_error, variance * 1e-15)
-            if index <= chosen_index and chosen.squared_error <= max_unexplained * variance:
-                break
-            chosen, chosen_index = fit, index
-        return chosen.means
+    def summary(self) -> _Summary:
+        steps = int(MAX_SUMMARY_CELLS ** (1 / len(self._axes))) - 1
+        cell = [
+            F.floor((F.col(axis) - low) / (high - low or 1.0) * steps)
+            for axis, low, high in zip(self._axes, self._lows, self._highs, strict=True)
+        ]
+        cells = self._points.groupBy(*cell).agg(self._mean, F.sum("weight").alias("weight")).toArrow()
+        means = np.stack(cells["mean"].to_numpy())
+        order = np.lexsort([*means.T, means.sum(axis=1)])
+        return _Summary(means[order], cells["weight"].to_numpy()[order].astype(float))
 
-    return _fit(rows, coordinates, first_peak, None)
+    def assign(self, centres: np.ndarray) -> _Assignment:
+        measured = self._points.selectExpr("*", f"{_squared_distances(self._axes, centres)} AS distances")
+        measured = measured.selectExpr("*", "array_min(distances) AS gap")
+        nearest, squared_error = F.expr("array_position(distances, gap)"), F.expr("sum(gap * weight) AS squared_error")
+        clusters = sorted(measured.groupBy(nearest).agg(self._mean, squared_error).collect())
+        return _Assignment(
+            np.array([cluster.mean for cluster in clusters]),
+            sum(cluster.squared_error for cluster in clusters),
+            lambda: np.array(measured.orderBy(F.desc("gap"), *self._axes).select(*self._axes).first()),
+        )
 
 
-def _fit(
-    rows: DataFrame, coordinates: Sequence[Column], start: Callable[[_Summary], np.ndarray], k: int | None
-) -> Clusters:
+@contextmanager
+def _distinct_points(rows: DataFrame, coordinates: Sequence[str]) -> Iterator[_Points]:
     axes = [f"x{axis}" for axis in range(len(coordinates))]
-    located = rows.select(*(value.cast("double") for value in coordinates)).toDF(*axes).dropna()
+    located = rows.selectExpr(*(f"double({value})" for value in coordinates)).toDF(*axes).dropna()
     with cached(located.groupBy(*axes).agg(F.count("*").alias("weight"))) as points:
-        summary = _summarize(points, axes)
-        if summary is None:
-            return Clusters(np.empty((0, len(axes))))
-        centres = start(summary)
-        return Clusters(_lloyd(lambda centres: _assign(points, axes, centres), centres, k or len(centres)).means)
+        yield _Points(points, axes)
 
 
-def _lloyd(assign: Callable[[np.ndarray], _Assignment], centres: np.ndarray, k: int) -> _Assignment:
+def _lloyd(points: _Points | _Summary, centres: np.ndarray, k: int, tolerance: float = 0) -> _Assignment:
     """Move centres to their clusters' means until none moves. A missing cluster restarts at the worst-served point."""
     for _ in range(MAX_ITERATIONS):
         centres = np.unique(centres, axis=0)
-        fit = assign(centres)
-        if len(fit.means) < k and fit.farthest_point is not None:
-            centres = np.vstack([fit.means, fit.farthest_point])
-        elif fit.means.shape == centres.shape and np.allclose(fit.means, centres, rtol=1e-12, atol=1e-12):
+        fit = points.assign(centres)
+        if len(fit.means) < min(k, points.size):
+            centres = np.vstack([fit.means, fit.find_farthest_point()])
+        elif fit.means.shape == centres.shape and np.allclose(fit.means, centres, rtol=1e-12, atol=tolerance):
             break
         else:
             centres = fit.means
     return fit
 
 
-def _squared_distances(coordinates: Sequence[Column], centres: np.ndarray) -> Column:
-    def squared_distance(centre: np.ndarray) -> Column:
-        gaps = [value - float(at) for value, at in zip(coordinates, centre, strict=True)]
-        return sum(gap * gap for gap in gaps)
-
-    return F.array(*map(squared_distance, centres))
-
+def _squared_distances(coordinates: Sequence[str], centres: np.ndarray) -> str:
+    """SQL for the array of a point's squared distances to the centres."""
 
-def _weighted_means(axes: Sequence[str]) -> list[Column]:
-    return [(F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")).alias(axis) for axis in axes]
+    def squared_distance(centre: np.ndarray) -> str:
+        gaps = [f"(({value}) - double('{at}'))" for value, at in zip(coordinates, centre, strict=True)]
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-
-def _assign(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> _Assignment:
-    clusters = sorted(
-        points.withColumn("distances", _squared_distances([F.col(axis) for axis in axes], centres))
-        .withColumn("gap", F.array_min("distances"))
-        .groupBy(F.array_position("distances", F.col("gap")))
-        .agg(
-            F.array(*_weighted_means(axes)).alias("mean"),
-            F.sum(F.col("gap") * F.col("weight")).alias("squared_error"),
-            F.max(F.array("gap", *axes)).alias("farthest"),
-        )
-        .collect()
-    )
-    gap, *farthest = max(cluster.farthest for cluster in clusters)
-    return _Assignment(
-        np.array([cluster.mean for cluster in clusters]),
-        sum(cluster.squared_error for cluster in clusters),
-        np.array(farthest) if gap > 0 else None,
-    )
-
-
-def _summarize(points: DataFrame, axes: Sequence[str]) -> _Summary | None:
-    lows, highs = points.agg(F.array(*map(F.min, axes)), F.array(*map(F.max, axes))).first()
-    if lows[0] is None:
-        return None
-    steps = int(MAX_SUMMARY_CELLS ** (1 / len(axes))) - 1
-    cell = [
-        F.floor((F.col(axis) - low) / (high - low or 1.0) * steps)
-        for axis, low, high in zip(axes, lows, highs, strict=True)
-    ]
-    cells = points.groupBy(*cell).agg(*_weighted_means(axes), F.sum("weight").alias("weight")).toArrow().to_pandas()
-    cells = cells.assign(height=cells[axes].sum(axis=1)).sort_values(["height", *axes])
-    return _Summary(cells[axes].to_numpy(), cells["weight"].to_numpy(float))
+    return f"cast(array({', '.join(map(squared_distance, centres))}) AS array<double>)"

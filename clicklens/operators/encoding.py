@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.numbers import constant_array
 from clicklens.operators.joins import union_all
-from clicklens.operators.ordering import rank_rows, running_totals
+from clicklens.operators.ordering import number_rows, running_totals
 from clicklens.storage import materialize
 
 
@@ -35,8 +35,8 @@ class Features:
 
 
 def level_number(value: Column, levels: Sequence[int]) -> Column:
-    """A factor value's place among the learned levels, from 1, or 0 for a value that is not among them."""
-    return F.array_position(constant_array(levels, "bigint"), value.cast("bigint")).cast("int")
+    """A factor value's place among the learned levels, from 1, or 0 for any other value, null too."""
+    return F.coalesce(F.array_position(constant_array(levels, "bigint"), value.cast("bigint")).cast("int"), F.lit(0))
 
 
 def factor_values(rows: DataFrame, factors: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -58,7 +58,7 @@ def compare_levels(training: DataFrame, scoring: DataFrame, factors: Sequence[st
         F.count_if("is_training").alias("training_rows"), F.count_if(~F.col("is_training")).alias("scoring_rows")
     )
     is_unseen = (F.col("training_rows") == 0).cast("int")
-    counted = running_totals(materialize(levels), [is_unseen, "level_value"], {"seen": 1 - is_unseen}, by=["feature"])
+    counted = running_totals(levels, [is_unseen, "level_value"], {"seen": 1 - is_unseen}, by=["feature"])
     level_index = (F.col("seen") + is_unseen).cast("int").alias("level_index")
     return counted.select("feature", "level_value", level_index, "training_rows", "scoring_rows")
 
@@ -87,7 +87,7 @@ def sparse_design_matrix(rows: DataFrame, key: str, features: Features) -> DataF
 def _indicator_columns(values: DataFrame, features: Features) -> DataFrame:
     levels = materialize(values.distinct())
     baselines = levels.groupBy("factor_no").agg(F.min("level").alias("baseline"))
-    numbered = rank_rows(levels.join(baselines, "factor_no").where("level > baseline"), ["factor_no", "level"], "rank")
+    numbered = number_rows(levels.join(baselines, "factor_no").where("level > baseline"), "rank", ["factor_no", "level"])
     factor = F.get(F.lit(list(features.factors)), "factor_no")
     return materialize(
         numbered.select(

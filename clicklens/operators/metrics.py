@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.clicks import click_rate, cross_entropy
 from clicklens.functions.numbers import bin_lower_edge, bin_number, total
-from clicklens.operators.ordering import rank_rows, running_totals
-from clicklens.storage import materialize
+from clicklens.operators.joins import union_all
+from clicklens.operators.ordering import number_rows, running_totals
+from clicklens.storage import small_frame
 
 
 def _counts(label: str) -> list[Column]:
@@ -67,18 +68,15 @@ def calibration_bins(
     return bins.select(*by, "bin_no", lower_edge, "row_count", "clicks", "mean_score", rate)
 
 
-def score_levels(rows: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
-    """Store the ``clicks`` and ``non_clicks`` at each distinct score, named ``threshold``.
-
-    That is all that ranking metrics need, and a score that very many rows share shrinks before the shuffle.
-    """
-    return materialize(rows.groupBy(*by, F.col(score).cast("double").alias("threshold")).agg(*label_counts(label)))
+def _score_levels(rows: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """The labels at each distinct score. Ranking needs no more, and a very common score shrinks before the shuffle."""
+    return rows.groupBy(*by, F.col(score).cast("double").alias("threshold")).agg(*label_counts(label))
 
 
 def with_positives(levels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add to score levels the ``true_positives`` and ``false_positives`` that score at least the threshold."""
+    """Add to label counts per ``threshold`` the ``true_positives`` and ``false_positives`` at or above it."""
     sums = {"true_positives": F.col("clicks"), "false_positives": F.col("non_clicks")}
-    return running_totals(levels, [-F.col("threshold")], sums, by)
+    return running_totals(levels, [F.desc("threshold")], sums, by)
 
 
 def area_under_curve() -> Column:
@@ -87,45 +85,49 @@ def area_under_curve() -> Column:
     return F.try_divide(ranked_right, F.sum("clicks").cast("double") * F.sum("non_clicks"))
 
 
-def roc_curve(levels: DataFrame) -> DataFrame:
-    """The ROC curve of ungrouped :func:`score_levels`: point 0 at the origin, then one point per falling threshold."""
+def roc_curve(rows: DataFrame, label: str, score: str) -> DataFrame:
+    """The full ROC curve: point 0 at the origin, then one point per distinct score, falling."""
     counts = {"point_no": F.lit(1), "true_positives": F.col("clicks"), "false_positives": F.col("non_clicks")}
-    points = running_totals(levels, [-F.col("threshold")], counts).drop("clicks", "non_clicks")
-    origin = levels.sparkSession.range(1, numPartitions=1).select(*(F.col("id").alias(name) for name in counts))
-    return origin.unionByName(points, allowMissingColumns=True).select(
-        "point_no",
-        "threshold",
-        "true_positives",
-        "false_positives",
-        F.try_divide("true_positives", levels.agg(F.sum("clicks")).scalar()).alias("tpr"),
-        F.try_divide("false_positives", levels.agg(F.sum("non_clicks")).scalar()).alias("fpr"),
+    points = running_totals(_score_levels(rows, label, score), [F.desc("threshold")], counts)
+    origin = small_frame(rows.sparkSession, [(0, 0, 0)], ", ".join(f"{name} bigint" for name in counts))
+    return (
+        union_all([origin, points])
+        .withColumn("overall", rows.agg(F.struct(*label_counts(label))).scalar())
+        .select(
+            "point_no",
+            "threshold",
+            "true_positives",
+            "false_positives",
+            F.try_divide("true_positives", "overall.clicks").alias("tpr"),
+            F.try_divide("false_positives", "overall.non_clicks").alias("fpr"),
+        )
     )
 
 
-def score_quality(levels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group of :func:`score_levels`: ``row_count``, ``clicks``, ``non_clicks``, ``log_loss``, exact ``auc``, ``rmse``."""
-    clicks, non_clicks, score = F.col("clicks"), F.col("non_clicks"), F.col("threshold")
+def score_quality(rows: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per group: ``row_count``, ``clicks``, ``non_clicks``, ``log_loss``, the exact ``auc`` and ``rmse``."""
+    clicks, non_clicks, level = F.col("clicks"), F.col("non_clicks"), F.col("threshold")
 
     def mean(for_click: Column, for_non_click: Column) -> Column:
         return F.try_divide(F.sum(clicks * for_click + non_clicks * for_non_click), F.sum(clicks + non_clicks))
 
     return (
-        with_positives(levels, by)
+        with_positives(_score_levels(rows, label, score, by), by)
         .groupBy(*by)
         .agg(
             total(clicks + non_clicks).alias("row_count"),
             total(clicks).alias("clicks"),
             total(non_clicks).alias("non_clicks"),
-            mean(cross_entropy(F.lit(1), score), cross_entropy(F.lit(0), score)).alias("log_loss"),
+            mean(cross_entropy(F.lit(1), level), cross_entropy(F.lit(0), level)).alias("log_loss"),
             area_under_curve().alias("auc"),
-            F.sqrt(mean((1 - score) ** 2, score**2)).alias("rmse"),
+            F.sqrt(mean((1 - level) ** 2, level**2)).alias("rmse"),
         )
     )
 
 
 def gains_table(rows: DataFrame, label: str, score: str, key: str, groups: int = 10) -> DataFrame:
     """Cut rows into equal groups by falling score, ties by ``key``, and give each group's share of clicks and lift."""
-    ranked = rank_rows(rows.select(key, label, score), [-F.col(score), key], "rank")
+    ranked = number_rows(rows.select(key, label, score), "rank", order=[F.desc(score), key])
     group = F.call_function("div", (F.col("rank") - 1) * groups, F.lit(max(rows.count(), 1))) + 1
     gains = ranked.groupBy(group.cast("int").alias("group_no")).agg(*_counts(label), F.min(score).alias("min_score"))
 

@@ -1,6 +1,5 @@
 """Work that needs a global order, done without sending all rows through one task."""
 
-import math
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from functools import reduce
@@ -10,16 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklens.functions.numbers import constant_array
 from clicklens.session import task_count
 from clicklens.storage import materialize, small_frame
 
 ALL_ROWS = -1
 
-SLICES_PER_TASK = 4
-MIN_ROWS_PER_SLICE = 1_000
-SAMPLED_ROWS_PER_SLICE = 30
-
 HISTOGRAM_BITS = 12
 MAX_HISTOGRAM_ROWS = 1 << 20
 
@@ -28,102 +22,67 @@ MAX_MERGED_LIMIT = 2_000
 MAX_BROADCAST_FILES = 200_000
 
 
-def with_slots(rows: DataFrame, searches: Mapping[str, tuple[Column, Column]], edge_count: int) -> DataFrame:
-    """Add one column per search ``name: (value, edges)`` that counts the ascending edges below the value.
-
-    It is an unrolled binary search over arrays of at most ``edge_count`` elements, so the generated code stays small
-    however many edges there are. A null value has no edges below it.
-    """
-    rows = rows.withColumns({name: F.lit(0) for name in searches})
-    for step in (1 << power for power in reversed(range(edge_count.bit_length()))):
-        rows = rows.withColumns(
-            {
-                name: F.col(name) + F.when(F.get(edges, F.col(name) + (step - 1)) < value, step).otherwise(0)
-                for name, (value, edges) in searches.items()
-            }
-        )
-    return rows
-
-
 def running_totals(
-    rows: DataFrame, order: Sequence[Column | str], totals: Mapping[str, Column], by: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    totals: Mapping[str, Column],
+    by: Sequence[str] = (),
+    grand_totals: str | None = None,
 ) -> DataFrame:
-    """Add running sums, each up to and including its row, within the groups of ``by``.
+    """Add running sums of non-null values, each up to and including its row, within the groups of ``by``.
 
-    A plain window would sort a whole group in one task. Here a small sample cuts the rows into even slices by group
-    and order, the window runs within each slice, and the few groups that span slices get the sums of their earlier
-    slices added. A row's slice depends on its values alone, so a repeated task gives the same result.
+    ``grand_totals`` names one more column, a struct of the sums that the row's group ends with.
 
-    ``order`` holds non-null numbers, ascending, that should tell the rows of a group apart. The summed values must
-    not be null. ``rows`` is read more than once, so materialize it first if it is costly.
+    A plain window would sort a whole group in one task. Here the rows are cut into even slices by group and order, the
+    window runs within each slice, and a group that began in earlier slices gets their sums added. The slices are
+    stored, because Spark would draw other boundaries each time that it computed them. Rows that are equal in ``by``
+    and ``order`` stay in one slice, so merge heavy ties first.
     """
-    group_hash = F.xxhash64(*by) if by else F.lit(0).cast("bigint")
-    places = {f"_place_{index}": F.col(c) if isinstance(c, str) else c for index, c in enumerate([group_hash, *order])}
-    group_place, *order_places = places
-    placed = rows.withColumns(places)
-
-    keys = placed.select(*places)
-    edges = _slice_edges(keys)
-    edge_array = F.arrays_zip(
-        *(constant_array([edge[name] for edge in edges], data_type).alias(name) for name, data_type in keys.dtypes)
-    )
-    sliced = with_slots(placed, {"_slice": (F.struct(*places), edge_array)}, len(edges))
-
-    # Only a group that holds an edge spans slices, so this table has at most two rows per edge.
-    earlier_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.where(F.col(group_place).isin({edge[group_place] for edge in edges}))
-        .groupBy("_slice", *by)
-        .agg(*(F.sum(value).alias(f"_sum_{name}") for name, value in totals.items()))
-        .select(
-            F.struct("_slice", *by).alias("_part"),
-            *(F.sum(f"_sum_{name}").over(earlier_slices).alias(f"_carried_{name}") for name in totals),
-        )
-    )
-
-    so_far = Window.partitionBy("_slice", *by).orderBy(*order_places).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
-        .join(F.broadcast(carried), F.struct("_slice", *by) == F.col("_part"), "left")
+    sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    slice_sums = sliced.groupBy("_slice", *by).agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+    part, group = F.struct("_slice", *by), F.struct(*by)
+
+    # Only the first group of a slice can have begun earlier, so this table has at most one row per slice.
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slice_sums.select(
+        part.alias("_part"), *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in totals)
+    ).dropna()
+
+    so_far = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed_up = (
+        sliced.repartitionById(task_count(rows.sparkSession), "_slice")
+        .withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
+        .join(F.broadcast(carried), part == F.col("_part"), "left")
         .withColumns({name: F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in totals})
         .select(*dict.fromkeys([*rows.columns, *totals]))
     )
-
-
-def _slice_edges(keys: DataFrame) -> list[dict]:
-    """Ascending keys that cut the rows into slices of about equal size."""
-    row_count = keys.count()
-    slices = max(2, min(SLICES_PER_TASK * task_count(keys.sparkSession), row_count // MIN_ROWS_PER_SLICE))
-    share = min(1.0, slices * SAMPLED_ROWS_PER_SLICE / max(row_count, 1))
-    sample = keys.sample(share, seed=0).toArrow().sort_by([(name, "ascending") for name in keys.columns])
-    stride = max(1, math.ceil(len(sample) / slices))
-    return [sample.slice(index, 1).to_pylist()[0] for index in range(stride - 1, len(sample), stride)]
-
-
-def rank_rows(rows: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of each group from 1, without gaps, by ascending ``order``. See :func:`running_totals`."""
-    return running_totals(rows, order, {name: F.lit(1)}, by)
+    if grand_totals is None:
+        return summed_up
+    ends = F.struct(*(F.sum(name).alias(name) for name in totals)).alias(grand_totals)
+    return summed_up.join(slice_sums.groupBy(group.alias("_group")).agg(ends), group == F.col("_group")).drop("_group")
 
 
 def number_stored_rows(stored: DataFrame, name: str = "row_no") -> DataFrame:
-    """Lead the rows of an unfiltered Parquet table with gap-free numbers from 1, in no particular order.
+    """Lead the rows of an unfiltered Parquet table with gap-free numbers from 1, in the order in which they are stored.
 
     A row's number is its place in its file plus the rows of all earlier files, so no row is shuffled.
     """
     located = stored.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    row_counts = dict(located.groupBy("_file").count().collect())
     starts, rows_before = [], 0
-    for file, row_count in sorted(located.groupBy("_file").count().collect()):
+    # Comparing lengths first keeps part-100000 after part-99999.
+    for file in sorted(row_counts, key=lambda file: (len(file), file)):
         starts.append((file, rows_before + 1))
-        rows_before += row_count
+        rows_before += row_counts[file]
     files = small_frame(stored.sparkSession, starts, "_file string, _start bigint")
     return located.join(F.broadcast(files) if len(starts) <= MAX_BROADCAST_FILES else files, "_file").select(
         (F.col("_start") + F.col("_row")).alias(name), *stored.columns
     )
 
 
-def number_rows(rows: DataFrame, name: str = "row_no") -> DataFrame:
-    """Lead any rows with gap-free numbers from 1, in no particular order. They are stored first, to pin the numbers."""
-    return number_stored_rows(materialize(rows), name)
+def number_rows(rows: DataFrame, name: str = "row_no", order: Sequence[Column | str] = ()) -> DataFrame:
+    """Lead rows with gap-free numbers from 1, by ``order`` if one is given. They are stored first, to pin the numbers."""
+    return number_stored_rows(materialize(rows.orderBy(*order) if order else rows), name)
 
 
 class _Bucket(NamedTuple):
@@ -178,7 +137,7 @@ def _histograms(bucketed: DataFrame) -> dict[Hashable, list[_Bucket]]:
     counted = bucketed.groupBy("of", "bucket").agg(F.min("value"), F.max("value"), F.count("*")).drop("bucket")
     table = counted.limit(MAX_HISTOGRAM_ROWS + 1).toArrow()
     if len(table) > MAX_HISTOGRAM_ROWS:
-        raise ValueError("Too many groups to search by histogram; number the rows with rank_rows instead")
+        raise ValueError("Too many groups to search by histogram; rank the rows with running_totals instead")
     histograms = defaultdict(list)
     for member, *bucket in zip(*table.to_pydict().values(), strict=True):
         histograms[member].append(_Bucket(*bucket))

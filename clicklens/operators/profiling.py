@@ -1,6 +1,8 @@
 """Descriptions of whole tables: first values, counts per column, and ids that point nowhere."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from clicklens.functions.numbers import total
 from clicklens.functions.times import format_time
 from clicklens.operators.joins import union_all
+from clicklens.storage import small_frame
 
 PREVIEW_ROWS = 6
 SHOWN_FOR_NULL = "NA"
@@ -33,21 +36,56 @@ def profile(rows: DataFrame) -> DataFrame:
     null_last = [part for name in rows.columns for part in (F.col(name).isNull(), F.col(name))]
     shown = F.array(*(_as_text(F.col(name), data_type) for name, data_type in rows.dtypes)).alias("_shown")
     first_rows = preview(rows).agg(F.sort_array(F.collect_list(F.struct(*null_last, shown)))["_shown"])
-    columns = _per_column(rows, lambda value, data_type: {"null_count": F.count_if(value.isNull())})
-    first_values = F.array_join(F.transform("_first_rows", lambda row: F.get(row, F.col("ordinal") - 1)), ", ")
-    return columns.withColumn("_first_rows", first_rows.scalar()).select(*columns.columns, first_values.alias("first_values"))
-
-
-def column_counts(rows: DataFrame) -> DataFrame:
-    """One row per column: as in :func:`profile`, but with its exact ``distinct_count`` and, for text, ``text_chars``."""
-    return _per_column(
-        rows,
-        lambda value, data_type: {
-            "null_count": F.count_if(value.isNull()),
-            "distinct_count": F.count_distinct(value),
-            "text_chars": total(F.length(value)) if data_type == "string" else F.lit(0).cast("bigint"),
-        },
+    first_values = F.array_join(F.transform("first_values", lambda row: F.get(row, F.col("ordinal") - 1)), ", ")
+    columns = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(ordinal).alias("ordinal"),
+            F.lit(data_type).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(name)).alias("null_count"),
+        )
+        for ordinal, (name, data_type) in enumerate(rows.dtypes, start=1)
+    ]
+    return (
+        rows.agg(F.array(*columns).alias("columns"))
+        .select(F.inline("columns"))
+        .withColumn("first_values", first_rows.scalar())
+        .withColumn("first_values", first_values)
+    )
+
+
+def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ``table_name``, ``column_name`` and ``ordinal``: ``row_count``, ``null_count``, the exact ``distinct_count``,
+    and ``text_chars``, the code points of a text column.
+
+    All cells of all tables go through one aggregation, with a slot for each data type.
+    """
+    columns, cells = [], []
+    for table, rows in tables.items():
+        slots = {data_type: f"value_{data_type}" for _, data_type in rows.dtypes} | {"string": "value_string"}
+        as_cells = []
+        for ordinal, (name, data_type) in enumerate(rows.dtypes, start=1):
+            values = (f"`{name}`" if slot_type == data_type else f"cast(NULL AS {slot_type})" for slot_type in slots)
+            as_cells.append(f"{len(columns)}, {', '.join(values)}")
+            columns.append((len(columns), table, name, ordinal))
+        cells.append(rows.selectExpr(f"stack({len(as_cells)}, {', '.join(as_cells)})").toDF("column_no", *slots.values()))
+
+    values = union_all(cells)
+    is_null = reduce(and_, map(F.isnull, values.columns[1:]))
+    counts = (
+        values.groupBy(*values.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("column_no")
+        .agg(
+            F.sum("copies").alias("row_count"),
+            F.sum(F.when(is_null, F.col("copies"))).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+            F.sum(F.length("value_string") * F.col("copies")).alias("text_chars"),
+        )
     )
+    names = small_frame(values.sparkSession, columns, "column_no int, table_name string, column_name string, ordinal int")
+    return names.join(counts, "column_no", "left").drop("column_no").fillna(0)
 
 
 def count_orphans(rows: DataFrame, key: str, target: DataFrame) -> DataFrame:
@@ -64,21 +102,6 @@ def count_orphans(rows: DataFrame, key: str, target: DataFrame) -> DataFrame:
     )
 
 
-def _per_column(rows: DataFrame, aggregates) -> DataFrame:
-    """Aggregate all columns in one pass and turn the result into one row per column."""
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(ordinal).alias("ordinal"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("row_count"),
-            *(value.alias(figure) for figure, value in aggregates(F.col(name), data_type).items()),
-        )
-        for ordinal, (name, data_type) in enumerate(rows.dtypes, start=1)
-    ]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
-
-
 def _as_text(value: Column, data_type: str) -> Column:
     if data_type == "double":
         text = F.format_string("%.6f", value)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clicklens.functions.clicks import summed
 from clicklens.functions.numbers import is_finite, total
 from clicklens.operators.joins import union_all
-from clicklens.operators.metrics import area_under_curve, label_counts, score_levels, score_quality, with_positives
+from clicklens.operators.metrics import area_under_curve, label_counts, score_quality, with_positives
 from clicklens.storage import materialize
 
 SCORE_BINS_PER_DOUBLING = 256
@@ -37,7 +37,7 @@ def approx_auc(rows: DataFrame, label: str, score: str, by: Sequence[str], max_e
     doubtful_pairs = total(F.when(F.col("is_mixed"), F.col("clicks").cast("double") * F.col("non_clicks")))
     allowed_pairs = 2 * max_error * F.sum("clicks") * F.sum("non_clicks")
     estimates = materialize(
-        with_positives(materialize(bins), by)
+        with_positives(bins, by)
         .groupBy(*by)
         .agg(
             *summed("clicks", "non_clicks"),
@@ -50,7 +50,7 @@ def approx_auc(rows: DataFrame, label: str, score: str, by: Sequence[str], max_e
     if crowded.isEmpty():
         return close
     crowded_rows = rows.join(crowded, F.struct(*by) == F.col("_group"), "left_semi")
-    return close.union(score_quality(score_levels(crowded_rows, label, score, by), by).select(*close.columns))
+    return close.union(score_quality(crowded_rows, label, score, by).select(*close.columns))
 
 
 def approx_distinct_with_total(rows: DataFrame, by: str, counted: Mapping[str, Column]) -> DataFrame:

@@ -10,7 +10,6 @@ from clicklens.functions.members import all_present
 from clicklens.functions.times import epoch_micros
 from clicklens.operators.joins import join_summary, union_all
 from clicklens.operators.ordering import running_totals
-from clicklens.storage import materialize
 
 
 def _events(logs: Mapping[str, DataFrame], on: Sequence[str]) -> DataFrame:
@@ -34,8 +33,8 @@ def count_earlier_events(
     probes = rows.select(key, *on, epoch_micros(F.col(time)).alias("_at"))
     is_placed = all_present([*on, "_at"])
 
-    timeline = materialize(union_all([probes.where(is_placed), events]))
-    probes_first = ["_at", F.col(key).isNull().cast("int"), F.coalesce(key, F.lit(0))]
+    timeline = union_all([probes.where(is_placed), events])
+    probes_first = ["_at", F.asc_nulls_last(key)]
     counted = running_totals(timeline, probes_first, {name: F.coalesce(name, F.lit(0)) for name in logs}, by=on)
     return union_all([counted.where(F.col(key).isNotNull()), probes.where(~is_placed)]).drop("_at")
 

@@ -18,6 +18,8 @@ ALL_CATEGORIES = 0
 
 AUDIENCE_DIMENSIONS = ("browser_id", "os_id", "device_id", "is_logged_on")
 BEHAVIOUR_COUNTS = ("search_count", "clicks", "view_count", "phone_count")
+# Segments are settled once a pass moves none of their typical counts by more than half a percent.
+SEGMENT_TOLERANCE = 0.005
 
 
 def _labelled_per_search(tables: Tables) -> DataFrame:
@@ -63,8 +65,8 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_users(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
     """Divide users into behaviour segments by k-means on ln(1 + count) of searches, clicks, views and phone requests."""
     users = materialize(user_profiles(spark, data_dir).select("user_id", *BEHAVIOUR_COUNTS))
-    coordinates = [F.log1p(name) for name in BEHAVIOUR_COUNTS]
-    return users.withColumn("segment_id", fit_kmeans(users, coordinates, segments).cluster_id(coordinates))
+    clusters = fit_kmeans(users, [f"log1p({name})" for name in BEHAVIOUR_COUNTS], segments, tolerance=SEGMENT_TOLERANCE)
+    return users.withColumn("segment_id", clusters.cluster_id())
 
 
 def click_rate_by_audience(spark: SparkSession, data_dir: str, dimensions: Sequence[str] = AUDIENCE_DIMENSIONS) -> DataFrame:

@@ -20,11 +20,14 @@ from clicklens.sources.delivered import (
     delivered_lines,
     good_rows,
     infer_columns,
+    inferred_rows,
     with_line_status,
 )
-from clicklens.sources.tables import LINE_TABLES, Tables
+from clicklens.sources.tables import Tables
 from clicklens.storage import materialize, output_folder, store
 
+FILES = {"category_click_lines": CATEGORY_FILE, "device_click_lines": DEVICE_FILE}
+
 UNCLUSTERED = 0
 MEASURE_ORDER = ("Ad Clicked", "Ad Position", "Number of Records")
 
@@ -37,12 +40,24 @@ def _device_rows(tables: Tables) -> DataFrame:
     return good_rows(delivered_lines(tables, "device_click_lines"), DEVICE_FILE)
 
 
-def infer_file_schema(spark: SparkSession, data_dir: str, names: Sequence[str] = tuple(LINE_TABLES)) -> DataFrame:
+def infer_file_schema(spark: SparkSession, data_dir: str, names: Sequence[str] = tuple(FILES)) -> DataFrame:
     """Work out the column names and types of delivered files from their whole content."""
     tables = Tables(spark, data_dir)
     return stack_named({name: infer_columns(delivered_lines(tables, name)) for name in names}, "table_name")
 
 
+def read_undeclared_file(spark: SparkSession, data_dir: str, name: str = "category_click_lines") -> DataFrame:
+    """Read a delivered file under the column names of its header and the types that its content suggests."""
+    return inferred_rows(delivered_lines(Tables(spark, data_dir), name))
+
+
+def audit_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each delivered file's good, header and malformed lines, to show how much of it the reports leave out."""
+    tables = Tables(spark, data_dir)
+    statuses = {name: with_line_status(delivered_lines(tables, name), fields) for name, fields in FILES.items()}
+    return stack_named(statuses, "table_name").groupBy("table_name", "status").agg(F.count("*").alias("line_count"))
+
+
 def read_device_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the device file as the typed table ``device_clicks``, which is returned.
 
@@ -93,9 +108,9 @@ def measures_long(spark: SparkSession, data_dir: str, order: Sequence[str] = MEA
 def cluster_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the device file's hours by their click totals, into as many clusters as fit. A null hour gets cluster 0."""
     hours = materialize(_device_rows(Tables(spark, data_dir)).groupBy("view_hour").agg(total("is_click").alias("clicks")))
-    coordinates = [F.when(F.col("view_hour").isNotNull(), F.col("clicks"))]
-    clusters = fit_kmeans_choosing_k(hours, coordinates)
-    clustered = hours.withColumn("cluster_id", F.coalesce(clusters.cluster_id(coordinates), F.lit(UNCLUSTERED)))
+    is_known = F.col("view_hour").isNotNull()
+    clusters = fit_kmeans_choosing_k(hours.where(is_known), ["clicks"])
+    clustered = hours.withColumn("cluster_id", F.when(is_known, clusters.cluster_id()).otherwise(UNCLUSTERED))
     return clustered.withColumn("centre", clusters.centre(F.col("cluster_id")))
 
 

@@ -3,9 +3,10 @@
 from collections.abc import Mapping
 
 from clicklens.plans.dashboards import DEFAULT_CATEGORY, DEFAULT_PARENT_CATEGORY
+from clicklens.plans.deliveries import FILES
 from clicklens.plans.inputs_sql import time_of
+from clicklens.sources.csv_files import EXTRACT_HEADERS
 from clicklens.sources.delivered import CATEGORY_FILE, DEVICE_FILE
-from clicklens.sources.tables import LINE_TABLES
 
 _FIELDS = """list_transform(
     string_split(line, ','), lambda f: nullif(nullif(CASE WHEN f LIKE '"%"' THEN f[2:-2] ELSE f END, ''), 'NA')
@@ -49,7 +50,21 @@ _CATEGORY_ROWS = _good_rows("category_click_lines", CATEGORY_FILE)
 _DEVICE_ROWS = _good_rows("device_click_lines", DEVICE_FILE)
 _CLICKS = "coalesce(sum(is_click), 0)::BIGINT"
 
-INFERRED_COLUMNS_SQL = "UNION ALL".join(map(_inferred_columns, LINE_TABLES))
+INFERRED_COLUMNS_SQL = "UNION ALL".join(map(_inferred_columns, FILES))
+
+DELIVERED_LINE_COUNTS_SQL = "UNION ALL".join(
+    f"""
+    SELECT * FROM (
+        SELECT '{table}' AS table_name, unnest(['good', 'header', 'malformed']) AS status,
+               unnest([good, headers, lines - good - headers]) AS line_count
+        FROM (SELECT (SELECT count(*) FROM {_good_rows(table, fields)}) AS good, count(*) AS lines,
+                     count(*) FILTER (fields[1] IS NULL AND fields[2:] = {[EXTRACT_HEADERS[n] for n in fields][1:]})
+                     AS headers
+              FROM (SELECT {_FIELDS} AS fields FROM {table}))
+    ) WHERE line_count > 0
+    """
+    for table, fields in FILES.items()
+)
 
 DEVICE_CLICKS_SQL = f"""
     SELECT row_no, user_id, parent_category_id, is_click, browser_id, device_id, os_id,

@@ -24,13 +24,12 @@ def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the true- and false-positive rates at every distinct score."""
-    return metrics.roc_curve(metrics.score_levels(_rows(spark, data_dir), LABEL, SCORE))
+    return metrics.roc_curve(_rows(spark, data_dir), LABEL, SCORE)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact area under the ROC curve; null if there is only one label."""
-    levels = metrics.score_levels(_rows(spark, data_dir), LABEL, SCORE)
-    return metrics.score_quality(levels).select("clicks", "non_clicks", "auc")
+    return metrics.score_quality(_rows(spark, data_dir), LABEL, SCORE).select("clicks", "non_clicks", "auc")
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +51,8 @@ def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the score works and where it fails: log loss and exact AUC per search category and position."""
     searches = Tables(spark, data_dir)["searches"].select("search_id", F.col("category_id").alias("search_category_id"))
     segment = ["search_category_id", "position"]
-    levels = metrics.score_levels(_rows(spark, data_dir).join(searches, "search_id", "left"), LABEL, SCORE, segment)
-    return metrics.score_quality(levels, segment).select(*segment, "row_count", "clicks", "log_loss", "auc")
+    quality = metrics.score_quality(_rows(spark, data_dir).join(searches, "search_id", "left"), LABEL, SCORE, segment)
+    return quality.select(*segment, "row_count", "clicks", "log_loss", "auc")
 
 
 def targeting_gains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,4 +65,6 @@ def approx_roc_auc(spark: SparkSession, data_dir: str, max_error: float = 0.005)
     scoped = _rows(spark, data_dir).withColumn("scope", F.explode(F.lit(["all", "position"])))
     scoped = scoped.withColumn("position", F.when(F.col("scope") == "position", F.col("position")))
     estimates = approx_auc(scoped, LABEL, SCORE, ["scope", "position"], max_error)
-    return small_frame(spark, [("all", None, 0, 0, None)], estimates.schema.toNullable().toDDL()) if estimates.isEmpty() else estimates
+    if estimates.isEmpty():
+        return small_frame(spark, [("all", None, 0, 0, None)], estimates.schema.toDDL())
+    return estimates

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from clicklens.functions.clicks import click_rate, summed
 from clicklens.functions.times import date_parts, hour_start, parse_time, year_start
 from clicklens.operators.metrics import label_counts
-from clicklens.operators.profiling import profile, stack_named
+from clicklens.operators.profiling import PREVIEW_ROWS, frequencies, preview, profile, stack_named
 from clicklens.plans.inputs import all_clicks
-from clicklens.sources.tables import Tables
+from clicklens.sources.tables import COLUMNS, Tables
 from clicklens.sources.workspace import SqlWorkspace
 
 PROFILED_TABLES = ("ads", "users", "categories", "locations", "phone_requests", "searches", "impressions")
@@ -37,6 +37,26 @@ CLICKS_AND_PHONE_REQUESTS = {
 CONTEXTUAL_ADS_ONLY = {"is_context": 1}
 
 
+def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored tables that SQL statements can read, with their numbers of columns and rows."""
+    tables = Tables(spark, data_dir)
+    sizes = {
+        name: tables[name].agg(F.lit(len(COLUMNS[name])).alias("column_count"), F.count("*").alias("row_count"))
+        for name in tables.names()
+    }
+    return stack_named(sizes, "table_name")
+
+
+def preview_rows(spark: SparkSession, data_dir: str, table: str = "impressions", count: int = PREVIEW_ROWS) -> DataFrame:
+    """Show a table's first rows in the order of its columns, so that every run shows the same ones."""
+    return preview(Tables(spark, data_dir)[table], count)
+
+
+def frequency_table(spark: SparkSession, data_dir: str, table: str = "impressions", column: str = "is_click") -> DataFrame:
+    """Count a table's rows per value of one column, leaving out nulls."""
+    return frequencies(Tables(spark, data_dir)[table], column)
+
+
 def profile_tables(spark: SparkSession, data_dir: str, names: Sequence[str] = PROFILED_TABLES) -> DataFrame:
     """Describe every column of the given tables: type, rows, nulls and first values."""
     tables = Tables(spark, data_dir)

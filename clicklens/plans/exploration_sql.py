@@ -2,7 +2,7 @@
 
 from clicklens.plans.exploration import DEFAULT_USER, PROFILED_TABLES
 from clicklens.plans.inputs_sql import CLICKS, time_of
-from clicklens.sources.tables import SOURCE_TABLES
+from clicklens.sources.tables import COLUMNS, SOURCE_TABLES
 
 _SHOWN_AS = {"double": "printf('%.6f', {})", "timestamp_ntz": "strftime({}, '%Y-%m-%d %H:%M:%S')"}
 
@@ -19,6 +19,15 @@ def _column_profile(table: str, ordinal: int, column: str, data_type: str) -> st
     """
 
 
+TABLE_SIZES_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, {len(columns)} AS column_count, count(*) AS row_count FROM {table}"
+    for table, columns in COLUMNS.items()
+)
+
+FIRST_IMPRESSIONS_SQL = "SELECT * FROM impressions ORDER BY ALL LIMIT 6"
+
+LABEL_FREQUENCIES_SQL = "SELECT is_click, count(*) AS row_count FROM impressions WHERE is_click NOTNULL GROUP BY ALL"
+
 TABLE_PROFILES_SQL = "UNION ALL".join(
     _column_profile(table, ordinal, column, data_type)
     for table in PROFILED_TABLES

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clicklens.functions.clicks import click_counts
 from clicklens.functions.times import date_parts, format_time, parse_time
 from clicklens.operators.joins import join_many_to_many, merge_with_suffixes
-from clicklens.operators.ordering import first_rows, number_rows, number_stored_rows, rank_rows
+from clicklens.operators.ordering import first_rows, number_rows, number_stored_rows
 from clicklens.operators.profiling import column_counts, stack_named
 from clicklens.plans.inputs import all_clicks, categorised_clicks, categorised_searches
 from clicklens.session import run_concurrently
@@ -45,9 +45,8 @@ def device_time_rows(tables: Tables) -> DataFrame:
 
 def ctr_position_rows(tables: Tables) -> DataFrame:
     """Historical click rate, label and position of every impression, numbered in log order."""
-    columns = ["hist_ctr", "is_click", "position"]
-    ranked = rank_rows(tables["impressions"].select("impression_id", *columns), ["impression_id"], "row_no")
-    return ranked.select("row_no", *columns)
+    rows = tables["impressions"].select("impression_id", "hist_ctr", "is_click", "position")
+    return number_rows(rows, order=["impression_id"]).drop("impression_id")
 
 
 def _dated_visits(tables: Tables) -> DataFrame:
@@ -146,11 +145,10 @@ def export_tables_csv(
         numbered = number_stored_rows(tables[name])
         write_csv(numbered, f"{folder}/{name}", ROW_NUMBER_HEADER)
         read_back = read_csv(spark, f"{folder}/{name}", dict(numbered.dtypes), ROW_NUMBER_HEADER)
-        return column_counts(read_back.replace(["", NULL_TEXT], None))
+        return read_back.replace(["", NULL_TEXT], None)
 
-    counts = stack_named(dict(zip(names, run_concurrently(spark, export, names), strict=True)), "table_name")
-    missing_count = F.col("null_count").alias("missing_count")
-    return counts.select("table_name", "column_name", "row_count", missing_count, "distinct_count", "text_chars")
+    counts = column_counts(dict(zip(names, run_concurrently(spark, export, names), strict=True)))
+    return counts.drop("ordinal").withColumnRenamed("null_count", "missing_count")
 
 
 def capped_extracts(

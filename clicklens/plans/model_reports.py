@@ -24,6 +24,7 @@ from clicklens.plans.features import (
     baseline_rows,
     filled,
     has_all_tree_features,
+    training_features,
     training_rows,
     with_activity,
 )
@@ -31,6 +32,8 @@ from clicklens.plans.inputs import categorised_searches
 from clicklens.sources.tables import Tables
 from clicklens.storage import materialize, output_folder, small_frame, store
 
+ACTIVITY_TREE_DEPTH = 5
+
 
 def logistic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the baseline logistic model: coefficients, Wald tests, importance, deviances and AIC."""
@@ -75,7 +78,9 @@ def _tree_rows(tables: Tables) -> DataFrame:
     return with_activity(tables, training_rows(tables)).select(KEY, LABEL, *TREE_FEATURES)
 
 
-def classify_with_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, depth: int = 5) -> DataFrame:
+def classify_with_tree(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, depth: int = ACTIVITY_TREE_DEPTH
+) -> DataFrame:
     """Fit an information-gain tree to the activity features, missing values included, and classify its training rows.
 
     The rows per predicted class are stored as the table ``predicted_classes``.
@@ -109,9 +114,15 @@ def tree_leaf_summary(spark: SparkSession, data_dir: str, depth: int = 4) -> Dat
     return fit_tree(baseline_rows(Tables(spark, data_dir)), LABEL, BASELINE_FEATURES.names, depth=depth).leaf_summary(spark)
 
 
+def activity_tree_rules(spark: SparkSession, data_dir: str, depth: int = ACTIVITY_TREE_DEPTH) -> DataFrame:
+    """Describe the tree of :func:`classify_with_tree` as SQL rules, which also say where missing values go."""
+    rows = materialize(_tree_rows(Tables(spark, data_dir)))
+    return fit_tree(rows, LABEL, TREE_FEATURES, depth=depth).leaf_summary(spark, with_nulls=True)
+
+
 def forest_importance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Rank the extended forest's features by their share of the squared error that its splits remove."""
-    rows = materialize(training_rows(Tables(spark, data_dir)).select(KEY, LABEL, *EXTENDED_FOREST_FEATURES.names))
+    rows = materialize(training_features(spark, data_dir).select(KEY, LABEL, *EXTENDED_FOREST_FEATURES.names))
     return fit_forest(rows, KEY, LABEL, EXTENDED_FOREST_FEATURES, seed=seed).importance()
 
 

@@ -107,10 +107,10 @@ def compare_click_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT
         scored = model.score(scored, name)
 
     names = ["constant", *fitters]
-    levels = metrics.score_levels(scored.unpivot(LABEL, names, "model_name", "score"), LABEL, "score", ["model_name"])
+    quality = metrics.score_quality(scored.unpivot(LABEL, names, "model_name", "score"), LABEL, "score", ["model_name"])
     return (
         small_frame(spark, [(name, train_rows) for name in names], "model_name string, train_rows bigint")
-        .join(metrics.score_quality(levels, ["model_name"]), "model_name", "left")
+        .join(quality, "model_name", "left")
         .withColumnsRenamed({"row_count": "validation_rows", "clicks": "validation_clicks"})
         .fillna(0, ["validation_rows", "validation_clicks"])
         .drop("non_clicks")
@@ -177,11 +177,11 @@ def _store_reports(reports: Mapping[str, Callable[[], DataFrame]], target: Table
 def _validate_logistic(rows: DataFrame, features: Features, target: Tables) -> DataFrame:
     fit = fit_logistic(_part(rows, TRAIN), LABEL, features)
     scores = _store_scores(fit.model.score(rows), target)
-    levels = metrics.score_levels(_part(scores, VALIDATION), LABEL, "score")
+    holdout = _part(scores, VALIDATION)
     reports = {
         "coefficients": lambda: fit.summary(target.spark).withColumn("rounded_importance", F.bround("importance")),
-        "quality": lambda: metrics.score_quality(levels),
-        "roc_curve": lambda: metrics.roc_curve(levels),
+        "quality": lambda: metrics.score_quality(holdout, LABEL, "score"),
+        "roc_curve": lambda: metrics.roc_curve(holdout, LABEL, "score"),
     }
     _store_reports(reports, target)
     return scores

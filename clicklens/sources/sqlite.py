@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from clicklens.operators.profiling import column_counts, stack_named
+from clicklens.operators.profiling import column_counts
 from clicklens.session import run_concurrently
 from clicklens.sources import sqlite_tasks
 from clicklens.sources.tables import SOURCE_TABLES, SchemaError, Tables, as_ddl
@@ -156,6 +156,4 @@ def ingest_database(
     run_concurrently(
         spark, lambda table: store_once(spark, target.path(table), lambda: loads[table], database.fingerprint), loads
     )
-    return stack_named({table: column_counts(target[table]) for table in loads}, "table_name").select(
-        "table_name", "column_name", "ordinal", "row_count", "null_count", "distinct_count"
-    )
+    return column_counts({table: target[table] for table in loads}).drop("text_chars")

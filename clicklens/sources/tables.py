@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicklens.storage import SharedPath
+
 # The first column is a unique, non-null key, except in visits and phone_requests, which have none.
 # Any other column may be null, and any id may point at a row that does not exist.
 SOURCE_TABLES = {
@@ -77,6 +79,13 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
+    def names(self) -> list[str]:
+        """The declared tables that the folder holds. Fails if there is none, which means that the path is wrong."""
+        found = [name for name in COLUMNS if SharedPath(self.spark, self.path(name)).exists()]
+        if not found:
+            raise FileNotFoundError(f"No stored table in {self.folder}")
+        return found
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(as_ddl(COLUMNS[name])).parquet(self.path(name))
 

@@ -5,8 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from clicklens.sources.tables import COLUMNS, Tables
-from clicklens.storage import SharedPath
+from clicklens.sources.tables import Tables
 
 
 class SqlWorkspace:
@@ -15,9 +14,8 @@ class SqlWorkspace:
     def __init__(self, tables: Tables):
         self._spark = tables.spark
         self._names: set[str] = set()
-        for name in COLUMNS:
-            if SharedPath(self._spark, tables.path(name)).exists():
-                self.name_result(name, tables[name])
+        for name in tables.names():
+            self.name_result(name, tables[name])
 
     def table_names(self) -> list[str]:
         """The stored tables and named results that statements can read."""

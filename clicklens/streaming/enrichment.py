@@ -50,21 +50,18 @@ class ClicksWithSearches:
 
     def add_batch(self, updates: DataFrame, batch_id: int) -> None:
         """Join a batch's clicks, and those left waiting, to its searches. A committed batch is not written again."""
+        # A replayed batch is computed too, because that is what moves the stream's state on.
+        staged = f"{self._folder}/staged"
+        updates.where("is_clicked").write.parquet(staged, mode="overwrite")
         marker = self._folder / f"commits/{batch_id}"
-        updates.persist()
-        try:
-            # Computing the whole batch, even a replayed one, is what moves the stream's state on.
-            updates.count()
-            if marker.exists():
-                return
-            is_click = F.col("impression_id").isNotNull()
-            clicks = union_all([self._read([batch_id - 1], is_joined=False), updates.where(is_click)])
-            searches = updates.where("has_arrived").select("search_id", *SEARCH_COLUMNS, F.lit(True).alias("is_joined"))
-            joined = clicks.select(*CLICK_COLUMNS).join(searches, "search_id", "left").fillna(False, "is_joined")
-            joined.write.parquet(f"{self._folder}/batch={batch_id}", mode="overwrite", partitionBy="is_joined")
-            marker.create_text("")
-        finally:
-            updates.unpersist()
+        if marker.exists():
+            return
+        entries = self._spark.read.schema(updates.schema).parquet(staged)
+        clicks = union_all([self._read([batch_id - 1], is_joined=False), entries.where("impression_id IS NOT NULL")])
+        searches = entries.where("has_arrived").select("search_id", *SEARCH_COLUMNS, F.lit(True).alias("is_joined"))
+        joined = clicks.select(*CLICK_COLUMNS).join(searches, "search_id", "left").fillna(False, "is_joined")
+        joined.write.parquet(f"{self._folder}/batch={batch_id}", mode="overwrite", partitionBy="is_joined")
+        marker.create_text("")
 
     def _read(self, batch_ids: list[int], is_joined: bool) -> DataFrame:
         schema = as_ddl(CLICK_COLUMNS | SEARCH_COLUMNS)
@@ -93,7 +90,7 @@ def join_clicks_with_searches(
     as_click_and_touch = F.explode(F.array("impression_id", F.lit(None)))
     entries = union_all(
         [
-            clicks.select(*CLICK_COLUMNS).withColumn("impression_id", as_click_and_touch),
+            clicks.select(*CLICK_COLUMNS).withColumns({"impression_id": as_click_and_touch, "is_clicked": F.lit(True)}),
             searches.select("search_id", *SEARCH_COLUMNS, F.lit(True).alias("has_arrived")),
         ]
     )
