@@ -76,7 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
                 type=str if parameter.annotation in (str, str | None) else _json_or_text,
                 required=is_required,
                 default=parameter.default,
-                help=None if is_required else "default: " + json.dumps(parameter.default).replace("%", "%%"),
+                help=None if is_required else "default: " + json.dumps(parameter.default, default=lambda value: value.__name__).replace("%", "%%"),
             )
         command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print if it is not saved")

@@ -47,5 +47,6 @@ def year_start(time: Column) -> Column:
 
 
 def epoch_micros(time: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00:00 on the same wall clock."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), time)
+    """Microseconds since 1970-01-01 00:00:00 on the same wall clock; ``timestamp_diff`` would apply the session's zone."""
+    seconds = (time - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(18, 6)")
+    return (seconds * MICROS_PER_SECOND).cast("bigint")

@@ -181,5 +181,7 @@ def _with_vector(binned: DataFrame, bins: Bins) -> DataFrame:
     """Add MLlib's feature vector of bin numbers, in which those of factors are marked as unordered."""
     for name, column in zip(bins.features, bins.columns, strict=True):
         if name in bins.levels:
-            binned = binned.withMetadata(column, {"ml_attr": {"type": "nominal", "num_vals": len(bins.levels[name]) + 1}})
+            # MLlib reads this mark only from columns of doubles.
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": len(bins.levels[name]) + 1}}
+            binned = binned.withColumn(column, F.col(column).cast("double")).withMetadata(column, nominal)
     return VectorAssembler(inputCols=bins.columns, outputCol="_vector").transform(binned)

@@ -41,7 +41,7 @@ PREDICTION_HEADERS = {"test_id": "ID", "score": "IsClick"}
 # A file with line breaks inside its text cannot be split for reading, so no file may grow without bound.
 MAX_ROWS_PER_FILE = 5_000_000
 
-_DIALECT = {"header": True, "nullValue": NULL_TEXT, "escape": '"', "encoding": "UTF-8"}
+_DIALECT = {"header": True, "nullValue": NULL_TEXT, "escape": '"', "encoding": "UTF-8", "lineSep": "\n"}
 
 
 def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str]) -> None:
@@ -52,7 +52,10 @@ def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str]) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], headers: Mapping[str, str]) -> DataFrame:
-    """Read what :func:`write_csv` wrote, with declared column types. A wrong header or a malformed value is an error."""
+    """Read what :func:`write_csv` wrote, with declared types. A wrong header or a malformed value is an error.
+
+    The text NA comes back as null, and Spark's parser drops NUL characters from text that also holds a quote.
+    """
     schema = as_ddl({headers.get(name, name): data_type for name, data_type in columns.items()})
     reader = spark.read.options(**_DIALECT, multiLine="string" in columns.values(), enforceSchema=False, mode="FAILFAST")
     return reader.csv(path, schema).toDF(*columns)

@@ -5,10 +5,11 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.sources.tables import COLUMNS
 
@@ -43,7 +44,7 @@ class Dataset:
     def query(self, sql: str) -> pa.Table:
         return pa.table(self._database.sql(sql))
 
-    def frame(self, sql: str):
+    def frame(self, sql: str) -> pd.DataFrame:
         return self.query(sql).to_pandas()
 
 
@@ -77,3 +78,22 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         elif not ours.equals(theirs):
             place = next(index for index in range(len(ours)) if ours[index] != theirs[index])
             assert actual.slice(place, 1).to_pylist() == expected.slice(place, 1).to_pylist()
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text; once the result has been fetched, the one that adaptive execution ended with."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def csv_lines(folder: Path) -> tuple[set[str], list[str]]:
+    """The distinct first lines, and all other lines, of a CSV folder's files."""
+    files = [file.read_text().splitlines() for file in folder.glob("*.csv")]
+    return {lines[0] for lines in files if lines}, [line for lines in files for line in lines[1:]]
+
+
+def to_frame(result: DataFrame) -> pd.DataFrame:
+    return result.toArrow().to_pandas()
+
+
+def from_frame(spark: SparkSession, rows: pd.DataFrame) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
