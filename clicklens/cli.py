@@ -63,26 +63,35 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, whose help is the job's docstring."""
     parser = argparse.ArgumentParser(prog="clicklens", description="Ad-click analytics on Apache Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in find_jobs().items():
-        description = inspect.getdoc(job).replace("%", "%%")
-        command = commands.add_parser(name, help=description.split("\n\n")[0], description=inspect.getdoc(job))
+        description = inspect.getdoc(job)
+        command = commands.add_parser(name, help=_as_help(description.split("\n\n")[0]), description=description)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            is_required = parameter.default is inspect.Parameter.empty
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=str if parameter.annotation in (str, str | None) else _json_or_text,
-                required=is_required,
-                default=parameter.default,
-                help=None if is_required else "default: " + json.dumps(parameter.default, default=lambda value: value.__name__).replace("%", "%%"),
-            )
+            if "DataFrame" not in str(parameter.annotation):
+                _add_option(command, parameter)
         command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print if it is not saved")
     return parser
 
 
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag = f"--{parameter.name.replace('_', '-')}"
+    parse = str if parameter.annotation in (str, str | None) else _json_or_text
+    if parameter.default is inspect.Parameter.empty:
+        command.add_argument(flag, type=parse, required=True)
+    else:
+        shown = _as_help(f"default: {json.dumps(parameter.default)}")
+        command.add_argument(flag, type=parse, default=parameter.default, help=shown)
+
+
+def _as_help(text: str) -> str:
+    return text.replace("%", "%%")
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job, and save its result or print the first rows of it."""
     options = vars(build_parser().parse_args(arguments))

@@ -47,7 +47,8 @@ def click_rate(rows: str = "shown") -> Column:
 
 def clip_probability(score: Column) -> Column:
     """Keep a score strictly between 0 and 1. Null stays null."""
-    return F.when(score.isNotNull(), F.greatest(F.least(score, F.lit(1 - PROBABILITY_MARGIN)), F.lit(PROBABILITY_MARGIN)))
+    lowest, highest = F.lit(PROBABILITY_MARGIN), F.lit(1 - PROBABILITY_MARGIN)
+    return F.when(score.isNotNull(), F.greatest(lowest, F.least(score, highest)))
 
 
 def cross_entropy(label: Column, score: Column) -> Column:

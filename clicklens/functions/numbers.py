@@ -42,7 +42,7 @@ def parse_integer(text: Column) -> Column:
 
 
 def bin_number(value: Column, width: float, origin: float = 0.0) -> Column:
-    """Number the fixed-width bin that holds a value. Bin 0 starts at ``origin``, and a value on an edge starts a bin."""
+    """Number the fixed-width bin that holds a value. Bin 0 starts at ``origin``; a value on an edge starts a bin."""
     if width <= 0:
         raise ValueError(f"Bin width must be positive, got {width}")
     return F.floor((value - float(origin)) / float(width))

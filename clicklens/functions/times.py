@@ -14,7 +14,7 @@ MICROS_PER_SECOND = 1_000_000
 
 
 def parse_time(text: Column) -> Column:
-    """Read a log time in whole seconds. What follows the seconds is ignored; other layouts and 30 February give null."""
+    """Read a log time in whole seconds. What follows them is ignored; other layouts and 30 February give null."""
     return F.when(text.rlike(TIME_PATTERN), F.substring(text, 1, TIME_LENGTH).try_cast("timestamp_ntz"))
 
 
@@ -47,6 +47,6 @@ def year_start(time: Column) -> Column:
 
 
 def epoch_micros(time: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00:00 on the same wall clock; ``timestamp_diff`` would apply the session's zone."""
+    """Microseconds since 1970 on the same wall clock; ``timestamp_diff`` would apply the session's zone."""
     seconds = (time - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(18, 6)")
     return (seconds * MICROS_PER_SECOND).cast("bigint")

@@ -7,6 +7,8 @@ passes that learn and apply the bins read all of it.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from operator import call
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -60,8 +62,9 @@ class Bins:
 
 def learn_bins(rows: DataFrame, label: str, features: Features) -> Bins:
     """Learn bins from exact counts, so that they depend on the rows alone and not on how those are divided."""
-    steps = [lambda: _quantile_thresholds(rows, label, features.numeric), lambda: _commonest_levels(rows, features.factors)]
-    return Bins(*run_concurrently(rows.sparkSession, lambda step: step(), steps))
+    find_thresholds = partial(_quantile_thresholds, rows, label, features.numeric)
+    find_levels = partial(_commonest_levels, rows, features.factors)
+    return Bins(*run_concurrently(rows.sparkSession, call, [find_thresholds, find_levels]))
 
 
 def _quantile_thresholds(rows: DataFrame, label: str, features: Sequence[str]) -> dict[str, list[float]]:

@@ -5,6 +5,7 @@ random into a few bundles, and MLlib gets each bundle as one weighted point. Spl
 bundle's rows, and the number of points stops growing with the log.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 from clicklens.functions.clicks import click_rate, summed
 from clicklens.functions.numbers import total
 from clicklens.models.binning import Bins, learn_bins
-from clicklens.models.splits import ROOT, Split, leaf_rule, leaves_of
+from clicklens.models.saving import load_parameters, save_parameters
+from clicklens.models.splits import ROOT, LevelSplit, Split, leaf_rule, leaves_of
 from clicklens.operators.encoding import Features
 from clicklens.operators.sampling import DEFAULT_SEED, lot
-from clicklens.storage import materialize, read_document, shared_folder, small_frame, write_document
+from clicklens.storage import claim, materialize, shared_folder, small_frame
 
 TREES = 50
 # Each tree draws this share of the rows without replacement: as many distinct rows as a bootstrap sample holds.
@@ -70,10 +72,8 @@ class Forest:
     def leaf_summary(self, rows: DataFrame, label: str) -> DataFrame:
         """Per tree and leaf: its rule and prediction, and the rows, clicks and click rate of the given rows in it.
 
-        The forest's features must be numeric, and the rules speak of rows in which none is missing.
+        The rules speak of rows in which no feature is missing.
         """
-        if self.bins.levels:
-            raise ValueError("Leaf rules are only available for numeric features")
         if self.model is None:
             return small_frame(self.spark, [], f"{_LEAF_SCHEMA}, row_count bigint, clicks bigint, click_rate double")
         leaves = [leaf for tree_no, nodes in self._trees.items() for leaf in self._describe_leaves(tree_no + 1, nodes)]
@@ -92,16 +92,17 @@ class Forest:
             .withColumn("click_rate", click_rate("row_count"))
         )
 
-    def save(self, path: str) -> None:
+    def save(self, model_dir: str) -> None:
         if self.model is not None:
-            self.model.write().overwrite().save(f"{path}/trees")
-        write_document(self.spark, f"{path}/inputs", {"bins": asdict(self.bins), "row_count": self.row_count})
+            claim(self.spark, f"{model_dir}/trees")
+            self.model.write().overwrite().save(f"{model_dir}/trees")
+        save_parameters(self.spark, model_dir, {"bins": asdict(self.bins), "row_count": self.row_count})
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Forest":
-        inputs = read_document(spark, f"{path}/inputs")
-        model = RandomForestRegressionModel.load(f"{path}/trees") if inputs["row_count"] else None
-        return cls(spark, Bins(**inputs["bins"]), inputs["row_count"], model)
+    def load(cls, spark: SparkSession, model_dir: str) -> "Forest":
+        saved = load_parameters(spark, model_dir)
+        model = RandomForestRegressionModel.load(f"{model_dir}/trees") if saved["row_count"] else None
+        return cls(spark, Bins(**saved["bins"]), saved["row_count"], model)
 
     @cached_property
     def _trees(self) -> dict[int, dict[int, Row]]:
@@ -121,16 +122,25 @@ class Forest:
         return trees
 
     def _describe_leaves(self, tree_id: int, nodes: Mapping[int, Row]) -> list[tuple]:
-        def as_split(node: Row) -> Split:
-            feature, last_left_bin = self.bins.features[node.featureIndex], int(node.leftCategoriesOrThreshold[0])
-            return Split(feature, [float("-inf"), *self.bins.thresholds[feature]][last_left_bin], nulls_left=True)
-
-        splits = {number: as_split(node) for number, node in nodes.items() if _is_split(node)}
+        splits = {number: self._as_split(node) for number, node in nodes.items() if _is_split(node)}
         return [
             (tree_id, leaf, leaf_rule(splits, leaf), nodes[leaf].prediction, leaf_no)
             for leaf_no, leaf in enumerate(leaves_of(splits))
         ]
 
+    def _as_split(self, node: Row) -> Split | LevelSplit:
+        """Translate a split of bin numbers back to the feature's own values."""
+        feature = self.bins.features[node.featureIndex]
+        if feature in self.bins.thresholds:
+            (cut,) = node.leftCategoriesOrThreshold
+            return Split(feature, [-math.inf, *self.bins.thresholds[feature]][int(cut)], nulls_left=True)
+        # List the side that does not hold bin 0, which stands for all other levels.
+        left_bins = set(node.leftCategoriesOrThreshold)
+        listed_left = 0 not in left_bins
+        levels = enumerate(self.bins.levels[feature], start=1)
+        listed = [level for bin_no, level in levels if (bin_no in left_bins) == listed_left]
+        return LevelSplit(feature, listed, listed_left)
+
 
 def fit_forest(
     rows: DataFrame, key: str, label: str, features: Features, *, depth: int = DEFAULT_DEPTH, seed: int = DEFAULT_SEED

@@ -1,35 +1,33 @@
 """Unpenalised logistic regression: one model, or one per group, from the same few passes over the rows.
 
-Rows with equal features are merged first. Each Newton step is then a single Spark aggregation of the gradient and the
-information matrix, summed per group and combination of factor levels, so that indicator columns are never built. A
-group of any size is spread over all tasks.
+Rows with equal features are merged first. Each Newton step is then a single Spark aggregation for all models at once,
+so a group of any size is spread over all tasks, and only coefficients and their sums leave the executors.
 
-MLlib fits one model at a time, and neither tells that a fit does not exist nor gets near the best likelihood when a
-rare level has no clicks or a few prices are absurd. Click logs have all of these.
+MLlib fits one model at a time, and does not tell when no finite fit exists, as with a rare level without clicks.
 """
 
 import logging
 import math
-from collections.abc import Hashable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.functions.numbers import constant_array, finite_or_null
+from clicklens.functions.numbers import constant_array, finite_or_null, is_finite
+from clicklens.models.likelihood import Block, BlockModel, find_blocks, sum_blocks
 from clicklens.models.newton import Evaluation, NewtonSearch
+from clicklens.models.saving import load_parameters, save_parameters
 from clicklens.operators.encoding import Features, level_number
-from clicklens.operators.metrics import label_counts
-from clicklens.storage import cached, read_document, small_frame, write_document
+from clicklens.storage import cached, small_frame
 
 logger = logging.getLogger(__name__)
 
 INTERCEPT = "(Intercept)"
 MAX_PASSES = 100
-# Bounds on what one pass returns and on the matrices that are solved. Neither grows with the number of rows.
-MAX_BLOCKS = 1_000_000
+# The information matrix is inverted whole, so models are as limited in width as MLlib's generalized linear ones.
 MAX_TERMS = 4_096
 
 
@@ -64,21 +62,25 @@ class LogisticModel:
         }
         return {INTERCEPT: self.intercept, **self.slopes, **indicators}
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        write_document(spark, path, asdict(self))
+    def save(self, spark: SparkSession, model_dir: str) -> None:
+        save_parameters(spark, model_dir, asdict(self))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "LogisticModel":
-        return cls(**read_document(spark, path))
+    def load(cls, spark: SparkSession, model_dir: str) -> "LogisticModel":
+        return cls(**load_parameters(spark, model_dir))
 
 
 def probability_by_model(models: Sequence[LogisticModel], model_no: Column) -> Column:
     """The click probability under the model that each row names by its place, from 0. The models have no factors."""
     if any(model.levels for model in models):
         raise ValueError("Only models with numeric features alone can be chosen row by row")
-    log_odds = F.get(constant_array(model.intercept for model in models), model_no)
+
+    def chosen(values: Iterable[float]) -> Column:
+        return F.get(constant_array(values), model_no)
+
+    log_odds = chosen(model.intercept for model in models)
     for name in models[0].slopes if models else ():
-        log_odds += finite_or_null(F.col(name)) * F.get(constant_array(model.slopes[name] for model in models), model_no)
+        log_odds += finite_or_null(F.col(name)) * chosen(model.slopes[name] for model in models)
     return 1 / (1 + F.exp(-log_odds))
 
 
@@ -125,8 +127,8 @@ class LogisticFit:
 
 
 def fit_logistic(rows: DataFrame, label: str, features: Features) -> LogisticFit:
-    """Fit one model to rows with a 0/1 label and finite, non-null features. No rows give a model of all zeros."""
-    fits = fit_logistic_per_group(rows, label, features, F.lit(0))
+    """Fit one model to the rows with a 0/1 label and no missing feature. No such rows give a model of all zeros."""
+    fits = fit_logistic_per_group(rows, label, features, group=F.lit(0))
     if fits:
         return fits[0]
     terms = 1 + len(features.numeric)
@@ -134,162 +136,119 @@ def fit_logistic(rows: DataFrame, label: str, features: Features) -> LogisticFit
     return LogisticFit(model, [None] * terms, [0] * terms, row_count=0, clicks=0, deviance=0.0, is_unique=False)
 
 
-def fit_logistic_per_group(rows: DataFrame, label: str, features: Features, group: Column) -> dict[Hashable, LogisticFit]:
-    """Fit a separate model for each value, null included, of an integer ``group``."""
-    merged = rows.groupBy(group.cast("bigint").alias("_group"), *features.names).agg(*label_counts(label))
+def fit_logistic_per_group(
+    rows: DataFrame, label: str, features: Features, group: Column, copies: Column | int = 1
+) -> dict[int | None, LogisticFit]:
+    """Fit a separate model for each value, null included, of an integer ``group``. A row counts ``copies`` times."""
+    usable = rows.where(F.col(label).isin(0, 1))
+    for name in features.names:
+        usable = usable.where(is_finite(F.col(name)))
+    merged = usable.groupBy(group.cast("bigint").alias("_group"), *features.names).agg(
+        F.sum(F.col(label) * copies).alias("clicks"), F.sum((1 - F.col(label)) * copies).alias("non_clicks")
+    )
     with cached(merged) as cells:
-        problems = _describe_problems(cells, features)
-        for pass_no in range(1, MAX_PASSES + 1):
-            unsolved = [problem for problem in problems if not problem.search.is_done]
-            if not unsolved:
-                break
-            logger.info("Logistic pass %d over %d models", pass_no, len(unsolved))
-            for problem, evaluation in zip(unsolved, _evaluate(cells, features, unsolved), strict=True):
-                problem.search.advance(evaluation)
-        else:
-            logger.warning("Logistic regression stopped after %d passes", MAX_PASSES)
-    return {problem.group: problem.fit() for problem in problems}
+        blocks_by_group = defaultdict(list)
+        for block in find_blocks(cells, features):
+            blocks_by_group[block.group].append(block)
+        problems = {member: _Problem(features, blocks) for member, blocks in blocks_by_group.items()}
+        _solve(cells, features, list(problems.values()))
+    return {member: problem.fit() for member, problem in problems.items()}
+
+
+def _solve(cells: DataFrame, features: Features, problems: Sequence["_Problem"]) -> None:
+    for pass_no in range(1, MAX_PASSES + 1):
+        problems = [problem for problem in problems if not problem.search.is_done]
+        if not problems:
+            return
+        logger.info("Logistic pass %d for %d models", pass_no, len(problems))
+        sums = sum_blocks(cells, features, [model for problem in problems for model in problem.trial_models()])
+        ends = np.cumsum([len(problem.blocks) for problem in problems])
+        for problem, block_sums in zip(problems, np.split(sums, ends[:-1]), strict=True):
+            problem.search.advance(problem.evaluation(block_sums))
+    logger.warning("Logistic regression stopped after %d passes", MAX_PASSES)
 
 
 class _Problem:
-    """One group's model. Its rows fall into blocks, one per combination of factor levels.
+    """One group's model, which translates between its terms and its blocks.
 
-    The search works on numeric features that are shifted towards 0 and scaled into [-1, 1], so that the sums keep their
-    precision and one step tolerance suits all terms.
+    The terms are the intercept and the numeric features, called dense, and then the indicators. The search works on
+    numeric features that are shifted towards 0 and scaled into [-1, 1], so that the sums keep their precision and one
+    step tolerance suits all terms.
     """
 
-    def __init__(self, group: int | None, features: Features, blocks: pd.DataFrame):
-        self.group, self.features = group, features
-        self.block_levels = np.stack(blocks["levels"])
-        low, high = np.stack(blocks["lows"]).min(axis=0), np.stack(blocks["highs"]).max(axis=0)
+    def __init__(self, features: Features, blocks: Sequence[Block]):
+        self.features, self.blocks = features, blocks
+        self.row_count, self.clicks = sum(block.row_count for block in blocks), sum(block.clicks for block in blocks)
+        low = np.array([block.lows for block in blocks], float).min(axis=0)
+        high = np.array([block.highs for block in blocks], float).max(axis=0)
         self.shift = np.clip(0.0, low, high)
         self.scale = np.where(high > low, np.maximum(high - self.shift, self.shift - low), 1.0)
 
         # For each block, the terms that are not 0 in it. A factor's smallest level has no term, which is marked by -1.
-        self.dense_terms = term_count = 1 + len(features.numeric)
-        columns = [np.full(len(blocks), term) for term in range(term_count)]
+        self.dense_count = self.term_count = 1 + len(features.numeric)
+        terms = [np.full(len(blocks), term) for term in range(self.dense_count)]
         self.levels = {}
-        for name, values in zip(features.factors, self.block_levels.T, strict=True):
-            self.levels[name], place = np.unique(values, return_inverse=True)
-            columns.append(np.where(place > 0, term_count + place - 1, -1))
-            term_count += len(self.levels[name]) - 1
-        if term_count > MAX_TERMS:
-            raise ValueError(f"The model would have {term_count} terms; pool rare levels to stay within {MAX_TERMS}")
-        self.block_terms, self.term_count = np.column_stack(columns), term_count
-        # Within its blocks an indicator equals the intercept's column, so it takes that column's sums.
-        self.source = np.array([*range(self.dense_terms), *[0] * len(features.factors)])
-
-        self.row_count, self.clicks = int(blocks["row_count"].sum()), int(blocks["clicks"].sum())
-        self.nonzero_rows = self._per_term(np.column_stack([blocks["row_count"], np.stack(blocks["nonzero_rows"])]))
-        start, is_indicator = np.zeros(term_count), np.ones(term_count, bool)
-        is_indicator[1 : self.dense_terms] = False
+        for factor_no, name in enumerate(features.factors):
+            levels, places = np.unique([block.levels[factor_no] for block in blocks], return_inverse=True)
+            terms.append(np.where(places > 0, self.term_count + places - 1, -1))
+            self.levels[name] = levels.tolist()
+            self.term_count += len(levels) - 1
+        if self.term_count > MAX_TERMS:
+            raise ValueError(f"The model would have {self.term_count} terms; pool rare levels to get to {MAX_TERMS}")
+        self.block_terms = np.column_stack(terms)
+        # The dense term whose sums each of those takes: within its blocks, an indicator equals the intercept's column.
+        self.summed_as = np.array([*range(self.dense_count), *[0] * len(features.factors)])
+
+        start, is_indicator = np.zeros(self.term_count), np.ones(self.term_count, bool)
         start[0] = math.log((self.clicks + 0.5) / (self.row_count - self.clicks + 0.5))
+        is_indicator[1 : self.dense_count] = False
         self.search = NewtonSearch(start, is_indicator)
 
-    def block_parameters(self) -> list[tuple]:
-        """For each block: its key, the log-odds at which its rows start, and how its numeric features add to them."""
+    def trial_models(self) -> list[BlockModel]:
+        """What the search's trial coefficients come to in each block."""
         trial = self.search.trial
-        offsets = trial[0] + np.append(trial, 0.0)[self.block_terms[:, self.dense_terms :]].sum(axis=1)
-        numeric = (trial[1 : self.dense_terms].tolist(), self.shift.tolist(), self.scale.tolist())
-        return [(self.group, *block, *numeric) for block in zip(self.block_levels.tolist(), offsets.tolist(), strict=True)]
-
-    def assemble(self, sums: np.ndarray) -> Evaluation:
-        """Spread each block's sums over the terms that are not 0 in it."""
-        losses, gradients, products = np.split(sums, [1, 1 + self.dense_terms], axis=1)
-        dense = np.zeros((len(sums), self.dense_terms, self.dense_terms))
-        upper, lower = np.triu_indices(self.dense_terms)
-        dense[:, upper, lower] = dense[:, lower, upper] = products
+        offsets = trial[0] + np.append(trial, 0.0)[self.block_terms[:, self.dense_count :]].sum(axis=1)
+        slopes, shifts, scales = trial[1 : self.dense_count].tolist(), self.shift.tolist(), self.scale.tolist()
+        return [
+            BlockModel(block.group, block.levels, offset, slopes, shifts, scales)
+            for block, offset in zip(self.blocks, offsets.tolist(), strict=True)
+        ]
+
+    def evaluation(self, block_sums: np.ndarray) -> Evaluation:
+        """Add each block's sums to the terms that are not 0 in it."""
+        losses, gradients, triangles = np.split(block_sums, [1, 1 + self.dense_count], axis=1)
+        dense = np.zeros((len(self.blocks), self.dense_count, self.dense_count))
+        rows, columns = np.triu_indices(self.dense_count)
+        dense[:, rows, columns] = dense[:, columns, rows] = triangles
         information = np.zeros((self.term_count + 1, self.term_count + 1))
-        places = (self.block_terms[:, :, None], self.block_terms[:, None, :])
-        np.add.at(information, places, dense[:, self.source[:, None], self.source])
+        term_pairs = (self.block_terms[:, :, None], self.block_terms[:, None, :])
+        np.add.at(information, term_pairs, dense[:, self.summed_as[:, None], self.summed_as])
         return Evaluation(float(losses.sum()), self._per_term(gradients), information[:-1, :-1])
 
     def fit(self) -> LogisticFit:
-        unscale = np.eye(self.term_count)
-        numeric = np.arange(1, self.dense_terms)
+        """The search's result on the features' own scale."""
+        unscale, numeric = np.eye(self.term_count), np.arange(1, self.dense_count)
         unscale[numeric, numeric], unscale[0, numeric] = 1 / self.scale, -self.shift / self.scale
         estimates = iter((unscale @ self.search.coefficients).tolist())
         variances = np.diag(unscale @ self.search.covariance @ unscale.T)
         model = LogisticModel(
             intercept=next(estimates),
             slopes={name: next(estimates) for name in self.features.numeric},
-            levels={name: levels.tolist() for name, levels in self.levels.items()},
+            levels=self.levels,
             effects={name: [0.0, *(next(estimates) for _ in levels[1:])] for name, levels in self.levels.items()},
         )
+        nonzero_rows = np.array([[block.row_count, *block.nonzero_rows] for block in self.blocks])
         return LogisticFit(
             model,
             std_errors=[math.sqrt(variance) if variance > 0 else None for variance in variances],
-            nonzero_rows=self.nonzero_rows.tolist(),
+            nonzero_rows=self._per_term(nonzero_rows).tolist(),
             row_count=self.row_count,
             clicks=self.clicks,
             deviance=2 * self.search.evaluation.loss,
             is_unique=self.search.is_unique,
         )
 
-    def _per_term(self, per_block: np.ndarray) -> np.ndarray:
-        totals = np.zeros(self.term_count + 1, per_block.dtype)
-        np.add.at(totals, self.block_terms, per_block[:, self.source])
+    def _per_term(self, dense_values: np.ndarray) -> np.ndarray:
+        totals = np.zeros(self.term_count + 1, dense_values.dtype)
+        np.add.at(totals, self.block_terms, dense_values[:, self.summed_as])
         return totals[:-1]
-
-
-def _describe_problems(cells: DataFrame, features: Features) -> list[_Problem]:
-    def per_feature(aggregate, element_type: str) -> Column:
-        return F.array(*(aggregate(F.col(name)) for name in features.numeric)).cast(f"array<{element_type}>")
-
-    row_count = F.col("clicks") + F.col("non_clicks")
-    described = (
-        cells.groupBy("_group", *features.factors)
-        .agg(
-            F.sum(row_count).alias("row_count"),
-            F.sum("clicks").alias("clicks"),
-            per_feature(F.min, "double").alias("lows"),
-            per_feature(F.max, "double").alias("highs"),
-            per_feature(lambda value: F.sum(F.when(value != 0, row_count).otherwise(0)), "bigint").alias("nonzero_rows"),
-        )
-        .withColumn("levels", F.array(*features.factors).cast("array<bigint>"))
-    )
-    blocks = described.limit(MAX_BLOCKS + 1).toArrow()
-    if len(blocks) > MAX_BLOCKS:
-        raise ValueError(f"Groups and factor levels form more than {MAX_BLOCKS} combinations")
-    places: dict[int | None, list[int]] = {}
-    for place, group in enumerate(blocks["_group"].to_pylist()):
-        places.setdefault(group, []).append(place)
-    return [_Problem(group, features, blocks.take(rows).to_pandas()) for group, rows in places.items()]
-
-
-def _evaluate(cells: DataFrame, features: Features, problems: Sequence[_Problem]) -> list[Evaluation]:
-    """One pass over the cells, at every problem's trial coefficients."""
-    blocks = [block for problem in problems for block in problem.block_parameters()]
-    parameters = small_frame(
-        cells.sparkSession,
-        ((number, *block) for number, block in enumerate(blocks)),
-        "_block int, _of bigint, _levels array<bigint>, _offset double,"
-        " _slopes array<double>, _shifts array<double>, _scales array<double>",
-    )
-    same_block = ["_group <=> _of", *(f"`{name}` = _levels[{index}]" for index, name in enumerate(features.factors))]
-    scaled = {f"x{i}": f"(`{name}` - _shifts[{i}]) / _scales[{i}]" for i, name in enumerate(features.numeric)}
-    log_odds = " + ".join(["_offset", *(f"_slopes[{i}] * ({value})" for i, value in enumerate(scaled.values()))])
-    columns = ["1", *scaled]
-    sums = [
-        "(clicks + non_clicks) * log1p(odds) + abs(log_odds) * if(log_odds > 0, non_clicks, clicks)",
-        *(f"residual * {x}" for x in columns),
-        *(f"weight * {x} * {y}" for place, x in enumerate(columns) for y in columns[place:]),
-    ]
-    # All is derived from the odds of the less likely label, which lie in [0, 1] and so neither overflow nor cancel.
-    totals = (
-        cells.join(F.broadcast(parameters), F.expr(" AND ".join(same_block)))
-        .selectExpr("_block", "clicks", "non_clicks", f"{log_odds} AS log_odds", *(f"{v} AS {x}" for x, v in scaled.items()))
-        .selectExpr("*", "exp(-abs(log_odds)) AS odds")
-        .selectExpr(
-            "*",
-            "if(log_odds > 0, clicks * odds - non_clicks, clicks - non_clicks * odds) / (1 + odds) AS residual",
-            "(clicks + non_clicks) * odds / ((1 + odds) * (1 + odds)) AS weight",
-        )
-        .groupBy("_block")
-        .agg(F.expr(f"array({', '.join(f'sum({term})' for term in sums)}) AS sums"))
-        .toArrow()
-        .sort_by("_block")
-    )
-    ends = np.cumsum([len(problem.block_terms) for problem in problems])
-    per_problem = np.split(np.stack(totals["sums"].to_numpy()), ends[:-1])
-    return [problem.assemble(block_sums) for problem, block_sums in zip(problems, per_problem, strict=True)]

@@ -4,7 +4,7 @@ Nodes are numbered as in a heap: the root is 1, and the children of node n are 2
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -21,12 +21,20 @@ class Split(NamedTuple):
     nulls_left: bool = False
 
 
+class LevelSplit(NamedTuple):
+    """Rows whose factor has one of the listed levels go to one side, and all others to the other."""
+
+    feature: str
+    levels: Sequence[int]
+    listed_left: bool
+
+
 def depth_of(node: int) -> int:
     """The number of splits between the root and a node."""
     return node.bit_length() - 1
 
 
-def leaves_of(splits: Mapping[int, Split], node: int = ROOT) -> Iterator[int]:
+def leaves_of(splits: Mapping[int, Split | LevelSplit], node: int = ROOT) -> Iterator[int]:
     """The leaves from left to right."""
     if node in splits:
         yield from leaves_of(splits, 2 * node)
@@ -35,7 +43,7 @@ def leaves_of(splits: Mapping[int, Split], node: int = ROOT) -> Iterator[int]:
         yield node
 
 
-def value_by_leaf(splits: Mapping[int, Split], value_of: Callable[[int], float], node: int = ROOT) -> Column:
+def value_by_leaf(splits: Mapping[int, Split], value_of: Callable[[int], float]) -> Column:
     """An expression that follows the splits and gives the value of the leaf that a row reaches."""
 
     def as_sql(node: int) -> str:
@@ -45,30 +53,34 @@ def value_by_leaf(splits: Mapping[int, Split], value_of: Callable[[int], float],
         goes_left = f"coalesce(`{feature}` <= double('{threshold}'), {nulls_left})"
         return f"if({goes_left}, {as_sql(2 * node)}, {as_sql(2 * node + 1)})"
 
-    return F.expr(as_sql(node))
+    return F.expr(as_sql(ROOT))
 
 
-def leaf_rule(splits: Mapping[int, Split], leaf: int, with_nulls: bool = False) -> str:
-    """A SQL condition for exactly the rows that reach a leaf, with one range per feature.
+def leaf_rule(splits: Mapping[int, Split | LevelSplit], leaf: int, with_nulls: bool = False) -> str:
+    """A SQL condition for exactly the rows that reach a leaf, with one range per numeric feature.
 
     Without ``with_nulls`` the rule is shorter, and speaks only of rows whose features are not null.
     """
     ranges: dict[str, tuple[float, float, bool]] = {}
+    memberships = []
     for node in (leaf >> height for height in reversed(range(depth_of(leaf)))):
-        feature, threshold, nulls_left = splits[node // 2]
-        above, at_most, takes_nulls = ranges.get(feature, (-math.inf, math.inf, with_nulls))
-        if node % 2:
-            ranges[feature] = (max(above, threshold), at_most, takes_nulls and not nulls_left)
-        else:
-            ranges[feature] = (above, min(at_most, threshold), takes_nulls and nulls_left)
-    return " AND ".join(_range_rule(feature, *bounds) for feature, bounds in ranges.items()) or "TRUE"
+        split, is_left = splits[node // 2], node % 2 == 0
+        if isinstance(split, LevelSplit):
+            test = "IN" if is_left == split.listed_left else "NOT IN"
+            memberships.append(f"{split.feature} {test} ({', '.join(map(str, split.levels))})")
+            continue
+        above, at_most, takes_nulls = ranges.get(split.feature, (-math.inf, math.inf, with_nulls))
+        bounds = (above, min(at_most, split.threshold)) if is_left else (max(above, split.threshold), at_most)
+        ranges[split.feature] = (*bounds, takes_nulls and is_left == split.nulls_left)
+    return " AND ".join([*(_range_rule(feature, *ranges[feature]) for feature in ranges), *memberships]) or "TRUE"
 
 
 def _range_rule(feature: str, above: float, at_most: float, takes_nulls: bool) -> str:
     if above == math.inf:
         return f"{feature} IS NULL"
-    bounds = [f"{feature} {sign} {_literal(bound)}" for sign, bound in ((">", above), ("<=", at_most)) if math.isfinite(bound)]
-    rule = " AND ".join(bounds) or f"{feature} IS NOT NULL"
+    bounds = {">": above, "<=": at_most}
+    tests = [f"{feature} {sign} {_literal(bound)}" for sign, bound in bounds.items() if math.isfinite(bound)]
+    rule = " AND ".join(tests) or f"{feature} IS NOT NULL"
     return f"({rule} OR {feature} IS NULL)" if takes_nulls else rule
 
 

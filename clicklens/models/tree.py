@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from clicklens.functions.clicks import summed
 from clicklens.functions.numbers import constant_array
 from clicklens.models.binning import learn_bins
+from clicklens.models.saving import load_parameters, save_parameters
 from clicklens.models.splits import ROOT, Split, depth_of, leaf_rule, leaves_of, value_by_leaf
 from clicklens.operators.encoding import Features
 from clicklens.operators.metrics import label_counts
 from clicklens.operators.sampling import DEFAULT_SEED, fold_number
-from clicklens.storage import cached, read_document, small_frame, write_document
+from clicklens.storage import cached, small_frame
 
 # Bounds the counts that one level returns: 128 nodes per tree, times the features, times their bins.
 MAX_DEPTH = 8
@@ -56,9 +57,13 @@ class Tally(NamedTuple):
     clicks: int = 0
     non_clicks: int = 0
 
+    @property
+    def row_count(self) -> int:
+        return self.clicks + self.non_clicks
+
     @property
     def click_share(self) -> float:
-        return self.clicks / max(sum(self), 1)
+        return self.clicks / max(self.row_count, 1)
 
 
 @dataclass(frozen=True)
@@ -73,25 +78,25 @@ class ClickTree:
         return value_by_leaf(self.splits, lambda leaf: leaf).cast("bigint")
 
     def click_share(self) -> Column:
-        """The unweighted share of clicks among the training rows of a row's leaf, so a click cost does not inflate it."""
+        """The share of clicks among the training rows of a row's leaf. A click cost does not inflate it."""
         return value_by_leaf(self.splits, lambda leaf: self.tallies[leaf].click_share).cast("double")
 
     def leaf_summary(self, spark: SparkSession, with_nulls: bool = False) -> DataFrame:
         """One row per leaf: its id, depth and rule, and its training rows, clicks and click rate."""
-        leaves = [
-            (leaf, depth_of(leaf), leaf_rule(self.splits, leaf, with_nulls), sum(tally), tally.clicks, tally.click_share)
-            for leaf in leaves_of(self.splits)
-            if sum(tally := self.tallies[leaf])
-        ]
+        leaves = []
+        for leaf in leaves_of(self.splits):
+            rule, tally = leaf_rule(self.splits, leaf, with_nulls), self.tallies[leaf]
+            if tally.row_count:
+                leaves.append((leaf, depth_of(leaf), rule, tally.row_count, tally.clicks, tally.click_share))
         schema = "leaf_id bigint, depth int, leaf_rule string, row_count bigint, clicks bigint, click_rate double"
         return small_frame(spark, leaves, schema)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        write_document(spark, path, {"splits": self.splits, "tallies": self.tallies})
+    def save(self, spark: SparkSession, model_dir: str) -> None:
+        save_parameters(spark, model_dir, {"splits": self.splits, "tallies": self.tallies})
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ClickTree":
-        saved = read_document(spark, path)
+    def load(cls, spark: SparkSession, model_dir: str) -> "ClickTree":
+        saved = load_parameters(spark, model_dir)
         return cls(
             {int(node): Split(*split) for node, split in saved["splits"].items()},
             {int(node): Tally(*tally) for node, tally in saved["tallies"].items()},
@@ -128,7 +133,7 @@ def fit_tree(
     The tree depends on the rows alone, not on how they are stored or divided.
     """
     with _binned(rows, label, features, F.lit(0)) as data:
-        (tree,) = data.grow([_Sapling(click_cost, held_out_fold=-1)], depth, impurity)
+        (tree,) = data.grow([_Sapling(click_cost)], depth, impurity)
     return tree
 
 
@@ -163,7 +168,7 @@ def tune_cost_sensitive_tree(
 
         trials = [trial(cost, depth) for cost in click_costs for depth in depths]
         chosen = min(trials, key=lambda trial: (-(trial.accuracy or 0), trial.depth, trial.click_cost))
-        (tree,) = data.grow([_Sapling(chosen.click_cost, held_out_fold=-1)], chosen.depth, gini)
+        (tree,) = data.grow([_Sapling(chosen.click_cost)], chosen.depth, gini)
     return Tuning(trials, chosen, tree)
 
 
@@ -173,14 +178,14 @@ def _accuracy(tree: ClickTree, held_out: Mapping[int, Tally], click_cost: float,
     for leaf, tally in held_out.items():
         learned = tree.tallies[leaf >> max(0, depth_of(leaf) - depth)]
         right += tally.clicks if click_cost * learned.clicks > learned.non_clicks else tally.non_clicks
-    return right / sum(map(sum, held_out.values()))
+    return right / sum(tally.row_count for tally in held_out.values())
 
 
 class _Sapling(NamedTuple):
-    """A tree to be grown on all folds but one."""
+    """A tree to be grown on all folds but one, or by default on all."""
 
     click_cost: float
-    held_out_fold: int
+    held_out_fold: int = -1
 
 
 @dataclass(frozen=True)
@@ -195,7 +200,8 @@ class _BinnedRows:
             raise ValueError(f"Depth must lie between 1 and {MAX_DEPTH}, got {depth}")
         trees = [ClickTree() for _ in saplings]
         for level in range(depth):
-            for (tree_no, node), counts in self._histograms(self._routed(saplings, trees, level, False), level).items():
+            routed = self._routed(saplings, trees, level, held_out=False)
+            for (tree_no, node), counts in self._histograms(routed, level).items():
                 self._split(trees[tree_no], node, counts, saplings[tree_no].click_cost, impurity)
         return trees
 
@@ -204,30 +210,38 @@ class _BinnedRows:
     ) -> list[dict[int, Tally]]:
         """For each tree, the labels of its held-out fold per leaf."""
         tallies = [{} for _ in trees]
-        leaves = self._routed(saplings, trees, depth, True).groupBy("tree_no", "node")
+        leaves = self._routed(saplings, trees, depth, held_out=True).groupBy("tree_no", "node")
         for tree_no, node, *counts in leaves.agg(*summed("clicks", "non_clicks")).collect():
             tallies[tree_no][node] = Tally(*counts)
         return tallies
 
-    def _routed(self, saplings: Sequence[_Sapling], trees: Sequence[ClickTree], levels: int, held_out: bool) -> DataFrame:
+    def _routed(
+        self, saplings: Sequence[_Sapling], trees: Sequence[ClickTree], levels: int, *, held_out: bool
+    ) -> DataFrame:
         """Each cell once per tree that trains on it, or holds it out, with the ``node`` it reaches in ``levels`` steps.
 
         The splits are looked up in constant arrays, so that the generated code does not grow with the trees.
         """
-        features, stride = list(self.thresholds), 1 << levels
-        table = np.full((3, len(trees) * stride), -1)
+        features, nodes_per_tree = list(self.thresholds), 1 << levels
+        table = np.full((len(trees), nodes_per_tree, 3), -1)
         for tree_no, tree in enumerate(trees):
             for node, (feature, threshold, nulls_left) in tree.splits.items():
-                last_left_bin = self.thresholds[feature].index(threshold) + 1
-                table[:, tree_no * stride + node] = features.index(feature), 0 if nulls_left else 1, last_left_bin
-        node = F.col("node")
-        feature_no, first_bin, last_bin = (F.get(constant_array(row, "int"), F.col("tree_no") * stride + node) for row in table)
-        goes_left = F.get("bins", feature_no).between(first_bin, last_bin)
-        next_node = F.when(feature_no < 0, node).when(goes_left, 2 * node).otherwise(2 * node + 1)
+                left_bins = (0 if nulls_left else 1, self.thresholds[feature].index(threshold) + 1)
+                table[tree_no, node] = (features.index(feature), *left_bins)
+        place = F.expr(f"tree_no * {nodes_per_tree} + node")
+        feature_no, *left_bins = (F.get(constant_array(values, "int"), place) for values in table.reshape(-1, 3).T)
+        next_node = (
+            F.when(feature_no < 0, F.col("node"))
+            .when(F.get("bins", feature_no).between(*left_bins), F.expr("2 * node"))
+            .otherwise(F.expr("2 * node + 1"))
+        )
 
         held_out_folds = constant_array([sapling.held_out_fold for sapling in saplings], "int")
-        routed = self.cells.select("*", F.posexplode(held_out_folds).alias("tree_no", "held_out_fold"), F.lit(ROOT).alias("node"))
-        routed = routed.where((F.col("fold") == F.col("held_out_fold")) == held_out)
+        routed = (
+            self.cells.select("*", F.posexplode(held_out_folds).alias("tree_no", "held_out_fold"))
+            .where("fold = held_out_fold" if held_out else "fold <> held_out_fold")
+            .withColumn("node", F.lit(ROOT))
+        )
         for _ in range(levels):
             routed = routed.withColumn("node", next_node)
         return routed

@@ -34,7 +34,7 @@ def with_stack_edges(totals: DataFrame, measure: str, axis: str, layer: str) ->
 def measures_as_rows(
     rows: DataFrame, by: Sequence[str], measures: Mapping[str, Column], order: Sequence[str]
 ) -> DataFrame:
-    """Aggregate the measures that ``order`` names into rows of ``measure_name``, ``measure_value`` and ``sort_rank``."""
+    """Aggregate the measures in ``order`` into rows of ``measure_name``, ``measure_value`` and ``sort_rank``."""
     return (
         rows.groupBy(*by)
         .agg(*(measures[name].alias(name) for name in order))
@@ -44,7 +44,7 @@ def measures_as_rows(
 
 
 def pick_lists(rows: DataFrame, choices: Mapping[str, Members]) -> DataFrame:
-    """For each ``dimension``, every ``member`` that the choices for the other dimensions leave, with its ``sort_rank``."""
+    """For each ``dimension``, every ``member`` that the other dimensions' choices leave, with its ``sort_rank``."""
     offers = [
         F.struct(
             F.lit(name).alias("dimension"),

@@ -22,7 +22,8 @@ class Features:
     @classmethod
     def of(cls, names: Sequence[str], factors: Sequence[str] = ()) -> "Features":
         """The named columns, of which those that are also in ``factors`` are factors."""
-        return cls(tuple(name for name in names if name not in factors), tuple(name for name in names if name in factors))
+        numeric = tuple(name for name in names if name not in factors)
+        return cls(numeric, tuple(name for name in names if name in factors))
 
     @classmethod
     def all_but(cls, rows: DataFrame, excluded: Sequence[str], factors: Sequence[str] = ()) -> "Features":
@@ -71,11 +72,10 @@ def sparse_design_matrix(rows: DataFrame, key: str, features: Features) -> DataF
     """
     parts = []
     if features.numeric:
-        cells = [
-            F.struct(F.lit(number).alias("column_no"), F.lit(name).alias("term"), F.col(name).cast("double").alias("cell_value"))
-            for number, name in enumerate(features.numeric, start=1)
-        ]
-        parts.append(rows.select(key, F.inline(F.array(*cells))).where(F.col("cell_value") != 0))
+        numbers = F.array(*(F.col(name).cast("double") for name in features.numeric))
+        cells = rows.select(key, F.posexplode(numbers).alias("place", "cell_value")).where("cell_value <> 0")
+        term = F.get(F.lit(list(features.numeric)), "place").alias("term")
+        parts.append(cells.select(key, (F.col("place") + 1).alias("column_no"), term, "cell_value"))
     if features.factors:
         levels = F.array(*(F.col(name).cast("bigint") for name in features.factors))
         values = rows.select(key, F.posexplode(levels).alias("factor_no", "level"))
@@ -87,7 +87,8 @@ def sparse_design_matrix(rows: DataFrame, key: str, features: Features) -> DataF
 def _indicator_columns(values: DataFrame, features: Features) -> DataFrame:
     levels = materialize(values.distinct())
     baselines = levels.groupBy("factor_no").agg(F.min("level").alias("baseline"))
-    numbered = number_rows(levels.join(baselines, "factor_no").where("level > baseline"), "rank", ["factor_no", "level"])
+    above_baseline = levels.join(baselines, "factor_no").where("level > baseline")
+    numbered = number_rows(above_baseline, "rank", order=["factor_no", "level"])
     factor = F.get(F.lit(list(features.factors)), "factor_no")
     return materialize(
         numbered.select(

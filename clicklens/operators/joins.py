@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.members import all_present
+from clicklens.functions.numbers import total
 from clicklens.session import task_count
 from clicklens.storage import small_frame
 
 TILES_PER_TASK = 4
-MIN_OUTPUT_ROWS_PER_TASK = 20_000
+MAX_TILES = 400_000
+# The output rows below which a tile is not worth cutting off, and above which a join takes more tasks than usual.
+SMALL_TILE = 5_000
+LARGE_TILE = 10_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -77,7 +81,8 @@ def _tiled_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     full outer join at all. Here each left row of a heavy key goes to one row of the key's grid and each right row to
     one column, so that every match is made in exactly one tile. All other keys have a single tile.
     """
-    grids, tasks = _plan_grids(left.select(left_key), right.select(right_key), keep_unmatched=how == "full")
+    sizes = _output_per_key(left.select(left_key), right.select(right_key), keeps_null_keys=how == "full")
+    grids, tasks = _plan_grids(sizes)
     tiled_left = _spread(left, left_key, grids, "left", own="row", other="column")
     tiled_right = _spread(right, right_key, grids, "right", own="column", other="row")
     left_tile, right_tile = [left_key, "_left_row", "_left_column"], [right_key, "_right_row", "_right_column"]
@@ -93,39 +98,44 @@ def _tiled_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     return joined.select(*left.columns, *right.columns)
 
 
-def _plan_grids(left_keys: DataFrame, right_keys: DataFrame, keep_unmatched: bool) -> tuple[DataFrame, int]:
-    """The grid of every key that yields more than one tile's share of the output, and the tasks that the join needs."""
-    spark = left_keys.sparkSession
-    sizes = (
-        left_keys.toDF("key")
-        .withColumn("is_left", F.lit(True))
-        .union(right_keys.toDF("key").withColumn("is_left", F.lit(False)))
+def _output_per_key(left_keys: DataFrame, right_keys: DataFrame, keeps_null_keys: bool) -> DataFrame:
+    """Each key's ``lefts`` and ``rights``, and its ``output``: their product, or their sum if they do not match."""
+    sides = [
+        keys.toDF("key").withColumn("is_left", F.lit(is_left))
+        for keys, is_left in ((left_keys, True), (right_keys, False))
+    ]
+    lefts, rights = F.col("lefts").cast("double"), F.col("rights")
+    return (
+        union_all(sides)
+        .where(F.col("key").isNotNull() | F.lit(keeps_null_keys))
         .groupBy("key")
         .agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
-        .withColumn("has_partners", F.col("key").isNotNull() & (F.least("lefts", "rights") > 0))
-        .withColumn(
-            "output",
-            F.when(F.col("has_partners"), F.col("lefts").cast("double") * F.col("rights")).otherwise(
-                F.when(F.col("key").isNotNull() | F.lit(keep_unmatched), F.col("lefts") + F.col("rights"))
-            ),
-        )
+        .withColumn("has_partners", F.col("key").isNotNull() & (lefts * rights > 0))
+        .withColumn("output", F.when(F.col("has_partners"), lefts * rights).otherwise(lefts + rights))
     )
-    # Fewer than tile_count keys can each exceed 1/tile_count of the output, which bounds what is collected.
-    tile_count = TILES_PER_TASK * task_count(spark)
-    overall = sizes.agg(F.coalesce(F.sum("output"), F.lit(0.0)).alias("overall"))
-    found = union_all([sizes.where(F.col("output") * tile_count > overall.scalar()), overall]).collect()
-    output = next(row.overall for row in found if row.overall is not None)
-    tasks = max(1, min(task_count(spark), math.ceil(output / MIN_OUTPUT_ROWS_PER_TASK)))
+
+
+def _plan_grids(sizes: DataFrame) -> tuple[DataFrame, int]:
+    """The grid of every key whose output exceeds one tile, and the number of tasks that the join needs."""
+    spark = sizes.sparkSession
+    all_output = total("output")
+    even_share = all_output / (TILES_PER_TASK * task_count(spark))
+    # Fewer than MAX_TILES keys can each exceed that fraction of the output, which bounds what is collected.
+    tile = F.greatest(F.least(even_share, F.lit(LARGE_TILE)), F.lit(SMALL_TILE), all_output / MAX_TILES)
+    overall = sizes.agg(tile.alias("tile"), all_output.alias("all_output"))
+    heavy_keys = sizes.where(F.col("output") > overall.select("tile").scalar())
+    # In one action, the three uses of the sizes share a shuffle.
+    whole, *heavy_keys = sorted(union_all([overall, heavy_keys]).collect(), key=lambda row: row.tile is None)
 
     grids = []
-    for heavy in (row for row in found if row.overall is None):
-        tiles = math.ceil(heavy.output / output * TILES_PER_TASK * tasks)
+    for heavy in heavy_keys:
+        tiles = math.ceil(heavy.output / whole.tile)
         # Square tiles need the fewest copies of rows.
         rows = min(tiles, max(1, round(math.sqrt(tiles * heavy.lefts / max(heavy.rights, 1)))))
         shape = (rows, math.ceil(tiles / rows)) if heavy.has_partners else (tiles, tiles)
         grids.append((heavy.key, heavy.has_partners, *shape))
-    key_type = sizes.schema["key"].dataType.simpleString()
-    return small_frame(spark, grids, f"_key {key_type}, _has_partners boolean, _rows int, _columns int"), tasks
+    schema = f"_key {dict(sizes.dtypes)['key']}, _has_partners boolean, _rows int, _columns int"
+    return small_frame(spark, grids, schema), max(2, round(whole.all_output / whole.tile / TILES_PER_TASK))
 
 
 def _spread(rows: DataFrame, key: str, grids: DataFrame, side: str, own: str, other: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.clicks import click_rate, cross_entropy
 from clicklens.functions.numbers import bin_lower_edge, bin_number, total
-from clicklens.operators.joins import union_all
 from clicklens.operators.ordering import number_rows, running_totals
 from clicklens.storage import small_frame
 
@@ -73,34 +72,33 @@ def _score_levels(rows: DataFrame, label: str, score: str, by: Sequence[str] = (
     return rows.groupBy(*by, F.col(score).cast("double").alias("threshold")).agg(*label_counts(label))
 
 
+def _positives() -> dict[str, Column]:
+    return {"true_positives": F.col("clicks"), "false_positives": F.col("non_clicks")}
+
+
 def with_positives(levels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add to label counts per ``threshold`` the ``true_positives`` and ``false_positives`` at or above it."""
-    sums = {"true_positives": F.col("clicks"), "false_positives": F.col("non_clicks")}
-    return running_totals(levels, [F.desc("threshold")], sums, by)
+    return running_totals(levels, [F.desc("threshold")], _positives(), by)
 
 
 def area_under_curve() -> Column:
-    """An aggregate over :func:`with_positives`: the share of (click, non-click) pairs ranked right, ties counting half."""
+    """An aggregate over :func:`with_positives`: the share of (click, non-click) pairs ranked right, ties as half."""
     ranked_right = F.sum(F.col("non_clicks") * (F.col("true_positives") - F.col("clicks") / 2))
     return F.try_divide(ranked_right, F.sum("clicks").cast("double") * F.sum("non_clicks"))
 
 
 def roc_curve(rows: DataFrame, label: str, score: str) -> DataFrame:
     """The full ROC curve: point 0 at the origin, then one point per distinct score, falling."""
-    counts = {"point_no": F.lit(1), "true_positives": F.col("clicks"), "false_positives": F.col("non_clicks")}
-    points = running_totals(_score_levels(rows, label, score), [F.desc("threshold")], counts)
-    origin = small_frame(rows.sparkSession, [(0, 0, 0)], ", ".join(f"{name} bigint" for name in counts))
-    return (
-        union_all([origin, points])
-        .withColumn("overall", rows.agg(F.struct(*label_counts(label))).scalar())
-        .select(
-            "point_no",
-            "threshold",
-            "true_positives",
-            "false_positives",
-            F.try_divide("true_positives", "overall.clicks").alias("tpr"),
-            F.try_divide("false_positives", "overall.non_clicks").alias("fpr"),
-        )
+    origin = small_frame(rows.sparkSession, [(None, 0, 0)], "threshold double, clicks bigint, non_clicks bigint")
+    levels = _score_levels(rows, label, score).union(origin)
+    counts = {"point_no": F.col("threshold").isNotNull().cast("int"), **_positives()}
+    return running_totals(levels, [F.desc_nulls_first("threshold")], counts, grand_totals="overall").select(
+        "point_no",
+        "threshold",
+        "true_positives",
+        "false_positives",
+        F.try_divide("true_positives", "overall.true_positives").alias("tpr"),
+        F.try_divide("false_positives", "overall.false_positives").alias("fpr"),
     )
 
 
@@ -128,7 +126,7 @@ def score_quality(rows: DataFrame, label: str, score: str, by: Sequence[str] = (
 def gains_table(rows: DataFrame, label: str, score: str, key: str, groups: int = 10) -> DataFrame:
     """Cut rows into equal groups by falling score, ties by ``key``, and give each group's share of clicks and lift."""
     ranked = number_rows(rows.select(key, label, score), "rank", order=[F.desc(score), key])
-    group = F.call_function("div", (F.col("rank") - 1) * groups, F.lit(max(rows.count(), 1))) + 1
+    group = F.call_function("div", (F.col("rank") - 1) * groups, ranked.agg(F.count("*")).scalar()) + 1
     gains = ranked.groupBy(group.cast("int").alias("group_no")).agg(*_counts(label), F.min(score).alias("min_score"))
 
     # These windows see one row per group.

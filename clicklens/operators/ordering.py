@@ -3,13 +3,13 @@
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clicklens.session import task_count
 from clicklens.storage import materialize, small_frame
 
 ALL_ROWS = -1
@@ -31,7 +31,8 @@ def running_totals(
 ) -> DataFrame:
     """Add running sums of non-null values, each up to and including its row, within the groups of ``by``.
 
-    ``grand_totals`` names one more column, a struct of the sums that the row's group ends with.
+    A sum replaces a column of the same name. ``grand_totals`` names one more column, a struct of the sums that the
+    row's group ends with.
 
     A plain window would sort a whole group in one task. Here the rows are cut into even slices by group and order, the
     window runs within each slice, and a group that began in earlier slices gets their sums added. The slices are
@@ -39,49 +40,64 @@ def running_totals(
     and ``order`` stay in one slice, so merge heavy ties first.
     """
     sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-    slice_sums = sliced.groupBy("_slice", *by).agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-    part, group = F.struct("_slice", *by), F.struct(*by)
-
-    # Only the first group of a slice can have begun earlier, so this table has at most one row per slice.
-    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = slice_sums.select(
-        part.alias("_part"), *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in totals)
-    ).dropna()
-
-    so_far = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed_up = (
-        sliced.repartitionById(task_count(rows.sparkSession), "_slice")
-        .withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
-        .join(F.broadcast(carried), part == F.col("_part"), "left")
-        .withColumns({name: F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in totals})
-        .select(*dict.fromkeys([*rows.columns, *totals]))
+    part = F.struct("_slice", *by)
+
+    # Only the first and last group of a slice can reach beyond it, so this table has at most two rows per slice.
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    other_slices = (
+        sliced.groupBy("_slice", *by)
+        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+        .select(
+            part.alias("_part"),
+            F.count("*").over(group).alias("_slices"),
+            F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals)).alias("_earlier"),
+            F.struct(*((F.sum(name).over(group) - F.col(name)).alias(name) for name in totals)).alias("_others"),
+        )
+        .where(F.col("_slices") > 1)
+    )
+
+    def sums_over(window: WindowSpec, added: str) -> list[Column]:
+        return [
+            (F.sum(value).over(window) + F.coalesce(f"{added}.{name}", F.lit(0))).alias(name)
+            for name, value in totals.items()
+        ]
+
+    own_part = Window.partitionBy("_slice", *by)
+    sums = sums_over(own_part.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0), "_earlier")
+    if grand_totals:
+        sums.append(F.struct(*sums_over(own_part, "_others")).alias(grand_totals))
+    return (
+        sliced.repartitionById(max(len(sliced.inputFiles()), 2), "_slice")
+        .join(F.broadcast(other_slices), part == F.col("_part"), "left")
+        .select(*(name for name in rows.columns if name not in totals), *sums)
     )
-    if grand_totals is None:
-        return summed_up
-    ends = F.struct(*(F.sum(name).alias(name) for name in totals)).alias(grand_totals)
-    return summed_up.join(slice_sums.groupBy(group.alias("_group")).agg(ends), group == F.col("_group")).drop("_group")
 
 
 def number_stored_rows(stored: DataFrame, name: str = "row_no") -> DataFrame:
     """Lead the rows of an unfiltered Parquet table with gap-free numbers from 1, in the order in which they are stored.
 
-    A row's number is its place in its file plus the rows of all earlier files, so no row is shuffled.
+    A row's number is its place in its file plus the rows of all earlier files, so no row is sorted.
     """
-    located = stored.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    row_counts = dict(located.groupBy("_file").count().collect())
-    starts, rows_before = [], 0
-    # Comparing lengths first keeps part-100000 after part-99999.
-    for file in sorted(row_counts, key=lambda file: (len(file), file)):
-        starts.append((file, rows_before + 1))
-        rows_before += row_counts[file]
-    files = small_frame(stored.sparkSession, starts, "_file string, _start bigint")
-    return located.join(F.broadcast(files) if len(starts) <= MAX_BROADCAST_FILES else files, "_file").select(
-        (F.col("_start") + F.col("_row")).alias(name), *stored.columns
-    )
+    located = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index")
+    numbered = located.join(_rows_before_each_file(located.groupBy("_file").count()), "_file")
+    return numbered.select((F.col("_before") + F.col("_index") + 1).alias(name), *stored.columns)
+
+
+def _rows_before_each_file(row_counts: DataFrame) -> DataFrame:
+    """Files are ordered by the length of their name first, which keeps part-100000 after part-99999."""
+    files = row_counts.limit(MAX_BROADCAST_FILES + 1).collect()
+    if len(files) > MAX_BROADCAST_FILES:
+        ends = running_totals(row_counts, [F.length("_file"), "_file"], {"_end": F.col("count")})
+        return ends.selectExpr("_file", "_end - count AS _before")
+    files.sort(key=lambda file: (len(file["_file"]), file["_file"]))
+    ends = accumulate(count for _, count in files)
+    starts = [(file, end - count) for (file, count), end in zip(files, ends, strict=True)]
+    return F.broadcast(small_frame(row_counts.sparkSession, starts, "_file string, _before bigint"))
 
 
 def number_rows(rows: DataFrame, name: str = "row_no", order: Sequence[Column | str] = ()) -> DataFrame:
-    """Lead rows with gap-free numbers from 1, by ``order`` if one is given. They are stored first, to pin the numbers."""
+    """Lead rows with gap-free numbers from 1, by ``order`` if one is given. Storing them first pins the numbers."""
     return number_stored_rows(materialize(rows.orderBy(*order) if order else rows), name)
 
 

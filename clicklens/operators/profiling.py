@@ -56,36 +56,41 @@ def profile(rows: DataFrame) -> DataFrame:
 
 
 def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per ``table_name``, ``column_name`` and ``ordinal``: ``row_count``, ``null_count``, the exact ``distinct_count``,
-    and ``text_chars``, the code points of a text column.
+    """Count the rows, nulls, exactly distinct values and text characters of every column of the given tables.
 
-    All cells of all tables go through one aggregation, with a slot for each data type.
+    All their cells go through one aggregation, whose keys stay narrow however many columns there are.
     """
-    columns, cells = [], []
-    for table, rows in tables.items():
-        slots = {data_type: f"value_{data_type}" for _, data_type in rows.dtypes} | {"string": "value_string"}
-        as_cells = []
-        for ordinal, (name, data_type) in enumerate(rows.dtypes, start=1):
-            values = (f"`{name}`" if slot_type == data_type else f"cast(NULL AS {slot_type})" for slot_type in slots)
-            as_cells.append(f"{len(columns)}, {', '.join(values)}")
-            columns.append((len(columns), table, name, ordinal))
-        cells.append(rows.selectExpr(f"stack({len(as_cells)}, {', '.join(as_cells)})").toDF("column_no", *slots.values()))
-
-    values = union_all(cells)
-    is_null = reduce(and_, map(F.isnull, values.columns[1:]))
+    cells = stack_named({table: _as_cells(rows) for table, rows in tables.items()}, "table_name")
+    column = ["table_name", "ordinal"]
+    is_null = reduce(and_, (F.isnull(slot) for slot in cells.columns if slot not in column))
     counts = (
-        values.groupBy(*values.columns)
+        cells.groupBy(*cells.columns)
         .agg(F.count("*").alias("copies"))
-        .groupBy("column_no")
+        .groupBy(*column)
         .agg(
             F.sum("copies").alias("row_count"),
             F.sum(F.when(is_null, F.col("copies"))).alias("null_count"),
             F.count_if(~is_null).alias("distinct_count"),
-            F.sum(F.length("value_string") * F.col("copies")).alias("text_chars"),
+            F.sum(F.length("string") * F.col("copies")).alias("text_chars"),
         )
     )
-    names = small_frame(values.sparkSession, columns, "column_no int, table_name string, column_name string, ordinal int")
-    return names.join(counts, "column_no", "left").drop("column_no").fillna(0)
+    names = [(table, *named) for table, rows in tables.items() for named in enumerate(rows.columns, start=1)]
+    return (
+        small_frame(cells.sparkSession, names, "table_name string, ordinal int, column_name string")
+        .join(counts, column, "left")
+        .select("table_name", "column_name", "ordinal", "row_count", "null_count", "distinct_count", "text_chars")
+        .fillna(0)
+    )
+
+
+def _as_cells(rows: DataFrame) -> DataFrame:
+    """One row per cell: its column's ``ordinal``, and its value in the slot that is named after its type."""
+    slots = sorted({"string", *dict(rows.dtypes).values()})
+    cells = [
+        f"{ordinal}, " + ", ".join(f"`{name}`" if slot == data_type else f"cast(NULL AS {slot})" for slot in slots)
+        for ordinal, (name, data_type) in enumerate(rows.dtypes, start=1)
+    ]
+    return rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)})").toDF("ordinal", *slots)
 
 
 def count_orphans(rows: DataFrame, key: str, target: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def stratified_split(
 
 
 def sample_balance(rows: DataFrame, key: str, label: str, sizes: Sequence[int], seed: int = DEFAULT_SEED) -> DataFrame:
-    """Draw the sample of each target size, as :func:`stratified_sample` does, and compare its click ratio with all rows'."""
+    """Draw the :func:`stratified_sample` of each target size and compare its click ratio with that of all rows."""
     clicked = F.col(label) == 1
     samples = _draw(rows, lot(key, seed, "sample"), label, [_share_for_size(size) for size in sizes])
     figures = [

@@ -25,7 +25,7 @@ FREQUENT_ITEMS_ERROR = 3.5
 def approx_auc(rows: DataFrame, label: str, score: str, by: Sequence[str], max_error: float = 0.005) -> DataFrame:
     """Per group: exact ``clicks`` and ``non_clicks``, and an ``auc`` within ``max_error`` of the exact one.
 
-    One pass counts labels in bins that are 0.3% wide. Only pairs within a bin of unequal scores can be misjudged, each
+    One pass counts labels in bins that are 0.3% wide. Only pairs within a bin of unequal scores can be miscounted, each
     by a half, so the bins also bound the error. A group whose scores crowd too closely for that is ranked exactly.
     """
     value = F.col(score)
@@ -62,7 +62,8 @@ def approx_distinct_with_total(rows: DataFrame, by: str, counted: Mapping[str, C
         F.count("*").alias("row_count"),
         *(F.hll_sketch_agg(value, DISTINCT_SKETCH_BITS).alias(name) for name, value in counted.items()),
     )
-    overall = sketches.agg(total("row_count").alias("row_count"), *(F.hll_union_agg(name).alias(name) for name in counted))
+    unions = [F.hll_union_agg(name).alias(name) for name in counted]
+    overall = sketches.agg(total("row_count").alias("row_count"), *unions)
     both = union_all([sketches.withColumn("is_total", F.lit(False)), overall.withColumn("is_total", F.lit(True))])
     return both.withColumns({name: F.hll_sketch_estimate(name) for name in counted})
 
@@ -72,14 +73,15 @@ def approx_quantiles(
 ) -> DataFrame:
     """One row per ``feature``, group and ``percentile``, with ``value_count`` and ``quantile_value``.
 
-    Only finite values count. The quantile is one of them, and its rank is off by at most ``rank_error`` of their number.
+    Only finite values count. The quantile is one of them, off in rank by at most ``rank_error`` of their number.
     """
     values = (
         rows.select(*by, *(F.col(name).cast("double") for name in features))
         .unpivot(list(by), list(features), "feature", "value")
         .where(is_finite(F.col("value")))
     )
-    quantiles = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], math.ceil(1 / rank_error))
+    shares = [percentile / 100 for percentile in percentiles]
+    quantiles = F.percentile_approx("value", shares, accuracy=math.ceil(1 / rank_error))
     points = F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), F.col("quantile_value"))
     return (
         values.groupBy("feature", *by)

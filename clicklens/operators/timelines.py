@@ -42,7 +42,7 @@ def count_earlier_events(
 def flag_following_events(
     rows: DataFrame, time: str, on: Sequence[str], logs: Mapping[str, DataFrame], within: timedelta
 ) -> DataFrame:
-    """Add a flag per log: does it have an event with the same ``on`` from ``time`` up to, not including, ``within`` later?
+    """Add a flag per log: is there an event with the same ``on`` at ``time``, or less than ``within`` after it?
 
     Time is cut into periods of that length, so the interval covers the end of one period and the start of the next.
     It holds an event exactly if the last event of the one, or the first event of the other, falls into it. Events

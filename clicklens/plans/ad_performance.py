@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.clicks import click_rate, is_clicked, summed
-from clicklens.functions.members import all_present
 from clicklens.functions.numbers import parse_decimal
 from clicklens.operators.clustering import fit_kmeans
 from clicklens.operators.sketches import approx_quantiles, heavy_hitters
@@ -55,7 +54,8 @@ def search_ad_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame
 def top_ads_per_category(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """List each category's most clicked ads, ties by ad id, with their share of all its clicks."""
     tables = Tables(spark, data_dir)
-    ads = counts_per(labelled_impressions(tables), "ad_id").where(F.col("clicks") > 0).join(categorised_ads(tables), "ad_id")
+    clicked_ads = counts_per(labelled_impressions(tables), "ad_id").where(F.col("clicks") > 0)
+    ads = materialize(clicked_ads.join(categorised_ads(tables), "ad_id"))
     # Spark keeps only each task's own leaders before this window's shuffle. A sum over the window would undo that and
     # send all ads of a category to one task, so the category totals are joined instead.
     by_clicks = Window.partitionBy("category_id").orderBy(F.desc("clicks"), "ad_id")
@@ -76,9 +76,9 @@ def cluster_ads_by_clicks(spark: SparkSession, data_dir: str, tiers: int = 5) ->
 
 
 def click_to_phone_funnel(spark: SparkSession, data_dir: str, within_minutes: float = 60) -> DataFrame:
-    """Count per ad category and position the clicks after which the user soon viewed the ad, or asked for its phone number."""
+    """Count per ad category and position the clicks soon followed by a view of the ad, or by a phone request."""
     tables = Tables(spark, data_dir)
-    searches = tables["searches"].select("search_id", "user_id", "search_ts").where(all_present(["user_id", "search_ts"]))
+    searches = tables["searches"].select("search_id", "user_id", "search_ts").dropna()
     clicks = (
         contextual_impressions(tables)
         .where(is_clicked())
@@ -100,7 +100,8 @@ def approx_feature_quantiles(
     """Compare the spread of historical click rate and price between clicked and unclicked impressions."""
     tables = Tables(spark, data_dir)
     prices = tables["ads"].select("ad_id", parse_decimal(F.col("price")).alias("price"))
-    return approx_quantiles(labelled_impressions(tables).join(prices, "ad_id"), ["hist_ctr", "price"], ["is_click"], percentiles)
+    priced = labelled_impressions(tables).join(prices, "ad_id")
+    return approx_quantiles(priced, ["hist_ctr", "price"], ["is_click"], percentiles)
 
 
 def approx_heavy_ads(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:

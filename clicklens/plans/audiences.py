@@ -63,14 +63,16 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_users(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
-    """Divide users into behaviour segments by k-means on ln(1 + count) of searches, clicks, views and phone requests."""
+    """Divide users into segments by k-means on ln(1 + count) of searches, clicks, views and phone requests."""
     users = materialize(user_profiles(spark, data_dir).select("user_id", *BEHAVIOUR_COUNTS))
     clusters = fit_kmeans(users, [f"log1p({name})" for name in BEHAVIOUR_COUNTS], segments, tolerance=SEGMENT_TOLERANCE)
     return users.withColumn("segment_id", clusters.cluster_id())
 
 
-def click_rate_by_audience(spark: SparkSession, data_dir: str, dimensions: Sequence[str] = AUDIENCE_DIMENSIONS) -> DataFrame:
-    """Give contextual impressions, clicks and exact user counts by browser, operating system, device and login state."""
+def click_rate_by_audience(
+    spark: SparkSession, data_dir: str, dimensions: Sequence[str] = AUDIENCE_DIMENSIONS
+) -> DataFrame:
+    """Give contextual click rates and exact user counts by browser, operating system, device and login state."""
     tables = Tables(spark, data_dir)
     per_user = (
         counts_per(labelled_impressions(tables), "search_id")
@@ -84,8 +86,12 @@ def click_rate_by_audience(spark: SparkSession, data_dir: str, dimensions: Seque
         .groupBy("dimension", "member", "user_id")
         .agg(*summed("shown", "clicks"))
         .groupBy("dimension", F.col("member").cast("bigint").alias("member"))
-        .agg(*summed("shown", "clicks"), F.count("*").alias("user_count"), F.count_if(F.col("clicks") > 0).alias("clicking_users"))
-        .select("dimension", "member", "shown", "clicks", click_rate().alias("click_rate"), "user_count", "clicking_users")
+        .agg(
+            *summed("shown", "clicks"),
+            (F.sum("clicks") / F.sum("shown")).alias("click_rate"),
+            F.count("*").alias("user_count"),
+            F.count_if(F.col("clicks") > 0).alias("clicking_users"),
+        )
     )
 
 
@@ -103,7 +109,7 @@ def click_rate_by_region_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_audience_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many users each category's contextual ads reach and how many click; scope 'all' is the whole site."""
+    """Estimate how many users contextual ads reach and how many click, per ad category and in 'all'."""
     tables = Tables(spark, data_dir)
     shown = (
         contextual_impressions(tables)

@@ -26,7 +26,11 @@ DEFAULT_CATEGORY = 500001
 DEFAULT_PARENT_CATEGORY = 5
 
 SHEET_COLUMNS = ("view_hour", "parent_category_id", "position")
-SHEET_DIMENSIONS = {"hour_parent": ("view_hour", "parent_category_id"), "hour": ("view_hour",), "position": ("position",)}
+SHEET_DIMENSIONS = {
+    "hour_parent": ("view_hour", "parent_category_id"),
+    "hour": ("view_hour",),
+    "position": ("position",),
+}
 
 
 def explore_clicks(clicks: DataFrame, category: int | None, position: int | None) -> DataFrame:
@@ -37,7 +41,7 @@ def explore_clicks(clicks: DataFrame, category: int | None, position: int | None
 
 
 def dashboard_sheets(rows: DataFrame, clicks_on: Mapping[str, Column]) -> DataFrame:
-    """Total all sheets in one aggregation. ``clicks_on[sheet]`` is what a row adds to it, or null if it is not on it."""
+    """Total all sheets at once. ``clicks_on[sheet]`` is what a row adds to a sheet, or null if it is not on it."""
     marks = [
         F.struct(
             F.lit(sheet).alias("sheet"),
@@ -56,7 +60,7 @@ def _clicks_per_ad_and_position(tables: Tables) -> DataFrame:
 
 
 def _by_visit_hour(tables: Tables, clicks: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count pairs of a click and a visit by the same user, per visit hour, by multiplying counts instead of pairing rows."""
+    """Count the pairs of a click and a visit by its user per visit hour, by multiplying counts and pairing no rows."""
     view_hour = F.hour(parse_time(F.col("view_date"))).alias("view_hour")
     visits = tables["visits"].groupBy("user_id", view_hour).agg(F.count("*").alias("visits"))
     return (
@@ -80,7 +84,7 @@ def _known_hours(tables: Tables, by: Sequence[str]) -> DataFrame:
 def click_explorer(
     spark: SparkSession, data_dir: str, *, category: int | None = None, position: int | None = None
 ) -> DataFrame:
-    """Show contextual clicks per ad category and position beside the mean of all such totals, which a slice leaves alone."""
+    """Show contextual clicks per ad category and position beside their mean, which choosing a slice leaves alone."""
     return explore_clicks(_clicks_per_ad_and_position(Tables(spark, data_dir)), category, position)
 
 
@@ -132,10 +136,12 @@ def audience_dashboard(
         .agg(F.count("*").alias("clicks"))
     )
     pairs = _by_visit_hour(tables, clicks, ["parent_category_id", "on_device"]).withColumnRenamed("clicks", "pairs")
-    sheets = dashboard_sheets(
-        union_all([pairs, clicks.where("on_position_sheet")]),
-        {"hour_parent": F.when(F.col("on_device"), F.col("pairs")), "hour": F.col("pairs"), "position": F.col("clicks")},
-    )
+    clicks_on = {
+        "hour_parent": F.when(F.col("on_device"), F.col("pairs")),
+        "hour": F.col("pairs"),
+        "position": F.col("clicks"),
+    }
+    sheets = dashboard_sheets(union_all([pairs, clicks.where("on_position_sheet")]), clicks_on)
     hourly_mean = F.avg(F.when(F.col("view_hour").isNotNull(), F.col("clicks")))
     across_hours = Window.partitionBy("sheet", "parent_category_id", "position")
     return sheets.withColumn("avg_clicks", F.when(F.col("sheet") == "hour", hourly_mean.over(across_hours)))

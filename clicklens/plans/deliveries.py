@@ -24,7 +24,7 @@ from clicklens.sources.delivered import (
     with_line_status,
 )
 from clicklens.sources.tables import Tables
-from clicklens.storage import materialize, output_folder, store
+from clicklens.storage import materialize, store
 
 FILES = {"category_click_lines": CATEGORY_FILE, "device_click_lines": DEVICE_FILE}
 
@@ -40,6 +40,10 @@ def _device_rows(tables: Tables) -> DataFrame:
     return good_rows(delivered_lines(tables, "device_click_lines"), DEVICE_FILE)
 
 
+def _clicks_per(rows: DataFrame, column: str) -> DataFrame:
+    return rows.groupBy(column).agg(total("is_click").alias("clicks"))
+
+
 def infer_file_schema(spark: SparkSession, data_dir: str, names: Sequence[str] = tuple(FILES)) -> DataFrame:
     """Work out the column names and types of delivered files from their whole content."""
     tables = Tables(spark, data_dir)
@@ -64,7 +68,7 @@ def read_device_file(spark: SparkSession, data_dir: str, output_dir: str | None
     Malformed lines go to the table ``quarantined_lines`` with their original text.
     """
     lines = delivered_lines(Tables(spark, data_dir), "device_click_lines")
-    target = Tables(spark, output_folder(spark, output_dir))
+    target = Tables.for_output(spark, output_dir)
     malformed = with_line_status(lines, DEVICE_FILE).where(F.col("status") == MALFORMED)
     store(malformed.drop("status"), target.path("quarantined_lines"))
     typed = good_rows(lines, DEVICE_FILE).withColumn("view_date", parse_time(F.col("view_date")))
@@ -95,8 +99,8 @@ def position_report_from_file(
     parents: Members = (DEFAULT_PARENT_CATEGORY,),
 ) -> DataFrame:
     """Total the delivered clicks per page position, for the chosen categories and parent categories."""
-    rows = _category_rows(Tables(spark, data_dir)).where(passes({"category_id": categories, "parent_category_id": parents}))
-    return rows.groupBy("position").agg(total("is_click").alias("clicks"))
+    is_chosen = passes({"category_id": categories, "parent_category_id": parents})
+    return _clicks_per(_category_rows(Tables(spark, data_dir)).where(is_chosen), "position")
 
 
 def measures_long(spark: SparkSession, data_dir: str, order: Sequence[str] = MEASURE_ORDER) -> DataFrame:
@@ -107,7 +111,7 @@ def measures_long(spark: SparkSession, data_dir: str, order: Sequence[str] = MEA
 
 def cluster_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the device file's hours by their click totals, into as many clusters as fit. A null hour gets cluster 0."""
-    hours = materialize(_device_rows(Tables(spark, data_dir)).groupBy("view_hour").agg(total("is_click").alias("clicks")))
+    hours = materialize(_clicks_per(_device_rows(Tables(spark, data_dir)), "view_hour"))
     is_known = F.col("view_hour").isNotNull()
     clusters = fit_kmeans_choosing_k(hours.where(is_known), ["clicks"])
     clustered = hours.withColumn("cluster_id", F.when(is_known, clusters.cluster_id()).otherwise(UNCLUSTERED))
@@ -143,8 +147,8 @@ def dashboard_from_files(
     tables = Tables(spark, data_dir)
     device_filters = {"browser_id": browsers, "os_id": operating_systems, "parent_category_id": search_parents}
     category_filters = {"parent_category_id": ad_parents}
-    device_rows = _judged(_device_rows(tables), device_filters, ["view_hour", "parent_category_id", "device_id"])
-    category_rows = _judged(_category_rows(tables), category_filters, ["position", "category_id"])
+    device_rows = _parsed(_device_rows(tables), device_filters, ["view_hour", "parent_category_id", "device_id"])
+    category_rows = _parsed(_category_rows(tables), category_filters, ["position", "category_id"])
     rows = union_all(
         [
             _weighted(device_rows, category_rows, category_filters, own="device_clicks", other="category_clicks"),
@@ -159,12 +163,14 @@ def dashboard_from_files(
     return dashboard_sheets(rows, clicks_on)
 
 
-def _judged(rows: DataFrame, filters: Mapping[str, Members], kept: Sequence[str]) -> DataFrame:
+def _parsed(rows: DataFrame, filters: Mapping[str, Members], kept: Sequence[str]) -> DataFrame:
     """Parse a file once, noting for each row whether it ``passes`` the shared filters on that file."""
     return materialize(rows.select("row_no", "is_click", passes(filters).alias("passes"), *kept))
 
 
-def _weighted(rows: DataFrame, others: DataFrame, other_filters: Mapping[str, Members], own: str, other: str) -> DataFrame:
+def _weighted(
+    rows: DataFrame, others: DataFrame, other_filters: Mapping[str, Members], own: str, other: str
+) -> DataFrame:
     """The passing rows, with the clicks that they add up to across their passing pairs in the column ``own``.
 
     A row without any partner is paired with nulls. If the other file's filters let those through, the row also opens

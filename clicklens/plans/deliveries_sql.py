@@ -20,7 +20,8 @@ def _is_integer(text: str) -> str:
 def _good_rows(table: str, fields: Mapping[str, str]) -> str:
     places = {name: f"fields[{place}]" for place, name in enumerate(fields, start=1)}
     columns = ", ".join(f"TRY_CAST({field} AS {fields[name]}) AS {name}" for name, field in places.items())
-    checks = [f"({field} IS NULL OR {_is_integer(field)})" for name, field in places.items() if fields[name] == "bigint"]
+    integers = [field for name, field in places.items() if fields[name] == "bigint"]
+    checks = [f"({field} IS NULL OR {_is_integer(field)})" for field in integers]
     return f"""(
         SELECT {columns} FROM (SELECT {_FIELDS} AS fields FROM {table})
         WHERE len(fields) = {len(fields)} AND {" AND ".join(checks)}

@@ -32,7 +32,9 @@ ROC_CURVE_SQL = f"""
     FROM points
 """
 
-ROC_AUC_SQL = f"SELECT {CLICKS} AS clicks, {_NON_CLICKS} AS non_clicks, {_AUC} AS auc FROM {_with_mid_ranks(RATED, 'true')}"
+ROC_AUC_SQL = f"""
+    SELECT {CLICKS} AS clicks, {_NON_CLICKS} AS non_clicks, {_AUC} AS auc FROM {_with_mid_ranks(RATED, "true")}
+"""
 
 ROC_AUC_BY_POSITION_SQL = f"""
     SELECT 'position' AS scope, position, {CLICKS} AS clicks, {_NON_CLICKS} AS non_clicks, {_AUC} AS auc

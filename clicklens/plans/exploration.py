@@ -47,12 +47,16 @@ def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_named(sizes, "table_name")
 
 
-def preview_rows(spark: SparkSession, data_dir: str, table: str = "impressions", count: int = PREVIEW_ROWS) -> DataFrame:
+def preview_rows(
+    spark: SparkSession, data_dir: str, table: str = "impressions", count: int = PREVIEW_ROWS
+) -> DataFrame:
     """Show a table's first rows in the order of its columns, so that every run shows the same ones."""
     return preview(Tables(spark, data_dir)[table], count)
 
 
-def frequency_table(spark: SparkSession, data_dir: str, table: str = "impressions", column: str = "is_click") -> DataFrame:
+def frequency_table(
+    spark: SparkSession, data_dir: str, table: str = "impressions", column: str = "is_click"
+) -> DataFrame:
     """Count a table's rows per value of one column, leaving out nulls."""
     return frequencies(Tables(spark, data_dir)[table], column)
 
@@ -67,8 +71,8 @@ def clicked_impressions_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every click with all columns of its search, user and ad; clashing ones start with ``search_`` or ``ad_``."""
     tables = Tables(spark, data_dir)
 
-    def prefixed(name: str, prefix: str) -> DataFrame:
-        return tables[name].withColumnsRenamed({column: f"{prefix}_{column}" for column in ("location_id", "category_id")})
+    def prefixed(table: str, prefix: str) -> DataFrame:
+        return tables[table].withColumnsRenamed({name: f"{prefix}_{name}" for name in ("location_id", "category_id")})
 
     parts = [all_clicks(tables), prefixed("searches", "search"), tables["users"], prefixed("ads", "ad")]
     clicks, searches, users, ads = parts
@@ -115,7 +119,7 @@ def visits_by_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_ratio_by_ad_kind(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count rows and labels by the impression's and the ad's mark of being contextual, to show where the two disagree."""
+    """Count rows and labels by the impression's and the ad's mark of being contextual, which can disagree."""
     tables = Tables(spark, data_dir)
     return (
         tables["impressions"]

@@ -56,23 +56,21 @@ def _dated_visits(tables: Tables) -> DataFrame:
 
 def _numbered_with_visits(clicks: DataFrame, columns: Sequence[str], visits: DataFrame) -> DataFrame:
     """Repeat each click once per visit of its user, at any time: in these extracts, the hour is the visit's."""
-    pairs = join_many_to_many(
-        materialize(clicks.select(*dict.fromkeys(["user_id", *columns]), "impression_id")),
-        visits.select("user_id", "view_date", *VIEW_DATE_PARTS),
-        "user_id",
-    )
+    # The impression id tells look-alike clicks apart, which lets the join spread them evenly.
+    distinct_clicks = materialize(clicks.select(*dict.fromkeys(["impression_id", "user_id", *columns])))
+    pairs = join_many_to_many(distinct_clicks, visits.select("user_id", "view_date", *VIEW_DATE_PARTS), "user_id")
     return number_rows(pairs.select(*columns, "view_date", *VIEW_DATE_PARTS))
 
 
 def _export(rows: DataFrame, name: str, output_dir: str | None, read_as: Mapping[str, str] | None = None) -> DataFrame:
-    """Write an extract to the CSV folder ``name`` and read it back, with the same types unless ``read_as`` has others."""
+    """Write an extract to the CSV folder ``name`` and read it back, with its own types or those in ``read_as``."""
     path = f"{output_folder(rows.sparkSession, output_dir)}/{name}"
     write_csv(rows, path, EXTRACT_HEADERS)
     return read_csv(rows.sparkSession, path, {**dict(rows.dtypes), **(read_as or {})}, EXTRACT_HEADERS)
 
 
 def extract_category_position(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export contextual clicks with category and position as the CSV folder ``category_position``; return it read back."""
+    """Export contextual clicks with category and position to the CSV folder ``category_position``; read it back."""
     return _export(category_position_rows(Tables(spark, data_dir)), "category_position", output_dir)
 
 
@@ -87,7 +85,7 @@ def extract_region_time(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def extract_ctr_position(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export click rate, label and position of all impressions as the CSV folder ``ctr_position``; return it read back."""
+    """Export click rate, label and position of all impressions to the CSV folder ``ctr_position``; read it back."""
     return _export(ctr_position_rows(Tables(spark, data_dir)), "ctr_position", output_dir)
 
 
@@ -119,10 +117,10 @@ def run_extracts(
     A new attempt with the same folders keeps the complete extracts and rebuilds the others. Returns each stored
     extract's rows and clicks, and the attempt that completed it.
     """
-    tables, target = Tables(spark, data_dir), Tables(spark, output_folder(spark, output_dir))
+    tables, target = Tables(spark, data_dir), Tables.for_output(spark, output_dir)
     attempts = SharedPath(spark, target.folder) / "attempts"
     attempt = len(attempts.files()) + 1
-    (attempts / f"{attempt}.json").create_text(json.dumps({"application": spark.sparkContext.applicationId}))
+    (attempts / f"{attempt}.json").commit_text(json.dumps({"application": spark.sparkContext.applicationId}))
 
     def ensure_stored(name: str) -> DataFrame:
         record = store_once(spark, target.path(name), lambda: extracts[name](tables), str(data_dir), attempt=attempt)
@@ -166,9 +164,8 @@ def capped_extracts(
 
 
 def merge_extracts_on_ad(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put beside each contextual click (``_x``) its ad's click total at every position where it was clicked (``_y``)."""
-    clicks = categorised_clicks(Tables(spark, data_dir)).select(
-        "impression_id", "ad_id", "category_id", "is_click", "position", "parent_category_id"
-    )
+    """Put beside each contextual click (``_x``) its ad's click total at each of its clicked positions (``_y``)."""
+    columns = ["impression_id", "ad_id", "category_id", "is_click", "position", "parent_category_id"]
+    clicks = materialize(categorised_clicks(Tables(spark, data_dir)).select(*columns))
     per_position = clicks.groupBy("ad_id", "parent_category_id", "position").agg(F.sum("is_click").alias("is_click"))
     return merge_with_suffixes(clicks, per_position, "ad_id")

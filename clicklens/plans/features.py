@@ -14,7 +14,7 @@ from clicklens.operators.joins import join_summary, union_all
 from clicklens.operators.timelines import count_earlier_events
 from clicklens.plans.inputs import rated_impressions
 from clicklens.sources.tables import Tables
-from clicklens.storage import materialize, output_folder, store
+from clicklens.storage import materialize, store
 
 KEY, LABEL = "impression_id", "is_click"
 
@@ -35,13 +35,13 @@ def baseline_rows(tables: Tables) -> DataFrame:
 
 
 def training_rows(tables: Tables) -> DataFrame:
-    """Labelled impressions of contextual ads shown to known users, with their context columns; missing ones are null."""
+    """Labelled impressions of contextual ads shown to known users, with their unfilled context columns."""
     searches = tables["searches"].join(tables["users"], "user_id", "left_semi")
     return _with_context(tables, tables["impressions"].where(is_labelled()), searches, [KEY, LABEL])
 
 
 def scoring_rows(tables: Tables) -> DataFrame:
-    """Unlabelled impressions of contextual ads shown to anyone, with their context columns; missing ones are null."""
+    """Unlabelled impressions of contextual ads shown to anyone, with their unfilled context columns."""
     return _with_context(tables, tables["scoring_impressions"], tables["searches"], ["test_id"])
 
 
@@ -69,6 +69,11 @@ def filled(rows: DataFrame, names: Sequence[str] = CONTEXT_COLUMNS) -> DataFrame
     return rows.withColumns({name: fill_missing(F.col(name)) for name in names})
 
 
+def extended_rows(tables: Tables) -> DataFrame:
+    """The filled training rows of the extended models, stored because fitting reads them several times."""
+    return materialize(filled(training_rows(tables)).select(KEY, LABEL, *EXTENDED_FOREST_FEATURES.names))
+
+
 def activity_counts(tables: Tables) -> DataFrame:
     """``view_count`` and ``phone_count`` per user of either log; null for a log that the user is absent from."""
     is_user = F.col("user_id").isNotNull().cast("int")
@@ -118,7 +123,7 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_activity_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the tree models' unfilled training input, which includes the user's activity counts."""
-    tables, target = Tables(spark, data_dir), Tables(spark, output_folder(spark, output_dir))
+    tables, target = Tables(spark, data_dir), Tables.for_output(spark, output_dir)
     rows = with_activity(tables, training_rows(tables))
     features = rows.select(KEY, LABEL, *TREE_FEATURES, has_all_tree_features().alias("is_complete"))
     return store(features, target.path("training_activity_features"))
@@ -126,7 +131,7 @@ def training_activity_features(spark: SparkSession, data_dir: str, output_dir: s
 
 def scoring_activity_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the tree models' unfilled scoring input, which includes the user's activity counts."""
-    tables, target = Tables(spark, data_dir), Tables(spark, output_folder(spark, output_dir))
+    tables, target = Tables(spark, data_dir), Tables.for_output(spark, output_dir)
     features = with_activity(tables, scoring_rows(tables)).select("test_id", *CONTEXT_COLUMNS, *ACTIVITY_COLUMNS)
     return store(features, target.path("scoring_activity_features"))
 
@@ -147,7 +152,7 @@ def factor_levels(spark: SparkSession, data_dir: str, factors: Sequence[str] = F
 def design_matrix(
     spark: SparkSession, data_dir: str, features: Sequence[str] | None = EXTENDED_LOGISTIC_FEATURES.names
 ) -> DataFrame:
-    """Give the training rows' sparse design matrix for the named features, or for all of them if ``features`` is None."""
+    """Give the training rows' sparse design matrix for the named features; None names all but the label."""
     rows = training_features(spark, data_dir).drop("user_id")
     chosen = Features.of(features, FACTOR_COLUMNS) if features else Features.all_but(rows, [KEY, LABEL], FACTOR_COLUMNS)
     return sparse_design_matrix(materialize(rows.select(KEY, *chosen.names)), KEY, chosen)

@@ -22,9 +22,9 @@ from clicklens.plans.features import (
     LABEL,
     TREE_FEATURES,
     baseline_rows,
+    extended_rows,
     filled,
     has_all_tree_features,
-    training_features,
     training_rows,
     with_activity,
 )
@@ -89,29 +89,32 @@ def classify_with_tree(
     tree = fit_tree(rows, LABEL, TREE_FEATURES, depth=depth)
     classified = rows.select(KEY, LABEL, tree.leaf_id().alias("leaf_id"), tree.click_share().alias("click_share"))
     classified = classified.withColumn("predicted", (F.col("click_share") > 0.5).cast("int"))
-    store(frequencies(classified, "predicted"), Tables(spark, output_folder(spark, output_dir)).path("predicted_classes"))
+    store(frequencies(classified, "predicted"), Tables.for_output(spark, output_dir).path("predicted_classes"))
     return classified
 
 
-def tune_cost_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Compare click costs and tree depths by held-out accuracy; the chosen setting is refitted and saved as ``model``."""
+def tune_cost_tree(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Compare click costs and tree depths by held-out accuracy; refit the chosen setting and save it as ``model``."""
     rows = materialize(_tree_rows(Tables(spark, data_dir)).where(has_all_tree_features()))
     trials, chosen, tree = tune_cost_sensitive_tree(rows, KEY, LABEL, TREE_FEATURES, seed=seed)
     tree.save(spark, f"{output_folder(spark, output_dir)}/model")
-    depths, labels = sorted({trial.depth for trial in trials}), tree.tallies[ROOT]
-    return small_frame(
-        spark,
-        [
-            (trial.click_cost, depths.index(trial.depth) + 1, sum(labels), labels.clicks, trial.accuracy, trial == chosen)
-            for trial in trials
-        ],
-        "click_cost int, complexity_rank int, row_count bigint, clicks bigint, accuracy double, is_chosen boolean",
-    )
+
+    ranks = {depth: rank for rank, depth in enumerate(sorted({trial.depth for trial in trials}), start=1)}
+    labels = tree.tallies[ROOT]
+    settings = [
+        (trial.click_cost, ranks[trial.depth], labels.row_count, labels.clicks, trial.accuracy, trial == chosen)
+        for trial in trials
+    ]
+    schema = "click_cost int, complexity_rank int, row_count bigint, clicks bigint, accuracy double, is_chosen boolean"
+    return small_frame(spark, settings, schema)
 
 
 def tree_leaf_summary(spark: SparkSession, data_dir: str, depth: int = 4) -> DataFrame:
     """Describe an information-gain tree on the baseline features as SQL rules, with each leaf's rows and click rate."""
-    return fit_tree(baseline_rows(Tables(spark, data_dir)), LABEL, BASELINE_FEATURES.names, depth=depth).leaf_summary(spark)
+    tree = fit_tree(baseline_rows(Tables(spark, data_dir)), LABEL, BASELINE_FEATURES.names, depth=depth)
+    return tree.leaf_summary(spark)
 
 
 def activity_tree_rules(spark: SparkSession, data_dir: str, depth: int = ACTIVITY_TREE_DEPTH) -> DataFrame:
@@ -122,11 +125,15 @@ def activity_tree_rules(spark: SparkSession, data_dir: str, depth: int = ACTIVIT
 
 def forest_importance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Rank the extended forest's features by their share of the squared error that its splits remove."""
-    rows = materialize(training_features(spark, data_dir).select(KEY, LABEL, *EXTENDED_FOREST_FEATURES.names))
+    rows = extended_rows(Tables(spark, data_dir))
     return fit_forest(rows, KEY, LABEL, EXTENDED_FOREST_FEATURES, seed=seed).importance()
 
 
-def forest_leaf_summary(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Describe every tree of the baseline forest by its leaves: rule, prediction, rows and click rate."""
-    rows = baseline_rows(Tables(spark, data_dir))
-    return fit_forest(rows, KEY, LABEL, BASELINE_FEATURES, seed=seed).leaf_summary(rows, LABEL)
+def forest_leaf_summary(
+    spark: SparkSession, data_dir: str, *, extended: bool = False, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Describe every tree of the baseline or the extended forest by its leaves: rule, prediction, rows, click rate."""
+    tables = Tables(spark, data_dir)
+    rows = extended_rows(tables) if extended else baseline_rows(tables)
+    features = EXTENDED_FOREST_FEATURES if extended else BASELINE_FEATURES
+    return fit_forest(rows, KEY, LABEL, features, seed=seed).leaf_summary(rows, LABEL)

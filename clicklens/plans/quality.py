@@ -8,7 +8,7 @@ from clicklens.operators.joins import join_summary, union_all
 from clicklens.operators.profiling import count_orphans
 from clicklens.operators.sampling import complement
 from clicklens.sources.tables import Tables
-from clicklens.storage import output_folder, store
+from clicklens.storage import store
 
 # Table, column, and the table whose like-named key that column points at.
 FOREIGN_KEYS = (
@@ -43,7 +43,7 @@ def validate_impressions(spark: SparkSession, data_dir: str, output_dir: str | N
     Returns the id of each rejected row with the first check that it fails. A stored table that lacks a needed column,
     or has it with the wrong type, fails the job before anything is written.
     """
-    tables, target = Tables(spark, data_dir), Tables(spark, output_folder(spark, output_dir))
+    tables, target = Tables(spark, data_dir), Tables.for_output(spark, output_dir)
     impressions = tables.checked("impressions").where(in_contextual_slot())
     users = tables.checked("users", ["user_id"]).withColumn("has_user", F.lit(True))
     searches = tables.checked("searches", ["search_id", "user_id"]).withColumn("has_search", F.lit(True))

@@ -29,11 +29,13 @@ def stratified_sample(
 def holdout_complement(
     spark: SparkSession, data_dir: str, *, share: float = DEFAULT_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Give the impressions that :func:`stratified_sample` leaves out, to judge a model that was trained on the sample."""
+    """Give the impressions that :func:`stratified_sample` leaves out, to test a model trained on the sample."""
     return sampling.complement(_rows(spark, data_dir), stratified_sample(spark, data_dir, share=share, seed=seed), KEY)
 
 
-def stratified_split(spark: SparkSession, data_dir: str, *, train_share: float = 0.8, seed: int = DEFAULT_SEED) -> DataFrame:
+def stratified_split(
+    spark: SparkSession, data_dir: str, *, train_share: float = 0.8, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Mark each impression 'train' or 'validation', with the same click ratio in both sets."""
     return sampling.stratified_split(_rows(spark, data_dir).select(KEY, LABEL), KEY, LABEL, train_share, seed)
 

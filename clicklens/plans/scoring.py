@@ -17,16 +17,16 @@ from clicklens.plans.features import (
     LABEL,
     TREE_FEATURES,
     baseline_rows,
+    extended_rows,
     has_all_tree_features,
     scoring_activity_features,
     scoring_features,
     training_activity_features,
-    training_features,
 )
 from clicklens.session import run_concurrently
 from clicklens.sources.csv_files import write_predictions
 from clicklens.sources.tables import Tables
-from clicklens.storage import materialize, output_folder
+from clicklens.storage import output_folder
 
 
 def train_logistic(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def score_with_forest(
 ) -> DataFrame:
     """Fit the extended forest, to a stratified sample if a size is given, and score the contextual scoring rows."""
     folder = output_folder(spark, output_dir)
-    train = materialize(training_features(spark, data_dir).select(KEY, LABEL, *EXTENDED_FOREST_FEATURES.names))
+    train = extended_rows(Tables(spark, data_dir))
     if sample_size is not None:
         train = stratified_sample(train, KEY, LABEL, size=sample_size, seed=seed)
     forest = fit_forest(train, KEY, LABEL, EXTENDED_FOREST_FEATURES, seed=seed)
@@ -81,8 +81,7 @@ def score_with_cost_tree(
     tree = tune_cost_sensitive_tree(train.where("is_complete"), KEY, LABEL, TREE_FEATURES, seed=seed).tree
     tree.save(spark, f"{folder}/model")
     is_complete = has_all_tree_features()
-    scored = unlabelled.select(
-        "test_id", is_complete.alias("is_complete"), F.when(is_complete, tree.click_share()).otherwise(0.0).alias("score")
-    )
+    score = F.when(is_complete, tree.click_share()).otherwise(0.0)
+    scored = unlabelled.select("test_id", is_complete.alias("is_complete"), score.alias("score"))
     write_predictions(scored, f"{folder}/predictions")
     return scored

@@ -1,4 +1,4 @@
-"""Train click models on part of the labelled impressions and judge them on the rest.
+"""Train click models on part of the labelled impressions and assess them on the rest.
 
 The ``validate_*`` jobs return every impression's ``split`` and ``score``. They store these as the table ``scores`` in
 ``output_dir``, beside one table per report.
@@ -6,7 +6,7 @@ The ``validate_*`` jobs return every impression's ``split`` and ``score``. They
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.clicks import click_counts, click_rate, cross_entropy
@@ -25,11 +25,11 @@ from clicklens.plans.features import (
     KEY,
     LABEL,
     baseline_rows,
-    training_features,
+    extended_rows,
 )
 from clicklens.session import run_concurrently
 from clicklens.sources.tables import Tables
-from clicklens.storage import materialize, output_folder, small_frame, store
+from clicklens.storage import materialize, small_frame, store
 
 BASELINE_TRAIN_SHARE = 0.8
 EXTENDED_TRAIN_SHARE = 0.7
@@ -47,7 +47,7 @@ def validate_baseline_logistic(
 
     Reports: ``coefficients``, ``quality`` (log loss and AUC), ``roc_curve``, and with a sample ``sample_balance``.
     """
-    target = Tables(spark, output_folder(spark, output_dir))
+    target = Tables.for_output(spark, output_dir)
     rows = _baseline_split(Tables(spark, data_dir), target, sample_size, seed)
     return _validate_logistic(rows, BASELINE_FEATURES, target)
 
@@ -64,7 +64,7 @@ def validate_baseline_forest(
 
     Reports: ``importance``, ``regression_metrics``, ``confusion_matrix``, and with a sample ``sample_balance``.
     """
-    target = Tables(spark, output_folder(spark, output_dir))
+    target = Tables.for_output(spark, output_dir)
     rows = _baseline_split(Tables(spark, data_dir), target, sample_size, seed)
     return _validate_forest(rows, BASELINE_FEATURES, target, seed)
 
@@ -76,7 +76,7 @@ def validate_extended_logistic(
 
     Reports: ``coefficients``, ``quality`` (log loss and AUC) and ``roc_curve``.
     """
-    target = Tables(spark, output_folder(spark, output_dir))
+    target = Tables.for_output(spark, output_dir)
     return _validate_logistic(_extended_split(spark, data_dir, seed), EXTENDED_LOGISTIC_FEATURES, target)
 
 
@@ -87,12 +87,12 @@ def validate_extended_forest(
 
     Reports: ``importance``, ``regression_metrics`` and ``confusion_matrix``.
     """
-    target = Tables(spark, output_folder(spark, output_dir))
+    target = Tables.for_output(spark, output_dir)
     return _validate_forest(_extended_split(spark, data_dir, seed), EXTENDED_FOREST_FEATURES, target, seed)
 
 
 def compare_click_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Judge both logistic models, both forests and a constant guess on one shared holdout."""
+    """Assess both logistic models, both forests and a constant guess on one shared holdout."""
     rows = _extended_split(spark, data_dir, seed)
     train = _part(rows, TRAIN)
     fitters = {
@@ -123,26 +123,31 @@ def backtest_logistic_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     Its log loss stands beside that of guessing the earlier weeks' click rate. All weeks' fits share the same passes.
     """
     tables = Tables(spark, data_dir)
-    searches = tables["searches"].select("search_id", F.unix_date(week_start(F.col("search_ts"))).alias("week")).dropna()
-    rows = materialize(baseline_rows(tables).join(searches, "search_id").select("week", LABEL, *BASELINE_FEATURES.names))
-    tested_weeks = sorted(week for (week,) in rows.select("week").distinct().collect())[1:]
-    rows = rows.withColumn("week_no", level_number(F.col("week"), tested_weeks))
-
-    later_weeks = F.explode(F.sequence(F.col("week_no") + 1, F.lit(len(tested_weeks))))
-    history = rows.where(F.col("week_no") < len(tested_weeks)).withColumn("tested_week_no", later_weeks)
-    fits = [fit for _, fit in sorted(fit_logistic_per_group(history, LABEL, BASELINE_FEATURES, F.col("tested_week_no")).items())]
-
-    fit_no, label = F.col("week_no") - 1, F.col(LABEL)
-    train_rows = F.get(constant_array([fit.row_count for fit in fits], "bigint"), fit_no)
-    train_rate = F.get(constant_array([fit.clicks / fit.row_count for fit in fits]), fit_no)
+    week = F.unix_date(week_start(F.col("search_ts"))).alias("week")
+    dated = baseline_rows(tables).join(tables["searches"].select("search_id", week).dropna(), "search_id")
+    merged = materialize(dated.groupBy("week", LABEL, *BASELINE_FEATURES.names).agg(F.count("*").alias("copies")))
+    tested_weeks = sorted(week for (week,) in merged.select("week").distinct().collect())[1:]
+    rows = merged.withColumn("week_no", level_number(F.col("week"), tested_weeks))
+    label, copies, week_no = F.col(LABEL), F.col("copies"), F.col("week_no")
+
+    later_weeks = F.explode(F.sequence(week_no + 1, F.lit(len(tested_weeks))))
+    history = rows.where(week_no < len(tested_weeks)).withColumn("tested_week_no", later_weeks)
+    fit_by_week = fit_logistic_per_group(history, LABEL, BASELINE_FEATURES, F.col("tested_week_no"), copies)
+    fits = [fit_by_week[number] for number in sorted(fit_by_week)]
+
+    def mean_loss(score: Column) -> Column:
+        return F.sum(cross_entropy(label, score) * copies) / F.sum(copies)
+
+    train_rows = F.get(constant_array([fit.row_count for fit in fits], "bigint"), week_no - 1)
+    train_rate = F.get(constant_array([fit.clicks / fit.row_count for fit in fits]), week_no - 1)
     return (
-        rows.where(fit_no >= 0)
+        rows.where(week_no > 0)
         .groupBy(F.date_from_unix_date("week").alias("week_start"), train_rows.alias("train_rows"))
         .agg(
-            F.count("*").alias("test_rows"),
-            F.sum(label).alias("test_clicks"),
-            F.avg(cross_entropy(label, probability_by_model([fit.model for fit in fits], fit_no))).alias("log_loss"),
-            F.avg(cross_entropy(label, train_rate)).alias("constant_log_loss"),
+            F.sum(copies).alias("test_rows"),
+            F.sum(label * copies).alias("test_clicks"),
+            mean_loss(probability_by_model([fit.model for fit in fits], week_no - 1)).alias("log_loss"),
+            mean_loss(train_rate).alias("constant_log_loss"),
         )
     )
 
@@ -156,14 +161,14 @@ def _baseline_split(tables: Tables, target: Tables, sample_size: int | None, see
     if sample_size is not None:
         sample = materialize(stratified_sample(rows, KEY, LABEL, size=sample_size, seed=seed))
         counts = {name: part.agg(*click_counts("row_count")) for name, part in (("full", rows), ("sample", sample))}
-        store(stack_named(counts, "scope").withColumn("click_ratio", click_rate("row_count")), target.path("sample_balance"))
+        balance = stack_named(counts, "scope").withColumn("click_ratio", click_rate("row_count"))
+        store(balance, target.path("sample_balance"))
         rows = sample
     return stratified_split(rows, KEY, LABEL, BASELINE_TRAIN_SHARE, seed)
 
 
 def _extended_split(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
-    rows = materialize(training_features(spark, data_dir).select(KEY, LABEL, *EXTENDED_FOREST_FEATURES.names))
-    return stratified_split(rows, KEY, LABEL, EXTENDED_TRAIN_SHARE, seed)
+    return stratified_split(extended_rows(Tables(spark, data_dir)), KEY, LABEL, EXTENDED_TRAIN_SHARE, seed)
 
 
 def _store_scores(scored: DataFrame, target: Tables) -> DataFrame:

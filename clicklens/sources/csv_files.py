@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.sources.tables import as_ddl
+from clicklens.storage import claim
 
 NULL_TEXT = "NA"
 
@@ -45,10 +46,11 @@ _DIALECT = {"header": True, "nullValue": NULL_TEXT, "escape": '"', "encoding": "
 
 
 def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str]) -> None:
-    """Write a CSV folder in place of any earlier one. Columns that ``headers`` does not list keep their names."""
-    rows.toDF(*(headers.get(name, name) for name in rows.columns)).write.options(
-        **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxRecordsPerFile=MAX_ROWS_PER_FILE
-    ).csv(path, mode="overwrite")
+    """Write a CSV folder in place of an earlier run's. Columns that ``headers`` does not list keep their names."""
+    claim(rows.sparkSession, path)
+    headed = rows.toDF(*(headers.get(name, name) for name in rows.columns))
+    writer = headed.write.options(**_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+    writer.csv(path, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], headers: Mapping[str, str]) -> DataFrame:
@@ -57,8 +59,8 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], headers
     The text NA comes back as null, and Spark's parser drops NUL characters from text that also holds a quote.
     """
     schema = as_ddl({headers.get(name, name): data_type for name, data_type in columns.items()})
-    reader = spark.read.options(**_DIALECT, multiLine="string" in columns.values(), enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path, schema).toDF(*columns)
+    reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, schema, multiLine="string" in columns.values()).toDF(*columns)
 
 
 def as_predictions(scored: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def as_predictions(scored: DataFrame) -> DataFrame:
 
 
 def write_predictions(scored: DataFrame, path: str) -> DataFrame:
-    """Write ``test_id`` and ``score`` as ``ID,IsClick``, without quotes or row numbers, and return the rows read back."""
+    """Write ``test_id`` and ``score`` as ``ID,IsClick``, without quotes or row numbers; return them read back."""
     write_csv(as_predictions(scored), path, {})
     return read_predictions(scored.sparkSession, path)
 

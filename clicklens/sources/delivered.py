@@ -7,7 +7,7 @@ The functions take the file as a DataFrame of ``line_id``, which rises in file o
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_
 
@@ -48,8 +48,8 @@ GOOD, HEADER, MALFORMED = "good", "header", "malformed"
 # From narrowest to widest: each type can hold every value of those before it.
 INFERRED_TYPES = ("bigint", "double", "string")
 
-# Integers this short cannot overflow 64 bits.
-_SHORT_INTEGER_PATTERN = r"[+-]?[0-9]{1,18}"
+# Up to 18 digits cannot overflow 64 bits.
+_USUAL_INTEGER_FIELD = f'(?:[0-9]{{1,18}}+|"[0-9]{{1,18}}+"|{NULL_TEXT})'
 
 
 def delivered_lines(tables: Tables, name: str) -> DataFrame:
@@ -68,7 +68,7 @@ def good_rows(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
 
 def with_line_status(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Add ``status``: every line, even a null one, is either 'good', 'header' or 'malformed'."""
-    is_header = F.col("line").rlike(_line_pattern(_quotable(re.escape(EXTRACT_HEADERS.get(n, n))) for n in fields))
+    is_header = _matches(_quotable(re.escape(EXTRACT_HEADERS.get(name, name))) for name in fields)
     return lines.withColumn("status", F.when(_is_good(fields), GOOD).when(is_header, HEADER).otherwise(MALFORMED))
 
 
@@ -141,17 +141,17 @@ def _quotable(pattern: str) -> str:
     return f'(?:"{pattern}"|{pattern})'
 
 
-def _line_pattern(field_patterns) -> str:
-    return rf"\A{','.join(field_patterns)}\z"
+def _matches(field_patterns: Iterable[str]) -> Column:
+    return F.col("line").rlike(rf"\A{','.join(field_patterns)}\z")
 
 
 def _is_good(fields: Mapping[str, str]) -> Column:
-    """One pattern match decides nearly all lines; only those with very long integers are split to check their range."""
+    """One simple pattern accepts nearly all good lines. The others get the full check, which includes the range."""
 
-    def has_shape(integer: str) -> Column:
-        integer_field = _quotable(f"(?:{integer}|{NULL_TEXT})?")
-        return F.col("line").rlike(_line_pattern(integer_field if t == "bigint" else "[^,]*" for t in fields.values()))
+    def integers_match(pattern: str) -> Column:
+        return _matches(pattern if data_type == "bigint" else "[^,]*+" for data_type in fields.values())
 
     integers = [F.get(_raw_fields(), index) for index, data_type in enumerate(fields.values()) if data_type == "bigint"]
     in_range = (~raw.rlike("[0-9]") | F.btrim(raw, F.lit('"')).try_cast("bigint").isNotNull() for raw in integers)
-    return has_shape(_SHORT_INTEGER_PATTERN) | reduce(and_, in_range, has_shape(INTEGER_PATTERN))
+    any_spelling = _quotable(f"(?:{INTEGER_PATTERN}|{NULL_TEXT})?")
+    return integers_match(_USUAL_INTEGER_FIELD) | reduce(and_, in_range, integers_match(any_spelling))

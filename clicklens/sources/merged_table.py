@@ -1,7 +1,8 @@
 """A Parquet table that numbered batches are merged into, each exactly once."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,25 +11,35 @@ from clicklens.sources.tables import as_ddl
 from clicklens.storage import SharedPath, small_frame
 
 
+class Measure(NamedTuple):
+    """A value column's type, and the aggregate that combines its stored and new values."""
+
+    data_type: str
+    combine: Callable[[str], Column]
+
+
+COUNT = Measure("bigint", F.sum)
+LATEST_TIME = Measure("timestamp_ntz", F.max)
+
+
 class MergedTable:
     """A keyed table in shards, such as days, of which a merge rewrites only those that it touches.
 
     Each shard has two folders that take turns. A merge writes into the idle ones and then commits a small file that
-    lists the live ones. A stop before that leaves the table as it was, and a batch that is already committed is skipped.
-    There must be only one writer at a time.
+    lists the live ones. A stop before that leaves the table as it was, and a batch that is already committed is
+    skipped. There must be only one writer at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: Mapping[str, str], combine: Mapping[str, Column], shard: Column
+        self, spark: SparkSession, path: str, key: Mapping[str, str], values: Mapping[str, Measure], shard: Column
     ):
-        """``combine`` gives the aggregate that merges each value column; all other columns form the key.
+        """``key`` gives the key columns' types.
 
         ``shard`` derives a non-null integer from the key. It names a folder, so it must have a modest number of values.
         """
         self._spark = spark
         self._folder = SharedPath(spark, path)
-        self._columns = columns
-        self._combine = combine
+        self._key, self._values = key, values
         self._shard = shard.cast("bigint")
 
     @property
@@ -57,7 +68,7 @@ class MergedTable:
                 self._write(self._read(live_slots, touched).unionByName(changes), next_slots)
         finally:
             changes.unpersist()
-        self._commit_file(batch).create_text(json.dumps(sorted((live_slots | next_slots).items())))
+        self._commit_file(batch).commit_text(json.dumps(sorted((live_slots | next_slots).items())))
 
     def _commit_file(self, batch: int) -> SharedPath:
         return self._folder / f"commits/{batch}.json"
@@ -67,12 +78,12 @@ class MergedTable:
 
     def _read(self, slots: Mapping[int, int], shards: Sequence[int]) -> DataFrame:
         folders = [f"{self._folder}/rows/shard={shard}/slot={slots[shard]}" for shard in shards if shard in slots]
-        schema = as_ddl(self._columns)
+        schema = as_ddl({**self._key, **{name: measure.data_type for name, measure in self._values.items()}})
         return self._spark.read.schema(schema).parquet(*folders) if folders else small_frame(self._spark, [], schema)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
-        key = [name for name in self._columns if name not in self._combine]
-        return rows.groupBy(*key).agg(*(aggregate.alias(name) for name, aggregate in self._combine.items()))
+        combined = [measure.combine(name).alias(name) for name, measure in self._values.items()]
+        return rows.groupBy(*self._key).agg(*combined)
 
     def _write(self, rows: DataFrame, slots: Mapping[int, int]) -> None:
         (

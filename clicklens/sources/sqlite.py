@@ -1,6 +1,7 @@
 """SQLite database files as a parallel, read-only Spark source, and the job that loads them into stored tables."""
 
 import hashlib
+import logging
 from collections.abc import Mapping, Sequence
 from functools import cached_property, partial
 
@@ -13,8 +14,9 @@ from clicklens.operators.profiling import column_counts
 from clicklens.session import run_concurrently
 from clicklens.sources import sqlite_tasks
 from clicklens.sources.tables import SOURCE_TABLES, SchemaError, Tables, as_ddl
-from clicklens.storage import SharedPath, materialize, output_folder, small_frame, store_once
+from clicklens.storage import SharedPath, materialize, small_frame, store_once
 
+logger = logging.getLogger(__name__)
 cloudpickle.register_pickle_by_value(sqlite_tasks)
 
 ROWS_PER_TASK = 1_000_000
@@ -145,6 +147,7 @@ def ingest_database(
     anew. Returns the row, null and distinct counts of every stored column.
     """
     database = SqliteSource(spark, source)
+    logger.info("The source has the tables %s", ", ".join(database.table_names()))
     table_names, column_names = (SITE_TABLE_NAMES, SITE_COLUMN_NAMES) if site_names else ({}, {})
     loads = {
         table: database.read(
@@ -152,7 +155,7 @@ def ingest_database(
         ).toDF(*columns)
         for table, columns in SOURCE_TABLES.items()
     }
-    target = Tables(spark, output_folder(spark, output_dir))
+    target = Tables.for_output(spark, output_dir)
     run_concurrently(
         spark, lambda table: store_once(spark, target.path(table), lambda: loads[table], database.fingerprint), loads
     )

@@ -12,16 +12,16 @@ PART_SCHEMA = pa.schema(
     [("path", pa.string()), ("table_name", pa.string()), ("first_rowid", pa.int64()), ("last_rowid", pa.int64())]
 )
 ROWS_PER_BATCH = 10_000
+LIST_TABLES = "SELECT name FROM sqlite_master WHERE type = 'table' AND name NOT GLOB 'sqlite_*'"
 
 
 def list_parts(files: Iterable[pa.RecordBatch], rows_per_part: int) -> Iterator[pa.RecordBatch]:
     """Cut every table of the given files into rowid ranges that can be read independently."""
     for file in _records(files):
         with closing(_connect(file)) as database:
-            tables = database.execute("SELECT name FROM sqlite_master WHERE type = 'table' AND name NOT GLOB 'sqlite_*'")
             parts = [
                 {"path": file["path"], "table_name": table, "first_rowid": first, "last_rowid": last}
-                for (table,) in tables.fetchall()
+                for (table,) in database.execute(LIST_TABLES).fetchall()
                 for first, last in _rowid_ranges(database, _quoted(table), rows_per_part)
             ]
         yield pa.RecordBatch.from_pylist(parts, PART_SCHEMA)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicklens.storage import SharedPath
+from clicklens.storage import SharedPath, output_folder
 
 # The first column is a unique, non-null key, except in visits and phone_requests, which have none.
 # Any other column may be null, and any id may point at a row that does not exist.
@@ -76,6 +76,11 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    @classmethod
+    def for_output(cls, spark: SparkSession, output_dir: str | None) -> "Tables":
+        """Where a job stores its tables: ``output_dir``, or a new folder in the shared one."""
+        return cls(spark, output_folder(spark, output_dir))
+
     def path(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 

@@ -42,9 +42,20 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self._text}/{name}")
 
+    def sibling(self, name: str) -> "SharedPath":
+        return SharedPath(self._spark, self._fs.makeQualified(self._path).getParent().toString()) / name
+
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def has_content(self) -> bool:
+        """Whether this is a file, or a folder that is not empty."""
+        return self.exists() and self._fs.listStatusIterator(self._path).hasNext()
+
     def files(self) -> list[FileInfo]:
         """This file, or the files in this folder. Like Spark, skip names that start with a dot or an underscore."""
         if not self.exists():
@@ -63,15 +74,18 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create a small file that appears whole or not at all. Fails if it already exists."""
-        draft = self._spark._jvm.org.apache.hadoop.fs.Path(self._path.getParent(), f".{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+    def write_text(self, text: str) -> None:
+        stream = self._fs.create(self._path)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft, self._path):
+
+    def commit_text(self, text: str) -> None:
+        """Create a small file that appears whole or not at all. Fails if it already exists."""
+        draft = self.sibling(f".draft-{uuid.uuid4().hex}")
+        draft.write_text(text)
+        if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(self._text)
 
     def new_scratch_folder(self) -> "SharedPath":
@@ -106,9 +120,20 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return folder
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Mark a path as an output that reruns may replace. Fails if it holds anything that this library did not write."""
+    output = SharedPath(spark, path)
+    mark = output.sibling(f".{output.name}.clicklens")
+    if not mark.exists():
+        if output.has_content():
+            raise FileExistsError(f"{path} was not written by clicklens, so it will not be replaced")
+        mark.write_text("")
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as a Parquet table in place of any earlier one, and return the stored rows."""
-    rows.write.mode("overwrite").parquet(path)
+    """Write rows as a Parquet table in place of an earlier run's, and return the stored rows."""
+    claim(rows.sparkSession, path)
+    rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -124,7 +149,7 @@ def store_once(spark: SparkSession, path: str, build: Callable[[], DataFrame], s
         return record
     store(build(), path)
     record = {"source": source, **facts}
-    record_path.create_text(json.dumps(record))
+    record_path.commit_text(json.dumps(record))
     return record
 
 
@@ -134,13 +159,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     Later passes read that table, so they see the same rows in the same order even after an executor is lost, and
     Spark plans them with the table's true size.
     """
-    return store(rows, str(shared_folder(rows.sparkSession).new_scratch_folder() / "rows"))
+    path = str(shared_folder(rows.sparkSession).new_scratch_folder() / "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for many passes. A lost block is read again from a scratch table, not recomputed."""
-    kept = materialize(rows).persist()
+    stored, cores = materialize(rows), rows.sparkSession.sparkContext.defaultParallelism
+    kept = (stored.repartition(cores) if 1 < len(stored.inputFiles()) < cores else stored).persist()
     try:
         yield kept
     finally:
@@ -152,13 +180,3 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def write_document(spark: SparkSession, path: str, document: dict) -> None:
-    """Save a small JSON document, such as a model's parameters, as a folder in place of any earlier one."""
-    small_frame(spark, [(json.dumps(document),)], "value string").write.mode("overwrite").text(path)
-
-
-def read_document(spark: SparkSession, path: str) -> dict:
-    """Load what :func:`write_document` saved."""
-    return json.loads(spark.read.text(path).first().value)

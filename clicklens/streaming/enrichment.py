@@ -12,7 +12,12 @@ from clicklens.storage import SharedPath, small_frame
 from clicklens.streaming.runner import DEFAULT_FILES_PER_BATCH, read_log, run_streams
 
 CLICK_COLUMNS = {"impression_id": "bigint", "search_id": "bigint", "ad_id": "bigint", "position": "int"}
-SEARCH_COLUMNS = {"user_id": "bigint", "search_ts": "timestamp_ntz", "search_category_id": "bigint", "is_logged_on": "int"}
+SEARCH_COLUMNS = {
+    "user_id": "bigint",
+    "search_ts": "timestamp_ntz",
+    "search_category_id": "bigint",
+    "is_logged_on": "int",
+}
 
 
 def score_impression_stream(
@@ -25,12 +30,13 @@ def score_impression_stream(
     files_per_batch: int = DEFAULT_FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
-    """Score streaming impressions of contextual ads with a saved logistic model, appending to the CSV folder ``predictions``."""
+    """Score streaming impressions of contextual ads with a saved logistic model into the CSV folder ``predictions``."""
     contextual_ads = Tables(spark, data_dir)["ads"].where(is_contextual_ad())
-    shown = read_log(spark, landing_dir, "scoring_impressions", files_per_batch).join(contextual_ads, "ad_id", "left_semi")
-    predictions = as_predictions(LogisticModel.load(spark, model_dir).score(shown))
+    shown = read_log(spark, landing_dir, "scoring_impressions", files_per_batch)
+    scored = LogisticModel.load(spark, model_dir).score(shown.join(contextual_ads, "ad_id", "left_semi"))
     path = f"{output_dir}/predictions"
-    run_streams(spark, {"predictions": predictions.writeStream.format("csv").options(path=path, header=True)}, output_dir, interval)
+    writer = as_predictions(scored).writeStream.format("csv").options(path=path, header=True)
+    run_streams(spark, {"predictions": writer}, output_dir, interval)
     return read_predictions(spark, path)
 
 
@@ -61,7 +67,7 @@ class ClicksWithSearches:
         searches = entries.where("has_arrived").select("search_id", *SEARCH_COLUMNS, F.lit(True).alias("is_joined"))
         joined = clicks.select(*CLICK_COLUMNS).join(searches, "search_id", "left").fillna(False, "is_joined")
         joined.write.parquet(f"{self._folder}/batch={batch_id}", mode="overwrite", partitionBy="is_joined")
-        marker.create_text("")
+        marker.commit_text("")
 
     def _read(self, batch_ids: list[int], is_joined: bool) -> DataFrame:
         schema = as_ddl(CLICK_COLUMNS | SEARCH_COLUMNS)
@@ -84,8 +90,9 @@ def join_clicks_with_searches(
     searches, and each click touches its search's entry. Touches are combined before the shuffle, and the update that
     they cause brings the search back into the batch, where an ordinary join, which can be split, finishes the work.
     """
-    clicks = read_log(spark, landing_dir, "impressions", files_per_batch).where(is_clicked() & F.col("search_id").isNotNull())
-    searches = read_log(spark, landing_dir, "searches", files_per_batch).withColumnRenamed("category_id", "search_category_id")
+    impressions, searches = (read_log(spark, landing_dir, log, files_per_batch) for log in ("impressions", "searches"))
+    clicks = impressions.where(is_clicked() & F.col("search_id").isNotNull())
+    searches = searches.withColumnRenamed("category_id", "search_category_id")
     # Under its own id a click passes through; under a null id it touches the entry of its search.
     as_click_and_touch = F.explode(F.array("impression_id", F.lit(None)))
     entries = union_all(

@@ -1,7 +1,8 @@
 """What the joined stream holds once both logs have arrived, in DuckDB SQL."""
 
 CLICKS_WITH_SEARCHES_SQL = """
-    SELECT impression_id, search_id, ad_id, position, user_id, search_ts, category_id AS search_category_id, is_logged_on
+    SELECT impression_id, search_id, ad_id, position, user_id, search_ts, category_id AS search_category_id,
+           is_logged_on
     FROM impressions JOIN searches USING (search_id)
     WHERE is_click = 1
 """

@@ -11,7 +11,7 @@ from clicklens.sources.tables import COLUMNS, Tables, as_ddl
 DEFAULT_FILES_PER_BATCH = 1_000
 FAILURE_CHECK_SECONDS = 1
 
-# No job here drops late rows, so state can grow beyond memory; RocksDB keeps it on disk. The session's own settings win.
+# No job here drops late rows, so state can outgrow memory; RocksDB keeps it on disk. The session's own settings win.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,7 +27,9 @@ def read_log(spark: SparkSession, landing_dir: str, name: str, files_per_batch:
     return reader.parquet(Tables(spark, landing_dir).path(name))
 
 
-def run_streams(spark: SparkSession, writers: Mapping[str, DataStreamWriter], output_dir: str, interval: str | None) -> None:
+def run_streams(
+    spark: SparkSession, writers: Mapping[str, DataStreamWriter], output_dir: str, interval: str | None
+) -> None:
     """Run named queries until they have caught up, or with an ``interval`` such as "1 minute" until one is stopped.
 
     Their checkpoints lie in ``output_dir``, so that progress and results are kept, moved and restored together.

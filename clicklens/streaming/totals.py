@@ -7,53 +7,44 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.functions.clicks import in_contextual_slot, is_labelled, summed
+from clicklens.functions.clicks import in_contextual_slot, is_labelled
 from clicklens.functions.times import hour_start, parse_time
 from clicklens.operators.joins import union_all
 from clicklens.plans.inputs import categorised_ads, counts_per
-from clicklens.sources.merged_table import MergedTable
+from clicklens.sources.merged_table import COUNT, LATEST_TIME, MergedTable
 from clicklens.sources.tables import Tables
 from clicklens.streaming.runner import DEFAULT_FILES_PER_BATCH, read_log, run_streams
 
 USER_SHARDS = 16
-DAYS_PER_HOURLY_SHARD = 366
 # The shard of rows without a date; no date has this day number.
 UNDATED_SHARD = 1 << 40
 
 
 def click_totals_table(spark: SparkSession, output_dir: str) -> MergedTable:
     """The table that :func:`maintain_click_totals` keeps."""
-    columns = {"category_id": "bigint", "position": "int", "parent_category_id": "bigint", "shown": "bigint", "clicks": "bigint"}
-    combine = {"shown": F.sum("shown"), "clicks": F.sum("clicks")}
-    return MergedTable(spark, f"{output_dir}/click_totals", columns, combine, shard=F.lit(0))
+    key = {"category_id": "bigint", "position": "int", "parent_category_id": "bigint"}
+    return MergedTable(spark, f"{output_dir}/click_totals", key, {"shown": COUNT, "clicks": COUNT}, shard=F.lit(0))
 
 
 def user_activity_table(spark: SparkSession, output_dir: str) -> MergedTable:
     """The table that :func:`maintain_user_activity` keeps."""
-    columns = {"user_id": "bigint", "view_count": "bigint", "phone_count": "bigint", "last_activity_ts": "timestamp_ntz"}
-    combine = {
-        "view_count": F.sum("view_count"),
-        "phone_count": F.sum("phone_count"),
-        "last_activity_ts": F.max("last_activity_ts"),
-    }
+    values = {"view_count": COUNT, "phone_count": COUNT, "last_activity_ts": LATEST_TIME}
     shard = F.pmod(F.xxhash64("user_id"), USER_SHARDS)
-    return MergedTable(spark, f"{output_dir}/user_activity", columns, combine, shard)
+    return MergedTable(spark, f"{output_dir}/user_activity", {"user_id": "bigint"}, values, shard)
 
 
 def hourly_visits_table(spark: SparkSession, output_dir: str) -> MergedTable:
     """The table that :func:`maintain_hourly_visits` keeps."""
-    columns = {"hour_start": "timestamp_ntz", "view_count": "bigint", "user_count": "bigint"}
-    combine = {"view_count": F.sum("view_count"), "user_count": F.sum("user_count")}
-    shard = F.floor(F.unix_date(F.col("hour_start").cast("date")) / DAYS_PER_HOURLY_SHARD)
-    return MergedTable(spark, f"{output_dir}/hourly_visits", columns, combine, shard)
+    values = {"view_count": COUNT, "user_count": COUNT}
+    shard = F.year("hour_start")
+    return MergedTable(spark, f"{output_dir}/hourly_visits", {"hour_start": "timestamp_ntz"}, values, shard)
 
 
 def daily_clicks_table(spark: SparkSession, output_dir: str) -> MergedTable:
     """The table that :func:`load_daily_clicks` keeps, with one shard per day."""
-    columns = {"search_date": "date", "search_category_id": "bigint", "position": "int", "shown": "bigint", "clicks": "bigint"}
-    combine = {"shown": F.sum("shown"), "clicks": F.sum("clicks")}
+    key = {"search_date": "date", "search_category_id": "bigint", "position": "int"}
     shard = F.coalesce(F.unix_date("search_date"), F.lit(UNDATED_SHARD))
-    return MergedTable(spark, f"{output_dir}/daily_clicks", columns, combine, shard)
+    return MergedTable(spark, f"{output_dir}/daily_clicks", key, {"shown": COUNT, "clicks": COUNT}, shard)
 
 
 def maintain_click_totals(
@@ -141,9 +132,10 @@ def maintain_hourly_visits(
     )
     table = hourly_visits_table(spark, output_dir)
     unreadable = timed.where(F.col("view_ts").isNull()).select(*visits.columns)
+    quarantine = Tables(spark, output_dir).path("quarantined_visits")
     writers = {
         "hourly_visits": changes.writeStream.foreachBatch(table.merge),
-        "quarantined_visits": unreadable.writeStream.format("parquet").option("path", Tables(spark, output_dir).path("quarantined_visits")),
+        "quarantined_visits": unreadable.writeStream.format("parquet").option("path", quarantine),
     }
     run_streams(spark, writers, output_dir, interval)
     return table.read()
@@ -152,7 +144,7 @@ def maintain_hourly_visits(
 def _without_nearby_copies(rows: DataFrame) -> DataFrame:
     """Drop copies within each Arrow batch.
 
-    Streaming deduplication combines nothing before its shuffle, so a flood of one repeated row would all go to one task.
+    Streaming deduplication combines nothing before its shuffle, so a flood of one repeated row would go to one task.
     """
 
     def distinct_per_batch(batches):
@@ -162,8 +154,10 @@ def _without_nearby_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct_per_batch, rows.schema)
 
 
-def load_daily_clicks(spark: SparkSession, data_dir: str, output_dir: str, impressions: DataFrame | None = None) -> DataFrame:
-    """Add a load of impressions to the labelled contextual impressions and clicks per search date, category and position.
+def load_daily_clicks(
+    spark: SparkSession, data_dir: str, output_dir: str, impressions: DataFrame | None = None
+) -> DataFrame:
+    """Add a load to the stored counts of labelled contextual impressions per search date, category and position.
 
     A late row corrects the day of its search, and days that the load does not touch are not rewritten. Impression ids
     rise in order of arrival, so the table remembers the highest one and takes only rows beyond it. A repeated or
@@ -173,17 +167,15 @@ def load_daily_clicks(spark: SparkSession, data_dir: str, output_dir: str, impre
     load = tables["impressions"] if impressions is None else impressions
     if (loaded_up_to := table.last_batch) is not None:
         load = load.where(F.col("impression_id") > loaded_up_to)
-    last_id, first_search, last_search = load.agg(F.max("impression_id"), F.min("search_id"), F.max("search_id")).first()
+    last_id, *search_range = load.agg(F.max("impression_id"), F.min("search_id"), F.max("search_id")).first()
     if last_id is not None:
         counted = load.where((F.col("impression_id") <= last_id) & in_contextual_slot() & is_labelled())
+        # The range lets the scan skip the searches of earlier loads.
         searches = (
             tables["searches"]
-            .where(F.col("search_id").between(first_search, last_search))
-            .select(
-                "search_id",
-                F.col("search_ts").cast("date").alias("search_date"),
-                F.col("category_id").alias("search_category_id"),
-            )
+            .where(F.col("search_id").between(*search_range))
+            .withColumn("search_date", F.col("search_ts").cast("date"))
+            .withColumnRenamed("category_id", "search_category_id")
         )
         table.merge(counts_per(counted, "search_id", "position").join(searches, "search_id", "left"), last_id)
     return table.read()

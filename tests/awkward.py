@@ -66,13 +66,14 @@ def build(folder: Path, seed: int = 7) -> Dataset:
     searches = [(search_ids[0], HOT_USER, START + timedelta(days=9), location_ids[0], 500001, 1, "")]
     for search_id in search_ids[1:]:
         time = rarely([None, moment() + timedelta(microseconds=1)], moment(), 0.15)
-        logged_on, query = draw.choice([0, 1, None]), draw.choice(TEXTS[:-1])
-        searches.append((search_id, pointer(user_ids), time, pointer(location_ids), pointer(category_ids), logged_on, query))
+        rest = draw.choice([0, 1, None]), draw.choice(TEXTS[:-1])
+        searches.append((search_id, pointer(user_ids), time, pointer(location_ids), pointer(category_ids), *rest))
 
     ads = [(ad_ids[0], 500001, location_ids[0], "100", 1, "hot", "")]
     for place, ad_id in enumerate(ad_ids[1:]):
-        texts = (PRICES[place % len(PRICES)], rarely([0, None, 2], 1, 0.2), TEXTS[place % len(TEXTS)], draw.choice(TEXTS))
-        ads.append((ad_id, pointer(category_ids), pointer(location_ids), *texts))
+        price, title = PRICES[place % len(PRICES)], TEXTS[place % len(TEXTS)]
+        rest = price, rarely([0, None, 2], 1, 0.2), title, draw.choice(TEXTS)
+        ads.append((ad_id, pointer(category_ids), pointer(location_ids), *rest))
 
     def shown() -> tuple:
         return pointer(search_ids), pointer(ad_ids), rarely([None, 4], draw.choice([1, 7]))

@@ -66,10 +66,12 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Both have the same column names, types and rows, in any order. Doubles may differ by the relative tolerance."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected)
     doubles_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
-    actual, expected = (side.sort_by([(field.name, "ascending") for field in doubles_last]) for side in (actual, expected))
+    order = [(field.name, "ascending") for field in doubles_last]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         ours, theirs = actual[name], expected[name]
         if pa.types.is_floating(ours.type):
@@ -97,3 +99,8 @@ def to_frame(result: DataFrame) -> pd.DataFrame:
 
 def from_frame(spark: SparkSession, rows: pd.DataFrame) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
+
+
+def stored(spark: SparkSession, folder: Path, name: str) -> DataFrame:
+    """A table that a job has written to its output folder."""
+    return spark.read.parquet(str(folder / f"{name}.parquet"))

@@ -33,9 +33,9 @@ def test_guide_lines_of_that_day(spark):
     assert lines == pytest.approx((522_624.667, 39_548, 1_009_315, 313_574.8, 418_099.733))
 
 
-@pytest.mark.parametrize(("values", "centres"), [([4, 4, 4], [4]), ([1, 9], [1, 9]), ([0, *[50] * 22, 100], [0, 50, 100])])
-def test_choosing_k_among_few_distinct_totals(spark, values, centres):
-    assert fit_kmeans_choosing_k(totals(spark, values), ["clicks"]).centres[:, 0].tolist() == centres
+@pytest.mark.parametrize("values", [[4, 4, 4], [1, 9], [0, *[50] * 22, 100]])
+def test_choosing_k_among_few_distinct_totals(spark, values):
+    assert fit_kmeans_choosing_k(totals(spark, values), ["clicks"]).centres[:, 0].tolist() == sorted(set(values))
 
 
 def test_no_cluster_stays_empty_beside_a_giant(spark):
@@ -60,7 +60,8 @@ def test_hour_clusters(spark, site):
     unknown, known = hours[hours["view_hour"].isna()], hours[hours["view_hour"].notna()]
     assert (unknown["cluster_id"] == 0).all() and unknown["centre"].isna().all()
     assert_stable_clusters(known, "clicks")
-    assert ((known["clicks"] - known["centre"]) ** 2).sum() <= ((known["clicks"] - known["clicks"].mean()) ** 2).sum() / 2
+    clicks = known["clicks"]
+    assert ((clicks - known["centre"]) ** 2).sum() <= ((clicks - clicks.mean()) ** 2).sum() / 2
 
 
 def test_user_segments_beat_equal_fifths(spark, site):

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from clicklens.plans import deliveries, extracts, extracts_sql
 from clicklens.sources.csv_files import read_csv, write_csv
 from clicklens.sources.tables import as_ddl
-from clicklens.storage import small_frame
+from clicklens.storage import small_frame, store
 from tests.awkward import CATEGORY_HEADER, DEVICE_HEADER
-from tests.support import Dataset, assert_same_rows, csv_lines, rows_of
+from tests.support import Dataset, assert_same_rows, csv_lines, rows_of, stored
 
 REGION_HEADER = '"",RegionID,IsUserLoggedOn,IsClick,ParentCategoryID,SearchID,ViewDate,Years,Month,DayOfMonth,Hour'
 
@@ -95,19 +95,20 @@ def test_reading_a_csv_folder_checks_its_header(spark, tmp_path):
 
 def test_a_restart_keeps_complete_extracts_and_replaces_partial_ones(spark, awkward, tmp_path):
     def die_while_writing(tables):
-        spark.range(3).write.parquet(str(tmp_path / "region_time.parquet"))
+        store(spark.range(3), str(tmp_path / "region_time.parquet"))
         raise KeyboardInterrupt
 
+    doomed = extracts.REPORT_EXTRACTS | {"region_time": die_while_writing}
     with pytest.raises(KeyboardInterrupt):
-        extracts.run_extracts(spark, awkward.folder, str(tmp_path), extracts.REPORT_EXTRACTS | {"region_time": die_while_writing})
+        extracts.run_extracts(spark, awkward.folder, str(tmp_path), doomed)
     first_files = set((tmp_path / "category_position.parquet").iterdir())
 
-    summary = extracts.run_extracts(spark, awkward.folder, str(tmp_path))
+    attempts = extracts.run_extracts(spark, awkward.folder, str(tmp_path)).select("extract_name", "attempt")
 
-    assert dict(summary.select("extract_name", "attempt").collect()) == {"category_position": 1, "region_time": 2, "ctr_position": 2}
+    assert dict(attempts.collect()) == {"category_position": 1, "region_time": 2, "ctr_position": 2}
     assert set((tmp_path / "category_position.parquet").iterdir()) == first_files
-    assert_numbered(spark.read.parquet(str(tmp_path / "region_time.parquet")), awkward.query(extracts_sql.REGION_TIME_SQL))
-    assert_same_rows(spark.read.parquet(str(tmp_path / "ctr_position.parquet")), awkward.query(extracts_sql.CTR_POSITION_SQL))
+    assert_numbered(stored(spark, tmp_path, "region_time"), awkward.query(extracts_sql.REGION_TIME_SQL))
+    assert_same_rows(stored(spark, tmp_path, "ctr_position"), awkward.query(extracts_sql.CTR_POSITION_SQL))
 
 
 def test_caps_are_parameters(spark, awkward):

@@ -23,7 +23,7 @@ AS_IF_LARGE = {
 
 @pytest.fixture(autouse=True)
 def tile_small_joins(monkeypatch):
-    monkeypatch.setattr(joins, "MIN_OUTPUT_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(joins, "SMALL_TILE", 1)
 
 
 def keyed(spark, counts, column):
@@ -51,13 +51,21 @@ def test_tiled_joins_equal_plain_joins(spark, shape):
 
 @pytest.mark.parametrize("counts", [(600, 600), (1, 100_000), (100_000, 1)])
 def test_a_hot_key_is_shared_among_tasks(spark, counts):
-    left, right = (spark.range(count).selectExpr("7L AS key", f"id AS {n}") for count, n in zip(counts, "ab", strict=True))
+    left = spark.range(counts[0]).selectExpr("7L AS key", "id AS a")
+    right = spark.range(counts[1]).selectExpr("7L AS key", "id AS b")
     with session_settings(spark, AS_IF_LARGE):
         tasks = joins.join_many_to_many(left, right, "key").groupBy(F.spark_partition_id()).count().collect()
     assert sum(pairs for _, pairs in tasks) == counts[0] * counts[1]
     assert max(pairs for _, pairs in tasks) < counts[0] * counts[1] / 5
 
 
+def test_a_huge_output_takes_more_tasks_than_the_session_asks_for(spark, monkeypatch):
+    monkeypatch.setattr(joins, "LARGE_TILE", 500)
+    rows = spark.range(200).selectExpr("7L AS key", "id")
+    pairs = joins.join_many_to_many(rows, rows.toDF("key", "other"), "key")
+    assert pairs.rdd.getNumPartitions() == 20 and pairs.distinct().count() == 200 * 200
+
+
 def test_clashing_columns_get_suffixes(spark):
     left = small_frame(spark, [(1, 10, "a"), (None, 11, "b"), (2, 12, "c")], "ad_id int, position int, title string")
     right = small_frame(spark, [(1, 20), (1, 21), (None, 22)], "ad_id int, position int")

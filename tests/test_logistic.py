@@ -28,11 +28,13 @@ def simulated(count=3_000, seed=1):
 
 
 def test_summary_agrees_with_mllib(spark, typical):
-    vectors = VectorAssembler(inputCols=BASELINE, outputCol="features").transform(baseline_rows(Tables(spark, typical.folder)))
+    rows = baseline_rows(Tables(spark, typical.folder))
+    vectors = VectorAssembler(inputCols=BASELINE, outputCol="features").transform(rows)
     model = GeneralizedLinearRegression(family="binomial", labelCol="is_click", tol=1e-10).fit(vectors)
 
-    ours = to_frame(model_reports.logistic_summary(spark, typical.folder)).set_index("term").loc[[*BASELINE, "(Intercept)"]]
+    summary = to_frame(model_reports.logistic_summary(spark, typical.folder))
 
+    ours = summary.set_index("term").loc[[*BASELINE, "(Intercept)"]]
     np.testing.assert_allclose(ours["estimate"], [*model.coefficients, model.intercept], rtol=1e-8)
     np.testing.assert_allclose(ours["std_error"], model.summary.coefficientStandardErrors, rtol=1e-6)
     np.testing.assert_allclose(ours["p_value"], model.summary.pValues, atol=1e-9)
@@ -51,10 +53,14 @@ def test_factors_drop_their_numerically_smallest_level(spark):
     np.testing.assert_allclose(fit.std_errors, errors, rtol=1e-6)
 
 
+def with_absurd_prices(rows, condition):
+    return rows.assign(price=rows.price.mask(condition, 1e12))
+
+
 HARD_CASES = {
-    "absurd prices without clicks": lambda rows: rows.assign(price=rows.price.mask((rows.index < 9) & (rows.label == 0), 1e12)),
-    "absurd prices with clicks only": lambda rows: rows.assign(price=rows.price.mask((rows.index < 40) & (rows.label == 1), 1e12)),
-    "absurd prices with both labels": lambda rows: rows.assign(price=rows.price.mask(rows.index < 40, 1e12)),
+    "absurd prices without clicks": lambda rows: with_absurd_prices(rows, (rows.index < 9) & (rows.label == 0)),
+    "absurd prices with clicks only": lambda rows: with_absurd_prices(rows, (rows.index < 40) & (rows.label == 1)),
+    "absurd prices with both labels": lambda rows: with_absurd_prices(rows, rows.index < 40),
     "a level without clicks": lambda rows: rows.assign(label=rows.label.mask(rows.level == 10, 0)),
     "a baseline level of clicks only": lambda rows: rows.assign(label=rows.label.mask(rows.level == 2, 1)),
     "a constant feature": lambda rows: rows.assign(price=5.0),
@@ -73,16 +79,19 @@ def test_hard_cases_reach_the_lowest_deviance(spark, case):
     fit = fit_logistic(from_frame(spark, rows), "label", Features(("x", "price"), ("level",)))
 
     assert fit.deviance == pytest.approx(lowest, abs=1e-5)
-    assert brute_force.deviance(matrix, rows["label"], list(fit.model.estimates().values())) == pytest.approx(lowest, abs=1e-5)
+    estimates = list(fit.model.estimates().values())
+    assert brute_force.deviance(matrix, rows["label"], estimates) == pytest.approx(lowest, abs=1e-5)
     assert fit.is_unique == case.startswith("absurd")
 
 
 def test_groups_are_fitted_independently(spark):
     sound = simulated(500, seed=2)
-    groups = {2**63 - 1: sound, None: simulated(300).assign(x=lambda rows: rows.x + 1e7), 3: sound.assign(label=(sound.x > 0) * 1)}
+    far_from_zero = simulated(300).assign(x=lambda rows: rows.x + 1e7)
+    groups = {2**63 - 1: sound, None: far_from_zero, 3: sound.assign(label=(sound.x > 0).astype(int))}
     rows = [(name, *row) for name, part in groups.items() for row in zip(part["x"], part["label"], strict=True)]
+    frame = small_frame(spark, rows, "name bigint, x double, label int")
 
-    fits = fit_logistic_per_group(small_frame(spark, rows, "name bigint, x double, label int"), "label", Features(("x",)), F.col("name"))
+    fits = fit_logistic_per_group(frame, "label", Features(("x",)), F.col("name"))
 
     assert {name: fit.is_unique for name, fit in fits.items()} == {2**63 - 1: True, None: True, 3: False}
     for name, part in ((2**63 - 1, sound), (None, simulated(300))):
@@ -117,7 +126,8 @@ def test_factor_summary(spark, request, name):
     assert dict(zip(summary["term"], summary["nonzero_rows"], strict=True)) == (matrix != 0).sum().to_dict()
     np.testing.assert_allclose(summary["residual_deviance"], lowest, rtol=1e-9)
     assert brute_force.deviance(matrix[summary["term"]], rows["is_click"], summary["estimate"]) == pytest.approx(lowest)
-    np.testing.assert_array_equal(summary["importance"][1:], (summary["estimate"] / summary["std_error"]).abs().round()[1:])
+    z_values = summary["estimate"] / summary["std_error"]
+    np.testing.assert_array_equal(summary["importance"], [np.nan, *z_values[1:].abs().round()])
 
 
 def test_view_count_can_replace_price(spark, awkward):

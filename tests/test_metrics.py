@@ -19,7 +19,8 @@ def scored(spark):
 
 def test_worked_example(scored):
     assert metrics.log_loss(scored, "label", "score").first() == pytest.approx((4, 2, 0.438905), abs=1e-6)
-    assert metrics.regression_metrics(scored, "label", "score").first() == pytest.approx((4, 0.377492, 0.494949), abs=1e-6)
+    errors = metrics.regression_metrics(scored, "label", "score").first()
+    assert errors == pytest.approx((4, 0.377492, 0.494949), abs=1e-6)
     quality = metrics.score_quality(scored, "label", "score").first()
     assert quality == pytest.approx((4, 2, 2, 0.438905, 0.875, 0.377492), abs=1e-6)
 
@@ -56,8 +57,9 @@ def test_estimated_auc_holds_its_bound_for_crowded_and_negative_scores(spark):
     signal = random.normal(labels, 1)
     groups = {"crowded": 0.5 + signal * 1e-9, "around zero": signal - 0.5, None: np.round(signal)}
     rows = [(name, *row) for name in groups for row in zip(labels.tolist(), groups[name].tolist(), strict=True)]
+    frame = small_frame(spark, rows, "name string, label int, score double")
 
-    estimates = sketches.approx_auc(small_frame(spark, rows, "name string, label int, score double"), "label", "score", ["name"])
+    estimates = sketches.approx_auc(frame, "label", "score", ["name"])
 
     exact = {name: brute_force.auc(labels, scores) for name, scores in groups.items()}
     assert {row.name: row.auc for row in estimates.collect()} == pytest.approx(exact, abs=0.005)
@@ -84,7 +86,8 @@ def test_estimated_reach(spark, site):
 
 
 def test_estimated_quantiles(spark, site):
-    values = site.frame(f"SELECT is_click, hist_ctr, {number_of('price')} AS price FROM {LABELLED} JOIN ads USING (ad_id)")
+    price = number_of("price")
+    values = site.frame(f"SELECT is_click, hist_ctr, {price} AS price FROM {LABELLED} JOIN ads USING (ad_id)")
     quantiles = ad_performance.approx_feature_quantiles(spark, site.folder).collect()
     assert len(quantiles) == (20 if len(values) else 0)
     for row in quantiles:
@@ -96,7 +99,8 @@ def test_estimated_quantiles(spark, site):
 
 def assert_heavy_hitters(found, counts):
     estimates, rows = found.set_index("ad_id")["estimated_rows"], counts.sum()
-    assert set(counts.index[counts >= 0.002 * rows]) <= set(estimates.index) <= set(counts.index[counts >= 0.001 * rows])
+    assert set(counts.index[counts >= 0.002 * rows]) <= set(estimates.index)
+    assert (counts[estimates.index] >= 0.001 * rows).all()
     assert (abs(estimates - counts[estimates.index]) <= 0.0005 * rows).all()
     assert (found["total_rows"] == rows).all()
 

@@ -3,7 +3,12 @@ import pytest
 
 from clicklens.models.tree import ClickTree
 from clicklens.plans import model_reports, scoring, validation
-from clicklens.plans.features import BASELINE_FEATURES, EXTENDED_FOREST_FEATURES, EXTENDED_LOGISTIC_FEATURES, TREE_FEATURES
+from clicklens.plans.features import (
+    BASELINE_FEATURES,
+    EXTENDED_FOREST_FEATURES,
+    EXTENDED_LOGISTIC_FEATURES,
+    TREE_FEATURES,
+)
 from clicklens.plans.features_sql import (
     BASELINE_ROWS_SQL,
     SCORING_ACTIVITY_FEATURES_SQL,
@@ -13,7 +18,7 @@ from clicklens.plans.features_sql import (
 )
 from clicklens.session import run_concurrently
 from tests import brute_force
-from tests.support import Dataset, csv_lines, rows_of, to_frame
+from tests.support import Dataset, csv_lines, rows_of, stored, to_frame
 
 
 def beside_input(result, site, sql, key):
@@ -33,7 +38,7 @@ def divided(scored, features, train_tenths):
 
 
 def report(spark, folder, name):
-    return to_frame(spark.read.parquet(str(folder / f"{name}.parquet")))
+    return to_frame(stored(spark, folder, name))
 
 
 @pytest.mark.parametrize(
@@ -146,10 +151,11 @@ def test_cost_tree_scores_are_unweighted_leaf_shares(spark, typical, tmp_path):
     assert_prediction_file(tmp_path, scored)
 
     tree = ClickTree.load(spark, str(tmp_path / "model"))
-    train = spark.read.parquet(str(tmp_path / "training_activity_features.parquet")).where("is_complete")
+    train = stored(spark, tmp_path, "training_activity_features").where("is_complete")
     assert set(complete["score"]) <= {share for _, share in train.groupBy(tree.leaf_id()).avg("is_click").collect()}
     click_rate = typical.frame(f"FROM ({TRAINING_ACTIVITY_FEATURES_SQL}) WHERE is_complete")["is_click"].mean()
-    assert complete["score"].mean() == pytest.approx(click_rate, rel=0.2) and complete["score"].corr(complete["hist_ctr"]) > 0.3
+    assert complete["score"].mean() == pytest.approx(click_rate, rel=0.2)
+    assert complete["score"].corr(complete["hist_ctr"]) > 0.3
 
 
 def test_model_jobs_cope_with_no_labelled_rows(spark, tmp_path):
@@ -169,4 +175,5 @@ def test_model_jobs_cope_with_no_labelled_rows(spark, tmp_path):
         scoring.score_with_forest: 1,
         scoring.score_with_cost_tree: 1,
     }
-    assert run_concurrently(spark, lambda job: len(job(spark, site.folder).collect()), row_counts) == [*row_counts.values()]
+    results = run_concurrently(spark, lambda job: job(spark, site.folder).collect(), row_counts)
+    assert list(map(len, results)) == list(row_counts.values())

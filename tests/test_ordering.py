@@ -62,7 +62,7 @@ def test_values_at_ranks_with_ties_clumps_and_extremes(spark):
     assert found == {(name, rank): sorted(groups[name])[rank - 1] for name, rank in wanted}
 
 
-@pytest.mark.parametrize(("cap", "kept"), [(0, 0), (10, 10), (4_321, 4_321), (9_000, 9_000), (9_001, 9_000), (-1, 9_000)])
+@pytest.mark.parametrize(("cap", "kept"), [(0, 0), (10, 10), (4321, 4321), (9000, 9000), (9001, 9000), (-1, 9000)])
 def test_first_rows(spark, cap, kept):
     rows = spark.range(9_000).selectExpr("id * id * id - 500 AS key").repartition(5)
     assert rows_of(ordering.first_rows(rows, "key", cap)) == [(place**3 - 500,) for place in range(kept)]

@@ -11,7 +11,7 @@ from clicklens.sources.tables import SchemaError, Tables
 from clicklens.sources.workspace import SqlWorkspace
 from clicklens.storage import small_frame
 from tests.awkward import DEVICE_HEADER
-from tests.support import Dataset, assert_same_rows, physical_plan, rows_of, to_frame
+from tests.support import Dataset, assert_same_rows, physical_plan, rows_of, stored, to_frame
 
 
 def test_a_slice_of_the_explorer_keeps_the_overall_mean(spark, tmp_path):
@@ -55,7 +55,7 @@ def test_every_dashboard_filter_is_applied(spark, awkward):
         ({"browsers": [1], "devices": [2]}, "browser_id = 1", "device_id = 2", "true"),
         ({"ad_parents": [5], "ad_categories": [2, 7]}, "parent_category_id_right = 5", "true", "category_id IN (2, 7)"),
         (
-            {name: [member, None] for name, member in [("operating_systems", 1), ("search_parents", 6), ("ad_parents", 5)]}
+            {"operating_systems": [1, None], "search_parents": [6, None], "ad_parents": [5, None]}
             | {"devices": [None], "ad_categories": [None]},
             "coalesce(os_id = 1, true) AND coalesce(parent_category_id = 6, true)"
             " AND coalesce(parent_category_id_right = 5, true)",
@@ -77,7 +77,7 @@ def test_weighting_the_files_equals_filtering_their_pairs(spark, awkward, filter
 def test_every_delivered_line_is_kept_quarantined_or_a_header(spark, awkward, tmp_path):
     good = deliveries.read_device_file(spark, awkward.folder, str(tmp_path))
     lines = dict(Tables(spark, awkward.folder)["device_click_lines"].collect())
-    quarantined = dict(spark.read.parquet(str(tmp_path / "quarantined_lines.parquet")).collect())
+    quarantined = dict(stored(spark, tmp_path, "quarantined_lines").collect())
     assert quarantined.items() <= lines.items() and {None, ""} <= set(quarantined.values())
     assert good.count() + len(quarantined) + list(lines.values()).count(DEVICE_HEADER) == len(lines)
 
@@ -99,9 +99,10 @@ def test_forecast_follows_the_weekly_pattern_and_counts_gaps_as_zero(spark):
         "ended": [8] * 7 + [0] * 14,
     }
     last_day = date(2024, 1, 31)
-    rows = [(name, last_day - timedelta(age), n) for name, days in history.items() for age, n in enumerate(days[::-1]) if n]
+    rows = [(name, last_day - timedelta(age), n) for name, days in history.items() for age, n in enumerate(days[::-1])]
+    daily = small_frame(spark, rows, "name string, day date, n int").where("n > 0")
 
-    forecast = to_frame(forecast_daily(small_frame(spark, rows, "name string, day date, n int"), "name", "day", "n", horizon=8))
+    forecast = to_frame(forecast_daily(daily, "name", "day", "n", horizon=8))
 
     assert set(forecast["day"]) == {last_day + timedelta(ahead) for ahead in range(1, 9)}
     assert forecast.sort_values("day").groupby("name")["estimate"].agg(list).to_dict() == {
@@ -116,7 +117,8 @@ def test_daily_clicks_are_followed_by_a_week_of_estimates(spark, site):
     days, actual = dashboards.forecast_daily_clicks(spark, site.folder), site.query(DAILY_CLICKS_PER_PARENT_SQL)
     assert_same_rows(days.where("indicator = 'Actual' AND estimate IS NULL").select(*actual.column_names), actual)
     peaks = actual.to_pandas().groupby("parent_category_id")["clicks"].max()
-    estimates = to_frame(days.where("indicator = 'Estimate' AND clicks IS NULL")).groupby("parent_category_id")["estimate"]
+    future = to_frame(days.where("indicator = 'Estimate' AND clicks IS NULL"))
+    estimates = future.groupby("parent_category_id")["estimate"]
     assert estimates.size().to_dict() == dict.fromkeys(peaks.index, 7)
     assert (estimates.min() >= 0).all() and (estimates.max() <= peaks + 1e-9).all()
 
@@ -139,17 +141,20 @@ def test_unknown_names_in_a_statement_fail(spark, awkward, statement):
 def test_design_matrix_of_all_columns_but_the_label(spark, awkward):
     terms = rows_of(features.design_matrix(spark, awkward.folder, features=None).select("column_no", "term").distinct())
     assert [number for number, _ in terms] == list(range(1, len(terms) + 1))
-    assert list(dict.fromkeys(term.split("=")[0] for _, term in terms)) == ["price", "hist_ctr", *features.FACTOR_COLUMNS]
+    names = list(dict.fromkeys(term.split("=")[0] for _, term in terms))
+    assert names == ["price", "hist_ctr", *features.FACTOR_COLUMNS]
 
 
 def test_each_checked_impression_is_stored_once_and_whole(spark, awkward, tmp_path):
     reasons = quality.validate_impressions(spark, awkward.folder, str(tmp_path)).select("reason").distinct()
-    sound, rejected = (spark.read.parquet(str(tmp_path / f"{name}_impressions.parquet")) for name in ("sound", "quarantined"))
+    sound, rejected = (stored(spark, tmp_path, f"{name}_impressions") for name in ("sound", "quarantined"))
     assert reasons.count() == 8
     assert_same_rows(sound.union(rejected.drop("reason")), awkward.query("FROM impressions WHERE object_type = 3"))
 
 
-@pytest.mark.parametrize(("columns", "fault"), [(["id AS ad_id"], "missing"), (["id AS ad_id", "'1' AS is_context"], "string")])
+@pytest.mark.parametrize(
+    ("columns", "fault"), [(["id AS ad_id"], "missing"), (["id AS ad_id", "'1' AS is_context"], "string")]
+)
 def test_a_wrong_schema_fails_before_anything_is_written(spark, tmp_path, columns, fault):
     site = Dataset.of(tmp_path / "tables")
     spark.range(1).selectExpr(*columns).write.parquet(f"{site.folder}/ads.parquet", mode="overwrite")

@@ -17,7 +17,8 @@ def labelled(spark, non_clicks, clicks):
 
 def test_split_rounds_each_label_up(spark):
     split = sampling.stratified_split(labelled(spark, 97, 3), "key", "label", 0.8)
-    assert rows_of(split.groupBy("split", "label").count()) == [("train", 0, 78), ("train", 1, 3), ("validation", 0, 19)]
+    counts = rows_of(split.groupBy("split", "label").count())
+    assert counts == [("train", 0, 78), ("train", 1, 3), ("validation", 0, 19)]
 
 
 def test_a_quota_is_not_raised_by_binary_rounding(spark):
@@ -41,7 +42,8 @@ def test_the_seed_alone_decides_the_sample(spark):
 
 
 def test_a_sample_is_a_filter_without_a_shuffle(spark):
-    assert "Exchange" not in physical_plan(sampling.stratified_sample(labelled(spark, 50, 5), "key", "label", share=0.5))
+    sample = sampling.stratified_sample(labelled(spark, 50, 5), "key", "label", share=0.5)
+    assert "Exchange" not in physical_plan(sample)
 
 
 def test_sample_and_split_are_independent(spark):
@@ -65,11 +67,12 @@ def test_senseless_requests_are_refused(spark, options):
 
 
 def test_sample_jobs_draw_evenly_from_each_label(spark, site):
-    exact, by_chance = (to_frame(job(spark, site.folder)) for job in (samples.stratified_sample, samples.approx_stratified_sample))
-    split = to_frame(samples.stratified_split(spark, site.folder))
+    exact = to_frame(samples.stratified_sample(spark, site.folder))
+    by_chance = to_frame(samples.approx_stratified_sample(spark, site.folder))
+    validation = to_frame(samples.stratified_split(spark, site.folder).where("split = 'validation'"))
     for _, rows in site.frame(f"{ROWS_SQL} ORDER BY impression_id").groupby("is_click"):
         ids, count = rows["impression_id"], len(rows)
-        drawn, held_out = ids.isin(exact["impression_id"]), ids.isin(split.query("split == 'validation'")["impression_id"])
+        drawn, held_out = ids.isin(exact["impression_id"]), ids.isin(validation["impression_id"])
         assert (drawn.sum(), held_out.sum()) == (-(-count // 10), count // 5)
         for chosen in (drawn, held_out):
             assert abs(chosen.iloc[: count // 2].sum() - chosen.sum() / 2) <= 3 * math.sqrt(chosen.sum())

@@ -7,7 +7,7 @@ from clicklens.sources import sqlite
 from clicklens.sources.sqlite import SITE_COLUMN_NAMES, SITE_TABLE_NAMES, SqliteSource, ingest_database
 from clicklens.sources.tables import SOURCE_TABLES, SchemaError, Tables
 from clicklens.storage import COMPLETION_RECORD
-from tests.support import assert_same_rows, in_order, rows_of
+from tests.support import assert_same_rows, rows_of
 
 STORED_AS_TEXT = ("hist_ctr", "is_click", "search_ts")
 
@@ -58,13 +58,15 @@ def test_the_site_database_is_loaded_under_our_names(spark, awkward, tmp_path):
     for table, columns in SOURCE_TABLES.items():
         first = int(table == "impressions")
         names = [SITE_COLUMN_NAMES[name] for name in columns][first:]
-        create_table(tmp_path / "site.sqlite", SITE_TABLE_NAMES[table], names, [row[first:] for row in loosely_typed(awkward, table)])
+        rows = [row[first:] for row in loosely_typed(awkward, table)]
+        create_table(tmp_path / "site.sqlite", SITE_TABLE_NAMES[table], names, rows)
 
     ingest_database(spark, str(tmp_path / "site.sqlite"), str(tmp_path / "target"), site_names=True)
 
     target = Tables(spark, str(tmp_path / "target"))
     assert_same_rows(target["users"], awkward.query("FROM users"))
-    assert_same_rows(target["impressions"], awkward.query("SELECT * REPLACE (row_number() OVER () AS impression_id) FROM impressions"))
+    by_rowid = awkward.query("SELECT * REPLACE (row_number() OVER () AS impression_id) FROM impressions")
+    assert_same_rows(target["impressions"], by_rowid)
 
 
 @pytest.mark.parametrize(
@@ -90,7 +92,7 @@ def test_values_of_mixed_types_are_cast(spark, tmp_path, monkeypatch, mounted_sc
     create_table(tmp_path / "b.db", "Other", ["x"], [])
     source = SqliteSource(spark, [str(tmp_path / "a.db"), str(tmp_path / "b.db")])
     assert source.table_names() == ["other", "rates"]
-    assert rows_of(source.read("rates", {"rate": "double"})) == in_order([(1.0,), (0.1 + 0.2,), (2.5,), (None,), (None,)])
+    assert rows_of(source.read("rates", {"rate": "double"})) == [(0.1 + 0.2,), (1.0,), (2.5,), (None,), (None,)]
 
 
 def test_what_is_missing_or_does_not_fit_is_an_error(spark, tmp_path):

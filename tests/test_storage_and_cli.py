@@ -5,6 +5,7 @@ import pytest
 from clicklens import cli, storage
 from clicklens.plans.dashboards_sql import FILTER_CHOICES_SQL
 from clicklens.session import run_concurrently, session_settings
+from clicklens.sources.csv_files import write_csv
 from tests.support import assert_same_rows
 
 
@@ -22,9 +23,9 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_a_small_file_is_created_only_once(spark, tmp_path):
     folder = storage.SharedPath(spark, str(tmp_path / "new"))
-    (folder / "note").create_text("première")
+    (folder / "note").commit_text("première")
     with pytest.raises(FileExistsError):
-        (folder / "note").create_text("second")
+        (folder / "note").commit_text("second")
     assert (folder / "note").read_text() == "première" and [file.name for file in folder.files()] == ["note"]
 
 
@@ -34,6 +35,17 @@ def test_a_stored_table_is_rebuilt_when_its_source_changes(spark, tmp_path):
         assert spark.read.parquet(str(tmp_path)).count() == expected
 
 
+def test_files_of_others_are_never_replaced(spark, tmp_path):
+    (tmp_path / "users").mkdir()
+    (tmp_path / "users" / "notes.txt").write_text("keep")
+    for path in (tmp_path / "users", tmp_path / "users" / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            storage.store(spark.range(1), str(path))
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(path), {})
+    assert (tmp_path / "users" / "notes.txt").read_text() == "keep"
+
+
 def test_settings_are_restored_after_an_error(spark):
     names = ["spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"]
     before = [spark.conf.get(name, None) for name in names]
@@ -49,7 +61,7 @@ def test_command_line_saves_a_result(spark, awkward, tmp_path):
 
 
 def test_command_line_prints_a_result(spark, awkward, capsys):
-    cli.main(["frequency_table", "--data-dir", awkward.folder, "--table", "categories", "--column", "category_id"], spark)
+    cli.main(["frequency_table", "--data-dir", awkward.folder, "--table", "ads", "--column", "category_id"], spark)
     assert "500001" in capsys.readouterr().out
 
 

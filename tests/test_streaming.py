@@ -1,6 +1,7 @@
 """Each stream gets its logs in pieces and out of order, dies at the worst moments, and must end like a batch job."""
 
-import uuid
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 
@@ -14,7 +15,7 @@ from clicklens.plans.inputs_sql import time_of
 from clicklens.sources.tables import Tables
 from clicklens.storage import SharedPath
 from clicklens.streaming import enrichment, enrichment_sql, totals, totals_sql
-from tests.support import Dataset, assert_same_rows, csv_lines, rows_of
+from tests.support import Dataset, assert_same_rows, csv_lines, rows_of, stored
 
 PIECES = 3
 
@@ -27,7 +28,7 @@ def dying_before_commit():
         raise OSError("power cut")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises((OSError, StreamingQueryException), match="power cut"):
-        patch.setattr(SharedPath, "create_text", die)
+        patch.setattr(SharedPath, "commit_text", die)
         yield
 
 
@@ -42,8 +43,10 @@ def forget_last_batch(output):
 def deliver(site, landing, logs, piece):
     for offset, log in enumerate(logs):
         rows = site.query(f"FROM {log} QUALIFY (row_number() OVER () + {offset}) % {PIECES} = {piece}")
-        (landing / f"{log}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows, landing / f"{log}.parquet" / f"{uuid.uuid4().hex}.parquet")
+        folder = landing / f"{log}.parquet"
+        folder.mkdir(parents=True, exist_ok=True)
+        pq.write_table(rows, folder / ".arriving")
+        (folder / ".arriving").rename(folder / f"{piece}.parquet")
 
 
 def run_with_stops(site, tmp_path, logs, job, commits_itself=True):
@@ -68,7 +71,28 @@ def test_click_totals(spark, awkward, tmp_path):
     def job(**options):
         return totals.maintain_click_totals(spark, awkward.folder, **options)
 
-    assert_same_rows(run_with_stops(awkward, tmp_path, ["impressions"], job), awkward.query(totals_sql.CLICK_TOTALS_SQL))
+    result = run_with_stops(awkward, tmp_path, ["impressions"], job)
+    assert_same_rows(result, awkward.query(totals_sql.CLICK_TOTALS_SQL))
+
+
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, awkward, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    table = totals.click_totals_table(spark, output)
+    (landing / "impressions.parquet").mkdir(parents=True)
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(totals.maintain_click_totals, spark, awkward.folder, landing, output, interval="0.1 seconds")
+        try:
+            for piece in range(PIECES):
+                deliver(awkward, landing, ["impressions"], piece)
+                deadline = time.monotonic() + 120
+                while table.last_batch != piece:
+                    assert not run.done() and time.monotonic() < deadline
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_same_rows(run.result(), awkward.query(totals_sql.CLICK_TOTALS_SQL))
 
 
 def test_user_activity(spark, awkward, tmp_path):
@@ -84,7 +108,7 @@ def test_hourly_visits(spark, awkward, tmp_path):
         return totals.maintain_hourly_visits(spark, **options)
 
     assert_same_rows(run_with_stops(awkward, tmp_path, ["visits"], job), awkward.query(totals_sql.HOURLY_VISITS_SQL))
-    quarantined = spark.read.parquet(str(tmp_path / "output" / "quarantined_visits.parquet"))
+    quarantined = stored(spark, tmp_path / "output", "quarantined_visits")
     assert_same_rows(quarantined, awkward.query(f"FROM visits WHERE {time_of('view_date')} IS NULL"))
 
 
@@ -105,7 +129,8 @@ def test_scoring(spark, awkward, tmp_path):
 
     result = run_with_stops(awkward, tmp_path, ["scoring_impressions"], job, commits_itself=False)
     expected = awkward.query(
-        """SELECT test_id, coalesce(if(isfinite(hist_ctr), 1 / (1 + exp(2 - 3 * hist_ctr + position / 10)), 0), 0) AS score
+        """SELECT test_id,
+                  coalesce(if(isfinite(hist_ctr), 1 / (1 + exp(2 - 3 * hist_ctr + position / 10)), 0), 0) AS score
            FROM scoring_impressions JOIN ads USING (ad_id) WHERE is_context = 1"""
     )
     assert_same_rows(result, expected)

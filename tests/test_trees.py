@@ -16,7 +16,7 @@ from clicklens.plans import model_reports
 from clicklens.plans.features_sql import BASELINE_ROWS_SQL, TRAINING_ACTIVITY_FEATURES_SQL, TRAINING_FEATURES_SQL
 from clicklens.storage import small_frame
 from tests import brute_force
-from tests.support import assert_same_rows, from_frame, rows_of, to_frame
+from tests.support import assert_same_rows, from_frame, rows_of, stored, to_frame
 
 
 def simulated(count=4_000):
@@ -108,7 +108,7 @@ def test_leaf_rules_of_the_baseline_tree(spark, typical):
 def test_classification_agrees_with_the_rules(spark, request, tmp_path, name):
     site = request.getfixturevalue(name)
     rows = site.frame(f"FROM ({TRAINING_ACTIVITY_FEATURES_SQL}) ORDER BY impression_id")
-    classified = to_frame(model_reports.classify_with_tree(spark, site.folder, str(tmp_path))).sort_values("impression_id")
+    classified = to_frame(model_reports.classify_with_tree(spark, site.folder, str(tmp_path)).orderBy("impression_id"))
     leaves = to_frame(model_reports.activity_tree_rules(spark, site.folder))
 
     assert classified["impression_id"].tolist() == rows["impression_id"].tolist()
@@ -117,7 +117,7 @@ def test_classification_agrees_with_the_rules(spark, request, tmp_path, name):
     assert (classified["predicted"] == (classified["click_share"] > 0.5)).all()
     single_split = brute_force.best_single_split_log_loss(rows["is_click"], rows["hist_ctr"])
     assert brute_force.log_loss(rows["is_click"], classified["click_share"]) < single_split
-    report = spark.read.parquet(str(tmp_path / "predicted_classes.parquet"))
+    report = stored(spark, tmp_path, "predicted_classes")
     assert dict(report.collect()) == classified["predicted"].value_counts().to_dict()
 
 
@@ -151,10 +151,13 @@ def test_forest_on_factors_alone_with_as_many_levels_as_rows(spark):
     assert all(0 <= row.score <= 1 for row in scored.collect())
 
 
-def test_leaf_rules_of_the_baseline_forest(spark, typical):
-    rows, leaves = typical.frame(BASELINE_ROWS_SQL), to_frame(model_reports.forest_leaf_summary(spark, typical.folder))
+@pytest.mark.parametrize("extended", [False, True])
+def test_leaf_rules_of_the_forests(spark, typical, extended):
+    rows = typical.frame(TRAINING_FEATURES_SQL if extended else BASELINE_ROWS_SQL)
+    leaves = to_frame(model_reports.forest_leaf_summary(spark, typical.folder, extended=extended))
     assert set(leaves["tree_id"]) == set(range(1, 51)) and leaves["prediction"].between(0, 1).all()
-    scores = np.mean([tree["prediction"].to_numpy()[leaf_of_each_row(rows, tree)] for _, tree in leaves.groupby("tree_id")], axis=0)
+    trees = [tree for _, tree in leaves.groupby("tree_id")]
+    scores = np.mean([tree["prediction"].to_numpy()[leaf_of_each_row(rows, tree)] for tree in trees], axis=0)
     assert brute_force.auc(rows["is_click"], scores) > brute_force.auc(rows["is_click"], rows["hist_ctr"]) - 0.01
 
 
