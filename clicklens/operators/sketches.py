@@ -10,6 +10,7 @@ from clicklens.functions.clicks import summed
 from clicklens.functions.numbers import is_finite, total
 from clicklens.operators.joins import union_all
 from clicklens.operators.metrics import area_under_curve, label_counts, score_quality, with_positives
+from clicklens.session import task_count
 from clicklens.storage import materialize
 
 SCORE_BINS_PER_DOUBLING = 256
@@ -58,10 +59,8 @@ def approx_distinct_with_total(rows: DataFrame, by: str, counted: Mapping[str, C
 
     The total is the union of the groups' HyperLogLog sketches, so the rows are read once.
     """
-    sketches = rows.groupBy(by).agg(
-        F.count("*").alias("row_count"),
-        *(F.hll_sketch_agg(value, DISTINCT_SKETCH_BITS).alias(name) for name, value in counted.items()),
-    )
+    sketched = [F.hll_sketch_agg(value, DISTINCT_SKETCH_BITS).alias(name) for name, value in counted.items()]
+    sketches = _in_few_tasks(rows).groupBy(by).agg(F.count("*").alias("row_count"), *sketched)
     unions = [F.hll_union_agg(name).alias(name) for name in counted]
     overall = sketches.agg(total("row_count").alias("row_count"), *unions)
     both = union_all([sketches.withColumn("is_total", F.lit(False)), overall.withColumn("is_total", F.lit(True))])
@@ -84,7 +83,8 @@ def approx_quantiles(
     quantiles = F.percentile_approx("value", shares, accuracy=math.ceil(1 / rank_error))
     points = F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), F.col("quantile_value"))
     return (
-        values.groupBy("feature", *by)
+        _in_few_tasks(values)
+        .groupBy("feature", *by)
         .agg(F.count("*").alias("value_count"), quantiles.alias("quantile_value"))
         .select("feature", *by, "value_count", F.inline(points))
         .select("feature", *by, "percentile", "value_count", "quantile_value")
@@ -100,8 +100,13 @@ def heavy_hitters(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     tracked = math.ceil(FREQUENT_ITEMS_ERROR / (min_share / 4))
     candidates = F.call_function("approx_top_k", F.col(key), F.lit(math.ceil(2 / min_share)), F.lit(tracked))
     return (
-        rows.where(F.col(key).isNotNull())
+        _in_few_tasks(rows.where(F.col(key).isNotNull()))
         .agg(candidates.alias("candidates"), F.count("*").alias("total_rows"))
         .select(F.inline("candidates").alias(key, "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= 0.75 * min_share * F.col("total_rows"))
     )
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """One task merges all of a group's sketches, so there must be one per task of the cluster, not per input file."""
+    return rows.coalesce(task_count(rows.sparkSession))

@@ -79,11 +79,12 @@ def click_to_phone_funnel(spark: SparkSession, data_dir: str, within_minutes: fl
     """Count per ad category and position the clicks soon followed by a view of the ad, or by a phone request."""
     tables = Tables(spark, data_dir)
     searches = tables["searches"].select("search_id", "user_id", "search_ts").dropna()
-    clicks = (
+    clicks = materialize(
         contextual_impressions(tables)
         .where(is_clicked())
         .join(tables["ads"].select("ad_id", "category_id"), "ad_id")
         .join(searches, "search_id")
+        .select("user_id", "ad_id", "search_ts", "category_id", "position")
     )
     visits, phone_requests = activity_events(tables)
     steps = {"viewed": visits, "phoned": phone_requests}

@@ -1,14 +1,15 @@
 """Give unlabelled impressions a click probability.
 
-Every job keeps its model in the folder ``model`` of ``output_dir`` and writes the CSV folder ``predictions``.
+The ``score_with_*`` jobs train a model, keep it in the folder ``model`` of ``output_dir`` and write the CSV folder
+``predictions``. The ``apply_*`` jobs write the same predictions from a kept model, and read no labelled row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.models.forest import fit_forest
+from clicklens.models.forest import Forest, fit_forest
 from clicklens.models.logistic import LogisticModel, fit_logistic
-from clicklens.models.tree import tune_cost_sensitive_tree
+from clicklens.models.tree import ClickTree, tune_cost_sensitive_tree
 from clicklens.operators.sampling import DEFAULT_SEED, stratified_sample
 from clicklens.plans.features import (
     BASELINE_FEATURES,
@@ -23,7 +24,6 @@ from clicklens.plans.features import (
     scoring_features,
     training_activity_features,
 )
-from clicklens.session import run_concurrently
 from clicklens.sources.csv_files import write_predictions
 from clicklens.sources.tables import Tables
 from clicklens.storage import output_folder
@@ -67,6 +67,12 @@ def score_with_forest(
     return write_predictions(forest.score(scoring_features(spark, data_dir)), f"{folder}/predictions")
 
 
+def apply_forest(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the contextual scoring rows with a forest that :func:`score_with_forest` has saved."""
+    scored = Forest.load(spark, model_dir).score(scoring_features(spark, data_dir))
+    return write_predictions(scored, f"{output_folder(spark, output_dir)}/predictions")
+
+
 def score_with_cost_tree(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -75,13 +81,19 @@ def score_with_cost_tree(
     A row that lacks a feature is marked as not ``is_complete`` and scores 0. Both feature tables are kept too.
     """
     folder = output_folder(spark, output_dir)
-    train, unlabelled = run_concurrently(
-        spark, lambda build: build(spark, data_dir, folder), [training_activity_features, scoring_activity_features]
-    )
-    tree = tune_cost_sensitive_tree(train.where("is_complete"), KEY, LABEL, TREE_FEATURES, seed=seed).tree
-    tree.save(spark, f"{folder}/model")
+    train = training_activity_features(spark, data_dir, folder).where("is_complete")
+    tune_cost_sensitive_tree(train, KEY, LABEL, TREE_FEATURES, seed=seed).tree.save(spark, f"{folder}/model")
+    return apply_cost_tree(spark, data_dir, f"{folder}/model", folder)
+
+
+def apply_cost_tree(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the contextual scoring rows with a saved tree, giving each complete row its leaf's share of clicks."""
+    tree, folder = ClickTree.load(spark, model_dir), output_folder(spark, output_dir)
     is_complete = has_all_tree_features()
-    score = F.when(is_complete, tree.click_share()).otherwise(0.0)
-    scored = unlabelled.select("test_id", is_complete.alias("is_complete"), score.alias("score"))
+    scored = scoring_activity_features(spark, data_dir, folder).select(
+        "test_id",
+        is_complete.alias("is_complete"),
+        F.when(is_complete, tree.click_share()).otherwise(0.0).alias("score"),
+    )
     write_predictions(scored, f"{folder}/predictions")
     return scored

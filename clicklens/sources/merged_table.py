@@ -1,7 +1,7 @@
-"""A Parquet table that numbered batches are merged into, each exactly once."""
+"""A keyed Parquet table that numbered batches are merged into, each exactly once."""
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from clicklens.sources.tables import as_ddl
 from clicklens.storage import SharedPath, small_frame
 
+# Changes wait beside the shards that they touch until they reach this share of those rows, or these many batches.
+REWRITE_SHARE = 0.1
+MAX_WAITING_BATCHES = 50
+
 
 class Measure(NamedTuple):
     """A value column's type, and the aggregate that combines its stored and new values."""
@@ -22,12 +26,21 @@ COUNT = Measure("bigint", F.sum)
 LATEST_TIME = Measure("timestamp_ntz", F.max)
 
 
+class _Commit(NamedTuple):
+    """What makes up the table after a number of merges: each shard's live slot, and the waiting change folders."""
+
+    merges: int
+    slots: dict[int, int]
+    waiting: list[str]
+
+
 class MergedTable:
-    """A keyed table in shards, such as days, of which a merge rewrites only those that it touches.
+    """A table in shards, such as days, of which a merge rewrites only those that it touches.
 
-    Each shard has two folders that take turns. A merge writes into the idle ones and then commits a small file that
-    lists the live ones. A stop before that leaves the table as it was, and a batch that is already committed is
-    skipped. There must be only one writer at a time.
+    Each shard has two folders, or slots, that take turns. A merge writes into the idle ones and then commits a small
+    file that lists the live ones, so a stop before that leaves the table as it was. A batch that is small next to its
+    shards does not rewrite them yet, but is combined with them on reading; writing thus stays in proportion to the
+    batches, however large the table is. There must be only one writer at a time.
     """
 
     def __init__(
@@ -49,37 +62,45 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The table as of the latest merge. The result stays readable until two more merges have begun."""
-        live_slots = self._live_slots(self.last_batch)
-        return self._read(live_slots, list(live_slots))
+        commit = self._load_commit(self.last_batch)
+        rows = self._read([*_shard_folders(commit.slots, commit.slots), *commit.waiting])
+        return self._combined(rows) if commit.waiting else rows
 
     def merge(self, changes: DataFrame, batch: int) -> None:
         """Insert new keys and combine known ones. Batch numbers must rise; one that does not changes nothing."""
         last_batch = self.last_batch
+        merges, slots, waiting = self._load_commit(last_batch)
+
+        # A replayed batch is written too, because computing it is what moves a stream's state on.
+        staged = f"changes/{merges % (MAX_WAITING_BATCHES + 1)}"
+        self._combined(changes).write.parquet(f"{self._folder}/{staged}", mode="overwrite")
         if last_batch is not None and batch <= last_batch:
-            # A replayed streaming batch has to be computed all the same, so that the stream's state moves on.
-            changes.write.format("noop").mode("overwrite").save()
             return
-        live_slots = self._live_slots(last_batch)
-        changes = self._combined(changes).persist()
-        try:
-            touched = [shard for (shard,) in changes.select(self._shard).distinct().collect()]
-            next_slots = {shard: 1 - live_slots.get(shard, 1) for shard in touched}
-            if touched:
-                self._write(self._read(live_slots, touched).unionByName(changes), next_slots)
-        finally:
-            changes.unpersist()
-        self._commit_file(batch).commit_text(json.dumps(sorted((live_slots | next_slots).items())))
+
+        waiting = [*waiting, staged]
+        changed = self._read(waiting)
+        touched = dict(changed.groupBy(self._shard).count().collect())
+        stored = self._read(_shard_folders(slots, touched))
+        if len(waiting) >= MAX_WAITING_BATCHES or sum(touched.values()) >= REWRITE_SHARE * stored.count():
+            idle_slots = {shard: 1 - slots.get(shard, 1) for shard in touched}
+            self._write(stored.union(changed), idle_slots)
+            slots, waiting = slots | idle_slots, []
+        self._commit_file(batch).commit_text(json.dumps(_Commit(merges + 1, slots, waiting)._asdict()))
 
     def _commit_file(self, batch: int) -> SharedPath:
         return self._folder / f"commits/{batch}.json"
 
-    def _live_slots(self, batch: int | None) -> dict[int, int]:
-        return {} if batch is None else dict(json.loads(self._commit_file(batch).read_text()))
+    def _load_commit(self, batch: int | None) -> _Commit:
+        if batch is None:
+            return _Commit(merges=0, slots={}, waiting=[])
+        commit = _Commit(**json.loads(self._commit_file(batch).read_text()))
+        return commit._replace(slots={int(shard): slot for shard, slot in commit.slots.items()})
 
-    def _read(self, slots: Mapping[int, int], shards: Sequence[int]) -> DataFrame:
-        folders = [f"{self._folder}/rows/shard={shard}/slot={slots[shard]}" for shard in shards if shard in slots]
+    def _read(self, folders: list[str]) -> DataFrame:
         schema = as_ddl({**self._key, **{name: measure.data_type for name, measure in self._values.items()}})
-        return self._spark.read.schema(schema).parquet(*folders) if folders else small_frame(self._spark, [], schema)
+        if not folders:
+            return small_frame(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(*(f"{self._folder}/{folder}" for folder in folders))
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         combined = [measure.combine(name).alias(name) for name, measure in self._values.items()]
@@ -95,3 +116,7 @@ class MergedTable:
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(f"{self._folder}/rows", mode="overwrite", partitionBy=["shard", "slot"])
         )
+
+
+def _shard_folders(slots: Mapping[int, int], shards: Iterable[int]) -> list[str]:
+    return [f"rows/shard={shard}/slot={slots[shard]}" for shard in shards if shard in slots]

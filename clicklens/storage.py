@@ -168,6 +168,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for many passes. A lost block is read again from a scratch table, not recomputed."""
     stored, cores = materialize(rows), rows.sparkSession.sparkContext.defaultParallelism
+    # A table of a few files would leave cores idle in every pass; one of a single file is too small to matter.
     kept = (stored.repartition(cores) if 1 < len(stored.inputFiles()) < cores else stored).persist()
     try:
         yield kept

@@ -1,5 +1,6 @@
 """Helpers for comparing Spark results with DuckDB and with plain Python."""
 
+from collections import namedtuple
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -47,6 +48,11 @@ class Dataset:
     def frame(self, sql: str) -> pd.DataFrame:
         return self.query(sql).to_pandas()
 
+    def rows(self, table: str) -> list[tuple]:
+        """A whole table as named tuples."""
+        row = namedtuple("Row", COLUMNS[table])
+        return [row(**values) for values in self.query(f"FROM {table}").to_pylist()]
+
 
 def as_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     """Rows with the columns of a stored table; a short row is filled up with nulls."""

@@ -7,7 +7,7 @@ from clicklens.operators import joins
 from clicklens.plans import ad_performance, exploration, features
 from clicklens.session import session_settings
 from clicklens.sources.tables import Tables
-from clicklens.storage import small_frame
+from clicklens.storage import materialize, small_frame
 from tests.support import assert_same_rows, physical_plan, rows_of
 
 # Makes a few thousand rows look like a cluster's worth: nothing is broadcast, and a hot partition is worth splitting.
@@ -108,12 +108,19 @@ def hot_site(spark, typical, tmp_path_factory):
     return target.folder
 
 
-@pytest.mark.parametrize(
-    ("job", "hot_joins"),
-    [(activity_rows, 4), (exploration.clicked_impressions_wide, 3), (ad_performance.click_to_phone_funnel, 3)],
-)
+@pytest.mark.parametrize(("job", "hot_joins"), [(activity_rows, 4), (exploration.clicked_impressions_wide, 3)])
 def test_jobs_split_every_join_on_a_hot_key(spark, hot_site, job, hot_joins):
     with session_settings(spark, AS_IF_LARGE):
         result = job(spark, hot_site)
         result.toArrow()
     assert physical_plan(result).count("skew=true") == hot_joins
+
+
+def test_the_funnel_splits_its_joins_before_and_after_storing_the_clicks(spark, hot_site, monkeypatch):
+    steps = []
+    monkeypatch.setattr(ad_performance, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    with session_settings(spark, AS_IF_LARGE):
+        steps.append(ad_performance.click_to_phone_funnel(spark, hot_site))
+        for step in steps:
+            step.toArrow()
+    assert [physical_plan(step).count("skew=true") for step in steps] == [2, 1]

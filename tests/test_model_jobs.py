@@ -18,7 +18,7 @@ from clicklens.plans.features_sql import (
 )
 from clicklens.session import run_concurrently
 from tests import brute_force
-from tests.support import Dataset, csv_lines, rows_of, stored, to_frame
+from tests.support import Dataset, assert_same_rows, csv_lines, rows_of, stored, to_frame
 
 
 def beside_input(result, site, sql, key):
@@ -139,6 +139,7 @@ def test_forest_scores_are_calibrated(spark, typical, tmp_path, sample_size):
     assert scored["score"].between(0, 1).all() and scored["score"].corr(scored["hist_ctr"]) > 0.3
     assert scored["score"].mean() == pytest.approx(typical.frame(TRAINING_FEATURES_SQL)["is_click"].mean(), rel=0.2)
     assert_prediction_file(tmp_path, scored)
+    assert_same_rows(scoring.apply_forest(spark, typical.folder, str(tmp_path / "model")), result, tolerance=0)
 
 
 def test_cost_tree_scores_are_unweighted_leaf_shares(spark, typical, tmp_path):

@@ -11,11 +11,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from clicklens.models.logistic import LogisticModel
-from clicklens.plans.inputs_sql import time_of
+from clicklens.sources import merged_table
+from clicklens.sources.merged_table import COUNT, MergedTable
 from clicklens.sources.tables import Tables
 from clicklens.storage import SharedPath
-from clicklens.streaming import enrichment, enrichment_sql, totals, totals_sql
-from tests.support import Dataset, assert_same_rows, csv_lines, rows_of, stored
+from clicklens.streaming import enrichment, totals
+from tests import logs_by_hand
+from tests.support import Dataset, assert_same_rows, csv_lines, in_order, rows_of, stored
 
 PIECES = 3
 
@@ -72,7 +74,7 @@ def test_click_totals(spark, awkward, tmp_path):
         return totals.maintain_click_totals(spark, awkward.folder, **options)
 
     result = run_with_stops(awkward, tmp_path, ["impressions"], job)
-    assert_same_rows(result, awkward.query(totals_sql.CLICK_TOTALS_SQL))
+    assert rows_of(result) == logs_by_hand.click_totals(awkward)
 
 
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, awkward, tmp_path):
@@ -92,7 +94,7 @@ def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, awkward, tmp_
             for query in spark.streams.active:
                 query.processAllAvailable()
                 query.stop()
-    assert_same_rows(run.result(), awkward.query(totals_sql.CLICK_TOTALS_SQL))
+    assert rows_of(run.result()) == logs_by_hand.click_totals(awkward)
 
 
 def test_user_activity(spark, awkward, tmp_path):
@@ -100,16 +102,17 @@ def test_user_activity(spark, awkward, tmp_path):
         return totals.maintain_user_activity(spark, **options)
 
     result = run_with_stops(awkward, tmp_path, ["visits", "phone_requests"], job)
-    assert_same_rows(result, awkward.query(totals_sql.USER_ACTIVITY_SQL))
+    assert rows_of(result) == logs_by_hand.user_activity(awkward)
 
 
 def test_hourly_visits(spark, awkward, tmp_path):
     def job(**options):
         return totals.maintain_hourly_visits(spark, **options)
 
-    assert_same_rows(run_with_stops(awkward, tmp_path, ["visits"], job), awkward.query(totals_sql.HOURLY_VISITS_SQL))
+    assert rows_of(run_with_stops(awkward, tmp_path, ["visits"], job)) == logs_by_hand.hourly_visits(awkward)
     quarantined = stored(spark, tmp_path / "output", "quarantined_visits")
-    assert_same_rows(quarantined, awkward.query(f"FROM visits WHERE {time_of('view_date')} IS NULL"))
+    unreadable = [visit for visit in awkward.rows("visits") if logs_by_hand.time_of(visit.view_date) is None]
+    assert rows_of(quarantined) == in_order(unreadable)
 
 
 def test_clicks_with_searches(spark, awkward, tmp_path):
@@ -117,7 +120,7 @@ def test_clicks_with_searches(spark, awkward, tmp_path):
         return enrichment.join_clicks_with_searches(spark, **options)
 
     result = run_with_stops(awkward, tmp_path, ["impressions", "searches"], job)
-    assert_same_rows(result, awkward.query(enrichment_sql.CLICKS_WITH_SEARCHES_SQL))
+    assert rows_of(result) == logs_by_hand.clicks_with_searches(awkward)
 
 
 def test_scoring(spark, awkward, tmp_path):
@@ -145,12 +148,12 @@ def test_daily_clicks_from_overlapping_repeated_and_failed_loads(spark, site, tm
 
     key = F.col("impression_id")
     load(key <= 20_000)
-    if len(site.query("FROM impressions")):
+    if site.rows("impressions"):
         with dying_before_commit():
             load(key > 20_000)
     load(key.between(10_000, 2**61))
     totals.load_daily_clicks(spark, site.folder, str(tmp_path))
-    assert_same_rows(load(key > 20_000), site.query(totals_sql.DAILY_CLICKS_SQL))
+    assert rows_of(load(key > 20_000)) == logs_by_hand.daily_clicks(site)
 
 
 def test_a_late_row_rewrites_only_its_own_day(spark, tmp_path):
@@ -166,3 +169,24 @@ def test_a_late_row_rewrites_only_its_own_day(spark, tmp_path):
     assert rows_of(before) == [(date(2024, 1, 1), 9, 7, 1, 1), (date(2024, 1, 2), 9, 7, 1, 1)]
     (untouched,) = set(before.inputFiles()) & set(after.inputFiles())
     assert spark.read.parquet(untouched).first().search_date == date(2024, 1, 2)
+
+
+def test_small_batches_wait_until_rewriting_their_shard_is_worthwhile(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged_table, "MAX_WAITING_BATCHES", 3)
+    table = MergedTable(spark, str(tmp_path), {"id": "bigint"}, {"seen": COUNT}, shard=F.lit(0))
+
+    def merge(keys, batch):
+        table.merge(spark.range(keys).withColumn("seen", F.lit(1)), batch)
+        return [file for file in table.read().inputFiles() if "shard=0" in file]
+
+    shard_files, rewrites = merge(100, 1), []
+    for batch in range(2, 9):
+        earlier = table.read()
+        files = merge(1, batch)
+        rewrites.append(files != shard_files)
+        shard_files = files
+        assert rows_of(earlier)[0] == (0, batch - 1)
+    merge(50, 8)
+
+    assert rewrites == [False, False, True, False, False, True, False]
+    assert rows_of(table.read()) == [(0, 8), *((key, 1) for key in range(1, 100))]
