@@ -75,7 +75,7 @@ class NewtonSearch:
         predicted_gain = self._length * (self.evaluation.gradient @ self._step)
         lowest_at = predicted_gain / (2 * (loss - self.evaluation.loss + predicted_gain))
         self._length = min(1.0, self._length * np.clip(np.nan_to_num(lowest_at), 0.1, 0.5))
-        self.is_done = predicted_gain < NEGLIGIBLE_LOSS
+        self.is_done = bool(predicted_gain < NEGLIGIBLE_LOSS)
 
     def _invert(self, result: Evaluation) -> tuple[np.ndarray, bool]:
         """Invert the information matrix as far as the data determine it, and say whether that is all the way."""

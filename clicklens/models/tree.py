@@ -1,18 +1,16 @@
 """Classification trees for rare clicks, grown level by level from Spark aggregations.
 
 Features are cut into quantile bins and rows with equal bins are merged. Each level is then one aggregation that counts
-labels per node, feature and bin, and any number of trees can share it: tuning nine settings on three folds takes as
-many passes as growing one tree.
+labels per node, feature and bin, and many trees can share it.
 
 MLlib's classifier does not fit this job. It merges sibling leaves that predict the same class, which leaves a lone
 root when clicks are rare, and it rejects missing values.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from statistics import fmean
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +24,6 @@ from clicklens.models.saving import load_parameters, save_parameters
 from clicklens.models.splits import ROOT, Split, depth_of, leaf_rule, leaves_of, value_by_leaf
 from clicklens.operators.encoding import Features
 from clicklens.operators.metrics import label_counts
-from clicklens.operators.sampling import DEFAULT_SEED, fold_number
 from clicklens.storage import cached, small_frame
 
 # Bounds the counts that one level returns: 128 nodes per tree, times the features, times their bins.
@@ -103,22 +100,6 @@ class ClickTree:
         )
 
 
-class Trial(NamedTuple):
-    """One setting of the cost-sensitive tree with its mean held-out accuracy, which is None without rows."""
-
-    click_cost: float
-    depth: int
-    accuracy: float | None
-
-
-class Tuning(NamedTuple):
-    """All trials, the best one, and the tree that its setting gives on all rows."""
-
-    trials: list[Trial]
-    chosen: Trial
-    tree: ClickTree
-
-
 def fit_tree(
     rows: DataFrame,
     label: str,
@@ -132,56 +113,12 @@ def fit_tree(
 
     The tree depends on the rows alone, not on how they are stored or divided.
     """
-    with _binned(rows, label, features, F.lit(0)) as data:
-        (tree,) = data.grow([_Sapling(click_cost)], depth, impurity)
+    with tree_grower(rows, label, features, F.lit(0)) as grower:
+        (tree,) = grower.grow([Sapling(click_cost)], depth, impurity)
     return tree
 
 
-def tune_cost_sensitive_tree(
-    rows: DataFrame,
-    key: str,
-    label: str,
-    features: Sequence[str],
-    *,
-    click_costs: Sequence[float] = (1, 2, 3),
-    depths: Sequence[int] = (2, 4, 6),
-    folds: int = 3,
-    seed: int = DEFAULT_SEED,
-) -> Tuning:
-    """Choose the cost of a missed click and the depth by cross-validated accuracy, then refit on all rows.
-
-    Ties go to the shallower tree, then to the lower cost. A shallow tree is the top of a deeper one, so only the
-    deepest is grown for each cost and fold.
-    """
-    with _binned(rows, label, features, fold_number(key, folds, seed)) as data:
-        saplings = [_Sapling(cost, fold) for cost in click_costs for fold in range(folds)]
-        trees = data.grow(saplings, max(depths), gini)
-        held_out = data.held_out_tallies(saplings, trees, max(depths))
-
-        def trial(click_cost: float, depth: int) -> Trial:
-            accuracies = [
-                _accuracy(tree, tallies, click_cost, depth)
-                for sapling, tree, tallies in zip(saplings, trees, held_out, strict=True)
-                if sapling.click_cost == click_cost and tallies
-            ]
-            return Trial(click_cost, depth, fmean(accuracies) if accuracies else None)
-
-        trials = [trial(cost, depth) for cost in click_costs for depth in depths]
-        chosen = min(trials, key=lambda trial: (-(trial.accuracy or 0), trial.depth, trial.click_cost))
-        (tree,) = data.grow([_Sapling(chosen.click_cost)], chosen.depth, gini)
-    return Tuning(trials, chosen, tree)
-
-
-def _accuracy(tree: ClickTree, held_out: Mapping[int, Tally], click_cost: float, depth: int) -> float:
-    """The share of held-out rows that the top ``depth`` levels of a tree classify right."""
-    right = 0
-    for leaf, tally in held_out.items():
-        learned = tree.tallies[leaf >> max(0, depth_of(leaf) - depth)]
-        right += tally.clicks if click_cost * learned.clicks > learned.non_clicks else tally.non_clicks
-    return right / sum(tally.row_count for tally in held_out.values())
-
-
-class _Sapling(NamedTuple):
+class Sapling(NamedTuple):
     """A tree to be grown on all folds but one, or by default on all."""
 
     click_cost: float
@@ -189,13 +126,14 @@ class _Sapling(NamedTuple):
 
 
 @dataclass(frozen=True)
-class _BinnedRows:
+class TreeGrower:
     """Label counts per ``fold`` and array of ``bins``, with the thresholds at which each feature's bins end."""
 
     cells: DataFrame
     thresholds: dict[str, list[float]]
 
-    def grow(self, saplings: Sequence[_Sapling], depth: int, impurity: Impurity) -> list[ClickTree]:
+    def grow(self, saplings: Sequence[Sapling], depth: int, impurity: Impurity) -> list[ClickTree]:
+        """Grow one tree per sapling, with one pass per level for all of them."""
         if not 1 <= depth <= MAX_DEPTH:
             raise ValueError(f"Depth must lie between 1 and {MAX_DEPTH}, got {depth}")
         trees = [ClickTree() for _ in saplings]
@@ -206,7 +144,7 @@ class _BinnedRows:
         return trees
 
     def held_out_tallies(
-        self, saplings: Sequence[_Sapling], trees: Sequence[ClickTree], depth: int
+        self, saplings: Sequence[Sapling], trees: Sequence[ClickTree], depth: int
     ) -> list[dict[int, Tally]]:
         """For each tree, the labels of its held-out fold per leaf."""
         tallies = [{} for _ in trees]
@@ -216,7 +154,7 @@ class _BinnedRows:
         return tallies
 
     def _routed(
-        self, saplings: Sequence[_Sapling], trees: Sequence[ClickTree], levels: int, *, held_out: bool
+        self, saplings: Sequence[Sapling], trees: Sequence[ClickTree], levels: int, *, held_out: bool
     ) -> DataFrame:
         """Each cell once per tree that trains on it, or holds it out, with the ``node`` it reaches in ``levels`` steps.
 
@@ -291,8 +229,9 @@ class _BinnedRows:
 
 
 @contextmanager
-def _binned(rows: DataFrame, label: str, features: Sequence[str], fold: Column) -> Iterator[_BinnedRows]:
+def tree_grower(rows: DataFrame, label: str, features: Sequence[str], fold: Column) -> Iterator[TreeGrower]:
+    """Bin and merge the rows of each ``fold``, and keep them on the executors for as long as trees are grown."""
     bins = learn_bins(rows, label, Features(tuple(features)))
     with cached(bins.add_to(rows).groupBy(fold.alias("fold"), *bins.columns).agg(*label_counts(label))) as cells:
         packed = cells.select("fold", F.array(*bins.columns).alias("bins"), "clicks", "non_clicks")
-        yield _BinnedRows(packed, bins.thresholds)
+        yield TreeGrower(packed, bins.thresholds)

@@ -36,9 +36,10 @@ class Clusters:
         distances = _squared_distances(self.coordinates, self.centres)
         return F.expr(f"int(array_position({distances}, array_min({distances})))")
 
-    def centre(self, cluster_id: Column, axis: int = 0) -> Column:
-        """One coordinate of a cluster's centre; null for an id that is no cluster's."""
-        return F.get(constant_array(centre[axis] for centre in self.centres), cluster_id - 1)
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add ``cluster_id`` and ``centre``, the first coordinate of that cluster's centre."""
+        centre = F.get(constant_array(centre[0] for centre in self.centres), F.col("cluster_id") - 1)
+        return rows.withColumn("cluster_id", self.cluster_id()).withColumn("centre", centre)
 
 
 def fit_kmeans(rows: DataFrame, coordinates: Sequence[str], k: int, *, tolerance: float = 0, seed: int = 1) -> Clusters:

@@ -70,9 +70,7 @@ def cluster_ads_by_clicks(spark: SparkSession, data_dir: str, tiers: int = 5) ->
     """Sort all ads shown in contextual slots into tiers, numbered upwards, by k-means on their click totals."""
     shown = contextual_impressions(Tables(spark, data_dir)).where(F.col("ad_id").isNotNull())
     ads = materialize(counts_per(shown, "ad_id").drop("shown"))
-    clusters = fit_kmeans(ads, ["clicks"], tiers)
-    tiered = ads.withColumn("cluster_id", clusters.cluster_id())
-    return tiered.withColumn("centre", clusters.centre(F.col("cluster_id")))
+    return fit_kmeans(ads, ["clicks"], tiers).label(ads)
 
 
 def click_to_phone_funnel(spark: SparkSession, data_dir: str, within_minutes: float = 60) -> DataFrame:

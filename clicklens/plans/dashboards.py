@@ -14,6 +14,7 @@ from clicklens.functions.members import Members, is_member, passes
 from clicklens.functions.numbers import total
 from clicklens.functions.times import parse_time
 from clicklens.operators.charts import pick_lists, with_guide_lines, with_mean, with_stack_edges
+from clicklens.operators.clustering import fit_kmeans_choosing_k
 from clicklens.operators.forecast import WEEK, forecast_daily
 from clicklens.operators.joins import union_all
 from clicklens.operators.profiling import stack_named
@@ -72,11 +73,14 @@ def _by_visit_hour(tables: Tables, clicks: DataFrame, by: Sequence[str]) -> Data
     )
 
 
-def _known_hours(tables: Tables, by: Sequence[str]) -> DataFrame:
+def _known_hours(tables: Tables, by: Sequence[str], filters: Mapping[str, Members]) -> DataFrame:
     clicks = (
         counts_per(all_clicks(tables), "search_id")
         .join(categorised_searches(tables), "search_id")
-        .join(tables["users"], "user_id", "left_semi")
+        .groupBy("user_id", "parent_category_id")
+        .agg(*summed("clicks"))
+        .join(tables["users"], "user_id")
+        .where(passes(filters))
     )
     return _by_visit_hour(tables, clicks, by).where(F.col("view_hour").isNotNull())
 
@@ -147,14 +151,45 @@ def audience_dashboard(
     return sheets.withColumn("avg_clicks", F.when(F.col("sheet") == "hour", hourly_mean.over(across_hours)))
 
 
-def hourly_reference_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_reference_lines(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    browsers: Members = None,
+    operating_systems: Members = None,
+    search_parents: Members = None,
+) -> DataFrame:
     """Total clicks by visit hour, with the mean, the range, and lines at 60% and 80% of the mean beside each hour."""
-    return with_guide_lines(materialize(_known_hours(Tables(spark, data_dir), [])), "clicks")
+    filters = {"browser_id": browsers, "os_id": operating_systems, "parent_category_id": search_parents}
+    return with_guide_lines(materialize(_known_hours(Tables(spark, data_dir), [], filters)), "clicks")
 
 
-def hourly_category_stack(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_click_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    browsers: Members = None,
+    operating_systems: Members = None,
+    search_parents: Members = None,
+) -> DataFrame:
+    """Group the visit hours of :func:`hourly_reference_lines` from quiet to busy, into as many clusters as fit."""
+    filters = {"browser_id": browsers, "os_id": operating_systems, "parent_category_id": search_parents}
+    hours = materialize(_known_hours(Tables(spark, data_dir), [], filters))
+    return fit_kmeans_choosing_k(hours, ["clicks"]).label(hours)
+
+
+def hourly_category_stack(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    browsers: Members = None,
+    operating_systems: Members = None,
+    search_parents: Members = None,
+    devices: Members = None,
+) -> DataFrame:
     """Stack each visit hour's clicks by the search's parent category, with the lower and upper edge of every layer."""
-    layers = _known_hours(Tables(spark, data_dir), ["parent_category_id"])
+    filters = {"browser_id": browsers, "os_id": operating_systems, "parent_category_id": search_parents}
+    layers = _known_hours(Tables(spark, data_dir), ["parent_category_id"], filters | {"device_id": devices})
     return with_stack_edges(layers, "clicks", axis="view_hour", layer="parent_category_id")
 
 

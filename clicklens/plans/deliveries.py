@@ -112,10 +112,8 @@ def measures_long(spark: SparkSession, data_dir: str, order: Sequence[str] = MEA
 def cluster_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the device file's hours by their click totals, into as many clusters as fit. A null hour gets cluster 0."""
     hours = materialize(_clicks_per(_device_rows(Tables(spark, data_dir)), "view_hour"))
-    is_known = F.col("view_hour").isNotNull()
-    clusters = fit_kmeans_choosing_k(hours.where(is_known), ["clicks"])
-    clustered = hours.withColumn("cluster_id", F.when(is_known, clusters.cluster_id()).otherwise(UNCLUSTERED))
-    return clustered.withColumn("centre", clusters.centre(F.col("cluster_id")))
+    clusters = fit_kmeans_choosing_k(hours, ["CASE WHEN view_hour IS NOT NULL THEN clicks END"])
+    return clusters.label(hours).fillna(UNCLUSTERED, "cluster_id")
 
 
 def join_files_by_row(spark: SparkSession, data_dir: str) -> DataFrame:

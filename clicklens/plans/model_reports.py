@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from clicklens.models.forest import fit_forest
 from clicklens.models.logistic import fit_logistic, fit_logistic_per_group
 from clicklens.models.splits import ROOT
-from clicklens.models.tree import fit_tree, tune_cost_sensitive_tree
+from clicklens.models.tree import fit_tree
+from clicklens.models.tuning import tune_cost_sensitive_tree
 from clicklens.operators.encoding import Features
 from clicklens.operators.profiling import frequencies
 from clicklens.operators.sampling import DEFAULT_SEED

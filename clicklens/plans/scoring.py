@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from clicklens.models.forest import Forest, fit_forest
 from clicklens.models.logistic import LogisticModel, fit_logistic
-from clicklens.models.tree import ClickTree, tune_cost_sensitive_tree
+from clicklens.models.tree import ClickTree
+from clicklens.models.tuning import tune_cost_sensitive_tree
 from clicklens.operators.sampling import DEFAULT_SEED, stratified_sample
 from clicklens.plans.features import (
     BASELINE_FEATURES,
@@ -74,15 +75,22 @@ def apply_forest(spark: SparkSession, data_dir: str, model_dir: str, output_dir:
 
 
 def score_with_cost_tree(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    choose_by: str = "accuracy",
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Tune a cost-sensitive tree on the rows that have all activity features, and score the contextual scoring rows.
 
-    A row that lacks a feature is marked as not ``is_complete`` and scores 0. Both feature tables are kept too.
+    The setting is chosen by held-out "accuracy" or "auc". A row that lacks a feature is marked as not ``is_complete``
+    and scores 0. Both feature tables are kept too.
     """
     folder = output_folder(spark, output_dir)
     train = training_activity_features(spark, data_dir, folder).where("is_complete")
-    tune_cost_sensitive_tree(train, KEY, LABEL, TREE_FEATURES, seed=seed).tree.save(spark, f"{folder}/model")
+    tuning = tune_cost_sensitive_tree(train, KEY, LABEL, TREE_FEATURES, choose_by=choose_by, seed=seed)
+    tuning.tree.save(spark, f"{folder}/model")
     return apply_cost_tree(spark, data_dir, f"{folder}/model", folder)
 
 

@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "4",
         # Small inputs stay in several partitions, so that the code which joins them up is exercised.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

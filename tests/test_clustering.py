@@ -3,9 +3,10 @@ import pytest
 
 from clicklens.operators.charts import with_guide_lines
 from clicklens.operators.clustering import fit_kmeans, fit_kmeans_choosing_k
-from clicklens.plans import ad_performance, audiences, deliveries
+from clicklens.plans import ad_performance, audiences, dashboards, deliveries
 from clicklens.plans.ad_performance_sql import CLICKS_PER_AD_SQL
 from clicklens.plans.audiences_sql import USER_PROFILES_SQL
+from clicklens.plans.dashboards_sql import HOURLY_REFERENCE_LINES_SQL
 from clicklens.plans.deliveries_sql import DELIVERED_HOURLY_CLICKS_SQL
 from clicklens.storage import small_frame
 from tests.brute_force import assert_stable_clusters
@@ -41,9 +42,8 @@ def test_choosing_k_among_few_distinct_totals(spark, values):
 def test_no_cluster_stays_empty_beside_a_giant(spark):
     values = [0] * 500 + [1, 1, 2, 30, 31, 90, 10**12]
     clusters = fit_kmeans(totals(spark, values), ["clicks"], 5)
-    rows = totals(spark, values).withColumn("cluster_id", clusters.cluster_id())
     assert len(clusters.centres) == 5
-    assert_stable_clusters(to_frame(rows.withColumn("centre", clusters.centre(rows.cluster_id))), "clicks")
+    assert_stable_clusters(to_frame(clusters.label(totals(spark, values))), "clicks")
 
 
 def test_ad_tiers(spark, site):
@@ -64,6 +64,13 @@ def test_hour_clusters(spark, site):
     assert ((clicks - known["centre"]) ** 2).sum() <= ((clicks - clicks.mean()) ** 2).sum() / 2
 
 
+def test_hour_clusters_from_the_logs(spark, site):
+    hours = dashboards.hourly_click_clusters(spark, site.folder).toArrow()
+    totals_only = ["view_hour", "clicks"]
+    assert_same_rows(hours.select(totals_only), site.query(HOURLY_REFERENCE_LINES_SQL).select(totals_only))
+    assert_stable_clusters(hours.to_pandas(), "clicks")
+
+
 def test_user_segments_beat_equal_fifths(spark, site):
     result = audiences.segment_users(spark, site.folder).toArrow()
     counts = ["user_id", *audiences.BEHAVIOUR_COUNTS]

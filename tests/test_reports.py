@@ -5,7 +5,12 @@ from pyspark.errors import AnalysisException
 
 from clicklens.operators.forecast import forecast_daily
 from clicklens.plans import dashboards, deliveries, exploration, features, quality
-from clicklens.plans.dashboards_sql import AUDIENCE_DASHBOARD_SQL, DAILY_CLICKS_PER_PARENT_SQL
+from clicklens.plans.dashboards_sql import (
+    AUDIENCE_DASHBOARD_SQL,
+    DAILY_CLICKS_PER_PARENT_SQL,
+    HOURLY_CATEGORY_STACK_SQL,
+    HOURLY_REFERENCE_LINES_SQL,
+)
 from clicklens.plans.deliveries_sql import DELIVERED_DASHBOARD_SQL, FILES_SIDE_BY_SIDE_SQL
 from clicklens.sources.tables import SchemaError, Tables
 from clicklens.sources.workspace import SqlWorkspace
@@ -28,6 +33,20 @@ def test_filters_and_columns_reach_the_scan(spark, typical):
     assert physical_plan(exploration.user_history(spark, typical.folder, 7)).count("EqualTo(user_id,7)") == 2
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (dashboards.hourly_reference_lines, HOURLY_REFERENCE_LINES_SQL),
+        (dashboards.hourly_category_stack, HOURLY_CATEGORY_STACK_SQL),
+    ],
+    ids=["lines", "stack"],
+)
+def test_hourly_reports_filter_before_they_total(spark, typical, job, sql):
+    result = job(spark, typical.folder, browsers=[1, 2], operating_systems=[1, None], search_parents=[3, 5])
+    chosen = "browser_id IN (1, 2) AND coalesce(os_id, 1) = 1 AND parent_category_id IN (3, 5)"
+    assert_same_rows(result, typical.query(sql.replace("is_click = 1", f"is_click = 1 AND {chosen}")))
+
+
 def test_every_dashboard_filter_is_applied(spark, awkward):
     sheets = dashboards.audience_dashboard(
         spark,

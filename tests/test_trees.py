@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from clicklens.models.binning import MAX_LEVELS, learn_bins
 from clicklens.models.forest import Forest, fit_forest
 from clicklens.models.splits import ROOT, Split, leaf_rule, leaves_of
-from clicklens.models.tree import MAX_DEPTH, ClickTree, fit_tree, gini, tune_cost_sensitive_tree
+from clicklens.models.tree import MAX_DEPTH, ClickTree, fit_tree, gini
+from clicklens.models.tuning import tune_cost_sensitive_tree
 from clicklens.operators.encoding import Features
 from clicklens.operators.sampling import fold_number
 from clicklens.plans import model_reports
@@ -30,7 +31,8 @@ def simulated(count=4_000):
 
 def rule_matches(rows: pd.DataFrame, rules) -> np.ndarray:
     """For each row and rule, whether DuckDB finds that the row meets the rule."""
-    database = duckdb.connect()
+    # DuckDB would plan a join for each IN list, which takes far longer than checking it.
+    database = duckdb.connect(config={"disabled_optimizers": "in_clause"})
     database.register("ruled", rows)
     tests = ", ".join(f"coalesce({rule}, false)" for rule in rules)
     return np.array(database.sql(f"SELECT {tests} FROM ruled").fetchall())
@@ -82,17 +84,18 @@ def test_a_deep_tree_uses_missing_values_ignores_layout_and_survives_saving(spar
 
 
 def test_shared_passes_give_the_accuracy_of_trees_grown_one_by_one(spark):
-    rows = from_frame(spark, simulated())
+    # With so few distinct values every one ends a bin, so a fold has the same bins as all rows.
+    rows = from_frame(spark, simulated()).withColumn("y", F.signum("y"))
     tuning = tune_cost_sensitive_tree(rows, "key", "label", ["x", "y"], click_costs=(1, 3), depths=(2, 3), folds=2)
 
-    accuracies = []
+    measures = []
     for fold in range(2):
         is_held_out = fold_number("key", 2) == fold
         tree = fit_tree(rows.where(~is_held_out), "label", ["x", "y"], depth=2, impurity=gini, click_cost=3)
-        is_right = (tree.click_share() > 1 / 4).cast("int") == F.col("label")
-        accuracies.append(rows.where(is_held_out).agg(F.avg(is_right.cast("int"))).first()[0])
+        labels, scores = to_frame(rows.where(is_held_out).select("label", tree.click_share())).to_numpy().T
+        measures.append([((scores > 1 / 4) == labels).mean(), brute_force.auc(labels, scores)])
 
-    assert (3, 2, pytest.approx(np.mean(accuracies))) in tuning.trials
+    assert pytest.approx((3, 2, *np.mean(measures, axis=0))) in tuning.trials
     assert tuning.chosen.accuracy == max(trial.accuracy for trial in tuning.trials)
     assert sum(tuning.tree.tallies[ROOT]) == rows.count()
 
