@@ -85,14 +85,15 @@ def number_stored_rows(stored: DataFrame, name: str = "row_no") -> DataFrame:
 
 
 def _rows_before_each_file(row_counts: DataFrame) -> DataFrame:
-    """Files are ordered by the length of their name first, which keeps part-100000 after part-99999."""
-    files = row_counts.limit(MAX_BROADCAST_FILES + 1).collect()
+    """Spark numbers its files by task and then within the task; both numbers can outgrow their zero padding."""
+    task_no = F.regexp_extract("_file", r"part-([0-9]+)[^/]*$", 1)
+    placed = row_counts.select(F.struct(F.length(task_no), task_no, F.length("_file")).alias("_place"), "*")
+    files = sorted(placed.limit(MAX_BROADCAST_FILES + 1).collect())
     if len(files) > MAX_BROADCAST_FILES:
-        ends = running_totals(row_counts, [F.length("_file"), "_file"], {"_end": F.col("count")})
+        ends = running_totals(placed, ["_place", "_file"], {"_end": F.col("count")})
         return ends.selectExpr("_file", "_end - count AS _before")
-    files.sort(key=lambda file: (len(file["_file"]), file["_file"]))
-    ends = accumulate(count for _, count in files)
-    starts = [(file, end - count) for (file, count), end in zip(files, ends, strict=True)]
+    ends = accumulate(count for *_, count in files)
+    starts = [(file, end - count) for (_, file, count), end in zip(files, ends, strict=True)]
     return F.broadcast(small_frame(row_counts.sparkSession, starts, "_file string, _before bigint"))
 
 
