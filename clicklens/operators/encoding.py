@@ -88,7 +88,7 @@ def _indicator_columns(values: DataFrame, features: Features) -> DataFrame:
     levels = materialize(values.distinct())
     baselines = levels.groupBy("factor_no").agg(F.min("level").alias("baseline"))
     above_baseline = levels.join(baselines, "factor_no").where("level > baseline")
-    numbered = number_rows(above_baseline, "rank", order=["factor_no", "level"])
+    numbered = number_rows(above_baseline.orderBy("factor_no", "level"), "rank")
     factor = F.get(F.lit(list(features.factors)), "factor_no")
     return materialize(
         numbered.select(

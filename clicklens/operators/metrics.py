@@ -125,7 +125,7 @@ def score_quality(rows: DataFrame, label: str, score: str, by: Sequence[str] = (
 
 def gains_table(rows: DataFrame, label: str, score: str, key: str, groups: int = 10) -> DataFrame:
     """Cut rows into equal groups by falling score, ties by ``key``, and give each group's share of clicks and lift."""
-    ranked = number_rows(rows.select(key, label, score), "rank", order=[F.desc(score), key])
+    ranked = number_rows(rows.orderBy(F.desc(score), key).select(label, score), "rank")
     group = F.call_function("div", (F.col("rank") - 1) * groups, ranked.agg(F.count("*")).scalar()) + 1
     gains = ranked.groupBy(group.cast("int").alias("group_no")).agg(*_counts(label), F.min(score).alias("min_score"))
 

@@ -19,7 +19,10 @@ MAX_HISTOGRAM_ROWS = 1 << 20
 
 # Up to this many rows, merging every task's own first rows in one last task is the cheapest way to cut a table.
 MAX_MERGED_LIMIT = 2_000
-MAX_BROADCAST_FILES = 200_000
+
+# monotonically_increasing_id keeps a row's place within its partition in these many low bits.
+PLACE_BITS = 33
+MAX_BROADCAST_PARTITIONS = 1_000_000
 
 
 def running_totals(
@@ -74,32 +77,26 @@ def running_totals(
     )
 
 
-def number_stored_rows(stored: DataFrame, name: str = "row_no") -> DataFrame:
-    """Lead the rows of an unfiltered Parquet table with gap-free numbers from 1, in the order in which they are stored.
+def number_rows(rows: DataFrame, name: str = "row_no") -> DataFrame:
+    """Lead rows with gap-free numbers from 1, in their order if they are sorted, without shuffling them.
 
-    A row's number is its place in its file plus the rows of all earlier files, so no row is sorted.
+    A row's number is its place in its partition plus the rows of all earlier partitions. The rows are stored together
+    with those places, so the numbers hold even if a later task has to run again.
     """
-    located = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index")
-    numbered = located.join(_rows_before_each_file(located.groupBy("_file").count()), "_file")
-    return numbered.select((F.col("_before") + F.col("_index") + 1).alias(name), *stored.columns)
-
-
-def _rows_before_each_file(row_counts: DataFrame) -> DataFrame:
-    """Spark numbers its files by task and then within the task; both numbers can outgrow their zero padding."""
-    task_no = F.regexp_extract("_file", r"part-([0-9]+)[^/]*$", 1)
-    placed = row_counts.select(F.struct(F.length(task_no), task_no, F.length("_file")).alias("_place"), "*")
-    files = sorted(placed.limit(MAX_BROADCAST_FILES + 1).collect())
-    if len(files) > MAX_BROADCAST_FILES:
-        ends = running_totals(placed, ["_place", "_file"], {"_end": F.col("count")})
-        return ends.selectExpr("_file", "_end - count AS _before")
-    ends = accumulate(count for *_, count in files)
-    starts = [(file, end - count) for (_, file, count), end in zip(files, ends, strict=True)]
-    return F.broadcast(small_frame(row_counts.sparkSession, starts, "_file string, _before bigint"))
-
-
-def number_rows(rows: DataFrame, name: str = "row_no", order: Sequence[Column | str] = ()) -> DataFrame:
-    """Lead rows with gap-free numbers from 1, by ``order`` if one is given. Storing them first pins the numbers."""
-    return number_stored_rows(materialize(rows.orderBy(*order) if order else rows), name)
+    stored = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
+    placed = stored.withColumn("_partition", F.shiftright("_id", PLACE_BITS))
+    number = F.col("_before") + F.col("_id") % (1 << PLACE_BITS) + 1
+    offsets = _rows_before(placed.groupBy("_partition").count())
+    return placed.join(offsets, "_partition").select(number.alias(name), *rows.columns)
+
+
+def _rows_before(sizes: DataFrame) -> DataFrame:
+    counts = dict(sorted(sizes.limit(MAX_BROADCAST_PARTITIONS + 1).collect()))
+    if len(counts) > MAX_BROADCAST_PARTITIONS:
+        ends = running_totals(sizes, ["_partition"], {"_end": F.col("count")})
+        return ends.selectExpr("_partition", "_end - count AS _before")
+    offsets = zip(counts, accumulate(counts.values(), initial=0), strict=False)
+    return F.broadcast(small_frame(sizes.sparkSession, offsets, "_partition bigint, _before bigint"))
 
 
 class _Bucket(NamedTuple):

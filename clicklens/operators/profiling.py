@@ -16,7 +16,7 @@ PREVIEW_ROWS = 6
 SHOWN_FOR_NULL = "NA"
 
 
-def stack_named(frames: Mapping[str, DataFrame], name: str) -> DataFrame:
+def stack_named(frames: Mapping[str | int, DataFrame], name: str) -> DataFrame:
     """Stack frames, led by a column ``name`` that says which frame each row came from."""
     return union_all(rows.select(F.lit(label).alias(name), "*") for label, rows in frames.items())
 
@@ -60,8 +60,8 @@ def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     All their cells go through one aggregation, whose keys stay narrow however many columns there are.
     """
-    cells = stack_named({table: _as_cells(rows) for table, rows in tables.items()}, "table_name")
-    column = ["table_name", "ordinal"]
+    cells = stack_named(dict(enumerate(map(_as_cells, tables.values()))), "table_no")
+    column = ["table_no", "ordinal"]
     is_null = reduce(and_, (F.isnull(slot) for slot in cells.columns if slot not in column))
     counts = (
         cells.groupBy(*cells.columns)
@@ -74,9 +74,13 @@ def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.sum(F.length("string") * F.col("copies")).alias("text_chars"),
         )
     )
-    names = [(table, *named) for table, rows in tables.items() for named in enumerate(rows.columns, start=1)]
+    names = [
+        (table_no, table, ordinal, name)
+        for table_no, (table, rows) in enumerate(tables.items())
+        for ordinal, name in enumerate(rows.columns, start=1)
+    ]
     return (
-        small_frame(cells.sparkSession, names, "table_name string, ordinal int, column_name string")
+        small_frame(cells.sparkSession, names, "table_no int, table_name string, ordinal int, column_name string")
         .join(counts, column, "left")
         .select("table_name", "column_name", "ordinal", "row_count", "null_count", "distinct_count", "text_chars")
         .fillna(0)

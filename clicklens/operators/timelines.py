@@ -11,13 +11,16 @@ from clicklens.functions.times import epoch_micros
 from clicklens.operators.joins import join_summary, union_all
 from clicklens.operators.ordering import running_totals
 
+# Events without a time are put after every real moment, where they neither precede nor follow anything. Filtering them
+# out instead would make Spark compute each time twice, which is costly when it is parsed from text.
+NEVER = 1 << 62
+
 
 def _events(logs: Mapping[str, DataFrame], on: Sequence[str]) -> DataFrame:
     """All logs as rows of keys, ``_log`` (the log's place among them) and ``_at``, in microseconds."""
-    return union_all(
-        log.select(*on, F.lit(index).alias("_log"), epoch_micros(F.col("event_ts")).alias("_at"))
-        for index, log in enumerate(logs.values())
-    ).dropna()
+    at = F.coalesce(epoch_micros(F.col("event_ts")), F.lit(NEVER)).alias("_at")
+    events = union_all(log.select(*on, F.lit(index).alias("_log"), at) for index, log in enumerate(logs.values()))
+    return events.where(all_present(on))
 
 
 def count_earlier_events(
@@ -46,8 +49,9 @@ def flag_following_events(
 
     Time is cut into periods of that length, so the interval covers the end of one period and the start of the next.
     It holds an event exactly if the last event of the one, or the first event of the other, falls into it. Events
-    therefore shrink to two numbers per period in their only shuffle, and each row matches at most once. ``rows`` is
-    read twice, so materialize it first if it is costly.
+    therefore shrink to two numbers per period, and each row matches at most once.
+
+    ``rows`` is read twice, so materialize it first if it is costly.
     """
     length = within // timedelta(microseconds=1)
     if length <= 0:
@@ -56,28 +60,22 @@ def flag_following_events(
     def period_start(moment: Column) -> Column:
         return moment - F.pmod(moment, length)
 
-    at, period, start = F.col("_at"), F.col("_period"), epoch_micros(F.col(time))
-    rows_by_period, period_key = rows.withColumn("_period", period_start(start)), [*on, "_period"]
-    needed_periods = rows_by_period.select(*on, F.explode(F.array(period, period + length)).alias("_period")).distinct()
-
-    spans, neighbours, flags = [], [], []
+    at, start = F.col("_at"), epoch_micros(F.col(time))
+    is_next = at >= F.col("_period") + length
+    extremes, flags = [], []
     for index, name in enumerate(logs):
-        in_log = F.when(F.col("_log") == index, at)
-        spans += [F.min(in_log).alias(f"_first_{name}"), F.max(in_log).alias(f"_last_{name}")]
-        neighbours.append(F.max(F.when(~F.col("_is_next"), F.col(f"_last_{name}"))).alias(f"_last_{name}"))
-        neighbours.append(F.min(F.when(F.col("_is_next"), F.col(f"_first_{name}"))).alias(f"_next_{name}"))
+        in_log = F.col("_log") == index
+        extremes.append(F.max(F.when(in_log & ~is_next, at)).alias(f"_last_{name}"))
+        extremes.append(F.min(F.when(in_log & is_next, at)).alias(f"_next_{name}"))
         follows = (F.col(f"_last_{name}") >= start) | (F.col(f"_next_{name}") < start + length)
         flags.append(F.coalesce(follows, F.lit(False)).alias(name))
 
-    around_period_end = (
-        _events(logs, on)
-        .withColumn("_period", period_start(at))
-        .groupBy(*period_key)
-        .agg(*spans)
-        .join(needed_periods, period_key, "left_semi")
-        .withColumn("_is_next", F.explode(F.lit([False, True])))
-        .withColumn("_period", F.when(F.col("_is_next"), period - length).otherwise(period))
-        .groupBy(*period_key)
-        .agg(*neighbours)
+    # Spark runs the semi join first, so it computes times only for the few events whose keys occur in the rows.
+    periods = (
+        join_summary(_events(logs, on), rows.select(*on).distinct(), on, "left_semi")
+        .withColumn("_period", F.explode(F.array(period_start(at), period_start(at) - length)))
+        .groupBy(*on, "_period")
+        .agg(*extremes)
     )
-    return join_summary(rows_by_period, around_period_end, period_key, "left").select(*rows.columns, *flags)
+    joined = join_summary(rows.withColumn("_period", period_start(start)), periods, [*on, "_period"], "left")
+    return joined.select(*rows.columns, *flags)

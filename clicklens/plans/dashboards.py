@@ -82,7 +82,8 @@ def _known_hours(tables: Tables, by: Sequence[str], filters: Mapping[str, Member
         .join(tables["users"], "user_id")
         .where(passes(filters))
     )
-    return _by_visit_hour(tables, clicks, by).where(F.col("view_hour").isNotNull())
+    # Storing the few totals first keeps the filter from reaching the scan, where it would parse every date again.
+    return materialize(_by_visit_hour(tables, clicks, by)).where(F.col("view_hour").isNotNull())
 
 
 def click_explorer(
@@ -161,7 +162,7 @@ def hourly_reference_lines(
 ) -> DataFrame:
     """Total clicks by visit hour, with the mean, the range, and lines at 60% and 80% of the mean beside each hour."""
     filters = {"browser_id": browsers, "os_id": operating_systems, "parent_category_id": search_parents}
-    return with_guide_lines(materialize(_known_hours(Tables(spark, data_dir), [], filters)), "clicks")
+    return with_guide_lines(_known_hours(Tables(spark, data_dir), [], filters), "clicks")
 
 
 def hourly_click_clusters(
@@ -174,7 +175,7 @@ def hourly_click_clusters(
 ) -> DataFrame:
     """Group the visit hours of :func:`hourly_reference_lines` from quiet to busy, into as many clusters as fit."""
     filters = {"browser_id": browsers, "os_id": operating_systems, "parent_category_id": search_parents}
-    hours = materialize(_known_hours(Tables(spark, data_dir), [], filters))
+    hours = _known_hours(Tables(spark, data_dir), [], filters)
     return fit_kmeans_choosing_k(hours, ["clicks"]).label(hours)
 
 

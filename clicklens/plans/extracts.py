@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clicklens.functions.clicks import click_counts
 from clicklens.functions.times import date_parts, format_time, parse_time
 from clicklens.operators.joins import join_many_to_many, merge_with_suffixes
-from clicklens.operators.ordering import first_rows, number_rows, number_stored_rows
+from clicklens.operators.ordering import first_rows, number_rows
 from clicklens.operators.profiling import column_counts, stack_named
 from clicklens.plans.inputs import all_clicks, categorised_clicks, categorised_searches
 from clicklens.session import run_concurrently
@@ -45,8 +45,7 @@ def device_time_rows(tables: Tables) -> DataFrame:
 
 def ctr_position_rows(tables: Tables) -> DataFrame:
     """Historical click rate, label and position of every impression, numbered in log order."""
-    rows = tables["impressions"].select("impression_id", "hist_ctr", "is_click", "position")
-    return number_rows(rows, order=["impression_id"]).drop("impression_id")
+    return number_rows(tables["impressions"].orderBy("impression_id").select("hist_ctr", "is_click", "position"))
 
 
 def _dated_visits(tables: Tables) -> DataFrame:
@@ -140,7 +139,7 @@ def export_tables_csv(
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
 
     def export(name: str) -> DataFrame:
-        numbered = number_stored_rows(tables[name])
+        numbered = number_rows(tables[name])
         write_csv(numbered, f"{folder}/{name}", ROW_NUMBER_HEADER)
         read_back = read_csv(spark, f"{folder}/{name}", dict(numbered.dtypes), ROW_NUMBER_HEADER)
         return read_back.replace(["", NULL_TEXT], None)

@@ -36,13 +36,13 @@ def test_running_totals_spread_one_group_over_tasks(spark):
     assert max(right for _, right in tasks) < 15_000
 
 
-@pytest.mark.parametrize("max_broadcast_files", [0, ordering.MAX_BROADCAST_FILES])
-def test_ordered_numbers_have_no_gaps(spark, monkeypatch, max_broadcast_files):
-    monkeypatch.setattr(ordering, "MAX_BROADCAST_FILES", max_broadcast_files)
+@pytest.mark.parametrize("max_broadcast", [0, ordering.MAX_BROADCAST_PARTITIONS])
+def test_ordered_numbers_have_no_gaps(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(ordering, "MAX_BROADCAST_PARTITIONS", max_broadcast)
     keys = random.Random(2).sample(range(10**15), 2_000) + EXTREMES
     rows = small_frame(spark, [(key,) for key in keys], "key bigint").repartition(7)
     with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "40"}):
-        assert rows_of(ordering.number_rows(rows, order=["key"])) == list(enumerate(sorted(keys), start=1))
+        assert rows_of(ordering.number_rows(rows.orderBy("key"))) == list(enumerate(sorted(keys), start=1))
 
 
 def test_identical_rows_get_distinct_numbers(spark):
