@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # What stands in for a missing feature in models that cannot handle nulls.
 MISSING_FEATURE = -1
 
+STEPS_PER_DOUBLING = 256
+SMALLEST_BINARY_EXPONENT = -1075
+
 INTEGER_PATTERN = r"[+-]?[0-9]+"
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
@@ -53,6 +56,15 @@ def bin_lower_edge(number: Column, width: float, origin: float = 0.0) -> Column:
     return number * float(width) + float(origin)
 
 
+def log_scale_step(value: Column) -> Column:
+    """Number a finite value's step on a logarithmic scale, rising with the value; 0 has a step of its own.
+
+    Steps are 0.3% wide. All doubles fall into about a million of them, and real data into a few thousand.
+    """
+    magnitude = F.floor((F.log2(F.abs(value)) - SMALLEST_BINARY_EXPONENT) * STEPS_PER_DOUBLING)
+    return F.when(value > 0, magnitude).when(value < 0, -magnitude).when(value == 0, 0)
+
+
 def total(value: Column | str) -> Column:
     """A sum in which nulls add 0, even if there is nothing but nulls."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -15,9 +15,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklens.functions.numbers import fill_missing, is_finite
+from clicklens.functions.numbers import constant_array, fill_missing, finite_or_null, log_scale_step
 from clicklens.operators.encoding import Features, factor_values, level_number
-from clicklens.operators.ordering import running_totals
 from clicklens.session import run_concurrently
 
 # Bins end at these many quantiles of the rows, and of the clicks, which are found where rows are scarce.
@@ -61,35 +60,39 @@ class Bins:
 
 
 def learn_bins(rows: DataFrame, label: str, features: Features) -> Bins:
-    """Learn bins from exact counts, so that they depend on the rows alone and not on how those are divided."""
+    """Learn bins from counts over all rows, so that they do not depend on how those are stored or divided."""
     find_thresholds = partial(_quantile_thresholds, rows, label, features.numeric)
     find_levels = partial(_commonest_levels, rows, features.factors)
     return Bins(*run_concurrently(rows.sparkSession, call, [find_thresholds, find_levels]))
 
 
 def _quantile_thresholds(rows: DataFrame, label: str, features: Sequence[str]) -> dict[str, list[float]]:
-    """Each feature's quantiles by rows and by clicks, or all its values if it has no more than that."""
+    """Each feature's quantiles by rows and by clicks, or all its values if it has no more than that.
+
+    Values are counted on a fine logarithmic scale, which bounds what is shuffled and what the windows see. The scale of
+    a feature that lies far from 0 starts at its nearest end.
+    """
     if not features:
         return {}
-    numbers = F.array(*(F.col(name).cast("double") for name in features))
-    values = (
-        rows.select(label, F.posexplode(numbers).alias("feature_no", "value"))
-        .where(is_finite(F.col("value")))
-        .groupBy("feature_no", "value")
-        .agg(F.count("*").alias("rows"), F.count_if(F.col(label) == 1).alias("clicks"))
+    numbers = [finite_or_null(F.col(name).cast("double")) for name in features]
+    origins = rows.agg(*(F.greatest(F.min(value), F.least(F.max(value), F.lit(0.0))) for value in numbers)).first()
+    steps = (
+        rows.select(label, F.posexplode(F.array(*numbers)).alias("feature_no", "value"))
+        .where(F.col("value").isNotNull())
+        .groupBy("feature_no", log_scale_step(F.col("value") - F.get(constant_array(origins), "feature_no")))
+        .agg(F.max("value").alias("value"), F.count("*").alias("rows"), F.count_if(F.col(label) == 1).alias("clicks"))
     )
-    sums = {"rows_so_far": F.col("rows"), "clicks_so_far": F.col("clicks"), "values_so_far": F.lit(1)}
-    summed_up = running_totals(values, ["value"], sums, by=["feature_no"], grand_totals="overall")
+    overall = Window.partitionBy("feature_no")
 
     def reaches_quantile(weight: str) -> Column:
         def quantiles_within(amount: Column) -> Column:
-            return F.floor(F.try_divide(amount * QUANTILES, f"overall.{weight}_so_far"))
+            return F.floor(F.try_divide(amount * QUANTILES, F.sum(weight).over(overall)))
 
-        so_far = F.col(f"{weight}_so_far")
+        so_far = F.sum(weight).over(overall.orderBy("value"))
         return quantiles_within(so_far) > quantiles_within(so_far - F.col(weight))
 
-    ends_bin = reaches_quantile("rows") | reaches_quantile("clicks") | (F.col("overall.values_so_far") <= 2 * QUANTILES)
-    found = sorted(summed_up.where(ends_bin).select("value", "feature_no").collect())
+    ends_bin = reaches_quantile("rows") | reaches_quantile("clicks") | (F.count("*").over(overall) <= 2 * QUANTILES)
+    found = sorted(steps.withColumn("ends_bin", ends_bin).where("ends_bin").select("value", "feature_no").collect())
     return {
         name: [*(value for value, feature_no in found if feature_no == number), math.inf]
         for number, name in enumerate(features)

@@ -7,15 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.clicks import summed
-from clicklens.functions.numbers import is_finite, total
+from clicklens.functions.numbers import is_finite, log_scale_step, total
 from clicklens.operators.joins import union_all
 from clicklens.operators.metrics import area_under_curve, label_counts, score_quality, with_positives
 from clicklens.session import task_count
 from clicklens.storage import materialize
 
-SCORE_BINS_PER_DOUBLING = 256
-SMALLEST_BINARY_EXPONENT = -1075
-
 # 2^14 registers give a relative standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
@@ -29,10 +26,7 @@ def approx_auc(rows: DataFrame, label: str, score: str, by: Sequence[str], max_e
     One pass counts labels in bins that are 0.3% wide. Only pairs within a bin of unequal scores can be miscounted, each
     by a half, so the bins also bound the error. A group whose scores crowd too closely for that is ranked exactly.
     """
-    value = F.col(score)
-    magnitude = F.floor((F.log2(F.abs(value)) - SMALLEST_BINARY_EXPONENT) * SCORE_BINS_PER_DOUBLING)
-    score_bin = F.when(value == 0, 0.0).otherwise(F.signum(value) * magnitude)
-    bins = rows.groupBy(*by, score_bin.alias("threshold")).agg(
+    bins = rows.groupBy(*by, log_scale_step(F.col(score)).alias("threshold")).agg(
         *label_counts(label), (F.min(score) < F.max(score)).alias("is_mixed")
     )
     doubtful_pairs = total(F.when(F.col("is_mixed"), F.col("clicks").cast("double") * F.col("non_clicks")))

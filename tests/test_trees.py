@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from clicklens.models.binning import MAX_LEVELS, learn_bins
+from clicklens.models.binning import MAX_LEVELS, QUANTILES, learn_bins
 from clicklens.models.forest import Forest, fit_forest
 from clicklens.models.splits import ROOT, Split, leaf_rule, leaves_of
 from clicklens.models.tree import MAX_DEPTH, ClickTree, fit_tree, gini
@@ -67,6 +67,14 @@ def test_bins_include_their_threshold_and_pool_what_is_missing_or_rare(spark):
     assert binned.collect() == [(0, 0), (0, 0), (1, 1), (2, MAX_LEVELS - 1), (3, MAX_LEVELS), (4, 0)]
 
 
+@pytest.mark.parametrize("value", ["id", "id - 3000", "1e15 + id", "-1e15 - id", "exp(id / 100)", "id * 1e-300"])
+def test_bins_are_about_equally_full_on_any_scale(spark, value):
+    rows = spark.range(6_400).selectExpr(f"{value} AS x", "0 AS label")
+    bins = learn_bins(rows, "label", Features(("x",)))
+    sizes = [size for _, size in bins.add_to(rows).groupBy(*bins.columns).count().collect()]
+    assert sizes == pytest.approx([6_400 / QUANTILES] * QUANTILES, rel=0.1)
+
+
 def test_the_first_split_has_the_best_information_gain(spark):
     rows = simulated()
     scores = from_frame(spark, rows).select(fit_tree(from_frame(spark, rows), "label", ["x"], depth=1).click_share())
