@@ -113,8 +113,8 @@ def run_extracts(
 ) -> DataFrame:
     """Store the report extracts as typed tables, in a run that can be stopped and started again.
 
-    A new attempt with the same folders keeps the complete extracts and rebuilds the others. Returns each stored
-    extract's rows and clicks, and the attempt that completed it.
+    A new attempt with the same folders keeps the complete extracts and rebuilds the others, so give each run its own
+    ``output_dir``. Returns each stored extract's rows and clicks, and the attempt that completed it.
     """
     tables, target = Tables(spark, data_dir), Tables.for_output(spark, output_dir)
     attempts = SharedPath(spark, target.folder) / "attempts"

@@ -103,7 +103,7 @@ class SqliteSource:
             raise SchemaError(f"The source has no table {table}; it has {', '.join(self.table_names())}")
         parts = self._parts.where(F.col("table_name") == table.lower())
         if self._is_mounted:
-            parts = parts.repartition(self._part_counts[table.lower()])
+            parts = parts.repartitionByRange(self._part_counts[table.lower()], "path", "first_rowid")
         else:
             parts = self._fetched([row.path for row in parts.select("path").distinct().collect()])
         read_parts = partial(sqlite_tasks.read_parts, table=table, columns=list(columns))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,6 +70,11 @@ def as_ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
 
 
+@lru_cache
+def _stored_columns(spark: SparkSession, path: str) -> frozenset[str]:
+    return frozenset(column.lower() for column in spark.read.parquet(path).columns)
+
+
 @dataclass(frozen=True)
 class Tables:
     """A folder with one Parquet file or folder, ``<name>.parquet``, per table. ``tables["ads"]`` reads one lazily."""
@@ -92,7 +98,10 @@ class Tables:
         return found
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(as_ddl(COLUMNS[name])).parquet(self.path(name))
+        """A declared column that the files lack is left out, so that a job which needs it fails and sees no nulls."""
+        stored = _stored_columns(self.spark, self.path(name))
+        columns = {column: data_type for column, data_type in COLUMNS[name].items() if column in stored}
+        return self.spark.read.schema(as_ddl(columns)).parquet(self.path(name))
 
     def checked(self, name: str, needed: Iterable[str] | None = None) -> DataFrame:
         """Read the needed columns, by default all, and fail if the files lack one or store it with another type."""

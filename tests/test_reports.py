@@ -180,3 +180,12 @@ def test_a_wrong_schema_fails_before_anything_is_written(spark, tmp_path, column
     with pytest.raises(SchemaError, match=f"is_context should be int but is {fault}"):
         quality.validate_impressions(spark, site.folder, str(tmp_path / "output"))
     assert not (tmp_path / "output").exists()
+
+
+def test_a_renamed_column_fails_the_jobs_that_need_it(spark, tmp_path):
+    site = Dataset.of(tmp_path)
+    renamed = spark.range(1).selectExpr("id AS ad_id", "id AS category", "1 AS is_context")
+    renamed.write.parquet(f"{site.folder}/ads.parquet", mode="overwrite")
+    assert exploration.click_ratio_by_ad_kind(spark, site.folder).count() == 0
+    with pytest.raises(AnalysisException, match="category_id"):
+        dashboards.click_explorer(spark, site.folder)
