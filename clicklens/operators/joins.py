@@ -144,16 +144,12 @@ def _spread(rows: DataFrame, key: str, grids: DataFrame, side: str, own: str, ot
     def length(axis: str) -> Column:
         return F.coalesce(f"_{axis}s", F.lit(1))
 
-    # The input partition spreads identical rows; unlike a random number, it is the same when a task runs again.
-    place = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), length(own)).cast("int")
+    # Going by a row's turn spreads even identical rows. Sorting first gives a repeated task the same turns.
+    in_turn = rows.sortWithinPartitions(*rows.columns).withColumn("_turn", F.monotonically_increasing_id())
     copies = F.when(F.col("_has_partners"), length(other)).otherwise(1)
-    return (
-        rows.join(F.broadcast(grids), F.col(key).eqNullSafe(F.col("_key")), "left")
-        .withColumn(f"_{side}_{own}", place)
-        .select(
-            *rows.columns,
-            f"_{side}_{own}",
-            F.explode(F.sequence(F.lit(0), copies - 1)).alias(f"_{side}_{other}"),
-            F.col("_has_partners").alias(f"_{side}_has_partners"),
-        )
+    return in_turn.join(F.broadcast(grids), F.col(key).eqNullSafe(F.col("_key")), "left").select(
+        *rows.columns,
+        F.pmod(F.xxhash64("_turn"), length(own)).cast("int").alias(f"_{side}_{own}"),
+        F.explode(F.sequence(F.lit(0), copies - 1)).alias(f"_{side}_{other}"),
+        F.col("_has_partners").alias(f"_{side}_has_partners"),
     )

@@ -55,9 +55,8 @@ def _dated_visits(tables: Tables) -> DataFrame:
 
 def _numbered_with_visits(clicks: DataFrame, columns: Sequence[str], visits: DataFrame) -> DataFrame:
     """Repeat each click once per visit of its user, at any time: in these extracts, the hour is the visit's."""
-    # The impression id tells look-alike clicks apart, which lets the join spread them evenly.
-    distinct_clicks = materialize(clicks.select(*dict.fromkeys(["impression_id", "user_id", *columns])))
-    pairs = join_many_to_many(distinct_clicks, visits.select("user_id", "view_date", *VIEW_DATE_PARTS), "user_id")
+    stored_clicks = materialize(clicks.select(*dict.fromkeys(["user_id", *columns])))
+    pairs = join_many_to_many(stored_clicks, visits.select("user_id", "view_date", *VIEW_DATE_PARTS), "user_id")
     return number_rows(pairs.select(*columns, "view_date", *VIEW_DATE_PARTS))
 
 

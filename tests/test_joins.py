@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,15 +51,22 @@ def test_tiled_joins_equal_plain_joins(spark, shape):
 
 
 @pytest.mark.parametrize("counts", [(600, 600), (1, 100_000), (100_000, 1)])
-def test_a_hot_key_is_shared_among_tasks(spark, counts):
-    left = spark.range(counts[0]).selectExpr("7L AS key", "id AS a")
-    right = spark.range(counts[1]).selectExpr("7L AS key", "id AS b")
+@pytest.mark.parametrize("value", ["id", "0"], ids=["distinct rows", "identical rows"])
+def test_a_hot_key_is_shared_among_tasks(spark, counts, value):
+    left = spark.range(counts[0], numPartitions=1).selectExpr("7L AS key", f"{value} AS a")
+    right = spark.range(counts[1], numPartitions=1).selectExpr("7L AS key", f"{value} AS b")
     with session_settings(spark, AS_IF_LARGE):
         tasks = joins.join_many_to_many(left, right, "key").groupBy(F.spark_partition_id()).count().collect()
     assert sum(pairs for _, pairs in tasks) == counts[0] * counts[1]
     assert max(pairs for _, pairs in tasks) < counts[0] * counts[1] / 5
 
 
+def test_both_sides_are_sorted_before_their_rows_take_turns(spark):
+    shuffled = spark.range(50).repartition(3).selectExpr("id % 2 AS key", "id")
+    plan = physical_plan(joins.join_many_to_many(shuffled, shuffled.toDF("key", "other"), "key"))
+    assert len(re.findall(r"monotonically_increasing_id.*\n.*Sort", plan)) == 2
+
+
 def test_a_huge_output_takes_more_tasks_than_the_session_asks_for(spark, monkeypatch):
     monkeypatch.setattr(joins, "LARGE_TILE", 500)
     rows = spark.range(200).selectExpr("7L AS key", "id")
