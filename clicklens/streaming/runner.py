@@ -9,6 +9,8 @@ from clicklens.session import session_settings
 from clicklens.sources.tables import COLUMNS, Tables, as_ddl
 
 DEFAULT_FILES_PER_BATCH = 1_000
+# By default Spark ignores a file that is dated a week before the newest one, which would lose late deliveries.
+MAX_FILE_AGE = "36500d"
 FAILURE_CHECK_SECONDS = 1
 
 # No job here drops late rows, so state can outgrow memory; RocksDB keeps it on disk. The session's own settings win.
@@ -23,8 +25,8 @@ STATE_SETTINGS = {
 
 def read_log(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Follow the Parquet files that arrive in the folder ``<name>.parquet``, with the table's declared schema."""
-    reader = spark.readStream.schema(as_ddl(COLUMNS[name])).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(Tables(spark, landing_dir).path(name))
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
+    return reader.schema(as_ddl(COLUMNS[name])).parquet(Tables(spark, landing_dir).path(name))
 
 
 def run_streams(

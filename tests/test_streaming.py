@@ -1,5 +1,6 @@
 """Each stream gets its logs in pieces and out of order, dies at the worst moments, and must end like a batch job."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -97,6 +98,16 @@ def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, awkward, tmp_
     assert rows_of(run.result()) == logs_by_hand.click_totals(awkward)
 
 
+def test_a_file_that_arrives_with_an_old_date_is_read(spark, awkward, tmp_path):
+    landing, day = tmp_path / "landing", 24 * 3600
+    for piece in range(PIECES):
+        deliver(awkward, landing, ["impressions"], piece)
+        written_at = time.time() - 30 * day * piece
+        os.utime(landing / "impressions.parquet" / f"{piece}.parquet", (written_at, written_at))
+        result = totals.maintain_click_totals(spark, awkward.folder, str(landing), str(tmp_path / "output"))
+    assert rows_of(result) == logs_by_hand.click_totals(awkward)
+
+
 def test_user_activity(spark, awkward, tmp_path):
     def job(**options):
         return totals.maintain_user_activity(spark, **options)
