@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.clicks import click_rate, summed
-from clicklens.functions.numbers import total
+from clicklens.functions.numbers import fill_missing, total
 from clicklens.models.binning import Bins, learn_bins
 from clicklens.models.saving import load_parameters, save_parameters
 from clicklens.models.splits import ROOT, LevelSplit, Split, leaf_rule, leaves_of
@@ -53,7 +53,8 @@ class Forest:
         if self.model is None:
             return rows.withColumn(name, F.lit(0.0))
         predicted = self.model.transform(_with_vector(self.bins.add_to(rows), self.bins))
-        return predicted.select(*rows.columns, F.col("_prediction").alias(name)).fillna(0.0, name)
+        # Rounding can lift a leaf of nothing but clicks just above 1.
+        return predicted.select(*rows.columns, F.least(fill_missing(F.col("_prediction"), 0), F.lit(1.0)).alias(name))
 
     def importance(self) -> DataFrame:
         """Each feature's share of the squared error that splits removed, over all trees, and its rank by that."""
@@ -124,7 +125,7 @@ class Forest:
     def _describe_leaves(self, tree_id: int, nodes: Mapping[int, Row]) -> list[tuple]:
         splits = {number: self._as_split(node) for number, node in nodes.items() if _is_split(node)}
         return [
-            (tree_id, leaf, leaf_rule(splits, leaf), nodes[leaf].prediction, leaf_no)
+            (tree_id, leaf, leaf_rule(splits, leaf), min(nodes[leaf].prediction, 1.0), leaf_no)
             for leaf_no, leaf in enumerate(leaves_of(splits))
         ]
 

@@ -12,7 +12,8 @@ NEGLIGIBLE_LOSS = 1e-10
 # Below this predicted gain, a step that keeps its direction and length is chasing rows that all have one label.
 DRIFT_GAIN = 0.1
 DRIFT_STRETCH = 4.0
-MAX_INDICATOR_STEP = 5.0
+# In one step, a level's effect may grow by its own size plus this much log-odds. Rare levels would overshoot.
+INDICATOR_STEP = 5.0
 
 
 class Evaluation(NamedTuple):
@@ -64,7 +65,8 @@ class NewtonSearch:
         elif self._is_drifting(earlier_step):
             self._length = max(self._length, 1.0) * DRIFT_STRETCH
         else:
-            self._length = MAX_INDICATOR_STEP / max(np.abs(self._step[self._is_indicator]).max(), MAX_INDICATOR_STEP)
+            excess = np.abs(self._step) / (INDICATOR_STEP + np.abs(self.coefficients))
+            self._length = 1 / max(excess[self._is_indicator].max(), 1.0)
 
     def _is_drifting(self, earlier_step: np.ndarray) -> bool:
         is_repeated = np.linalg.norm(self._step - earlier_step) < 0.1 * np.linalg.norm(self._step)

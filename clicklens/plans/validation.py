@@ -5,6 +5,7 @@ The ``validate_*`` jobs return every impression's ``split`` and ``score``. They
 """
 
 from collections.abc import Callable, Mapping
+from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,7 +104,7 @@ def compare_click_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT
     }
     train_rows, train_rate = train.agg(F.count("*"), F.avg(LABEL)).first()
     scored = _part(rows, VALIDATION).withColumn("constant", F.lit(train_rate or 0.0))
-    for name, model in zip(fitters, run_concurrently(spark, lambda fit: fit(), fitters.values()), strict=True):
+    for name, model in zip(fitters, run_concurrently(spark, call, fitters.values()), strict=True):
         scored = model.score(scored, name)
 
     names = ["constant", *fitters]

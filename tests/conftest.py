@@ -50,3 +50,9 @@ def empty(tmp_path_factory) -> Dataset:
 def site(request) -> Dataset:
     """Each of the three sets of tables in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["typical", "awkward"])
+def labelled_site(request) -> Dataset:
+    """Each of the two sets of tables that a model can learn from."""
+    return request.getfixturevalue(request.param)

@@ -27,12 +27,12 @@ def simulated(count=3_000, seed=1):
     return rows.assign(label=(random.random(count) < 1 / (1 + np.exp(-log_odds))).astype(int))
 
 
-def test_summary_agrees_with_mllib(spark, typical):
-    rows = baseline_rows(Tables(spark, typical.folder))
+def test_summary_agrees_with_mllib(spark, labelled_site):
+    rows = baseline_rows(Tables(spark, labelled_site.folder))
     vectors = VectorAssembler(inputCols=BASELINE, outputCol="features").transform(rows)
     model = GeneralizedLinearRegression(family="binomial", labelCol="is_click", tol=1e-10).fit(vectors)
 
-    summary = to_frame(model_reports.logistic_summary(spark, typical.folder))
+    summary = to_frame(model_reports.logistic_summary(spark, labelled_site.folder))
 
     ours = summary.set_index("term").loc[[*BASELINE, "(Intercept)"]]
     np.testing.assert_allclose(ours["estimate"], [*model.coefficients, model.intercept], rtol=1e-8)
@@ -114,14 +114,12 @@ def test_too_many_terms_are_refused(spark, monkeypatch):
         fit_logistic(from_frame(spark, simulated(50)), "label", Features((), ("level",)))
 
 
-@pytest.mark.parametrize("name", ["typical", "awkward"])
-def test_factor_summary(spark, request, name):
-    site = request.getfixturevalue(name)
-    rows = site.frame(TRAINING_FEATURES_SQL)
+def test_factor_summary(spark, labelled_site):
+    rows = labelled_site.frame(TRAINING_FEATURES_SQL)
     matrix = brute_force.design(rows, ["hist_ctr", "price"], ["position", "search_category_id"])
     lowest = brute_force.deviance(matrix, rows["is_click"], brute_force.logistic(matrix, rows["is_click"])[0])
 
-    summary = to_frame(model_reports.factor_logistic_summary(spark, site.folder))
+    summary = to_frame(model_reports.factor_logistic_summary(spark, labelled_site.folder))
 
     assert dict(zip(summary["term"], summary["nonzero_rows"], strict=True)) == (matrix != 0).sum().to_dict()
     np.testing.assert_allclose(summary["residual_deviance"], lowest, rtol=1e-9)

@@ -49,8 +49,8 @@ def report(spark, folder, name):
     ],
     ids=["baseline", "extended"],
 )
-def test_logistic_validation(spark, typical, tmp_path, job, sql, features, train_tenths):
-    scored = beside_input(job(spark, typical.folder, str(tmp_path)), typical, sql, "impression_id")
+def test_logistic_validation(spark, labelled_site, tmp_path, job, sql, features, train_tenths):
+    scored = beside_input(job(spark, labelled_site.folder, str(tmp_path)), labelled_site, sql, "impression_id")
     train, holdout = divided(scored, features, train_tenths)
 
     matrix = brute_force.design(train, features.numeric, features.factors)
@@ -71,8 +71,8 @@ def test_logistic_validation(spark, typical, tmp_path, job, sql, features, train
     ],
     ids=["baseline", "extended"],
 )
-def test_forest_validation(spark, typical, tmp_path, job, sql, features, train_tenths):
-    scored = beside_input(job(spark, typical.folder, str(tmp_path)), typical, sql, "impression_id")
+def test_forest_validation(spark, labelled_site, tmp_path, job, sql, features, train_tenths):
+    scored = beside_input(job(spark, labelled_site.folder, str(tmp_path)), labelled_site, sql, "impression_id")
     train, holdout = divided(scored, features, train_tenths)
 
     labels = holdout["is_click"]
@@ -92,12 +92,12 @@ def test_validation_on_a_sample_reports_both_click_ratios(spark, typical, tmp_pa
     assert balance.at["sample", "click_ratio"] == pytest.approx(balance.at["full", "click_ratio"], abs=1 / 5_000)
 
 
-def test_every_model_beats_the_constant_guess(spark, typical):
-    labels = typical.frame(TRAINING_FEATURES_SQL)["is_click"].value_counts()
+def test_every_model_beats_the_constant_guess(spark, labelled_site):
+    labels = labelled_site.frame(TRAINING_FEATURES_SQL)["is_click"].value_counts()
     train = -(-labels * 7 // 10)
     held_out = np.repeat(labels.index, labels - train)
 
-    models = to_frame(validation.compare_click_models(spark, typical.folder)).set_index("model_name")
+    models = to_frame(validation.compare_click_models(spark, labelled_site.folder)).set_index("model_name")
 
     constant, others = models.loc["constant"], models.drop("constant")
     counts = models[["train_rows", "validation_rows", "validation_clicks"]]
@@ -159,6 +159,21 @@ def test_cost_tree_scores_are_unweighted_leaf_shares(spark, typical, tmp_path):
     assert complete["score"].corr(complete["hist_ctr"]) > 0.3
 
 
+@pytest.mark.parametrize(
+    ("job", "sql", "features"),
+    [
+        (scoring.score_with_forest, SCORING_FEATURES_SQL, EXTENDED_FOREST_FEATURES.names),
+        (scoring.score_with_cost_tree, SCORING_ACTIVITY_FEATURES_SQL, TREE_FEATURES),
+    ],
+    ids=["forest", "tree"],
+)
+def test_odd_rows_get_one_score_that_depends_on_their_features(spark, awkward, tmp_path, job, sql, features):
+    scored = beside_input(job(spark, awkward.folder, str(tmp_path)), awkward, sql, "test_id")
+    assert scored["score"].between(0, 1).all() and scored["score"].nunique() > 2
+    assert scored.groupby(list(features), dropna=False)["score"].nunique().max() == 1
+    assert_prediction_file(tmp_path, scored)
+
+
 def test_model_jobs_cope_with_no_labelled_rows(spark, tmp_path):
     site = Dataset.of(tmp_path, scoring_impressions=[(1, 2, 3, 1, 0.5)], searches=[(2,)], ads=[(3, 4, 5, "6", 1)])
     row_counts = {

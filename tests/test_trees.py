@@ -108,19 +108,19 @@ def test_shared_passes_give_the_accuracy_of_trees_grown_one_by_one(spark):
     assert sum(tuning.tree.tallies[ROOT]) == rows.count()
 
 
-def test_leaf_rules_of_the_baseline_tree(spark, typical):
-    rows, leaves = typical.frame(BASELINE_ROWS_SQL), to_frame(model_reports.tree_leaf_summary(spark, typical.folder))
+def test_leaf_rules_of_the_baseline_tree(spark, labelled_site):
+    rows = labelled_site.frame(BASELINE_ROWS_SQL)
+    leaves = to_frame(model_reports.tree_leaf_summary(spark, labelled_site.folder))
     scores = leaves["click_rate"].to_numpy()[leaf_of_each_row(rows, leaves)]
     single_split = brute_force.best_single_split_log_loss(rows["is_click"], rows["hist_ctr"])
     assert brute_force.log_loss(rows["is_click"], scores) < single_split
 
 
-@pytest.mark.parametrize("name", ["typical", "awkward"])
-def test_classification_agrees_with_the_rules(spark, request, tmp_path, name):
-    site = request.getfixturevalue(name)
-    rows = site.frame(f"FROM ({TRAINING_ACTIVITY_FEATURES_SQL}) ORDER BY impression_id")
-    classified = to_frame(model_reports.classify_with_tree(spark, site.folder, str(tmp_path)).orderBy("impression_id"))
-    leaves = to_frame(model_reports.activity_tree_rules(spark, site.folder))
+def test_classification_agrees_with_the_rules(spark, labelled_site, tmp_path):
+    rows = labelled_site.frame(f"FROM ({TRAINING_ACTIVITY_FEATURES_SQL}) ORDER BY impression_id")
+    result = model_reports.classify_with_tree(spark, labelled_site.folder, str(tmp_path))
+    classified = to_frame(result).sort_values("impression_id")
+    leaves = to_frame(model_reports.activity_tree_rules(spark, labelled_site.folder))
 
     assert classified["impression_id"].tolist() == rows["impression_id"].tolist()
     assert classified["leaf_id"].tolist() == leaves["leaf_id"][leaf_of_each_row(rows, leaves)].tolist()
@@ -132,9 +132,9 @@ def test_classification_agrees_with_the_rules(spark, request, tmp_path, name):
     assert dict(report.collect()) == classified["predicted"].value_counts().to_dict()
 
 
-def test_tuning_marks_and_refits_the_most_accurate_setting(spark, typical, tmp_path):
-    labels = typical.frame(f"FROM ({TRAINING_ACTIVITY_FEATURES_SQL}) WHERE is_complete")["is_click"]
-    trials = model_reports.tune_cost_tree(spark, typical.folder, str(tmp_path)).collect()
+def test_tuning_marks_and_refits_the_most_accurate_setting(spark, labelled_site, tmp_path):
+    labels = labelled_site.frame(f"FROM ({TRAINING_ACTIVITY_FEATURES_SQL}) WHERE is_complete")["is_click"]
+    trials = model_reports.tune_cost_tree(spark, labelled_site.folder, str(tmp_path)).collect()
     ranked = sorted(trials, key=lambda trial: (-trial.accuracy, trial.complexity_rank, trial.click_cost))
     assert [trial.is_chosen for trial in ranked] == [True] + [False] * 8
     assert {(trial.row_count, trial.clicks) for trial in trials} == {(len(labels), labels.sum())}
@@ -163,17 +163,17 @@ def test_forest_on_factors_alone_with_as_many_levels_as_rows(spark):
 
 
 @pytest.mark.parametrize("extended", [False, True])
-def test_leaf_rules_of_the_forests(spark, typical, extended):
-    rows = typical.frame(TRAINING_FEATURES_SQL if extended else BASELINE_ROWS_SQL)
-    leaves = to_frame(model_reports.forest_leaf_summary(spark, typical.folder, extended=extended))
+def test_leaf_rules_of_the_forests(spark, awkward, extended):
+    rows = awkward.frame(TRAINING_FEATURES_SQL if extended else BASELINE_ROWS_SQL)
+    leaves = to_frame(model_reports.forest_leaf_summary(spark, awkward.folder, extended=extended))
     assert set(leaves["tree_id"]) == set(range(1, 51)) and leaves["prediction"].between(0, 1).all()
     trees = [tree for _, tree in leaves.groupby("tree_id")]
     scores = np.mean([tree["prediction"].to_numpy()[leaf_of_each_row(rows, tree)] for tree in trees], axis=0)
     assert brute_force.auc(rows["is_click"], scores) > brute_force.auc(rows["is_click"], rows["hist_ctr"]) - 0.01
 
 
-def test_historical_click_rate_matters_most_to_the_forest(spark, typical):
-    ranked = to_frame(model_reports.forest_importance(spark, typical.folder)).sort_values("importance_rank")
+def test_historical_click_rate_matters_most_to_the_forest(spark, labelled_site):
+    ranked = to_frame(model_reports.forest_importance(spark, labelled_site.folder)).sort_values("importance_rank")
     assert ranked["feature"].iloc[0] == "hist_ctr"
     assert ranked["importance"].is_monotonic_decreasing and ranked["importance"].sum() == pytest.approx(1)
-    assert set(ranked["row_count"]) == {len(typical.query(TRAINING_FEATURES_SQL))}
+    assert set(ranked["row_count"]) == {len(labelled_site.query(TRAINING_FEATURES_SQL))}
