@@ -13,7 +13,7 @@ DEFAULT_FILES_PER_BATCH = 1_000
 MAX_FILE_AGE = "36500d"
 FAILURE_CHECK_SECONDS = 1
 
-# No job here drops late rows, so state can outgrow memory; RocksDB keeps it on disk. The session's own settings win.
+# Waiting for late rows, state can outgrow memory; RocksDB keeps it on disk. The session's own settings win.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.clicks import in_contextual_slot, is_labelled
-from clicklens.functions.times import hour_start, parse_time
+from clicklens.functions.times import epoch_micros, hour_start, parse_time
 from clicklens.operators.joins import union_all
 from clicklens.plans.inputs import categorised_ads, counts_per
 from clicklens.sources.merged_table import COUNT, LATEST_TIME, MergedTable
@@ -98,41 +98,27 @@ def maintain_hourly_visits(
     landing_dir: str,
     output_dir: str,
     *,
+    close_after: str | None = None,
     files_per_batch: int = DEFAULT_FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep exact distinct page views and viewers per calendar hour as visits stream in, repeated and late ones too.
 
-    A visit states two facts: this user viewed this ad in this second, and this user was here in this hour. The
-    stream's state lets each fact through once, and the table adds up the new ones. Visits without a readable date go to
-    the table ``quarantined_visits``.
+    Visits without a readable date go to the table ``quarantined_visits``. By default no hour ever closes, so the
+    stream's state grows with the log. A delay such as "7 days" in ``close_after`` bounds it: hours that far behind the
+    latest one are forgotten, and visits that still arrive for them are not counted.
     """
     visits = read_log(spark, landing_dir, "visits", files_per_batch)
     timed = visits.withColumn("view_ts", parse_time(F.col("view_date")))
-    is_view = F.col("is_view")
-    facts = (
-        timed.where(F.col("view_ts").isNotNull())
-        .withColumn("is_view", F.explode(F.lit([True, False])))
-        .where(is_view | F.col("user_id").isNotNull())
-        .select(
-            "is_view",
-            "user_id",
-            F.when(is_view, F.col("ad_id")).alias("ad_id"),
-            F.when(is_view, F.col("view_ts")).otherwise(hour_start(F.col("view_ts"))).alias("view_ts"),
-        )
+    is_readable = F.col("view_ts").isNotNull()
+    changes = _first_sightings(timed.where(is_readable), close_after).select(
+        hour_start(F.col("view_ts")).alias("hour_start"),
+        F.col("is_view").cast("int").alias("view_count"),
+        (~F.col("is_view")).cast("int").alias("user_count"),
     )
-    changes = (
-        _without_nearby_copies(facts)
-        .dropDuplicates()
-        .select(
-            hour_start(F.col("view_ts")).alias("hour_start"),
-            is_view.cast("int").alias("view_count"),
-            (~is_view).cast("int").alias("user_count"),
-        )
-    )
-    table = hourly_visits_table(spark, output_dir)
-    unreadable = timed.where(F.col("view_ts").isNull()).select(*visits.columns)
-    quarantine = Tables(spark, output_dir).path("quarantined_visits")
+    unreadable = timed.where(~is_readable).select(*visits.columns)
+
+    table, quarantine = hourly_visits_table(spark, output_dir), Tables(spark, output_dir).path("quarantined_visits")
     writers = {
         "hourly_visits": changes.writeStream.foreachBatch(table.merge),
         "quarantined_visits": unreadable.writeStream.format("parquet").option("path", quarantine),
@@ -141,6 +127,26 @@ def maintain_hourly_visits(
     return table.read()
 
 
+def _first_sightings(visits: DataFrame, close_after: str | None) -> DataFrame:
+    """Let each view (``is_view``: a user, ad and second) and each viewer (a user and hour) through once."""
+    is_view, hour = F.col("is_view"), hour_start(F.col("view_ts"))
+    sightings = _without_nearby_copies(
+        visits.withColumn("is_view", F.explode(F.lit([True, False])))
+        .where(is_view | F.col("user_id").isNotNull())
+        .select(
+            "is_view",
+            "user_id",
+            F.when(is_view, F.col("ad_id")).alias("ad_id"),
+            F.when(is_view, F.col("view_ts")).otherwise(hour).alias("view_ts"),
+        )
+    )
+    if close_after:
+        # A watermark needs a time with a zone. Going by the hour closes its views and its viewers together.
+        sightings = sightings.withColumn("hour", F.timestamp_micros(epoch_micros(hour)))
+        sightings = sightings.withWatermark("hour", close_after)
+    return sightings.dropDuplicates()
+
+
 def _without_nearby_copies(rows: DataFrame) -> DataFrame:
     """Drop copies within each Arrow batch.
 

@@ -18,7 +18,7 @@ from clicklens.sources.tables import Tables
 from clicklens.storage import SharedPath
 from clicklens.streaming import enrichment, totals
 from tests import logs_by_hand
-from tests.support import Dataset, assert_same_rows, csv_lines, in_order, rows_of, stored
+from tests.support import Dataset, as_table, assert_same_rows, csv_lines, in_order, rows_of, stored
 
 PIECES = 3
 
@@ -126,6 +126,17 @@ def test_hourly_visits(spark, awkward, tmp_path):
     assert rows_of(quarantined) == in_order(unreadable)
 
 
+@pytest.mark.parametrize(("close_after", "early_counts"), [(None, (2, 2)), ("2 days", (1, 1))])
+def test_hours_close_only_when_asked_to(spark, tmp_path, close_after, early_counts):
+    early, recent = "2024-03-10 02:30:00", "2024-03-20 08:00:00"
+    deliveries = [[(1, 1, early)], [(1, 1, recent)], [(1, 1, early), (2, 1, early), (1, 1, recent), (1, 2, recent)]]
+    (tmp_path / "visits.parquet").mkdir()
+    for number, visits in enumerate(deliveries):
+        pq.write_table(as_table("visits", visits), tmp_path / "visits.parquet" / f"{number}.parquet")
+        hours = totals.maintain_hourly_visits(spark, str(tmp_path), str(tmp_path / "output"), close_after=close_after)
+    assert rows_of(hours) == [(datetime(2024, 3, 10, 2), *early_counts), (datetime(2024, 3, 20, 8), 2, 1)]
+
+
 def test_clicks_with_searches(spark, awkward, tmp_path):
     def job(**options):
         return enrichment.join_clicks_with_searches(spark, **options)
