@@ -44,16 +44,13 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
 def merge_with_suffixes(
     left: DataFrame, right: DataFrame, on: str, suffixes: tuple[str, str] = ("_x", "_y")
 ) -> DataFrame:
-    """Inner-join two extracts on one key, which appears once; other names found on both sides get a suffix.
-
-    Meant for a right side with a few rows per key. If both sides repeat keys freely, use :func:`join_many_to_many`.
-    """
+    """:func:`join_many_to_many` with the key first, and a suffix on other names that are found on both sides."""
     clashes = (set(left.columns) & set(right.columns)) - {on}
     left, right = (
         side.withColumnsRenamed({name: name + suffix for name in clashes})
         for side, suffix in zip((left, right), suffixes, strict=True)
     )
-    merged = join_summary(left, right, [on])
+    merged = join_many_to_many(left, right, on)
     return merged.select(on, *(name for name in merged.columns if name != on))
 
 
