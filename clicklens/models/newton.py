@@ -5,6 +5,8 @@ from typing import NamedTuple
 import numpy as np
 
 STEP_TOLERANCE = 1e-7
+# A relative step this short cannot overshoot, and over very many rows its gain is lost in the rounding of the loss.
+SAFE_STEP = 1e-3
 # A direction that carries less than this share of the information is treated as undetermined.
 RANK_TOLERANCE = 1e-11
 # Rows that add less than this to the loss are fitted perfectly.
@@ -46,7 +48,8 @@ class NewtonSearch:
 
     def advance(self, result: Evaluation) -> None:
         """Take the evaluation of ``trial`` and choose the next trial."""
-        if self.evaluation is None or result.loss <= self.evaluation.loss * (1 + 1e-12):
+        is_safe = self._is_within(self._length * self._step, SAFE_STEP)
+        if is_safe or result.loss <= self.evaluation.loss * (1 + 1e-12):
             self._accept(result)
         else:
             self._shorten(result.loss)
@@ -59,7 +62,7 @@ class NewtonSearch:
 
         if result.loss < NEGLIGIBLE_LOSS:
             self.is_done = True
-        elif np.all(np.abs(self._step) <= STEP_TOLERANCE * (1 + np.abs(self.coefficients))):
+        elif self._is_within(self._step, STEP_TOLERANCE):
             self.coefficients = self.coefficients + self._step
             self.is_done, self.is_unique = True, has_full_rank
         elif self._is_drifting(earlier_step):
@@ -68,6 +71,9 @@ class NewtonSearch:
             excess = np.abs(self._step) / (INDICATOR_STEP + np.abs(self.coefficients))
             self._length = 1 / max(excess[self._is_indicator].max(), 1.0)
 
+    def _is_within(self, step: np.ndarray, tolerance: float) -> bool:
+        return bool(np.all(np.abs(step) <= tolerance * (1 + np.abs(self.coefficients))))
+
     def _is_drifting(self, earlier_step: np.ndarray) -> bool:
         is_repeated = np.linalg.norm(self._step - earlier_step) < 0.1 * np.linalg.norm(self._step)
         return is_repeated and self.evaluation.gradient @ self._step < DRIFT_GAIN

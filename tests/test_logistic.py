@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clicklens.models import logistic
 from clicklens.models.logistic import LogisticModel, fit_logistic, fit_logistic_per_group
+from clicklens.models.newton import Evaluation, NewtonSearch
 from clicklens.operators.encoding import Features
 from clicklens.plans import model_reports, validation
 from clicklens.plans.features import baseline_rows
@@ -84,6 +85,21 @@ def test_hard_cases_reach_the_lowest_deviance(spark, case):
     assert fit.is_unique == case.startswith("absurd")
 
 
+def test_rounding_noise_in_the_loss_does_not_hide_a_sound_fit():
+    rows = simulated()
+    matrix, labels = brute_force.design(rows, ["x"]).to_numpy(), rows["label"].to_numpy()
+    search = NewtonSearch(np.zeros(2), is_indicator=np.array([True, False]))
+    for pass_no in range(20):
+        fitted = brute_force.probability(matrix, search.trial)
+        noisy_loss = brute_force.deviance(matrix, labels, search.trial) / 2 * (1 + 1e-7 * pass_no)
+        information = matrix.T @ (matrix * (fitted * (1 - fitted))[:, None])
+        search.advance(Evaluation(noisy_loss, matrix.T @ (labels - fitted), information))
+        if search.is_done:
+            break
+    assert search.is_unique
+    np.testing.assert_allclose(search.coefficients, brute_force.logistic(matrix, labels)[0])
+
+
 def test_groups_are_fitted_independently(spark):
     sound = simulated(500, seed=2)
     far_from_zero = simulated(300).assign(x=lambda rows: rows.x + 1e7)
