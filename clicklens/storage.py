@@ -1,12 +1,17 @@
 """Shared storage: where intermediate tables go, and small file operations on any Hadoop file system."""
 
+import io
 import json
 import logging
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
+from pathlib import Path
+from typing import NamedTuple, Self
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +22,17 @@ logger = logging.getLogger(__name__)
 
 COMPLETION_RECORD = "_COMPLETE.json"
 
+# Parquet options for rows of a megabyte or more, of which writers and readers would otherwise buffer hundreds.
+LARGE_ROWS = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "8",
+    "parquet.enable.dictionary": "false",
+}
+
+_supplied_contexts = WeakSet()
+_supply_lock = threading.Lock()
+
 
 class FileInfo(NamedTuple):
     """One file of a folder listing."""
@@ -74,13 +90,16 @@ class SharedPath:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         stream = self._fs.create(self._path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def commit_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all. Fails if it already exists."""
         draft = self.sibling(f".draft-{uuid.uuid4().hex}")
@@ -88,12 +107,21 @@ class SharedPath:
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(self._text)
 
-    def new_scratch_folder(self) -> "SharedPath":
-        """Create a uniquely named subfolder that is removed when the application ends."""
-        folder = self / f"scratch-{uuid.uuid4().hex}"
-        folder._fs.mkdirs(folder._path)
-        folder._fs.deleteOnExit(folder._path)
-        return folder
+    def new_scratch_folder(self) -> "ScratchFolder":
+        return ScratchFolder(self)
+
+
+class ScratchFolder(SharedPath):
+    """A new, uniquely named subfolder. It is removed on request, or else when the application ends."""
+
+    def __init__(self, parent: SharedPath):
+        super().__init__(parent._spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
 
 def shared_folder(spark: SparkSession) -> SharedPath:
@@ -153,27 +181,69 @@ def store_once(spark: SparkSession, path: str, build: Callable[[], DataFrame], s
     return record
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table in the shared folder.
+class Scratch:
+    """The intermediate tables of one job, in the shared folder. Leaving the ``with`` block removes them.
 
-    Later passes read that table, so they see the same rows in the same order even after an executor is lost, and
-    Spark plans them with the table's true size.
+    Passes over such a table see the same rows in the same order even after an executor is lost, and Spark plans them
+    with the table's true size.
     """
-    path = str(shared_folder(rows.sparkSession).new_scratch_folder() / "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def __init__(self):
+        self._folders: dict[DataFrame, ScratchFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.free(*self._folders)
+
+    def store(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Compute rows once into a Parquet table with the given writer options, and return the stored rows."""
+        folder = shared_folder(rows.sparkSession).new_scratch_folder()
+        rows.write.options(**options).parquet(f"{folder}/rows")
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+        self._folders[stored] = folder
+        return stored
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned and that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Store rows that a lazy result goes on reading, in a scratch table that lasts as long as the application."""
+    return Scratch().store(rows, **options)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for many passes. A lost block is read again from a scratch table, not recomputed."""
-    stored, cores = materialize(rows), rows.sparkSession.sparkContext.defaultParallelism
-    # A table of a few files would leave cores idle in every pass; one of a single file is too small to matter.
-    kept = (stored.repartition(cores) if 1 < len(stored.inputFiles()) < cores else stored).persist()
-    try:
-        yield kept
-    finally:
-        kept.unpersist()
+    with Scratch() as scratch:
+        stored, cores = scratch.store(rows), rows.sparkSession.sparkContext.defaultParallelism
+        # A table of a few files would leave cores idle in every pass; one of a single file is too small to matter.
+        kept = (stored.repartition(cores) if 1 < len(stored.inputFiles()) < cores else stored).persist()
+        try:
+            yield kept
+        finally:
+            kept.unpersist()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package without an installation, by sending its source once per application."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _supply_lock:
+        # A package that was itself imported from an archive has come with the application's own Python files.
+        if context in _supplied_contexts or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.write(module, module.relative_to(package.parent))
+        target = shared_folder(spark).new_scratch_folder() / f"{package.name}.zip"
+        target.write_bytes(content.getvalue())
+        context.addPyFile(target.files()[0].uri)
+        _supplied_contexts.add(context)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
