@@ -10,8 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.llm.texts import BATCH_BYTES, rebatch, utf8
-from clicklens.storage import ship_package
+from clicklens.llm.texts import BATCH_BYTES, prepare_workers, rebatch, utf8
 
 
 def pack_blocks(docs: DataFrame, block_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -19,7 +18,7 @@ def pack_blocks(docs: DataFrame, block_bytes: int = BATCH_BYTES) -> DataFrame:
 
     Store the result before using it twice, because the numbers depend on the partitioning.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select("doc_id", utf8("text").alias("text"))
     packed = texts.mapInArrow(partial(_pack, block_bytes), "content binary")
     return packed.select(F.monotonically_increasing_id().alias("block"), "content")

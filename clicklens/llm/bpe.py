@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from clicklens.llm.arrays import Ragged, as_lists, offsets_of
 from clicklens.llm.pretokenizing import WordwiseEncoder
-from clicklens.llm.texts import size_slices, text_function
-from clicklens.storage import ship_package
+from clicklens.llm.texts import prepare_workers, size_slices, text_function
 
 # The GPT-2 split pattern: no token reaches across two of its matches, the *pieces*.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -77,7 +76,7 @@ class BytePairCodec:
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         if not all(bytes([byte]) in ranks for byte in range(256)):
             raise ValueError(f"{rank_file} is not a byte-level vocabulary: it lacks a single byte")
-        ship_package(spark)
+        prepare_workers(spark)
         self._ranks = spark.sparkContext.broadcast(ranks)
 
     def encode(self, text: Column | str) -> Column:

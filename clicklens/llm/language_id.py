@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from clicklens.llm.arrays import as_lists
 from clicklens.llm.kneser_ney import Order, character_grams, cross_entropies, estimate
-from clicklens.llm.texts import rebatch, text_function, utf8
+from clicklens.llm.texts import prepare_workers, rebatch, text_function, utf8
 from clicklens.llm.training import sample_per_label
-from clicklens.storage import Scratch, ship_package
+from clicklens.storage import Scratch
 
 UNDETERMINED = "und"
 BATCH_BYTES = 2 << 20
@@ -78,7 +78,7 @@ def fit_language_identifier(
     character adds at most one n-gram per order, so that also bounds what is broadcast. A quarter of the sample is
     held back to calibrate the scores, and to reject about the share ``false_rejections`` of texts in known languages.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     labelled = docs.select("doc_id", "text", F.col("lang").cast("string").alias("label"))
     with Scratch() as scratch:
         sample = scratch.store(sample_per_label(labelled.where(F.col("text").rlike(r"\p{L}")), sample_bytes))

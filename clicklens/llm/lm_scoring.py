@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from clicklens.llm.arrays import Ragged, as_lists, combine, number_distinct, offsets_of, ranges
 from clicklens.llm.blocks import pack_blocks, unpack_block
 from clicklens.llm.bloom_counts import COUNT_OF_LEVEL, COUNTED_KEYS, ShardedFilter, answered, count_keys, probe
-from clicklens.llm.texts import LOWERED_AT_WHITE_SPACE, Words, rebatch, utf8
+from clicklens.llm.texts import LOWERED_AT_WHITE_SPACE, Words, prepare_workers, rebatch, utf8
 from clicklens.session import task_count
-from clicklens.storage import LARGE_ROWS, Scratch, materialize, ship_package
+from clicklens.storage import LARGE_ROWS, Scratch, materialize
 
 ORDER = 2
 # A context that was seen often gets this weight against the next shorter one; one seen HALF_TRUST times gets half of it.
@@ -102,7 +102,7 @@ class NgramModel:
 def fit_ngram_model(docs: DataFrame, scratch: Scratch, order: int = ORDER) -> NgramModel:
     """Count every word, and every n-gram up to ``order``, of every ``text``. The model's tables live in ``scratch``."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = docs.select(utf8("text").alias("text"))
     text_count, size = texts.agg(F.count("*"), F.sum(F.length("text") + 1)).first()
     shard_count = max(task_count(spark), math.ceil((size or 0) / TEXT_BYTES_PER_SHARD))

@@ -14,10 +14,10 @@ from xxhash import xxh64_intdigest
 from clicklens.llm.arrays import ranges
 from clicklens.llm.bk_trees import BkTrees
 from clicklens.llm.components import connected_components, local_stars
-from clicklens.llm.texts import LOWERED_AT_WHITE_SPACE, Words, text_function
+from clicklens.llm.texts import LOWERED_AT_WHITE_SPACE, Words, prepare_workers, text_function
 from clicklens.operators.joins import join_summary
 from clicklens.session import task_count
-from clicklens.storage import Scratch, materialize, ship_package
+from clicklens.storage import Scratch, materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -98,7 +98,7 @@ def link_fingerprints(
     they reach the same parts through a shuffle instead.
     """
     spark = fingerprints.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     distinct = scratch.store(fingerprints.distinct())
     total = distinct.count()
     masks = cell_masks(total, max_distance)

@@ -24,6 +24,7 @@ BATCH_BYTES = 4 << 20
 SPACE = 0x20
 SPANS = "array<struct<start: bigint, stop: bigint>>"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Words up to this many bytes are hashed eight bytes at a time, all at once; longer ones one by one.
 _SHORT_WORD = 32
 
@@ -39,6 +40,16 @@ LOWERED_AT_WHITE_SPACE = _byte_map(string.whitespace.encode(), lower_case=True)
 LOWERED_AT_PUNCTUATION = _byte_map([byte for byte in range(128) if not chr(byte).isalnum()], lower_case=True)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send Python workers this package and, unless the session says otherwise, limit the batches that they get.
+
+    Spark's default lets a batch of long texts take tens of megabytes, several times over, outside the executor's heap.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES * 7 // 8))
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; none for null."""
     return F.coalesce(text, F.lit("")).cast("binary")
@@ -74,7 +85,7 @@ def text_function(
 
     ``start_task`` runs once per task. The function that it returns maps a batch of UTF-8 texts to one array per field.
     """
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 

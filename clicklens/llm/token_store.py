@@ -25,8 +25,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 from clicklens.llm.arrays import Ragged, as_lists, offsets_of
 from clicklens.llm.pretokenizing import WordwiseEncoder, word_starts
 from clicklens.llm.repair import Grammar, compress, symbol_type
-from clicklens.llm.texts import BATCH_BYTES, rebatch, utf8
-from clicklens.storage import LARGE_ROWS, ship_package
+from clicklens.llm.texts import BATCH_BYTES, prepare_workers, rebatch, utf8
+from clicklens.storage import LARGE_ROWS
 
 # A task meets fewer new words the longer it runs, so it gets a good deal of text.
 TEXT_BYTES_PER_PART = 128 << 20
@@ -83,7 +83,7 @@ def write_token_store(
     holds about ``shard_bytes`` of text. Fails if ``path`` already holds a store.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_json).read_text(encoding="utf-8"))
     texts = docs.select("doc_id", utf8(F.make_valid_utf8("text")).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -154,7 +154,7 @@ def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFra
 
 
 def _placed_shards(shards: DataFrame, parts: DataFrame) -> DataFrame:
-    ship_package(shards.sparkSession)
+    prepare_workers(shards.sparkSession)
     return shards.join(F.broadcast(parts), "part").withColumn("start", F.col("part_start") + F.col("offset"))
 
 

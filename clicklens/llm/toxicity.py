@@ -13,8 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from clicklens.llm.arrays import Ragged, as_lists, offsets_of, row_at
-from clicklens.llm.texts import SPACE, letter_runs, rebatch, text_function, utf8
-from clicklens.storage import cached, ship_package
+from clicklens.llm.texts import SPACE, letter_runs, prepare_workers, rebatch, text_function, utf8
+from clicklens.storage import cached
 
 GRAM_LENGTHS = (4, 6, 8)
 HASH_BITS = 24
@@ -76,7 +76,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 10
     tells them apart, every text gets the same score: the smoothed share of toxic rows, a third if there are no rows.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     labels = labels.select("doc_id", F.col("label").try_cast("int")).where("label IN (0, 1) AND doc_id IS NOT NULL")
     sample = labels.distinct().orderBy(F.xxhash64("doc_id"), "label").limit(sample_rows)
     labelled = docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(sample), "doc_id").distinct()
