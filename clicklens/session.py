@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -55,8 +56,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``action`` on all items at once, so that small Spark jobs do not leave the cluster idle in turn.
 
-    Results come in the order of the items. The jobs keep the caller's job group and tags.
+    Results come in the order of the items. The jobs keep the caller's job group, tags and context variables.
     """
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

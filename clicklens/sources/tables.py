@@ -3,10 +3,12 @@
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from clicklens.storage import SharedPath, output_folder
+from clicklens.storage import HIDDEN_PREFIXES, FileInfo, SharedPath, output_folder
 
 # The first column is a unique, non-null key, except in visits and phone_requests, which have none.
 # Any other column may be null, and any id may point at a row that does not exist.
@@ -56,23 +58,37 @@ SOURCE_TABLES = {
 LINE_TABLES = {
     "category_click_lines": {"line_id": "bigint", "line": "string"},
     "device_click_lines": {"line_id": "bigint", "line": "string"},
+    "ad_export_lines": {"line_id": "bigint", "line": "string"},
 }
 
 COLUMNS = SOURCE_TABLES | LINE_TABLES
+SUFFIX = ".parquet"
 
 
 class SchemaError(ValueError):
     """Stored data lacks a declared table or column, or has a column of another type."""
 
 
+def quoted(name: str) -> str:
+    """Spell any name as a Spark identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_ddl(columns: Mapping[str, str]) -> str:
     """Spell column names and types as a Spark schema."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
+
+
+def as_file_name(table: str) -> str:
+    """Escape a table's name, so that it can neither leave its folder nor make Spark skip it as hidden."""
+    escaped = quote(table, safe="")
+    return f"%{ord(escaped[0]):02X}{escaped[1:]}" if escaped.startswith(HIDDEN_PREFIXES) else escaped
 
 
 @lru_cache
-def _stored_columns(spark: SparkSession, path: str) -> frozenset[str]:
-    return frozenset(column.lower() for column in spark.read.parquet(path).columns)
+def _schema_with(spark: SparkSession, path: str, file: FileInfo) -> StructType:
+    """Reading a footer takes a Spark job, so the schema is remembered for as long as the file is the same."""
+    return spark.read.parquet(path).schema
 
 
 @dataclass(frozen=True)
@@ -88,18 +104,31 @@ class Tables:
         return cls(spark, output_folder(spark, output_dir))
 
     def path(self, name: str) -> str:
-        return f"{str(self.folder).rstrip('/')}/{name}.parquet"
+        return f"{str(self.folder).rstrip('/')}/{as_file_name(name)}{SUFFIX}"
 
     def names(self) -> list[str]:
-        """The declared tables that the folder holds. Fails if there is none, which means that the path is wrong."""
-        found = [name for name in COLUMNS if SharedPath(self.spark, self.path(name)).exists()]
+        """All tables of the folder, declared or not. Fails if there is none, which means that the path is wrong."""
+        entries = SharedPath(self.spark, self.folder).entry_names()
+        found = [unquote(entry.removesuffix(SUFFIX)) for entry in entries if entry.endswith(SUFFIX)]
         if not found:
             raise FileNotFoundError(f"No stored table in {self.folder}")
         return found
 
+    def whole(self, name: str) -> DataFrame:
+        """Any table, with every column that its files have."""
+        return self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
+
+    def _stored_schema(self, name: str) -> StructType:
+        path = self.path(name)
+        file = SharedPath(self.spark, path).first_file()
+        return _schema_with(self.spark, path, file) if file else self.spark.read.parquet(path).schema
+
     def __getitem__(self, name: str) -> DataFrame:
-        """A declared column that the files lack is left out, so that a job which needs it fails and sees no nulls."""
-        stored = _stored_columns(self.spark, self.path(name))
+        """A table's declared columns alone, so that no other can clash in a join.
+
+        One that the files lack is left out, so that a job which needs it fails and sees no nulls.
+        """
+        stored = {column.lower() for column in self._stored_schema(name).names}
         columns = {column: data_type for column, data_type in COLUMNS[name].items() if column in stored}
         return self.spark.read.schema(as_ddl(columns)).parquet(self.path(name))
 

@@ -9,6 +9,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import NamedTuple, Self
 from weakref import WeakSet
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 logger = logging.getLogger(__name__)
 
 COMPLETION_RECORD = "_COMPLETE.json"
+HIDDEN_PREFIXES = (".", "_")
 
 # Parquet options for rows of a megabyte or more, of which writers and readers would otherwise buffer hundreds.
 LARGE_ROWS = {
@@ -30,6 +32,7 @@ LARGE_ROWS = {
     "parquet.enable.dictionary": "false",
 }
 
+_job_scratch: ContextVar["Scratch | None"] = ContextVar("job_scratch", default=None)
 _supplied_contexts = WeakSet()
 _supply_lock = threading.Lock()
 
@@ -43,6 +46,10 @@ class FileInfo(NamedTuple):
     modified: int
 
 
+def _describe(entry) -> FileInfo:
+    return FileInfo(entry.getPath().toString(), entry.getPath().getName(), entry.getLen(), entry.getModificationTime())
+
+
 class SharedPath:
     """A path on whichever file system Spark is set up for: local, HDFS or an object store."""
 
@@ -76,12 +83,20 @@ class SharedPath:
         """This file, or the files in this folder. Like Spark, skip names that start with a dot or an underscore."""
         if not self.exists():
             return []
-        found = [
-            FileInfo(entry.getPath().toString(), entry.getPath().getName(), entry.getLen(), entry.getModificationTime())
-            for entry in self._fs.listStatus(self._path)
-            if entry.isFile()
-        ]
-        return sorted(file for file in found if not file.name.startswith((".", "_")))
+        found = [_describe(entry) for entry in self._fs.listStatus(self._path) if entry.isFile()]
+        return sorted(file for file in found if not file.name.startswith(HIDDEN_PREFIXES))
+
+    def first_file(self) -> FileInfo | None:
+        """Any one of :meth:`files`, without listing the others."""
+        entries = self._fs.listStatusIterator(self._path) if self.exists() else None
+        while entries and entries.hasNext():
+            if (entry := entries.next()).isFile() and not (file := _describe(entry)).name.startswith(HIDDEN_PREFIXES):
+                return file
+        return None
+
+    def entry_names(self) -> list[str]:
+        """The names of the files and folders in this folder."""
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path)) if self.exists() else []
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -212,8 +227,19 @@ class Scratch:
 
 
 def materialize(rows: DataFrame, **options: str) -> DataFrame:
-    """Store rows that a lazy result goes on reading, in a scratch table that lasts as long as the application."""
-    return Scratch().store(rows, **options)
+    """Store rows that a lazy result goes on reading, until :func:`freeing_scratch` or else the application ends."""
+    return (_job_scratch.get() or Scratch()).store(rows, **options)
+
+
+@contextmanager
+def freeing_scratch() -> Iterator[None]:
+    """Remove, at the end of a block or decorated job, all that it has materialized. Its result must not read that."""
+    with Scratch() as scratch:
+        outer = _job_scratch.set(scratch)
+        try:
+            yield
+        finally:
+            _job_scratch.reset(outer)
 
 
 @contextmanager

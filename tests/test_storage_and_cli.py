@@ -15,6 +15,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert storage.output_folder(spark, None).startswith(shared)
 
 
+def test_a_job_frees_its_own_scratch_tables_and_no_others(spark):
+    earlier = storage.materialize(spark.range(1))
+    with storage.freeing_scratch():
+        files = run_concurrently(spark, lambda rows: storage.materialize(spark.range(rows)).inputFiles()[0], [1, 2])
+    assert earlier.count() == 1 and not any(storage.SharedPath(spark, file).exists() for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
