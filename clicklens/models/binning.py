@@ -1,8 +1,4 @@
-"""Cutting features into a bounded number of bins.
-
-Trees need no more than a row's bins, and rows with equal bins can be merged. However large the log grows, only the
-passes that learn and apply the bins read all of it.
-"""
+"""Cutting features into bins, which is all that trees need to know of a row."""
 
 import math
 from collections.abc import Sequence
@@ -12,23 +8,25 @@ from operator import call
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.functions.numbers import constant_array, fill_missing, finite_or_null, log_scale_step
-from clicklens.operators.encoding import Features, factor_values, level_number
+from clicklens.functions.numbers import fill_missing
+from clicklens.operators.encoding import Features, factor_values
+from clicklens.operators.metrics import label_counts
+from clicklens.operators.ordering import running_totals
 from clicklens.session import run_concurrently
+from clicklens.storage import freeing_scratch, small_frame
 
 # Bins end at these many quantiles of the rows, and of the clicks, which are found where rows are scarce.
 QUANTILES = 32
-MAX_LEVELS = 255
 
 
 @dataclass(frozen=True)
 class Bins:
     """Bin b of a numeric feature ends at ``thresholds[b - 1]``, the last at infinity; bin 0 holds missing values.
 
-    Bin b of a factor is ``levels[b - 1]``; bin 0 holds the levels that were too rare to get their own, or never seen.
+    Bin b of a factor is ``levels[b - 1]``; bin 0 holds null and the levels that were never seen.
     """
 
     thresholds: dict[str, list[float]]
@@ -52,64 +50,70 @@ class Bins:
         bucketizer = Bucketizer(
             splitsArray=[[-math.inf, *rest] for rest in bounds], inputCols=list(values), outputCols=numeric_columns
         )
-        return bucketizer.transform(rows.withColumns(values)).select(
-            *rows.columns,
-            *(F.col(column).cast("int").alias(column) for column in numeric_columns),
-            *(level_number(F.col(name), levels).alias(f"_bin_{name}") for name, levels in self.levels.items()),
-        )
+        binned = bucketizer.transform(rows.withColumns(values))
+        for name, levels in self.levels.items():
+            numbers = small_frame(rows.sparkSession, enumerate(levels, 1), f"`_bin_{name}` int, `_level_{name}` bigint")
+            binned = binned.join(numbers, F.col(name) == F.col(f"_level_{name}"), "left")
+        return binned.select(*rows.columns, *(F.zeroifnull(name).cast("int").alias(name) for name in self.columns))
 
 
 def learn_bins(rows: DataFrame, label: str, features: Features) -> Bins:
     """Learn bins from counts over all rows, so that they do not depend on how those are stored or divided."""
-    find_thresholds = partial(_quantile_thresholds, rows, label, features.numeric)
-    find_levels = partial(_commonest_levels, rows, features.factors)
+    find_thresholds = partial(_thresholds, rows, label, features.numeric)
+    find_levels = partial(_levels, rows, features.factors)
     return Bins(*run_concurrently(rows.sparkSession, call, [find_thresholds, find_levels]))
 
 
-def _quantile_thresholds(rows: DataFrame, label: str, features: Sequence[str]) -> dict[str, list[float]]:
-    """Each feature's quantiles by rows and by clicks, or all its values if it has no more than that.
+@freeing_scratch()
+def _thresholds(rows: DataFrame, label: str, features: Sequence[str]) -> dict[str, list[float]]:
+    """Each feature's exact quantiles by rows and by clicks, or all its values if it has no more than that.
 
-    Values are counted on a fine logarithmic scale, which bounds what is shuffled and what the windows see. The scale of
-    a feature that lies far from 0 starts at its nearest end.
+    Added to them is the one value, among all, that divides the labels best, with missing values on either side.
     """
     if not features:
         return {}
-    numbers = [finite_or_null(F.col(name).cast("double")) for name in features]
-    origins = rows.agg(*(F.greatest(F.min(value), F.least(F.max(value), F.lit(0.0))) for value in numbers)).first()
-    steps = (
-        rows.select(label, F.posexplode(F.array(*numbers)).alias("feature_no", "value"))
-        .where(F.col("value").isNotNull())
-        .groupBy("feature_no", log_scale_step(F.col("value") - F.get(constant_array(origins), "feature_no")))
-        .agg(F.max("value").alias("value"), F.count("*").alias("rows"), F.count_if(F.col(label) == 1).alias("clicks"))
+    numbers = F.array(*(fill_missing(F.col(name).cast("double"), -math.inf) for name in features))
+    values = rows.select(label, F.posexplode(numbers).alias("feature_no", "value"))
+    clicks, row_count = F.col("clicks"), F.col("clicks") + F.col("non_clicks")
+    is_missing = (F.col("value") == -math.inf).cast("int")
+    sums = {
+        "rank": F.lit(1),
+        "rows_left": row_count,
+        "clicks_left": clicks,
+        "rows_missing": row_count * is_missing,
+        "clicks_missing": clicks * is_missing,
+    }
+    counted = values.groupBy("feature_no", "value").agg(*label_counts(label))
+    cuts = running_totals(counted, ["value"], sums, by=["feature_no"], grand_totals="all").where(is_missing == 0)
+
+    def reaches_quantile(weight: str, own: Column) -> Column:
+        so_far, overall = (F.col(f"{part}{weight}_left") - F.col(f"{weight}_missing") for part in ("", "all."))
+        before, after = (F.floor(F.try_divide(amount * QUANTILES, overall)) for amount in (so_far - own, so_far))
+        return after > before
+
+    def best_cut(rows_left: Column, clicks_left: Column) -> Column:
+        right = _entropy(F.col("all.rows_left") - rows_left, F.col("all.clicks_left") - clicks_left)
+        return F.min_by("value", F.struct(_entropy(rows_left, clicks_left) + right, "value"))
+
+    has_few_values = F.col("all.rank") <= 2 * QUANTILES
+    ends_bin = reaches_quantile("rows", row_count) | reaches_quantile("clicks", clicks) | has_few_values
+    found = cuts.groupBy("feature_no").agg(
+        F.collect_list(F.when(ends_bin, F.col("value"))),
+        best_cut(F.col("rows_left"), F.col("clicks_left")),
+        best_cut(F.expr("rows_left - rows_missing"), F.expr("clicks_left - clicks_missing")),
     )
-    overall = Window.partitionBy("feature_no")
+    ends = {feature_no: {*quantiles, *best} for feature_no, quantiles, *best in found.collect()}
+    return {name: [*sorted(ends.get(number, ())), math.inf] for number, name in enumerate(features)}
 
-    def reaches_quantile(weight: str) -> Column:
-        def quantiles_within(amount: Column) -> Column:
-            return F.floor(F.try_divide(amount * QUANTILES, F.sum(weight).over(overall)))
 
-        so_far = F.sum(weight).over(overall.orderBy("value"))
-        return quantiles_within(so_far) > quantiles_within(so_far - F.col(weight))
-
-    ends_bin = reaches_quantile("rows") | reaches_quantile("clicks") | (F.count("*").over(overall) <= 2 * QUANTILES)
-    found = sorted(steps.withColumn("ends_bin", ends_bin).where("ends_bin").select("value", "feature_no").collect())
-    return {
-        name: [*(value for value, feature_no in found if feature_no == number), math.inf]
-        for number, name in enumerate(features)
-    }
+def _entropy(rows: Column, clicks: Column) -> Column:
+    """The summed log loss of giving these rows their own click rate."""
+    whole, *labels = (count * F.log(F.greatest(count, F.lit(1))) for count in (rows, clicks, rows - clicks))
+    return whole - labels[0] - labels[1]
 
 
-def _commonest_levels(rows: DataFrame, factors: Sequence[str]) -> dict[str, list[int]]:
+def _levels(rows: DataFrame, factors: Sequence[str]) -> dict[str, list[int]]:
     if not factors:
         return {}
-    by_frequency = Window.partitionBy("feature").orderBy(F.desc("count"), "level_value")
-    commonest = (
-        factor_values(rows, factors)
-        .dropna()
-        .groupBy("feature", "level_value")
-        .count()
-        .withColumn("rank", F.row_number().over(by_frequency))
-        .where(F.col("rank") <= MAX_LEVELS)
-        .collect()
-    )
-    return {name: sorted(level.level_value for level in commonest if level.feature == name) for name in factors}
+    found = factor_values(rows, factors).dropna().distinct().collect()
+    return {name: sorted(level for feature, level in found if feature == name) for name in factors}

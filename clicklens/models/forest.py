@@ -1,8 +1,6 @@
 """Random forests on MLlib. The 0/1 label is regressed, so the trees' mean prediction is a click probability.
 
-MLlib keeps a weight per row and tree and visits every row at every level. So the rows with equal bins are dealt at
-random into a few bundles, and MLlib gets each bundle as one weighted point. Splits gain exactly what they would on the
-bundle's rows, and the number of points stops growing with the log.
+MLlib gets every row, as its bins. Its own thresholds would come from a sample and so depend on how rows are stored.
 """
 
 import math
@@ -18,23 +16,25 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.clicks import click_rate, summed
-from clicklens.functions.numbers import fill_missing, total
+from clicklens.functions.numbers import fill_missing
 from clicklens.models.binning import Bins, learn_bins
 from clicklens.models.saving import load_parameters, save_parameters
 from clicklens.models.splits import ROOT, LevelSplit, Split, leaf_rule, leaves_of
 from clicklens.operators.encoding import Features
-from clicklens.operators.sampling import DEFAULT_SEED, lot
-from clicklens.storage import claim, materialize, shared_folder, small_frame
+from clicklens.operators.sampling import DEFAULT_SEED
+from clicklens.storage import claim, shared_folder, small_frame
 
 TREES = 50
 # Each tree draws this share of the rows without replacement: as many distinct rows as a bootstrap sample holds.
 ROW_SHARE = 0.632
 MIN_LEAF_ROWS = 5
 DEFAULT_DEPTH = 6
+# MLlib's trees cannot grow deeper than this, which is room for a billion leaves each.
+FULL_DEPTH = 30
 
-BUNDLES = 4
-MIN_POINTS_PER_TASK = 20_000
-MAX_POINTS_PER_TASK = 1_000_000
+# Both the number of tasks and their size grow with the root of the rows, from the first size up to the second.
+MIN_ROWS_PER_TASK = 4_096
+MAX_ROWS_PER_TASK = 1_000_000
 
 _LEAF_SCHEMA = "tree_id int, leaf_id bigint, leaf_rule string, prediction double"
 
@@ -56,6 +56,10 @@ class Forest:
         # Rounding can lift a leaf of nothing but clicks just above 1.
         return predicted.select(*rows.columns, F.least(fill_missing(F.col("_prediction"), 0), F.lit(1.0)).alias(name))
 
+    def depth(self) -> int:
+        """The most splits between a root and a leaf."""
+        return max(tree.depth for tree in self.model.trees) if self.model else 0
+
     def importance(self) -> DataFrame:
         """Each feature's share of the squared error that splits removed, over all trees, and its rank by that."""
         removed = dict.fromkeys(self.bins.features, 0.0)
@@ -110,16 +114,18 @@ class Forest:
         """Every tree's nodes by heap number. MLlib shows them to Python only in the table that it saves."""
         if self.model is None:
             return {}
-        folder = shared_folder(self.spark).new_scratch_folder() / "forest"
-        self.model.save(str(folder))
+        folder = shared_folder(self.spark).new_scratch_folder()
+        self.model.save(f"{folder}/forest")
         weight = F.col("nodeData.impurityStats")[0].alias("weight")
-        saved = self.spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*", "nodeData.split.*", weight)
+        saved = self.spark.read.parquet(f"{folder}/forest/data")
+        saved = saved.select("treeID", "nodeData.*", "nodeData.split.*", weight)
         trees, numbers = defaultdict(dict), {}
         # Saved ids run in pre-order, so a parent comes before its children.
         for node in sorted(saved.drop("split", "impurityStats").collect()):
             number = numbers.get((node.treeID, node.id), ROOT)
             trees[node.treeID][number] = node
             numbers[node.treeID, node.leftChild], numbers[node.treeID, node.rightChild] = 2 * number, 2 * number + 1
+        folder.remove()
         return trees
 
     def _describe_leaves(self, tree_id: int, nodes: Mapping[int, Row]) -> list[tuple]:
@@ -144,40 +150,41 @@ class Forest:
 
 
 def fit_forest(
-    rows: DataFrame, key: str, label: str, features: Features, *, depth: int = DEFAULT_DEPTH, seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    key: str,
+    label: str,
+    features: Features,
+    *,
+    depth: int | None = DEFAULT_DEPTH,
+    seed: int = DEFAULT_SEED,
 ) -> Forest:
-    """Fit a forest to rows with a unique ``key`` and a 0/1 label. ``rows`` is read more than once."""
-    spark, bins = rows.sparkSession, learn_bins(rows, label, features)
-    point_key = [*bins.columns, "bundle"]
-    points = materialize(
-        bins.add_to(rows)
-        .withColumn("bundle", F.pmod(lot(key, seed, "bundle"), BUNDLES))
-        .groupBy(*point_key)
-        .agg(F.count("*").alias("weight"), F.avg(label).alias("click_share"))
-    )
-    point_count, row_count = points.agg(F.count("*"), total("weight")).first()
+    """Fit a forest to rows with a unique ``key`` and a 0/1 label. ``rows`` is read more than once.
+
+    With ``depth`` None, nodes are split for as long as that gains and leaves enough rows, down to ``FULL_DEPTH``.
+    """
+    spark, bins, row_count = rows.sparkSession, learn_bins(rows, label, features), rows.count()
     if not row_count:
         return Forest(spark, bins, 0, None)
 
+    points = bins.add_to(rows).select(key, label, *bins.columns, F.lit(1).alias("_weight"))
     most_bins = 1 + max(map(len, [*bins.thresholds.values(), *bins.levels.values()]))
-    if point_count < most_bins:
-        # MLlib refuses a factor that has more levels than there are points. Weightless copies change no split.
-        points = points.union(points.withColumn("weight", F.lit(0)))
-    # MLlib draws points by their place in a partition. A fixed order lets a recomputed partition draw the same ones.
-    busy_cores = min(spark.sparkContext.defaultParallelism, point_count // MIN_POINTS_PER_TASK)
-    tasks = max(busy_cores, point_count // MAX_POINTS_PER_TASK + 1)
-    ordered = points.repartition(tasks, *point_key).sortWithinPartitions(*point_key, "weight")
+    if row_count < most_bins:
+        # MLlib refuses a factor that has more levels than there are rows. Weightless copies change no split.
+        points = points.union(points.withColumn("_weight", F.lit(0)))
+    # MLlib draws rows by their place in a partition, so the partitions and their order must follow from the rows alone.
+    tasks = math.ceil(max(math.sqrt(row_count / MIN_ROWS_PER_TASK), row_count / MAX_ROWS_PER_TASK))
+    ordered = points.repartition(tasks, key).sortWithinPartitions(*points.columns)
     estimator = RandomForestRegressor(
         featuresCol="_vector",
-        labelCol="click_share",
-        weightCol="weight",
+        labelCol=label,
+        weightCol="_weight",
         predictionCol="_prediction",
         numTrees=TREES,
         bootstrap=False,
         subsamplingRate=ROW_SHARE,
         featureSubsetStrategy="onethird",
         minWeightFractionPerNode=min(MIN_LEAF_ROWS / row_count, 0.49),
-        maxDepth=depth,
+        maxDepth=FULL_DEPTH if depth is None else depth,
         maxBins=max(most_bins, 2),
         seed=seed,
     )

@@ -1,15 +1,15 @@
 """Classification trees for rare clicks, grown level by level from Spark aggregations.
 
-Features are cut into quantile bins and rows with equal bins are merged. Each level is then one aggregation that counts
-labels per node, feature and bin, and many trees can share it.
+Features are cut into bins. Each level is then one aggregation that counts labels per node, fold, feature and bin, and
+many trees can share it. A node that several trees have is counted once, and of two siblings only the smaller is: the
+other is what that leaves of their parent.
 
 MLlib's classifier does not fit this job. It merges sibling leaves that predict the same class, which leaves a lone
 root when clicks are rare, and it rejects missing values.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -23,12 +23,13 @@ from clicklens.models.binning import learn_bins
 from clicklens.models.saving import load_parameters, save_parameters
 from clicklens.models.splits import ROOT, Split, depth_of, leaf_rule, leaves_of, value_by_leaf
 from clicklens.operators.encoding import Features
-from clicklens.operators.metrics import label_counts
 from clicklens.storage import cached, small_frame
 
-# Bounds the counts that one level returns: 128 nodes per tree, times the features, times their bins.
+# Bounds the counts that one level returns: 64 nodes per tree, times the folds, the features and their bins.
 MAX_DEPTH = 8
 MIN_LEAF_ROWS = 20
+# With more combinations of bins than this, hardly any rows are equal, and merging them would not repay its shuffle.
+MAX_MERGED_CELLS = 1 << 20
 
 # The total impurity of nodes, given their weighted clicks and their non-clicks.
 Impurity = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -113,125 +114,149 @@ def fit_tree(
 
     The tree depends on the rows alone, not on how they are stored or divided.
     """
-    with tree_grower(rows, label, features, F.lit(0)) as grower:
-        (tree,) = grower.grow([Sapling(click_cost)], depth, impurity)
-    return tree
+    (grown,) = grow_trees(rows, label, features, [Sapling(click_cost)], depth, impurity)
+    return grown.tree
 
 
 class Sapling(NamedTuple):
     """A tree to be grown on all folds but one, or by default on all."""
 
     click_cost: float
-    held_out_fold: int = -1
+    held_out_fold: int | None = None
+
+
+class _Step(NamedTuple):
+    """From a node to a child. Rows go left if the feature's bin lies between the two given ones."""
+
+    feature_no: int
+    first_bin: int
+    last_bin: int
+    is_left: bool
+
+
+# The steps from the root, which name a node's rows in whichever tree it is.
+_Route = tuple[_Step, ...]
 
 
 @dataclass(frozen=True)
-class TreeGrower:
-    """Label counts per ``fold`` and array of ``bins``, with the thresholds at which each feature's bins end."""
+class GrownTree:
+    """A sapling's tree, and the labels of its held-out fold at each node."""
 
-    cells: DataFrame
-    thresholds: dict[str, list[float]]
+    sapling: Sapling
+    tree: ClickTree = field(default_factory=ClickTree)
+    held_out: dict[int, Tally] = field(default_factory=dict)
+    routes: dict[int, _Route] = field(default_factory=lambda: {ROOT: ()})
 
-    def grow(self, saplings: Sequence[Sapling], depth: int, impurity: Impurity) -> list[ClickTree]:
-        """Grow one tree per sapling, with one pass per level for all of them."""
-        if not 1 <= depth <= MAX_DEPTH:
-            raise ValueError(f"Depth must lie between 1 and {MAX_DEPTH}, got {depth}")
-        trees = [ClickTree() for _ in saplings]
-        for level in range(depth):
-            routed = self._routed(saplings, trees, level, held_out=False)
-            for (tree_no, node), counts in self._histograms(routed, level).items():
-                self._split(trees[tree_no], node, counts, saplings[tree_no].click_cost, impurity)
-        return trees
-
-    def held_out_tallies(
-        self, saplings: Sequence[Sapling], trees: Sequence[ClickTree], depth: int
-    ) -> list[dict[int, Tally]]:
-        """For each tree, the labels of its held-out fold per leaf."""
-        tallies = [{} for _ in trees]
-        leaves = self._routed(saplings, trees, depth, held_out=True).groupBy("tree_no", "node")
-        for tree_no, node, *counts in leaves.agg(*summed("clicks", "non_clicks")).collect():
-            tallies[tree_no][node] = Tally(*counts)
-        return tallies
-
-    def _routed(
-        self, saplings: Sequence[Sapling], trees: Sequence[ClickTree], levels: int, *, held_out: bool
-    ) -> DataFrame:
-        """Each cell once per tree that trains on it, or holds it out, with the ``node`` it reaches in ``levels`` steps.
-
-        The splits are looked up in constant arrays, so that the generated code does not grow with the trees.
-        """
-        features, nodes_per_tree = list(self.thresholds), 1 << levels
-        table = np.full((len(trees), nodes_per_tree, 3), -1)
-        for tree_no, tree in enumerate(trees):
-            for node, (feature, threshold, nulls_left) in tree.splits.items():
-                left_bins = (0 if nulls_left else 1, self.thresholds[feature].index(threshold) + 1)
-                table[tree_no, node] = (features.index(feature), *left_bins)
-        place = F.expr(f"tree_no * {nodes_per_tree} + node")
-        feature_no, *left_bins = (F.get(constant_array(values, "int"), place) for values in table.reshape(-1, 3).T)
-        next_node = (
-            F.when(feature_no < 0, F.col("node"))
-            .when(F.get("bins", feature_no).between(*left_bins), F.expr("2 * node"))
-            .otherwise(F.expr("2 * node + 1"))
-        )
+    def level(self, depth: int) -> list[int]:
+        return [node for node in self.routes if depth_of(node) == depth]
 
-        held_out_folds = constant_array([sapling.held_out_fold for sapling in saplings], "int")
-        routed = (
-            self.cells.select("*", F.posexplode(held_out_folds).alias("tree_no", "held_out_fold"))
-            .where("fold = held_out_fold" if held_out else "fold <> held_out_fold")
-            .withColumn("node", F.lit(ROOT))
-        )
-        for _ in range(levels):
-            routed = routed.withColumn("node", next_node)
-        return routed
-
-    def _histograms(self, routed: DataFrame, level: int) -> dict[tuple[int, int], np.ndarray]:
-        """For each tree and node on this level, the counts by feature, bin and label."""
-        shape = (len(self.thresholds), 1 + max(map(len, self.thresholds.values())))
-        width = 1 << level
-        open_node = F.col("tree_no") * width + F.col("node") - width
-        counted = (
-            routed.select("*", F.posexplode(F.when(F.col("node") >= width, F.col("bins"))).alias("feature_no", "bin"))
-            .groupBy(((open_node * shape[0] + F.col("feature_no")) * shape[1] + F.col("bin")).alias("place"))
-            .agg(*summed("clicks", "non_clicks"))
-            .toArrow()
-        )
-        open_nodes, places = np.divmod(counted["place"].to_numpy(), math.prod(shape))
-        found, found_no = np.unique(open_nodes, return_inverse=True)
-        counts = np.zeros((len(found), math.prod(shape), 2), np.int64)
-        counts[found_no, places] = np.column_stack([counted["clicks"].to_numpy(), counted["non_clicks"].to_numpy()])
-        return {
-            (number // width, width + number % width): histogram.reshape(*shape, 2)
-            for number, histogram in zip(found.tolist(), counts, strict=True)
-        }
-
-    def _split(self, tree: ClickTree, node: int, counts: np.ndarray, click_cost: float, impurity: Impurity) -> None:
+    def split(self, node: int, by_fold: np.ndarray, thresholds: Mapping[str, list[float]], impurity: Impurity) -> None:
         """Give a node its best split, trying every threshold with the nulls on either side, if any split gains."""
 
         def impurity_of(labels: np.ndarray) -> np.ndarray:
-            return impurity(labels[..., 0] * float(click_cost), labels[..., 1].astype(float))
+            return impurity(labels[..., 0] * float(self.sapling.click_cost), labels[..., 1].astype(float))
 
+        is_held_out = np.arange(len(by_fold)) == self.sapling.held_out_fold
+        counts, unseen = by_fold[~is_held_out].sum(axis=0), by_fold[is_held_out].sum(axis=0)
         whole = counts[0].sum(axis=0)
-        tree.tallies[node] = Tally(*whole.tolist())
+        self._tally(node, counts[0], unseen[0])
         up_to_threshold = counts[:, 1:].cumsum(axis=1)
         left = np.stack([up_to_threshold, up_to_threshold + counts[:, :1]])
         right = whole - left
-        is_allowed = np.minimum(left.sum(axis=-1), right.sum(axis=-1)) >= MIN_LEAF_ROWS
+        # The first split may cut off any number of rows, so that no single split beats the tree.
+        is_allowed = np.minimum(left.sum(axis=-1), right.sum(axis=-1)) >= (1 if node == ROOT else MIN_LEAF_ROWS)
         gains = np.where(is_allowed, impurity_of(whole) - impurity_of(left) - impurity_of(right), 0.0)
         if gains.max() <= 1e-12 * whole.sum():
             return
 
-        best = nulls_left, feature_no, place = np.unravel_index(gains.argmax(), gains.shape)
+        best = nulls_left, feature_no, place = tuple(map(int, np.unravel_index(gains.argmax(), gains.shape)))
         if not counts[feature_no, 0].any():
             nulls_left = left[best].sum() > right[best].sum()
-        feature = list(self.thresholds)[feature_no]
-        tree.splits[node] = Split(feature, self.thresholds[feature][place], bool(nulls_left))
-        tree.tallies[2 * node], tree.tallies[2 * node + 1] = Tally(*left[best].tolist()), Tally(*right[best].tolist())
-
-
-@contextmanager
-def tree_grower(rows: DataFrame, label: str, features: Sequence[str], fold: Column) -> Iterator[TreeGrower]:
-    """Bin and merge the rows of each ``fold``, and keep them on the executors for as long as trees are grown."""
-    bins = learn_bins(rows, label, Features(tuple(features)))
-    with cached(bins.add_to(rows).groupBy(fold.alias("fold"), *bins.columns).agg(*label_counts(label))) as cells:
-        packed = cells.select("fold", F.array(*bins.columns).alias("bins"), "clicks", "non_clicks")
-        yield TreeGrower(packed, bins.thresholds)
+        feature, first_bin, bins = list(thresholds)[feature_no], int(not nulls_left), np.arange(counts.shape[1])
+        self.tree.splits[node] = Split(feature, thresholds[feature][place], bool(nulls_left))
+        for child, is_left in ((2 * node, True), (2 * node + 1, False)):
+            own_bins = ((bins >= first_bin) & (bins <= place + 1)) == is_left
+            self._tally(child, counts[feature_no, own_bins], unseen[feature_no, own_bins])
+            self.routes[child] = (*self.routes[node], _Step(feature_no, first_bin, place + 1, is_left))
+
+    def _tally(self, node: int, learned: np.ndarray, unseen: np.ndarray) -> None:
+        self.tree.tallies[node], self.held_out[node] = (Tally(*bins.sum(axis=0).tolist()) for bins in (learned, unseen))
+
+
+def grow_trees(
+    rows: DataFrame,
+    label: str,
+    features: Sequence[str],
+    saplings: Sequence[Sapling],
+    depth: int,
+    impurity: Impurity,
+    fold: Column | int = 0,
+    folds: int = 1,
+) -> list[GrownTree]:
+    """Grow one tree per sapling, with one pass per level for all of them. ``fold`` numbers a row's fold from 0."""
+    if not 1 <= depth <= MAX_DEPTH:
+        raise ValueError(f"Depth must lie between 1 and {MAX_DEPTH}, got {depth}")
+    bins, trees = learn_bins(rows, label, Features(tuple(features))), [GrownTree(sapling) for sapling in saplings]
+    bin_counts = [1 + len(ends) for ends in bins.thresholds.values()]
+    shape = (folds, len(features), max(bin_counts))
+    labels = [(F.col(label) == value).cast("int").alias(name) for name, value in (("clicks", 1), ("non_clicks", 0))]
+    binned = bins.add_to(rows).select(F.lit(fold).alias("fold"), *bins.columns, *labels)
+    if math.prod(bin_counts) <= MAX_MERGED_CELLS:
+        binned = binned.groupBy("fold", *bins.columns).agg(*summed("clicks", "non_clicks"))
+
+    with cached(binned) as stored:
+        cells = stored.select("fold", F.array(*bins.columns).alias("bins"), "clicks", "non_clicks")
+        counts = _count_labels(cells, trees, {(): (0, ROOT)}, 0, shape)
+        for level in range(depth):
+            if level:
+                counts = _count_children(cells, trees, counts, level, shape)
+            for grown in trees:
+                for node in grown.level(level):
+                    grown.split(node, counts[grown.routes[node]], bins.thresholds, impurity)
+    return trees
+
+
+def _count_children(
+    cells: DataFrame, trees: Sequence[GrownTree], parents: Mapping[_Route, np.ndarray], level: int, shape: tuple
+) -> dict[_Route, np.ndarray]:
+    """The counts of all nodes on a level, from those of one child per distinct split."""
+    smaller, sibling_of = {}, {}
+    for tree_no, grown in enumerate(trees):
+        for node in sorted(grown.level(level), key=lambda node: grown.tree.tallies[node].row_count):
+            if (route := grown.routes[node]) not in sibling_of:
+                smaller[route], sibling_of[grown.routes[node ^ 1]] = (tree_no, node), route
+    counts = _count_labels(cells, trees, smaller, level, shape) if smaller else {}
+    return counts | {route: parents[route[:-1]] - counts[sibling] for route, sibling in sibling_of.items()}
+
+
+def _count_labels(
+    cells: DataFrame, trees: Sequence[GrownTree], nodes: Mapping[_Route, tuple[int, int]], level: int, shape: tuple
+) -> dict[_Route, np.ndarray]:
+    """Count by fold, feature, bin and label at nodes of one level, each given by the numbers of a tree and its node.
+
+    The splits are looked up in constant arrays, so that the generated code does not grow with the trees.
+    """
+    steps, slots = np.full((len(trees), 2 << level, 3), -1), np.full((len(trees), 2 << level), -1)
+    for slot, (route, (tree_no, node)) in enumerate(nodes.items()):
+        slots[tree_no, node] = slot
+        for height, step in enumerate(reversed(route), start=1):
+            steps[tree_no, node >> height] = step[:3]
+    place = F.expr(f"tree_no * {2 << level} + node")
+    feature_no, *left_bins = (F.get(constant_array(values, "int"), place) for values in steps.reshape(-1, 3).T)
+    # A cell that leaves the routes to the wanted nodes finds no feature, and its node becomes null.
+    next_node = F.expr("2 * node + 1") - F.get("bins", feature_no).between(*left_bins).cast("int")
+
+    needed_trees = constant_array(sorted({tree_no for tree_no, _ in nodes.values()}), "int")
+    routed = cells.select("*", F.explode(needed_trees).alias("tree_no"), F.lit(ROOT).alias("node"))
+    for _ in range(level):
+        routed = routed.withColumn("node", next_node)
+    counted = (
+        routed.withColumn("slot", F.get(constant_array(slots.ravel(), "int"), place))
+        .selectExpr("*", "posexplode(if(slot >= 0, bins, NULL)) AS (feature_no, bin)")
+        .groupBy(F.expr(f"((slot * {shape[0]} + fold) * {shape[1]} + feature_no) * {shape[2]} + bin AS place"))
+        .agg(*summed("clicks", "non_clicks"))
+        .toArrow()
+    )
+    counts = np.zeros((len(nodes) * math.prod(shape), 2), np.int64)
+    counts[counted["place"].to_numpy()] = np.column_stack([counted["clicks"], counted["non_clicks"]])
+    return dict(zip(nodes, counts.reshape(-1, *shape, 2), strict=True))

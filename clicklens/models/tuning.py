@@ -1,14 +1,14 @@
 """Choosing a cost-sensitive tree's settings by cross-validation, in as many passes as it takes to grow one tree."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from clicklens.models.splits import depth_of
-from clicklens.models.tree import ClickTree, Sapling, Tally, gini, tree_grower
+from clicklens.models.splits import depth_of, leaves_of
+from clicklens.models.tree import ClickTree, GrownTree, Sapling, Tally, gini, grow_trees
 from clicklens.operators.sampling import DEFAULT_SEED, fold_number
 
 # For each leaf that held-out rows reach: the labels that it learned from, and those rows' labels.
@@ -47,34 +47,36 @@ def tune_cost_sensitive_tree(
     """Choose the cost of a missed click and the depth by a held-out measure, then refit on all rows.
 
     With rare clicks, AUC tells settings apart better than accuracy. Ties go to the shallower tree, then to the lower
-    cost. A shallow tree is the top of a deeper one, so only the deepest is grown for each cost and fold. All
-    folds share the bin edges of the whole input.
+    cost. A shallow tree is the top of a deeper one, so only the deepest is grown for each cost and fold, and each
+    cost's refit grows along with them. All folds share the bin edges of the whole input.
     """
     if choose_by not in ("accuracy", "auc"):
         raise ValueError(f"Settings are chosen by accuracy or auc, not by {choose_by}")
-    with tree_grower(rows, label, features, fold_number(key, folds, seed)) as grower:
-        saplings = [Sapling(cost, fold) for cost in click_costs for fold in range(folds)]
-        trees = grower.grow(saplings, max(depths), gini)
-        held_out = grower.held_out_tallies(saplings, trees, max(depths))
-
-        def trial(click_cost: float, depth: int) -> Trial:
-            outcomes = [
-                _outcome(tree, tallies, depth)
-                for sapling, tree, tallies in zip(saplings, trees, held_out, strict=True)
-                if sapling.click_cost == click_cost and tallies
-            ]
-            accuracy = _mean(_accuracy(outcome, click_cost) for outcome in outcomes)
-            return Trial(click_cost, depth, accuracy, _mean(map(_auc, outcomes)))
-
-        trials = [trial(cost, depth) for cost in click_costs for depth in depths]
-        chosen = min(trials, key=lambda trial: (-(getattr(trial, choose_by) or 0), trial.depth, trial.click_cost))
-        (tree,) = grower.grow([Sapling(chosen.click_cost)], chosen.depth, gini)
-    return Tuning(trials, chosen, tree)
-
-
-def _outcome(tree: ClickTree, held_out: Mapping[int, Tally], depth: int) -> Outcome:
+    saplings = [Sapling(cost, fold) for cost in click_costs for fold in (*range(folds), None)]
+    trees = grow_trees(rows, label, features, saplings, max(depths), gini, fold_number(key, folds, seed), folds)
+    grown = dict(zip(saplings, trees, strict=True))
+
+    def trial(click_cost: float, depth: int) -> Trial:
+        outcomes = [outcome for fold in range(folds) if (outcome := _outcome(grown[click_cost, fold], depth))]
+        accuracy = _mean(_accuracy(outcome, click_cost) for outcome in outcomes)
+        return Trial(click_cost, depth, accuracy, _mean(map(_auc, outcomes)))
+
+    trials = [trial(cost, depth) for cost in click_costs for depth in depths]
+    chosen = min(trials, key=lambda trial: (-(getattr(trial, choose_by) or 0), trial.depth, trial.click_cost))
+    return Tuning(trials, chosen, _top(grown[Sapling(chosen.click_cost)].tree, chosen.depth))
+
+
+def _top(tree: ClickTree, depth: int) -> ClickTree:
+    return ClickTree(
+        {node: split for node, split in tree.splits.items() if depth_of(node) < depth},
+        {node: tally for node, tally in tree.tallies.items() if depth_of(node) <= depth},
+    )
+
+
+def _outcome(grown: GrownTree, depth: int) -> Outcome:
     """How the top ``depth`` levels of a tree fare on the held-out rows of its leaves."""
-    return [(tree.tallies[leaf >> max(0, depth_of(leaf) - depth)], tally) for leaf, tally in held_out.items()]
+    leaves = leaves_of(_top(grown.tree, depth).splits)
+    return [(grown.tree.tallies[leaf], grown.held_out[leaf]) for leaf in leaves if grown.held_out[leaf].row_count]
 
 
 def _accuracy(outcome: Outcome, click_cost: float) -> float:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.models.forest import fit_forest
+from clicklens.models.forest import DEFAULT_DEPTH, fit_forest
 from clicklens.models.logistic import fit_logistic, fit_logistic_per_group
 from clicklens.models.splits import ROOT
 from clicklens.models.tree import fit_tree
@@ -31,7 +31,7 @@ from clicklens.plans.features import (
 )
 from clicklens.plans.inputs import categorised_searches
 from clicklens.sources.tables import Tables
-from clicklens.storage import materialize, output_folder, small_frame, store
+from clicklens.storage import freeing_scratch, materialize, output_folder, small_frame, store
 
 ACTIVITY_TREE_DEPTH = 5
 
@@ -94,6 +94,7 @@ def classify_with_tree(
     return classified
 
 
+@freeing_scratch()
 def tune_cost_tree(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -118,23 +119,32 @@ def tree_leaf_summary(spark: SparkSession, data_dir: str, depth: int = 4) -> Dat
     return tree.leaf_summary(spark)
 
 
+@freeing_scratch()
 def activity_tree_rules(spark: SparkSession, data_dir: str, depth: int = ACTIVITY_TREE_DEPTH) -> DataFrame:
     """Describe the tree of :func:`classify_with_tree` as SQL rules, which also say where missing values go."""
     rows = materialize(_tree_rows(Tables(spark, data_dir)))
     return fit_tree(rows, LABEL, TREE_FEATURES, depth=depth).leaf_summary(spark, with_nulls=True)
 
 
-def forest_importance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+@freeing_scratch()
+def forest_importance(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, *, depth: int | None = DEFAULT_DEPTH
+) -> DataFrame:
     """Rank the extended forest's features by their share of the squared error that its splits remove."""
     rows = extended_rows(Tables(spark, data_dir))
-    return fit_forest(rows, KEY, LABEL, EXTENDED_FOREST_FEATURES, seed=seed).importance()
+    return fit_forest(rows, KEY, LABEL, EXTENDED_FOREST_FEATURES, depth=depth, seed=seed).importance()
 
 
 def forest_leaf_summary(
-    spark: SparkSession, data_dir: str, *, extended: bool = False, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    extended: bool = False,
+    depth: int | None = DEFAULT_DEPTH,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Describe every tree of the baseline or the extended forest by its leaves: rule, prediction, rows, click rate."""
     tables = Tables(spark, data_dir)
     rows = extended_rows(tables) if extended else baseline_rows(tables)
     features = EXTENDED_FOREST_FEATURES if extended else BASELINE_FEATURES
-    return fit_forest(rows, KEY, LABEL, features, seed=seed).leaf_summary(rows, LABEL)
+    return fit_forest(rows, KEY, LABEL, features, depth=depth, seed=seed).leaf_summary(rows, LABEL)

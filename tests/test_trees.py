@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from clicklens.models.binning import MAX_LEVELS, QUANTILES, learn_bins
+from clicklens.models.binning import QUANTILES, learn_bins
 from clicklens.models.forest import Forest, fit_forest
 from clicklens.models.splits import ROOT, Split, leaf_rule, leaves_of
 from clicklens.models.tree import MAX_DEPTH, ClickTree, fit_tree, gini
@@ -58,13 +58,13 @@ def test_rules_merge_ranges_and_say_where_nulls_go():
     assert leaf_rule({}, ROOT) == "TRUE"
 
 
-def test_bins_include_their_threshold_and_pool_what_is_missing_or_rare(spark):
+def test_bins_include_their_threshold_and_every_level_has_its_own(spark):
     rows = spark.range(3_000).selectExpr("id % 3 * 10 AS x", "if(id < 2000, 5000 + id % 2, id) AS code", "0 AS label")
     bins = learn_bins(rows, "label", Features(("x",), ("code",)))
-    assert bins.thresholds == {"x": [0, 10, 20, math.inf]} and len(bins.levels["code"]) == MAX_LEVELS
+    assert bins.thresholds == {"x": [0, 10, 20, math.inf]} and len(bins.levels["code"]) == 1_002
     probes = [(None, None), (math.nan, 2_999), (-1e300, 2_000), (10.0, 5_000), (10.5, 5_001), (1e300, -7)]
     binned = bins.add_to(small_frame(spark, probes, "x double, code int")).select(*bins.columns)
-    assert binned.collect() == [(0, 0), (0, 0), (1, 1), (2, MAX_LEVELS - 1), (3, MAX_LEVELS), (4, 0)]
+    assert rows_of(binned) == [(0, 0), (0, 1_000), (1, 1), (2, 1_001), (3, 1_002), (4, 0)]
 
 
 @pytest.mark.parametrize("value", ["id", "id - 3000", "1e15 + id", "-1e15 - id", "exp(id / 100)", "id * 1e-300"])
@@ -82,6 +82,18 @@ def test_the_first_split_has_the_best_information_gain(spark):
     assert loss == pytest.approx(brute_force.best_single_split_log_loss(rows["label"], rows["x"]))
 
 
+@pytest.mark.parametrize(("spread", "cut"), [(1, 0.925), (1e-6, 0.925), (1, 0.0004)])
+def test_the_best_cut_is_found_among_many_close_values(spark, spread, cut):
+    random = np.random.default_rng(2)
+    place = random.random(30_000)
+    chance = np.where(place > cut, 0.9, 0.005) if cut > 0.5 else place > cut
+    rows = pd.DataFrame({"x": 0.5 + place * spread, "label": (random.random(len(place)) < chance).astype(int)})
+    rows.loc[0] = (0.0, 0)
+    scores = from_frame(spark, rows).select(fit_tree(from_frame(spark, rows), "label", ["x"], depth=1).click_share())
+    loss = brute_force.log_loss(rows["label"], to_frame(scores).iloc[:, 0])
+    assert loss == pytest.approx(brute_force.best_single_split_log_loss(rows["label"], rows["x"]))
+
+
 def test_a_deep_tree_uses_missing_values_ignores_layout_and_survives_saving(spark, tmp_path):
     rows = from_frame(spark, simulated())
     tree = fit_tree(rows, "label", ["x", "y"], depth=MAX_DEPTH)
@@ -106,6 +118,8 @@ def test_shared_passes_give_the_accuracy_of_trees_grown_one_by_one(spark):
     assert pytest.approx((3, 2, *np.mean(measures, axis=0))) in tuning.trials
     assert tuning.chosen.accuracy == max(trial.accuracy for trial in tuning.trials)
     assert sum(tuning.tree.tallies[ROOT]) == rows.count()
+    click_cost, depth, *_ = tuning.chosen
+    assert tuning.tree == fit_tree(rows, "label", ["x", "y"], depth=depth, impurity=gini, click_cost=click_cost)
 
 
 def test_leaf_rules_of_the_baseline_tree(spark, labelled_site):
@@ -156,6 +170,32 @@ def test_forest_treats_levels_as_unordered_and_survives_saving(spark, tmp_path):
     assert_same_rows(Forest.load(spark, str(tmp_path)).score(probes), forest.score(probes), tolerance=0)
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_forest_is_calibrated_when_nearly_all_rows_are_alike(spark, seed):
+    random = np.random.default_rng(0)
+    rate = np.where(random.random(20_000) < 0.97, 0.00001, random.uniform(0.3, 0.7, 20_000))
+    labels = (random.random(20_000) < np.maximum(rate, 0.002)).astype(int)
+    rows = pd.DataFrame({"key": range(20_000), "rate": rate, "slot": random.choice([1, 7], 20_000), "label": labels})
+    frame = from_frame(spark, rows)
+    scored = fit_forest(frame, "key", "label", Features(("rate",), ("slot",)), seed=seed).score(frame)
+    assert scored.agg(F.avg("score")).first()[0] == pytest.approx(labels.mean(), rel=0.03)
+
+
+def test_forest_tells_rare_levels_apart_however_rows_are_divided(spark):
+    code = "if(id < 12000, id % 600, id % 300)"
+    label = f"int(pmod(hash(id), 100) < if({code} >= 450, 36, 6))"
+    rows = spark.range(18_000).selectExpr("id AS key", f"{code} AS code", f"{label} AS label")
+    forest, other = (fit_forest(part, "key", "label", Features((), ("code",))) for part in (rows, rows.repartition(3)))
+    scores = dict(forest.score(rows).where("code >= 300").groupBy(F.col("code") >= 450).avg("score").collect())
+    assert scores == pytest.approx({True: 0.36, False: 0.06}, abs=0.03)
+    assert_same_rows(forest.score(rows), other.score(rows))
+
+
+def test_forest_without_a_depth_limit_grows_until_its_leaves_are_small(spark):
+    rows = from_frame(spark, simulated(600))
+    assert 8 < fit_forest(rows, "key", "label", Features(("x", "y")), depth=None).depth() < 30
+
+
 def test_forest_on_factors_alone_with_as_many_levels_as_rows(spark):
     rows = small_frame(spark, [(1, 10, 0), (2, 20, 1), (3, 30, 0)], "key int, code int, label int")
     scored = fit_forest(rows, "key", "label", Features((), ("code",))).score(rows)
