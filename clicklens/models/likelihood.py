@@ -1,99 +1,123 @@
 """The Spark side of logistic regression: the sums that one Newton step needs.
 
-They are taken per block, the rows of one model that agree in all factors. Within a block every indicator column is
-constant, so only the intercept and the numeric features need sums, and indicator columns are never built.
+They are first taken per block, the rows of one model that agree in all factors. Within a block every indicator column
+is constant, so only the intercept and the numeric features need sums, and indicator columns are never built. The blocks
+then add up to the entries of the gradient and of the information matrix, and only those leave the executors.
 
 The input is ``cells``: ``clicks`` and ``non_clicks`` per ``_group``, which names the model, and distinct features.
 """
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.operators.encoding import Features
+from clicklens.operators.encoding import Features, factor_values
 from clicklens.storage import small_frame
 
-# Bounds what a pass broadcasts and returns. The number of blocks does not grow with the number of rows.
-MAX_BLOCKS = 250_000
+# In place of a term's number: as a row it marks the gradient, and as both row and column the loss.
+NO_TERM = -1
 
 
-class Block(NamedTuple):
-    """A block's key and labels, and for each numeric feature its range and the rows in which it is not 0."""
+class Group(NamedTuple):
+    """One model's labels, each numeric feature's range and non-zero rows, and each factor's rows by level."""
 
-    group: int | None
-    levels: list[int]
+    name: int | None
     row_count: int
     clicks: int
     lows: list[float]
     highs: list[float]
     nonzero_rows: list[int]
+    level_rows: dict[str, dict[int, int]]
+
 
+class Trial(NamedTuple):
+    """The log-odds are ``intercept``, plus each slope * (feature - shift) / scale, plus each factor's effect.
 
-class BlockModel(NamedTuple):
-    """Within a block, the log-odds are ``offset`` plus the sum of slope * (feature - shift) / scale."""
+    ``effects`` has for each factor the level, term number and effect of all levels but the smallest.
+    """
 
     group: int | None
-    levels: list[int]
-    offset: float
+    intercept: float
     slopes: list[float]
     shifts: list[float]
     scales: list[float]
+    effects: list[list[tuple[int, int, float]]]
+
+
+class Sums(NamedTuple):
+    """One model's negative log-likelihood, its descent direction, and its information for each pair of terms."""
 
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
 
-def find_blocks(cells: DataFrame, features: Features) -> list[Block]:
-    """Describe the blocks that occur."""
+
+def describe_groups(cells: DataFrame, features: Features) -> list[Group]:
+    """Describe the groups that occur, with their levels in ascending order."""
     row_count = F.col("clicks") + F.col("non_clicks")
 
     def nonzero_rows(name: str) -> Column:
         return F.sum(F.when(F.col(name) != 0, row_count).otherwise(0))
 
-    described = cells.groupBy("_group", F.array(*features.factors).cast("array<bigint>")).agg(
+    described = cells.groupBy("_group").agg(
         F.sum(row_count),
         F.sum("clicks"),
         *(F.array(*map(aggregate, features.numeric)) for aggregate in (F.min, F.max, nonzero_rows)),
     )
-    blocks = described.limit(MAX_BLOCKS + 1).collect()
-    if len(blocks) > MAX_BLOCKS:
-        raise ValueError(f"Groups and factor levels form more than {MAX_BLOCKS} combinations")
-    return [Block(*block) for block in blocks]
-
-
-def sum_blocks(cells: DataFrame, features: Features, models: Sequence[BlockModel]) -> np.ndarray:
-    """Make one pass over the cells and return a row of sums for each of the given blocks.
-
-    A row holds the negative log-likelihood, its descent direction along the intercept and each scaled feature, and the
-    upper triangle of their information matrix.
-    """
-    parameters = small_frame(
-        cells.sparkSession,
-        [(number, *model) for number, model in enumerate(models)],
-        "_block int, _block_group bigint, _levels array<bigint>, _offset double,"
+    groups = {row[0]: Group(*row, {name: {} for name in features.factors}) for row in described.collect()}
+    if features.factors:
+        values = factor_values(cells, features.factors, keep=["_group", "clicks", "non_clicks"])
+        levels = values.groupBy("level_value", "feature", "_group").agg(F.sum(row_count)).collect()
+        for level, factor, name, rows in sorted(levels, key=lambda row: row.level_value):
+            groups[name].level_rows[factor][level] = rows
+    return list(groups.values())
+
+
+def sum_terms(cells: DataFrame, features: Features, trials: Sequence[Trial]) -> list[Sums]:
+    """Make one pass over the cells and return the sums of each trial."""
+    spark = cells.sparkSession
+    models = small_frame(
+        spark,
+        [(number, *trial[:-1]) for number, trial in enumerate(trials)],
+        "_model int, _model_group bigint, _intercept double,"
         " _slopes array<double>, _shifts array<double>, _scales array<double>",
     )
-    same_levels = [f"`{name}` = _levels[{i}]" for i, name in enumerate(features.factors)]
-    in_block = F.expr(" AND ".join(["_group <=> _block_group", *same_levels]))
-    scaled = [f"(`{name}` - _shifts[{i}]) / _scales[{i}] AS x{i}" for i, name in enumerate(features.numeric)]
-    log_odds = " + ".join(["_offset", *(f"_slopes[{i}] * x{i}" for i in range(len(scaled)))])
+    rows = cells.join(models, F.expr("_group <=> _model_group"))
+    factor_terms = [f"_term{i}" for i in range(len(features.factors))]
+    for i, name in enumerate(features.factors):
+        effects = [(number, *effect) for number, trial in enumerate(trials) for effect in trial.effects[i]]
+        schema = f"_model int, `{name}` bigint, _term{i} int, _effect{i} double"
+        rows = rows.join(small_frame(spark, effects, schema), ["_model", name], "left")
+    scaled = [f"(`{name}` - _shifts[{i}]) / _scales[{i}] AS _x{i}" for i, name in enumerate(features.numeric)]
+    parts = [f"_slopes[{i}] * _x{i}" for i in range(len(scaled))]
+    parts += [f"coalesce(_effect{i}, 0)" for i in range(len(factor_terms))]
 
     # All is derived from the odds of the less likely label, which lie in [0, 1] and so neither overflow nor cancel.
-    loss = "(clicks + non_clicks) * log1p(odds) + abs(log_odds) * if(log_odds > 0, non_clicks, clicks)"
-    residual = "if(log_odds > 0, clicks * odds - non_clicks, clicks - non_clicks * odds) / (1 + odds)"
-    weight = "(clicks + non_clicks) * odds / ((1 + odds) * (1 + odds))"
-    columns = ["1", *(f"x{i}" for i in range(len(scaled)))]
-    sums = [
-        f"sum({loss})",
-        *(f"sum(residual * {x})" for x in columns),
-        *(f"sum(weight * {x} * {y})" for place, x in enumerate(columns) for y in columns[place:]),
+    loss = "(clicks + non_clicks) * log1p(_odds) + abs(_log_odds) * if(_log_odds > 0, non_clicks, clicks)"
+    residual = "if(_log_odds > 0, clicks * _odds - non_clicks, clicks - non_clicks * _odds) / (1 + _odds)"
+    weight = "(clicks + non_clicks) * _odds / ((1 + _odds) * (1 + _odds))"
+    terms = [(0, "1"), *((i + 1, f"_x{i}") for i in range(len(scaled))), *((term, "1") for term in factor_terms)]
+    entries = [
+        f"{NO_TERM}, {NO_TERM}, sum({loss})",
+        *(f"{NO_TERM}, {term}, sum(_residual * {x})" for term, x in terms),
+        *(
+            f"{row}, {column}, sum(_weight * {min(x, y)} * {max(x, y)})"
+            for (row, x), (column, y) in combinations_with_replacement(terms, 2)
+        ),
     ]
     totals = (
-        cells.join(F.broadcast(parameters), in_block)
-        .selectExpr("_block", "_offset", "_slopes", "clicks", "non_clicks", *scaled)
-        .selectExpr("*", f"{log_odds} AS log_odds", "exp(-abs(log_odds)) AS odds")
-        .selectExpr("*", f"{residual} AS residual", f"{weight} AS weight")
-        .groupBy("_block")
-        .agg(F.expr(f"array({', '.join(sums)}) AS sums"))
+        rows.selectExpr("*", *scaled)
+        .selectExpr("*", f"{' + '.join(['_intercept', *parts])} AS _log_odds", "exp(-abs(_log_odds)) AS _odds")
+        .selectExpr("*", f"{residual} AS _residual", f"{weight} AS _weight")
+        .groupBy("_model", *factor_terms)
+        .agg(F.expr(f"stack({len(entries)}, {', '.join(entries)}) AS (rows, columns, values)"))
     )
-    return np.stack(totals.toArrow().sort_by("_block")["sums"].to_numpy())
+    if factor_terms:
+        totals = totals.groupBy("_model", "rows", "columns").agg(F.sum("values").alias("values"))
+    table = totals.toArrow().drop_null().sort_by("_model")
+    starts = np.searchsorted(table["_model"].to_numpy(), np.arange(1, len(trials)))
+    return list(map(Sums, *(np.split(table[name].to_numpy(), starts) for name in Sums._fields)))

@@ -8,8 +8,7 @@ MLlib fits one model at a time, and does not tell when no finite fit exists, as
 
 import logging
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.numbers import constant_array, finite_or_null, is_finite
-from clicklens.models.likelihood import Block, BlockModel, find_blocks, sum_blocks
+from clicklens.models.likelihood import NO_TERM, Group, Sums, Trial, describe_groups, sum_terms
 from clicklens.models.newton import Evaluation, NewtonSearch
 from clicklens.models.saving import load_parameters, save_parameters
 from clicklens.operators.encoding import Features, level_number
@@ -27,8 +26,6 @@ logger = logging.getLogger(__name__)
 
 INTERCEPT = "(Intercept)"
 MAX_PASSES = 100
-# The information matrix is inverted whole, so models are as limited in width as MLlib's generalized linear ones.
-MAX_TERMS = 4_096
 
 
 @dataclass(frozen=True)
@@ -137,9 +134,18 @@ def fit_logistic(rows: DataFrame, label: str, features: Features) -> LogisticFit
 
 
 def fit_logistic_per_group(
-    rows: DataFrame, label: str, features: Features, group: Column, copies: Column | int = 1
+    rows: DataFrame,
+    label: str,
+    features: Features,
+    group: Column,
+    copies: Column | int = 1,
+    models_of: Callable[[Column], Column] | None = None,
 ) -> dict[int | None, LogisticFit]:
-    """Fit a separate model for each value, null included, of an integer ``group``. A row counts ``copies`` times."""
+    """Fit a separate model for each value, null included, of an integer ``group``. A row counts ``copies`` times.
+
+    Models can also overlap: ``models_of`` maps a group to the array of the models that learn from it. Its rows are
+    still stored only once. Fails if a fit does not converge.
+    """
     usable = rows.where(F.col(label).isin(0, 1))
     for name in features.names:
         usable = usable.where(is_finite(F.col(name)))
@@ -147,108 +153,98 @@ def fit_logistic_per_group(
         F.sum(F.col(label) * copies).alias("clicks"), F.sum((1 - F.col(label)) * copies).alias("non_clicks")
     )
     with cached(merged) as cells:
-        blocks_by_group = defaultdict(list)
-        for block in find_blocks(cells, features):
-            blocks_by_group[block.group].append(block)
-        problems = {member: _Problem(features, blocks) for member, blocks in blocks_by_group.items()}
-        _solve(cells, features, list(problems.values()))
-    return {member: problem.fit() for member, problem in problems.items()}
+        if models_of:
+            cells = cells.withColumn("_group", F.explode(models_of(F.col("_group")).cast("array<bigint>")))
+        problems = [_Problem(features, described) for described in describe_groups(cells, features)]
+        _solve(cells, features, problems)
+    return {problem.group.name: problem.fit() for problem in problems}
 
 
 def _solve(cells: DataFrame, features: Features, problems: Sequence["_Problem"]) -> None:
-    for pass_no in range(1, MAX_PASSES + 1):
-        problems = [problem for problem in problems if not problem.search.is_done]
-        if not problems:
-            return
-        logger.info("Logistic pass %d for %d models", pass_no, len(problems))
-        sums = sum_blocks(cells, features, [model for problem in problems for model in problem.trial_models()])
-        ends = np.cumsum([len(problem.blocks) for problem in problems])
-        for problem, block_sums in zip(problems, np.split(sums, ends[:-1]), strict=True):
-            problem.search.advance(problem.evaluation(block_sums))
-    logger.warning("Logistic regression stopped after %d passes", MAX_PASSES)
+    passes = 0
+    while problems := [problem for problem in problems if not problem.search.is_done]:
+        if (passes := passes + 1) > MAX_PASSES:
+            raise RuntimeError(f"Logistic regression did not converge in {MAX_PASSES} passes")
+        logger.info("Logistic pass %d for %d models", passes, len(problems))
+        all_sums = sum_terms(cells, features, [problem.trial() for problem in problems])
+        for problem, sums in zip(problems, all_sums, strict=True):
+            problem.search.advance(problem.evaluation(sums))
 
 
 class _Problem:
-    """One group's model, which translates between its terms and its blocks.
+    """One group's model, which translates between its features and the terms of the search.
 
-    The terms are the intercept and the numeric features, called dense, and then the indicators. The search works on
-    numeric features that are shifted towards 0 and scaled into [-1, 1], so that the sums keep their precision and one
-    step tolerance suits all terms.
+    The terms are the intercept, the numeric features and then the indicators, those of the widest factor last. The
+    search works on numeric features that are shifted towards 0 and scaled into [-1, 1], so that the sums keep their
+    precision and one step tolerance suits all terms.
     """
 
-    def __init__(self, features: Features, blocks: Sequence[Block]):
-        self.features, self.blocks = features, blocks
-        self.row_count, self.clicks = sum(block.row_count for block in blocks), sum(block.clicks for block in blocks)
-        low = np.array([block.lows for block in blocks], float).min(axis=0)
-        high = np.array([block.highs for block in blocks], float).max(axis=0)
+    def __init__(self, features: Features, group: Group):
+        self.features, self.group = features, group
+        low, high = np.array(group.lows, float), np.array(group.highs, float)
         self.shift = np.clip(0.0, low, high)
         self.scale = np.where(high > low, np.maximum(high - self.shift, self.shift - low), 1.0)
 
-        # For each block, the terms that are not 0 in it. A factor's smallest level has no term, which is marked by -1.
-        self.dense_count = self.term_count = 1 + len(features.numeric)
-        terms = [np.full(len(blocks), term) for term in range(self.dense_count)]
-        self.levels = {}
-        for factor_no, name in enumerate(features.factors):
-            levels, places = np.unique([block.levels[factor_no] for block in blocks], return_inverse=True)
-            terms.append(np.where(places > 0, self.term_count + places - 1, -1))
-            self.levels[name] = levels.tolist()
-            self.term_count += len(levels) - 1
-        if self.term_count > MAX_TERMS:
-            raise ValueError(f"The model would have {self.term_count} terms; pool rare levels to get to {MAX_TERMS}")
-        self.block_terms = np.column_stack(terms)
-        # The dense term whose sums each of those takes: within its blocks, an indicator equals the intercept's column.
-        self.summed_as = np.array([*range(self.dense_count), *[0] * len(features.factors)])
+        self.numeric, self.indicators = slice(1, 1 + len(features.numeric)), {}
+        self.term_count = self.dense_count = self.numeric.stop
+        for name in sorted(features.factors, key=lambda name: len(group.level_rows[name])):
+            self.dense_count, self.term_count = self.term_count, self.term_count + len(group.level_rows[name]) - 1
+            self.indicators[name] = range(self.dense_count, self.term_count)
 
         start, is_indicator = np.zeros(self.term_count), np.ones(self.term_count, bool)
-        start[0] = math.log((self.clicks + 0.5) / (self.row_count - self.clicks + 0.5))
-        is_indicator[1 : self.dense_count] = False
+        start[0] = math.log((group.clicks + 0.5) / (group.row_count - group.clicks + 0.5))
+        is_indicator[self.numeric] = False
         self.search = NewtonSearch(start, is_indicator)
 
-    def trial_models(self) -> list[BlockModel]:
-        """What the search's trial coefficients come to in each block."""
-        trial = self.search.trial
-        offsets = trial[0] + np.append(trial, 0.0)[self.block_terms[:, self.dense_count :]].sum(axis=1)
-        slopes, shifts, scales = trial[1 : self.dense_count].tolist(), self.shift.tolist(), self.scale.tolist()
-        return [
-            BlockModel(block.group, block.levels, offset, slopes, shifts, scales)
-            for block, offset in zip(self.blocks, offsets.tolist(), strict=True)
+    def trial(self) -> Trial:
+        """The coefficients that the search wants to try next."""
+        trial = self.search.trial.tolist()
+        effects = [
+            [(level, term, trial[term]) for level, term in zip(list(levels)[1:], self.indicators[name], strict=True)]
+            for name, levels in self.group.level_rows.items()
         ]
-
-    def evaluation(self, block_sums: np.ndarray) -> Evaluation:
-        """Add each block's sums to the terms that are not 0 in it."""
-        losses, gradients, triangles = np.split(block_sums, [1, 1 + self.dense_count], axis=1)
-        dense = np.zeros((len(self.blocks), self.dense_count, self.dense_count))
-        rows, columns = np.triu_indices(self.dense_count)
-        dense[:, rows, columns] = dense[:, columns, rows] = triangles
-        information = np.zeros((self.term_count + 1, self.term_count + 1))
-        term_pairs = (self.block_terms[:, :, None], self.block_terms[:, None, :])
-        np.add.at(information, term_pairs, dense[:, self.summed_as[:, None], self.summed_as])
-        return Evaluation(float(losses.sum()), self._per_term(gradients), information[:-1, :-1])
+        return Trial(self.group.name, trial[0], trial[self.numeric], self.shift.tolist(), self.scale.tolist(), effects)
+
+    def evaluation(self, sums: Sums) -> Evaluation:
+        """Lay out the sums as the search needs them."""
+        (rows, columns), values = np.sort([sums.rows, sums.columns], axis=0), sums.values
+        # NO_TERM indexes one more row and column at the end.
+        matrix, diagonal = np.zeros((self.dense_count + 1, self.term_count + 1)), np.zeros(self.term_count)
+        is_dense = rows < self.dense_count
+        matrix[rows[is_dense], columns[is_dense]], diagonal[rows[~is_dense]] = values[is_dense], values[~is_dense]
+        information = matrix[:NO_TERM, :NO_TERM]
+        information[:, : self.dense_count] += np.triu(information[:, : self.dense_count], 1).T
+        loss, gradient = float(matrix[NO_TERM, NO_TERM]), matrix[NO_TERM, :NO_TERM]
+        return Evaluation(loss, gradient, information, diagonal[self.dense_count :])
 
     def fit(self) -> LogisticFit:
         """The search's result on the features' own scale."""
-        unscale, numeric = np.eye(self.term_count), np.arange(1, self.dense_count)
-        unscale[numeric, numeric], unscale[0, numeric] = 1 / self.scale, -self.shift / self.scale
-        estimates = iter((unscale @ self.search.coefficients).tolist())
-        variances = np.diag(unscale @ self.search.covariance @ unscale.T)
+        group, covariance = self.group, self.search.covariance
+        estimates = self._unscaled(self.search.coefficients[:, None])[:, 0].tolist()
+        variances = covariance.diagonal + np.square(self._unscaled(covariance.root)).sum(axis=1)
         model = LogisticModel(
-            intercept=next(estimates),
-            slopes={name: next(estimates) for name in self.features.numeric},
-            levels=self.levels,
-            effects={name: [0.0, *(next(estimates) for _ in levels[1:])] for name, levels in self.levels.items()},
+            intercept=estimates[0],
+            slopes=dict(zip(self.features.numeric, estimates[self.numeric], strict=True)),
+            levels={name: list(levels) for name, levels in group.level_rows.items()},
+            effects={name: [0.0, *(estimates[term] for term in self.indicators[name])] for name in group.level_rows},
         )
-        nonzero_rows = np.array([[block.row_count, *block.nonzero_rows] for block in self.blocks])
+        terms, nonzero_rows = list(range(self.numeric.stop)), [group.row_count, *group.nonzero_rows]
+        for name, rows in group.level_rows.items():
+            terms += self.indicators[name]
+            nonzero_rows += list(rows.values())[1:]
         return LogisticFit(
             model,
-            std_errors=[math.sqrt(variance) if variance > 0 else None for variance in variances],
-            nonzero_rows=self._per_term(nonzero_rows).tolist(),
-            row_count=self.row_count,
-            clicks=self.clicks,
+            std_errors=[math.sqrt(variance) if variance > 0 else None for variance in variances[terms]],
+            nonzero_rows=nonzero_rows,
+            row_count=group.row_count,
+            clicks=group.clicks,
             deviance=2 * self.search.evaluation.loss,
             is_unique=self.search.is_unique,
         )
 
-    def _per_term(self, dense_values: np.ndarray) -> np.ndarray:
-        totals = np.zeros(self.term_count + 1, dense_values.dtype)
-        np.add.at(totals, self.block_terms, dense_values[:, self.summed_as])
-        return totals[:-1]
+    def _unscaled(self, vectors: np.ndarray) -> np.ndarray:
+        """Take columns of coefficients back from the shifted and scaled features."""
+        vectors = vectors.copy()
+        vectors[self.numeric] /= self.scale[:, None]
+        vectors[0] -= self.shift @ vectors[self.numeric]
+        return vectors

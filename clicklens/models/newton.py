@@ -19,11 +19,26 @@ INDICATOR_STEP = 5.0
 
 
 class Evaluation(NamedTuple):
-    """The negative log-likelihood at some coefficients, with the likelihood's gradient and the information matrix."""
+    """The negative log-likelihood at some coefficients, with the likelihood's gradient and the information matrix.
+
+    No row has two levels of one factor, so that factor's own block of the matrix is ``diagonal``. The last terms may be
+    such a factor's; ``information`` then has only the rows of the terms before them.
+    """
 
     loss: float
     gradient: np.ndarray
     information: np.ndarray
+    diagonal: np.ndarray = np.empty(0)
+
+
+class Covariance(NamedTuple):
+    """The inverse of an information matrix, as ``diag(diagonal) + root @ root.T``."""
+
+    diagonal: np.ndarray
+    root: np.ndarray
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        return self.diagonal * vector + self.root @ (vector @ self.root)
 
 
 class NewtonSearch:
@@ -39,7 +54,7 @@ class NewtonSearch:
         self.trial = start
         self.coefficients = start
         self.evaluation: Evaluation | None = None
-        self.covariance = np.zeros((len(start), len(start)))
+        self.covariance = Covariance(np.zeros(len(start)), np.zeros((len(start), 0)))
         self.is_done = False
         self.is_unique = False
         self._is_indicator = is_indicator
@@ -58,7 +73,7 @@ class NewtonSearch:
     def _accept(self, result: Evaluation) -> None:
         self.coefficients, self.evaluation = self.trial, result
         self.covariance, has_full_rank = self._invert(result)
-        earlier_step, self._step = self._step, self.covariance @ result.gradient
+        earlier_step, self._step = self._step, self.covariance.times(result.gradient)
 
         if result.loss < NEGLIGIBLE_LOSS:
             self.is_done = True
@@ -85,13 +100,19 @@ class NewtonSearch:
         self._length = min(1.0, self._length * np.clip(np.nan_to_num(lowest_at), 0.1, 0.5))
         self.is_done = bool(predicted_gain < NEGLIGIBLE_LOSS)
 
-    def _invert(self, result: Evaluation) -> tuple[np.ndarray, bool]:
-        """Invert the information matrix as far as the data determine it, and say whether that is all the way."""
-        diagonal = np.diag(result.information)
+    def _invert(self, result: Evaluation) -> tuple[Covariance, bool]:
+        """Invert the information matrix as far as the data determine it, and say whether that is all the way.
+
+        The diagonal block is eliminated first, so time and memory grow only in proportion to its size.
+        """
+        dense = len(result.information)
+        diagonal = np.concatenate([np.diag(result.information), result.diagonal])
         is_spent = self._is_indicator & (np.maximum(diagonal, np.abs(result.gradient)) < NEGLIGIBLE_LOSS)
         is_open = ~is_spent & (diagonal > 1e-200)
         scale = np.where(is_open, diagonal, np.inf) ** -0.5
-        strengths, directions = np.linalg.eigh(result.information * np.outer(scale, scale))
+        corner, border = np.hsplit(result.information * np.outer(scale[:dense], scale), [dense])
+        strengths, directions = np.linalg.eigh(corner - border @ border.T)
         is_determined = strengths > RANK_TOLERANCE
-        basis = directions[:, is_determined] * scale[:, None]
-        return (basis / strengths[is_determined]) @ basis.T, bool(is_determined.all())
+        basis = directions[:, is_determined] / np.sqrt(strengths[is_determined])
+        root = np.vstack([basis, -border.T @ basis]) * scale[:, None]
+        return Covariance(np.pad(scale[dense:] ** 2, (dense, 0)), root), bool(is_determined.all() and is_open.all())

@@ -176,10 +176,10 @@ def _lloyd(points: _Points | _Summary, centres: np.ndarray, k: int, tolerance: f
         if len(fit.means) < min(k, points.size):
             centres = np.vstack([fit.means, fit.find_farthest_point()])
         elif fit.means.shape == centres.shape and np.allclose(fit.means, centres, rtol=1e-12, atol=tolerance):
-            break
+            return fit
         else:
             centres = fit.means
-    return fit
+    raise RuntimeError(f"k-means did not converge in {MAX_ITERATIONS} iterations")
 
 
 def _squared_distances(coordinates: Sequence[str], centres: np.ndarray) -> str:

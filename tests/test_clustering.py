@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from clicklens.operators import clustering
 from clicklens.operators.charts import with_guide_lines
 from clicklens.operators.clustering import fit_kmeans, fit_kmeans_choosing_k
 from clicklens.plans import ad_performance, audiences, dashboards, deliveries
@@ -89,3 +90,9 @@ def test_user_segments_beat_equal_fifths(spark, site):
     assert (nearest == users["segment_id"]).mean() >= 0.99
     fifths = (points.sum(axis=1).rank(method="first") - 1) * 5 // len(points)
     assert squared_error(users["segment_id"]) <= squared_error(fifths)
+
+
+def test_an_unfinished_clustering_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        clustering.fit_kmeans(spark.range(50), ["id * id"], 3)

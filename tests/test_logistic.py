@@ -124,10 +124,28 @@ def test_saved_model_scores_unseen_levels_and_incomplete_rows(spark, tmp_path):
     assert [row.score for row in loaded.score(rows).collect()] == pytest.approx([0.5, 0.5, 0, 0])
 
 
-def test_too_many_terms_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(logistic, "MAX_TERMS", 2)
-    with pytest.raises(ValueError, match="terms"):
-        fit_logistic(from_frame(spark, simulated(50)), "label", Features((), ("level",)))
+def test_a_factor_may_have_thousands_of_levels(spark):
+    rows = spark.range(50_000).selectExpr("id % 5000 AS level", "int(id div 5000 <= id % 5000 % 7) AS label")
+    fit = fit_logistic(rows, "label", Features((), ("level",)))
+    clicks = np.arange(5_000) % 7 + 1
+    log_odds, variances = np.log(clicks / (10 - clicks)), 1 / clicks + 1 / (10 - clicks)
+    assert fit.is_unique
+    np.testing.assert_allclose(fit.model.intercept + np.array(fit.model.effects["level"]), log_odds, atol=1e-8)
+    np.testing.assert_allclose(fit.std_errors[1:], np.sqrt(variances[0] + variances[1:]), rtol=1e-6)
+
+
+def test_the_widest_factor_need_not_be_the_last(spark):
+    rows = simulated().assign(wide=lambda rows: rows.index % 11)
+    fit = fit_logistic(from_frame(spark, rows), "label", Features(("x",), ("wide", "level")))
+    estimates, errors = brute_force.logistic(brute_force.design(rows, ["x"], ["wide", "level"]), rows["label"])
+    np.testing.assert_allclose(list(fit.model.estimates().values()), estimates, rtol=1e-7)
+    np.testing.assert_allclose(fit.std_errors, errors, rtol=1e-6)
+
+
+def test_an_unfinished_fit_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_logistic(from_frame(spark, simulated(50)), "label", Features(("x",)))
 
 
 def test_factor_summary(spark, labelled_site):
