@@ -21,6 +21,7 @@ from clicklens.plans import (
     quality,
     samples,
     scoring,
+    targeting,
     validation,
 )
 from clicklens.session import build_session
@@ -36,6 +37,7 @@ JOB_MODULES = (
     deliveries,
     ad_performance,
     audiences,
+    targeting,
     features,
     samples,
     evaluation,

@@ -65,6 +65,18 @@ def log_scale_step(value: Column) -> Column:
     return F.when(value > 0, magnitude).when(value < 0, -magnitude).when(value == 0, 0)
 
 
+def fraction_order(numerator: Column, denominator: Column) -> Column:
+    """A value that sorts non-negative fractions exactly, for denominators below 10^18: their first 36 decimals.
+
+    As doubles, two different fractions of large counts could tie.
+    """
+    digits, remainder = [], numerator.cast("decimal(38, 0)")
+    for _ in range(3):
+        digits.append(F.call_function("div", remainder, denominator))
+        remainder = (remainder % denominator).cast("decimal(18, 0)") * 10**18
+    return F.array(*digits)
+
+
 def total(value: Column | str) -> Column:
     """A sum in which nulls add 0, even if there is nothing but nulls."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -31,6 +31,12 @@ def date_parts(time: Column, prefix: str, *, as_text: bool = False) -> dict[str,
     }
 
 
+def whole_seconds(time: Column) -> Column:
+    """A time without its fraction of a second."""
+    fraction = F.extract(F.lit("SECOND"), time) % 1
+    return time - F.make_dt_interval(secs=fraction)
+
+
 def hour_start(time: Column) -> Column:
     """The first moment of a time's calendar hour."""
     return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(time))

@@ -3,11 +3,12 @@
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicklens.functions.clicks import summed
 from clicklens.functions.members import all_present
-from clicklens.functions.times import epoch_micros
+from clicklens.functions.times import MICROS_PER_SECOND, epoch_micros
 from clicklens.operators.joins import join_summary, union_all
 from clicklens.operators.ordering import running_totals
 
@@ -26,7 +27,7 @@ def _events(logs: Mapping[str, DataFrame], on: Sequence[str]) -> DataFrame:
 def count_earlier_events(
     rows: DataFrame, key: str, time: str, on: Sequence[str], logs: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """For each row's integer ``key``, count each log's events with the same ``on`` and a strictly earlier ``event_ts``.
+    """For each row's unique ``key``, count each log's events with the same ``on`` and a strictly earlier ``event_ts``.
 
     The counts are named after the logs, and are null for a row that lacks its time or one of ``on``. Rows and events
     are laid on one timeline and the events are summed along it; a very active timeline is spread over many tasks.
@@ -79,3 +80,25 @@ def flag_following_events(
     )
     joined = join_summary(rows.withColumn("_period", period_start(start)), periods, [*on, "_period"], "left")
     return joined.select(*rows.columns, *flags)
+
+
+def cut_into_sessions(events: DataFrame, by: str, time: str, counts: Sequence[str], gap_seconds: int) -> DataFrame:
+    """Per ``by`` and ``session_no``: ``start_ts``, ``end_ts`` and the sums of ``counts``. Times are whole seconds.
+
+    A pause of more than ``gap_seconds`` starts a session. No such pause fits into a period of that length, so events
+    are first totalled per period. The window then sees no more rows than the calendar has periods, however active
+    anyone is.
+    """
+    gap = F.lit(timedelta(seconds=gap_seconds))
+    moment = epoch_micros(F.col(time))
+    extent = [F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), *summed(*counts)]
+    periods = (
+        events.withColumns({"start_ts": F.col(time), "end_ts": F.col(time)})
+        .groupBy(by, moment - F.pmod(moment, (gap_seconds + 1) * MICROS_PER_SECOND))
+        .agg(*extent)
+        .where(all_present([by, "start_ts"]))
+    )
+    in_order = Window.partitionBy(by).orderBy("start_ts")
+    after_pause = F.col("start_ts") - F.lag("end_ts").over(in_order) > gap
+    numbered = periods.withColumn("session_no", F.count_if(after_pause).over(in_order) + 1)
+    return numbered.groupBy(by, "session_no").agg(*extent)

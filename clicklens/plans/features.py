@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.functions.clicks import is_contextual_ad, is_labelled
+from clicklens.functions.clicks import is_clicked, is_contextual_ad, is_labelled
 from clicklens.functions.members import all_present
-from clicklens.functions.numbers import fill_missing, finite_or_null, parse_decimal
+from clicklens.functions.numbers import fill_missing, finite_or_null, parse_decimal, total
 from clicklens.functions.times import parse_time
+from clicklens.operators.drift import distribution_distances
 from clicklens.operators.encoding import Features, compare_levels, sparse_design_matrix
 from clicklens.operators.joins import join_summary, union_all
+from clicklens.operators.profiling import stack_named
 from clicklens.operators.timelines import count_earlier_events
 from clicklens.plans.inputs import rated_impressions
 from clicklens.sources.tables import Tables
@@ -26,26 +28,32 @@ ACTIVITY_COLUMNS = ("phone_count", "view_count")
 BASELINE_FEATURES = Features(("hist_ctr", "position"))
 EXTENDED_LOGISTIC_FEATURES = Features(("hist_ctr", "price"), ("position", "search_category_id"))
 EXTENDED_FOREST_FEATURES = Features(("hist_ctr", "price"), ("position", "ad_category_id", "search_category_id"))
+PERSONAL_FEATURES = Features(
+    ("hist_ctr",), ("position", "ad_id", "user_id", "search_category_id", "search_location_id")
+)
 TREE_FEATURES = ("position", "price", "hist_ctr", "ad_location_id", "search_category_id", *ACTIVITY_COLUMNS)
 
+# What a row must share with earlier rows for these to count towards each of its historical click rates.
+HISTORY_KEYS = {"ad": ("ad_id",), "user": ("user_id",), "pair": ("ad_id", "user_id")}
+
 
 def baseline_rows(tables: Tables) -> DataFrame:
     """The labelled impressions in contextual slots that have both baseline features."""
     return rated_impressions(tables).where(F.col("position").isNotNull())
 
 
-def training_rows(tables: Tables) -> DataFrame:
+def training_rows(tables: Tables, columns: Sequence[str] = ("user_id", *CONTEXT_COLUMNS)) -> DataFrame:
     """Labelled impressions of contextual ads shown to known users, with their unfilled context columns."""
     searches = tables["searches"].join(tables["users"], "user_id", "left_semi")
-    return _with_context(tables, tables["impressions"].where(is_labelled()), searches, [KEY, LABEL])
+    return _with_context(tables, tables["impressions"].where(is_labelled()), searches).select(KEY, LABEL, *columns)
 
 
-def scoring_rows(tables: Tables) -> DataFrame:
+def scoring_rows(tables: Tables, columns: Sequence[str] = ("user_id", *CONTEXT_COLUMNS)) -> DataFrame:
     """Unlabelled impressions of contextual ads shown to anyone, with their unfilled context columns."""
-    return _with_context(tables, tables["scoring_impressions"], tables["searches"], ["test_id"])
+    return _with_context(tables, tables["scoring_impressions"], tables["searches"]).select("test_id", *columns)
 
 
-def _with_context(tables: Tables, shown: DataFrame, searches: DataFrame, kept: Sequence[str]) -> DataFrame:
+def _with_context(tables: Tables, shown: DataFrame, searches: DataFrame) -> DataFrame:
     ads = (
         tables["ads"]
         .where(is_contextual_ad())
@@ -56,12 +64,11 @@ def _with_context(tables: Tables, shown: DataFrame, searches: DataFrame, kept: S
             F.col("category_id").alias("ad_category_id"),
         )
     )
-    return (
-        shown.withColumn("hist_ctr", finite_or_null(F.col("hist_ctr")))
-        .join(ads, "ad_id")
-        .join(searches.select("search_id", "user_id", F.col("category_id").alias("search_category_id")), "search_id")
-        .select(*kept, "user_id", *CONTEXT_COLUMNS)
+    searches = searches.selectExpr(
+        "search_id", "user_id", "category_id AS search_category_id", "location_id AS search_location_id"
     )
+    rated = shown.withColumn("hist_ctr", finite_or_null(F.col("hist_ctr")))
+    return rated.join(ads, "ad_id").join(searches, "search_id")
 
 
 def filled(rows: DataFrame, names: Sequence[str] = CONTEXT_COLUMNS) -> DataFrame:
@@ -144,6 +151,42 @@ def prior_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_earlier_events(tables["searches"], "search_id", "search_ts", ["user_id"], logs)
 
 
+def click_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild click rates per ad, user and pair of both from the log, as known when each contextual ad was shown.
+
+    Labelled and unlabelled impressions both get them, from the labelled ones of strictly earlier searches, so no row
+    sees its own label. A rate is null without history, and a null user has none.
+    """
+    tables, ids = Tables(spark, data_dir), HISTORY_KEYS["pair"]
+    logs = {
+        "training": tables["impressions"].where(is_labelled()).withColumnRenamed(KEY, "row_id"),
+        "scoring": tables["scoring_impressions"].withColumnRenamed("test_id", "row_id"),
+    }
+    shown = (
+        stack_named(logs, "source")
+        .join(tables["ads"].where(is_contextual_ad()), "ad_id", "left_semi")
+        .join(tables["searches"].where(F.col("search_ts").isNotNull()), "search_id")
+        .select("source", "row_id", *ids, LABEL, F.col("search_ts").alias("event_ts"))
+    )
+    # The three histories lie on one timeline. Within a scope, an id that does not matter is 0 for all rows.
+    scopes = [
+        F.struct(F.lit(scope).alias("scope"), *((F.col(name) if name in on else F.lit(0)).alias(name) for name in ids))
+        for scope, on in HISTORY_KEYS.items()
+    ]
+    rows = materialize(shown).select("source", "row_id", LABEL, "event_ts", F.inline(F.array(*scopes)))
+    events = {"shown": rows.where(is_labelled()), "clicks": rows.where(is_clicked())}
+    probes = rows.withColumn("probe", F.struct("source", "row_id"))
+    counted = count_earlier_events(probes, "probe", "event_ts", ["scope", *ids], events)
+    measures = [total("shown").alias("shown"), F.max(F.try_divide("clicks", "shown")).alias("click_rate")]
+    return counted.groupBy("probe.source", "probe.row_id").pivot("scope", list(HISTORY_KEYS)).agg(*measures)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each feature's distribution in the scoring rows has moved from that in the training rows."""
+    tables, features = Tables(spark, data_dir), Features.of(CONTEXT_COLUMNS, FACTOR_COLUMNS)
+    return distribution_distances(training_rows(tables), scoring_rows(tables), features)
+
+
 def factor_levels(spark: SparkSession, data_dir: str, factors: Sequence[str] = FACTOR_COLUMNS) -> DataFrame:
     """Number the levels of the categorical features, and show which values of the scoring rows training never saw."""
     return compare_levels(training_features(spark, data_dir), scoring_features(spark, data_dir), factors)

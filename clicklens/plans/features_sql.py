@@ -1,6 +1,6 @@
 """The model inputs in DuckDB SQL."""
 
-from clicklens.plans.features import FACTOR_COLUMNS
+from clicklens.plans.features import CONTEXT_COLUMNS, FACTOR_COLUMNS, HISTORY_KEYS
 from clicklens.plans.inputs_sql import RATED, number_of, time_of
 
 BASELINE_ROWS_SQL = f"SELECT * FROM {RATED} WHERE position IS NOT NULL"
@@ -99,3 +99,42 @@ DESIGN_MATRIX_SQL = f"""
     SELECT impression_id, dense_rank() OVER (ORDER BY block, level)::INT AS column_no, term, cell_value
     FROM cells QUALIFY cell_value <> 0
 """
+
+
+def _history(scope: str, keys: tuple[str, ...]) -> str:
+    label = f"if({keys[-1]} IS NOT NULL, is_click, NULL)"
+    earlier = f"PARTITION BY {', '.join(keys)} ORDER BY search_ts RANGE UNBOUNDED PRECEDING EXCLUDE GROUP"
+    return f"count({label}) OVER ({earlier}) AS {scope}_shown, avg({label}) OVER ({earlier}) AS {scope}_click_rate"
+
+
+CLICK_HISTORY_SQL = f"""
+    SELECT source, row_id, {", ".join(_history(*scope) for scope in HISTORY_KEYS.items())}
+    FROM (SELECT 'training' AS source, impression_id AS row_id, search_id, ad_id, is_click
+          FROM impressions WHERE is_click IN (0, 1)
+          UNION ALL
+          SELECT 'scoring', test_id, search_id, ad_id, NULL FROM scoring_impressions)
+    JOIN ads USING (ad_id) JOIN searches USING (search_id)
+    WHERE is_context = 1 AND search_ts IS NOT NULL
+"""
+
+
+def _drift(name: str) -> str:
+    distance = "sum(abs(gap)) / 2" if name in FACTOR_COLUMNS else "max(abs(gap_so_far))"
+    return f"""
+        SELECT '{name}' AS feature, count(trains) AS training_rows, count(scores) AS scoring_rows,
+               count(trains) FILTER ({name} IS NULL) AS training_missing,
+               count(scores) FILTER ({name} IS NULL) AS scoring_missing,
+               (SELECT {distance} FROM (
+                   SELECT gap, sum(gap) OVER (ORDER BY value) AS gap_so_far FROM (
+                       SELECT {name} AS value, count(trains) / nullif(sum(count(trains)) OVER (), 0)
+                                               - count(scores) / nullif(sum(count(scores)) OVER (), 0) AS gap
+                       FROM both_sets WHERE {name} IS NOT NULL GROUP BY {name}))) AS distance
+        FROM both_sets"""
+
+
+FEATURE_DRIFT_SQL = f"""
+    WITH both_sets AS (
+        SELECT *, true AS trains FROM {_TRAINING_ROWS} UNION ALL BY NAME SELECT *, true AS scores FROM {_SCORING_ROWS}
+    )
+    {" UNION ALL ".join(map(_drift, CONTEXT_COLUMNS))}
+"""

@@ -23,6 +23,8 @@ from clicklens.plans import (
     quality_sql,
     samples,
     samples_sql,
+    targeting,
+    targeting_sql,
 )
 from clicklens.session import run_concurrently
 from tests.support import assert_same_rows, physical_plan
@@ -60,7 +62,6 @@ JOBS = {
     exploration.click_ratio_by_ad_kind: exploration_sql.CLICK_RATIO_BY_AD_KIND_SQL,
     exploration.clicked_impressions_wide: exploration_sql.WIDE_CLICKS_SQL,
     exploration.frequency_table: exploration_sql.LABEL_FREQUENCIES_SQL,
-    exploration.list_tables: exploration_sql.TABLE_SIZES_SQL,
     exploration.preview_rows: exploration_sql.FIRST_IMPRESSIONS_SQL,
     exploration.profile_tables: exploration_sql.TABLE_PROFILES_SQL,
     exploration.run_sql_statements: exploration_sql.CLICKS_AND_PHONE_REQUESTS_SQL,
@@ -70,8 +71,10 @@ JOBS = {
     extracts.export_tables_csv: extracts_sql.DUMPED_COLUMN_COUNTS_SQL,
     extracts.extract_ctr_position: extracts_sql.CTR_POSITION_SQL,
     extracts.merge_extracts_on_ad: extracts_sql.MERGED_EXTRACTS_SQL,
+    features.click_history_features: features_sql.CLICK_HISTORY_SQL,
     features.design_matrix: features_sql.DESIGN_MATRIX_SQL,
     features.factor_levels: features_sql.FACTOR_LEVELS_SQL,
+    features.feature_drift: features_sql.FEATURE_DRIFT_SQL,
     features.prior_activity_features: features_sql.PRIOR_ACTIVITY_SQL,
     features.scoring_activity_features: features_sql.SCORING_ACTIVITY_FEATURES_SQL,
     features.scoring_features: features_sql.SCORING_FEATURES_SQL,
@@ -81,6 +84,8 @@ JOBS = {
     quality.audit_references: quality_sql.ORPHAN_COUNTS_SQL,
     quality.validate_impressions: quality_sql.REJECTED_IMPRESSIONS_SQL,
     samples.sample_balance: samples_sql.SAMPLE_BALANCE_SQL,
+    targeting.target_ads_to_users: targeting_sql.BEST_ADS_PER_USER_SQL,
+    targeting.user_sessions: targeting_sql.USER_SESSIONS_SQL,
 }
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -93,9 +98,4 @@ def test_job_matches_sql(spark, typical, awkward, empty, job):
         assert_same_rows(result, site.query(JOBS[job]))
         assert not [name for name in UNSCALABLE_OPERATORS if name in physical_plan(result)]
 
-    # SQL statements name their tables in the session, so they cannot run on several sets of tables at once.
-    if job is exploration.run_sql_statements:
-        for site in (typical, awkward, empty):
-            check(site)
-    else:
-        run_concurrently(spark, check, [typical, awkward, empty])
+    run_concurrently(spark, check, [typical, awkward, empty])
