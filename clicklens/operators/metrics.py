@@ -87,12 +87,17 @@ def area_under_curve() -> Column:
     return F.try_divide(ranked_right, F.sum("clicks").cast("double") * F.sum("non_clicks"))
 
 
-def roc_curve(rows: DataFrame, label: str, score: str) -> DataFrame:
-    """The full ROC curve: point 0 at the origin, then one point per distinct score, falling."""
+def roc_points(rows: DataFrame, label: str, score: str) -> DataFrame:
+    """The labels at, and the positives down to, each distinct score, after an origin without a ``threshold``."""
     origin = small_frame(rows.sparkSession, [(None, 0, 0)], "threshold double, clicks bigint, non_clicks bigint")
     levels = _score_levels(rows, label, score).union(origin)
     counts = {"point_no": F.col("threshold").isNotNull().cast("int"), **_positives()}
-    return running_totals(levels, [F.desc_nulls_first("threshold")], counts, grand_totals="overall").select(
+    return running_totals(levels, [F.desc_nulls_first("threshold")], counts, grand_totals="overall")
+
+
+def curve_through(points: DataFrame) -> DataFrame:
+    """:func:`roc_curve` from :func:`roc_points`."""
+    return points.select(
         "point_no",
         "threshold",
         "true_positives",
@@ -102,24 +107,30 @@ def roc_curve(rows: DataFrame, label: str, score: str) -> DataFrame:
     )
 
 
+def roc_curve(rows: DataFrame, label: str, score: str) -> DataFrame:
+    """The full ROC curve: point 0 at the origin, then one point per distinct score, falling."""
+    return curve_through(roc_points(rows, label, score))
+
+
 def score_quality(rows: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group: ``row_count``, ``clicks``, ``non_clicks``, ``log_loss``, the exact ``auc`` and ``rmse``."""
+    return quality_at(with_positives(_score_levels(rows, label, score, by), by), by)
+
+
+def quality_at(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`score_quality` from scores that are already ranked, as by :func:`roc_points`."""
     clicks, non_clicks, level = F.col("clicks"), F.col("non_clicks"), F.col("threshold")
 
     def mean(for_click: Column, for_non_click: Column) -> Column:
         return F.try_divide(F.sum(clicks * for_click + non_clicks * for_non_click), F.sum(clicks + non_clicks))
 
-    return (
-        with_positives(_score_levels(rows, label, score, by), by)
-        .groupBy(*by)
-        .agg(
-            total(clicks + non_clicks).alias("row_count"),
-            total(clicks).alias("clicks"),
-            total(non_clicks).alias("non_clicks"),
-            mean(cross_entropy(F.lit(1), level), cross_entropy(F.lit(0), level)).alias("log_loss"),
-            area_under_curve().alias("auc"),
-            F.sqrt(mean((1 - level) ** 2, level**2)).alias("rmse"),
-        )
+    return points.groupBy(*by).agg(
+        total(clicks + non_clicks).alias("row_count"),
+        total(clicks).alias("clicks"),
+        total(non_clicks).alias("non_clicks"),
+        mean(cross_entropy(F.lit(1), level), cross_entropy(F.lit(0), level)).alias("log_loss"),
+        area_under_curve().alias("auc"),
+        F.sqrt(mean((1 - level) ** 2, level**2)).alias("rmse"),
     )
 
 

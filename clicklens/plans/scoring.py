@@ -7,8 +7,9 @@ The ``score_with_*`` jobs train a model, keep it in the folder ``model`` of ``ou
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.models.forest import Forest, fit_forest
+from clicklens.models.forest import DEFAULT_DEPTH, Forest, fit_forest
 from clicklens.models.logistic import LogisticModel, fit_logistic
+from clicklens.models.personal import PersonalModel, fit_personal_model
 from clicklens.models.tree import ClickTree
 from clicklens.models.tuning import tune_cost_sensitive_tree
 from clicklens.operators.sampling import DEFAULT_SEED, stratified_sample
@@ -17,17 +18,20 @@ from clicklens.plans.features import (
     EXTENDED_FOREST_FEATURES,
     KEY,
     LABEL,
+    PERSONAL_FEATURES,
     TREE_FEATURES,
     baseline_rows,
     extended_rows,
     has_all_tree_features,
     scoring_activity_features,
     scoring_features,
+    scoring_rows,
     training_activity_features,
+    training_rows,
 )
 from clicklens.sources.csv_files import write_predictions
 from clicklens.sources.tables import Tables
-from clicklens.storage import output_folder
+from clicklens.storage import freeing_scratch, materialize, output_folder
 
 
 def train_logistic(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
@@ -50,12 +54,14 @@ def score_with_saved_logistic(spark: SparkSession, data_dir: str, output_dir: st
     return apply_logistic(spark, data_dir, f"{folder}/model", folder)
 
 
+@freeing_scratch()
 def score_with_forest(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
     sample_size: int | None = None,
+    depth: int | None = DEFAULT_DEPTH,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Fit the extended forest, to a stratified sample if a size is given, and score the contextual scoring rows."""
@@ -63,7 +69,7 @@ def score_with_forest(
     train = extended_rows(Tables(spark, data_dir))
     if sample_size is not None:
         train = stratified_sample(train, KEY, LABEL, size=sample_size, seed=seed)
-    forest = fit_forest(train, KEY, LABEL, EXTENDED_FOREST_FEATURES, seed=seed)
+    forest = fit_forest(train, KEY, LABEL, EXTENDED_FOREST_FEATURES, depth=depth, seed=seed)
     forest.save(f"{folder}/model")
     return write_predictions(forest.score(scoring_features(spark, data_dir)), f"{folder}/predictions")
 
@@ -105,3 +111,26 @@ def apply_cost_tree(spark: SparkSession, data_dir: str, model_dir: str, output_d
     )
     write_predictions(scored, f"{folder}/predictions")
     return scored
+
+
+@freeing_scratch()
+def score_with_personal_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, penalty: float = 5
+) -> DataFrame:
+    """Learn each user's and each ad's own tendency to click or be clicked, and score the contextual scoring rows.
+
+    The model is logistic, with an effect per user, ad, position, search category and search location. ``penalty`` pulls
+    the effects towards 0, the more so the fewer rows they rest on.
+    """
+    folder = output_folder(spark, output_dir)
+    train = materialize(training_rows(Tables(spark, data_dir), PERSONAL_FEATURES.names).drop(KEY))
+    fit_personal_model(train, LABEL, PERSONAL_FEATURES, penalty).save(f"{folder}/model")
+    return apply_personal_model(spark, data_dir, f"{folder}/model", folder)
+
+
+def apply_personal_model(
+    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score the contextual scoring rows with a model that :func:`score_with_personal_model` has saved."""
+    scored = PersonalModel.load(spark, model_dir).score(scoring_rows(Tables(spark, data_dir), PERSONAL_FEATURES.names))
+    return write_predictions(scored, f"{output_folder(spark, output_dir)}/predictions")

@@ -4,7 +4,8 @@ The ``validate_*`` jobs return every impression's ``split`` and ``score``. They
 ``output_dir``, beside one table per report.
 """
 
-from collections.abc import Callable, Mapping
+import math
+from collections.abc import Callable, Mapping, Sequence
 from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from clicklens.functions.clicks import click_counts, click_rate, cross_entropy
 from clicklens.functions.numbers import constant_array
 from clicklens.functions.times import week_start
-from clicklens.models.forest import fit_forest
+from clicklens.models.forest import DEFAULT_DEPTH, fit_forest
 from clicklens.models.logistic import fit_logistic, fit_logistic_per_group, probability_by_model
 from clicklens.operators import metrics
 from clicklens.operators.encoding import Features, level_number
+from clicklens.operators.joins import union_all
 from clicklens.operators.profiling import stack_named
 from clicklens.operators.sampling import DEFAULT_SEED, TRAIN, VALIDATION, stratified_sample, stratified_split
 from clicklens.plans.features import (
@@ -30,12 +32,13 @@ from clicklens.plans.features import (
 )
 from clicklens.session import run_concurrently
 from clicklens.sources.tables import Tables
-from clicklens.storage import materialize, small_frame, store
+from clicklens.storage import freeing_scratch, materialize, small_frame, store
 
 BASELINE_TRAIN_SHARE = 0.8
 EXTENDED_TRAIN_SHARE = 0.7
 
 
+@freeing_scratch()
 def validate_baseline_logistic(
     spark: SparkSession,
     data_dir: str,
@@ -53,12 +56,14 @@ def validate_baseline_logistic(
     return _validate_logistic(rows, BASELINE_FEATURES, target)
 
 
+@freeing_scratch()
 def validate_baseline_forest(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
     sample_size: int | None = None,
+    depth: int | None = DEFAULT_DEPTH,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Validate the random forest of historical click rate and position on an 80/20 split.
@@ -67,9 +72,10 @@ def validate_baseline_forest(
     """
     target = Tables.for_output(spark, output_dir)
     rows = _baseline_split(Tables(spark, data_dir), target, sample_size, seed)
-    return _validate_forest(rows, BASELINE_FEATURES, target, seed)
+    return _validate_forest(rows, BASELINE_FEATURES, target, depth, seed)
 
 
+@freeing_scratch()
 def validate_extended_logistic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -81,26 +87,68 @@ def validate_extended_logistic(
     return _validate_logistic(_extended_split(spark, data_dir, seed), EXTENDED_LOGISTIC_FEATURES, target)
 
 
+@freeing_scratch()
 def validate_extended_forest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    depth: int | None = DEFAULT_DEPTH,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Validate the random forest that adds price and both categories, on a 70/30 split.
 
     Reports: ``importance``, ``regression_metrics`` and ``confusion_matrix``.
     """
     target = Tables.for_output(spark, output_dir)
-    return _validate_forest(_extended_split(spark, data_dir, seed), EXTENDED_FOREST_FEATURES, target, seed)
+    return _validate_forest(_extended_split(spark, data_dir, seed), EXTENDED_FOREST_FEATURES, target, depth, seed)
 
 
-def compare_click_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+@freeing_scratch()
+def tune_forest_depth(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    depth_limits: Sequence[int | None] = (4, 8, 12),
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Score one 70/30 split with the extended forest at each depth limit, and mark the limit that validates best.
+
+    None means no limit. The least RMSE wins, and of equal ones the shallowest. Report: ``depths``, with each limit's
+    RMSE on both parts and the depth that its trees reached.
+    """
+    if not depth_limits:
+        raise ValueError("There is no depth limit to try")
+    limits = sorted(set(depth_limits), key=lambda limit: math.inf if limit is None else limit)
+    rows, target = _extended_split(spark, data_dir, seed), Tables.for_output(spark, output_dir)
+
+    def try_limit(limit: int | None) -> tuple[DataFrame, tuple]:
+        forest = fit_forest(_part(rows, TRAIN), KEY, LABEL, EXTENDED_FOREST_FEATURES, depth=limit, seed=seed)
+        named = F.lit(limit).cast("int").alias("depth_limit")
+        scores = materialize(forest.score(rows).select(named, KEY, LABEL, "split", "score"))
+        rmse = dict(metrics.regression_metrics(scores, LABEL, "score", ["split"]).select("split", "rmse").collect())
+        return scores, (limit, forest.depth(), rmse.get(TRAIN), rmse.get(VALIDATION))
+
+    scores, trials = zip(*run_concurrently(spark, try_limit, limits), strict=True)
+    schema = "depth_limit int, depth_reached int, train_rmse double, validation_rmse double"
+    store(small_frame(spark, trials, schema), target.path("depths"))
+    chosen, *_ = min(trials, key=lambda trial: trial[-1] or 0.0)
+    is_chosen = F.col("depth_limit").eqNullSafe(chosen)
+    return store(union_all(scores).withColumn("is_chosen", is_chosen), target.path("scores"))
+
+
+def compare_click_models(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, *, depth: int | None = DEFAULT_DEPTH
+) -> DataFrame:
     """Assess both logistic models, both forests and a constant guess on one shared holdout."""
     rows = _extended_split(spark, data_dir, seed)
     train = _part(rows, TRAIN)
     fitters = {
         "baseline_logistic": lambda: fit_logistic(train, LABEL, BASELINE_FEATURES).model,
-        "baseline_forest": lambda: fit_forest(train, KEY, LABEL, BASELINE_FEATURES, seed=seed),
+        "baseline_forest": lambda: fit_forest(train, KEY, LABEL, BASELINE_FEATURES, depth=depth, seed=seed),
         "extended_logistic": lambda: fit_logistic(train, LABEL, EXTENDED_LOGISTIC_FEATURES).model,
-        "extended_forest": lambda: fit_forest(train, KEY, LABEL, EXTENDED_FOREST_FEATURES, seed=seed),
+        "extended_forest": lambda: fit_forest(train, KEY, LABEL, EXTENDED_FOREST_FEATURES, depth=depth, seed=seed),
     }
     train_rows, train_rate = train.agg(F.count("*"), F.avg(LABEL)).first()
     scored = _part(rows, VALIDATION).withColumn("constant", F.lit(train_rate or 0.0))
@@ -131,9 +179,11 @@ def backtest_logistic_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = merged.withColumn("week_no", level_number(F.col("week"), tested_weeks))
     label, copies, week_no = F.col(LABEL), F.col("copies"), F.col("week_no")
 
-    later_weeks = F.explode(F.sequence(week_no + 1, F.lit(len(tested_weeks))))
-    history = rows.where(week_no < len(tested_weeks)).withColumn("tested_week_no", later_weeks)
-    fit_by_week = fit_logistic_per_group(history, LABEL, BASELINE_FEATURES, F.col("tested_week_no"), copies)
+    def later_weeks(number: Column) -> Column:
+        return F.sequence(number + 1, F.lit(len(tested_weeks)))
+
+    history = rows.where(week_no < len(tested_weeks))
+    fit_by_week = fit_logistic_per_group(history, LABEL, BASELINE_FEATURES, week_no, copies, later_weeks)
     fits = [fit_by_week[number] for number in sorted(fit_by_week)]
 
     def mean_loss(score: Column) -> Column:
@@ -183,18 +233,18 @@ def _store_reports(reports: Mapping[str, Callable[[], DataFrame]], target: Table
 def _validate_logistic(rows: DataFrame, features: Features, target: Tables) -> DataFrame:
     fit = fit_logistic(_part(rows, TRAIN), LABEL, features)
     scores = _store_scores(fit.model.score(rows), target)
-    holdout = _part(scores, VALIDATION)
+    points = metrics.roc_points(_part(scores, VALIDATION), LABEL, "score")
     reports = {
         "coefficients": lambda: fit.summary(target.spark).withColumn("rounded_importance", F.bround("importance")),
-        "quality": lambda: metrics.score_quality(holdout, LABEL, "score"),
-        "roc_curve": lambda: metrics.roc_curve(holdout, LABEL, "score"),
+        "quality": lambda: metrics.quality_at(points),
+        "roc_curve": lambda: metrics.curve_through(points),
     }
     _store_reports(reports, target)
     return scores
 
 
-def _validate_forest(rows: DataFrame, features: Features, target: Tables, seed: int) -> DataFrame:
-    forest = fit_forest(_part(rows, TRAIN), KEY, LABEL, features, seed=seed)
+def _validate_forest(rows: DataFrame, features: Features, target: Tables, depth: int | None, seed: int) -> DataFrame:
+    forest = fit_forest(_part(rows, TRAIN), KEY, LABEL, features, depth=depth, seed=seed)
     scores = _store_scores(forest.score(rows), target)
     holdout = _part(scores, VALIDATION)
     reports = {

@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from clicklens.models.tree import ClickTree
@@ -107,6 +108,41 @@ def test_every_model_beats_the_constant_guess(spark, labelled_site):
     assert (others["log_loss"] < constant["log_loss"]).all() and (others["auc"] > 0.65).all()
 
 
+def test_the_depth_with_the_least_validation_error_is_chosen(spark, awkward, tmp_path):
+    result = validation.tune_forest_depth(spark, awkward.folder, str(tmp_path), depth_limits=[None, 4, 1])
+    trials = rows_of(stored(spark, tmp_path, "depths"))
+    for limit, reached, *errors in trials:
+        own = result.where(result["depth_limit"].eqNullSafe(limit))
+        scored = beside_input(own, awkward, TRAINING_FEATURES_SQL, "impression_id")
+        parts = divided(scored, EXTENDED_FOREST_FEATURES, 7)
+        assert errors == pytest.approx([np.sqrt(((part["score"] - part["is_click"]) ** 2).mean()) for part in parts])
+        assert set(scored["is_chosen"]) == {errors[1] == min(trial[-1] for trial in trials)}
+        assert reached == limit or (limit is None and reached > 6)
+    assert trials[0][2] > trials[1][2] > trials[2][2]
+
+
+def test_personal_scores_are_those_of_the_exact_ridge_fit(spark, awkward, tmp_path):
+    columns = """if(isfinite(hist_ctr), hist_ctr, 0) AS rate, concat(position) AS slot, concat(ad_id) AS ad,
+                 concat(user_id) AS person, concat(s.category_id) AS category, concat(s.location_id) AS place"""
+    context = "JOIN (FROM ads WHERE is_context = 1) USING (ad_id) JOIN searches s USING (search_id)"
+    train = awkward.frame(
+        f"SELECT is_click, {columns} FROM impressions {context} JOIN users USING (user_id) WHERE is_click IN (0, 1)"
+    )
+    labels, terms = train.pop("is_click").to_numpy(), pd.get_dummies(train, dtype=float).assign(intercept=1.0)
+    matrix, ridge, coefficients = terms.to_numpy(), np.diag(10.0 * (terms.columns != "intercept")), 0.0 * terms.iloc[0]
+    for _ in range(20):
+        fitted = brute_force.probability(matrix, coefficients)
+        information = matrix.T @ (matrix * (fitted * (1 - fitted))[:, None]) + ridge
+        coefficients += np.linalg.solve(information, matrix.T @ (labels - fitted) - ridge @ coefficients)
+
+    result = scoring.score_with_personal_model(spark, awkward.folder, str(tmp_path))
+
+    scored = beside_input(result, awkward, f"SELECT test_id, {columns} FROM scoring_impressions {context}", "test_id")
+    unseen = pd.get_dummies(scored, dtype=float).assign(intercept=1.0).reindex(columns=terms.columns, fill_value=0)
+    np.testing.assert_allclose(scored["score"], brute_force.probability(unseen, coefficients), rtol=1e-3)
+    assert_prediction_file(tmp_path, scored)
+
+
 def assert_prediction_file(folder, scored):
     headers, lines = csv_lines(folder / "predictions")
     written = {int(key): float(score) for key, score in (line.split(",") for line in lines)}
@@ -190,6 +226,8 @@ def test_model_jobs_cope_with_no_labelled_rows(spark, tmp_path):
         scoring.score_with_saved_logistic: 1,
         scoring.score_with_forest: 1,
         scoring.score_with_cost_tree: 1,
+        scoring.score_with_personal_model: 1,
+        validation.tune_forest_depth: 0,
     }
     results = run_concurrently(spark, lambda job: job(spark, site.folder).collect(), row_counts)
     assert list(map(len, results)) == list(row_counts.values())
