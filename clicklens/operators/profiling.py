@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clicklens.functions.numbers import total
 from clicklens.functions.times import format_time
 from clicklens.operators.joins import union_all
+from clicklens.sources.tables import quoted
 from clicklens.storage import small_frame
 
 PREVIEW_ROWS = 6
@@ -23,7 +24,7 @@ def stack_named(frames: Mapping[str | int, DataFrame], name: str) -> DataFrame:
 
 def preview(rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows when ordered by all columns from left to right, nulls last."""
-    return rows.orderBy(*map(F.asc_nulls_last, rows.columns)).limit(count)
+    return rows.orderBy(*(F.asc_nulls_last(quoted(name)) for name in rows.columns)).limit(count)
 
 
 def frequencies(rows: DataFrame, column: str) -> DataFrame:
@@ -33,13 +34,14 @@ def frequencies(rows: DataFrame, column: str) -> DataFrame:
 
 def profile(rows: DataFrame) -> DataFrame:
     """One row per column: its name, ordinal and type, the table's size, its nulls, and its values in the preview."""
+    names, rows = rows.columns, rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
     null_last = [part for name in rows.columns for part in (F.col(name).isNull(), F.col(name))]
     shown = F.array(*(_as_text(F.col(name), data_type) for name, data_type in rows.dtypes)).alias("_shown")
     first_rows = preview(rows).agg(F.sort_array(F.collect_list(F.struct(*null_last, shown)))["_shown"])
     first_values = F.array_join(F.transform("first_values", lambda row: F.get(row, F.col("ordinal") - 1)), ", ")
     columns = [
         F.struct(
-            F.lit(name).alias("column_name"),
+            F.lit(names[ordinal - 1]).alias("column_name"),
             F.lit(ordinal).alias("ordinal"),
             F.lit(data_type).alias("data_type"),
             F.count("*").alias("row_count"),
@@ -91,7 +93,7 @@ def _as_cells(rows: DataFrame) -> DataFrame:
     """One row per cell: its column's ``ordinal``, and its value in the slot that is named after its type."""
     slots = sorted({"string", *dict(rows.dtypes).values()})
     cells = [
-        f"{ordinal}, " + ", ".join(f"`{name}`" if slot == data_type else f"cast(NULL AS {slot})" for slot in slots)
+        f"{ordinal}, " + ", ".join(quoted(name) if slot == data_type else f"cast(NULL AS {slot})" for slot in slots)
         for ordinal, (name, data_type) in enumerate(rows.dtypes, start=1)
     ]
     return rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)})").toDF("ordinal", *slots)

@@ -1,11 +1,12 @@
-"""SQLite database files as a parallel, read-only Spark source, and the job that loads them into stored tables."""
+"""SQLite database files as a parallel, read-only Spark source, and the jobs that load them into stored tables."""
 
 import hashlib
 import logging
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from functools import cached_property, partial
+from weakref import WeakKeyDictionary
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -13,15 +14,28 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from clicklens.operators.profiling import column_counts
 from clicklens.session import run_concurrently
 from clicklens.sources import sqlite_tasks
-from clicklens.sources.tables import SOURCE_TABLES, SchemaError, Tables, as_ddl
-from clicklens.storage import SharedPath, materialize, small_frame, store_once
+from clicklens.sources.tables import SOURCE_TABLES, SchemaError, Tables, as_ddl, quoted
+from clicklens.storage import FileInfo, SharedPath, freeing_scratch, materialize, ship_package, small_frame, store_once
 
 logger = logging.getLogger(__name__)
-cloudpickle.register_pickle_by_value(sqlite_tasks)
 
 ROWS_PER_TASK = 1_000_000
 MOUNTED_SCHEME = "file:"
-COMPANION_SUFFIXES = ("-journal", "-shm", "-wal")
+CHANGE_LOG_SUFFIXES = ("-journal", "-wal")
+COMPANION_SUFFIXES = (*CHANGE_LOG_SUFFIXES, "-shm")
+
+# The storage classes that each type holds without loss, from the narrowest type. Any other mixture is text.
+TYPE_HOLDS = {"bigint": {"integer", "large"}, "double": {"integer", "real"}}
+# SQLite's rules of type affinity, in their order: what part of a declared type suggests which storage class.
+AFFINITIES = {
+    "INT": "integer",
+    **dict.fromkeys(("CHAR", "CLOB", "TEXT"), "text"),
+    "BLOB": "blob",
+    **dict.fromkeys(("REAL", "FLOA", "DOUB"), "real"),
+}
+
+# Per application, the files that its executors have been given, by name.
+_copied_files = WeakKeyDictionary()
 
 # What the tables and columns are called in the site's own database. Its impressions have no id but their rowid, so
 # that database has to be a single file.
@@ -68,8 +82,9 @@ SITE_COLUMN_NAMES = {
 class SqliteSource:
     """Database files that together hold a set of tables; a table may be spread over any number of them.
 
-    Files on a mount that all executors share are read in place, a large table by many tasks at once. SQLite cannot seek
-    in other stores, so there each file is fetched whole by one task and must be smaller than 2 GB.
+    Tables are read by rowid ranges, a large one by many tasks at once. Files on a mount that all executors share are
+    read in place. SQLite cannot seek in other stores, so from there Spark copies each file once to every executor's
+    disk.
     """
 
     def __init__(self, spark: SparkSession, locations: str | Sequence[str], rows_per_task: int = ROWS_PER_TASK):
@@ -83,7 +98,10 @@ class SqliteSource:
                 raise FileNotFoundError(f"No database file at {location}")
             files |= found
         self._files = sorted(files)
-        self._is_mounted = all(file.uri.startswith(MOUNTED_SCHEME) for file in files)
+        for file in self._files:
+            for log in (SharedPath(spark, file.uri + suffix) for suffix in CHANGE_LOG_SUFFIXES):
+                if any(found.size for found in log.files()):
+                    raise RuntimeError(f"{log} holds unfinished changes; close the program that writes to the database")
 
     @property
     def fingerprint(self) -> str:
@@ -94,69 +112,132 @@ class SqliteSource:
         """The tables of all files, in lower case."""
         return sorted(self._part_counts)
 
-    def read(self, table: str, columns: Mapping[str, str]) -> DataFrame:
+    def undeclared_columns(self, declared: Mapping[str, Collection[str]]) -> dict[str, dict[str, str]]:
+        """For each given table, in lower case, the names and types of all but its given columns.
+
+        SQLite does not enforce declared types, so a column gets the narrowest type that holds all its values. Only if
+        it has none does its declaration count.
+        """
+        listed = self._parts.select(F.lower("table_name"), F.posexplode("columns")).distinct().collect()
+        known = {table.lower(): {name.lower() for name in names} for table, names in declared.items()}
+        wanted = {}
+        for table, _, column in sorted(listed):
+            if table in known and column.name.lower() not in known[table]:
+                wanted.setdefault((table, column.name.lower()), column)
+        classes, types = self._storage_classes(wanted), {table: {} for table in known}
+        for (table, name), column in wanted.items():
+            types[table][column.name] = _narrowest_type(classes[table, name] - {"null"}, column.declared)
+        return types
+
+    def read(self, table: str, columns: Mapping[str, str], optional: Collection[str] = ()) -> DataFrame:
         """Read a table with declared column types. The case of names does not matter.
 
-        Empty text is null in a column that is not text. Any other value that does not fit its type is an error.
+        Empty text is null in a column that is not text. Any other value that does not fit its type is an error, and so
+        is a file that lacks a column which is not ``optional``.
         """
         if table.lower() not in self._part_counts:
             raise SchemaError(f"The source has no table {table}; it has {', '.join(self.table_names())}")
-        parts = self._parts.where(F.col("table_name") == table.lower())
-        if self._is_mounted:
-            parts = parts.repartitionByRange(self._part_counts[table.lower()], "path", "first_rowid")
-        else:
-            parts = self._fetched([row.path for row in parts.select("path").distinct().collect()])
-        read_parts = partial(sqlite_tasks.read_parts, table=table, columns=list(columns))
-        text = parts.mapInArrow(read_parts, as_ddl(dict.fromkeys(columns, "string")))
-        return text.select(*(_typed(table, name, data_type).alias(name) for name, data_type in columns.items()))
+        parts = self._parts.where(F.lower("table_name") == table.lower())
+        parts = parts.repartitionByRange(self._part_counts[table.lower()], "path", "first_rowid")
+        read_parts = partial(sqlite_tasks.read_parts, columns=list(columns), optional=set(optional))
+        raw = parts.mapInArrow(read_parts, as_ddl(dict.fromkeys(columns, "binary")))
+        return raw.select(*(_typed(table, name, data_type).alias(name) for name, data_type in columns.items()))
+
+    def _storage_classes(self, columns: Collection[tuple[str, str]]) -> dict[tuple[str, str], set[str]]:
+        """The kinds of value in columns, each named by table and column in lower case, from one pass over them all."""
+
+        def is_wanted(column: Column) -> Column:
+            return F.lower(F.concat_ws(".", "table_name", column["name"])).isin([*map(".".join, columns)])
+
+        classes = defaultdict(set)
+        if columns:
+            parts = self._parts.withColumn("columns", F.filter("columns", is_wanted)).where(F.size("columns") > 0)
+            parts = parts.repartitionByRange(sum(self._part_counts.values()), "table_name", "path", "first_rowid")
+            found = parts.mapInArrow(sqlite_tasks.find_storage_classes, from_arrow_schema(sqlite_tasks.CLASS_SCHEMA))
+            for table, column, storage_class in found.distinct().collect():
+                classes[table.lower(), column.lower()].add(storage_class)
+        return classes
 
     @cached_property
     def _parts(self) -> DataFrame:
-        if self._is_mounted:
-            paths = [(file.uri.removeprefix(MOUNTED_SCHEME),) for file in self._files]
-            files = small_frame(self._spark, paths, "path string")
-        else:
-            files = self._fetched([file.uri for file in self._files])
+        ship_package(self._spark)
+        files = small_frame(self._spark, [(self._path_on_executors(file),) for file in self._files], "path string")
         list_parts = partial(sqlite_tasks.list_parts, rows_per_part=self._rows_per_task)
-        parts = files.mapInArrow(list_parts, from_arrow_schema(sqlite_tasks.PART_SCHEMA))
-        return materialize(parts.withColumn("table_name", F.lower("table_name")))
+        return materialize(files.mapInArrow(list_parts, from_arrow_schema(sqlite_tasks.PART_SCHEMA)))
 
     @cached_property
     def _part_counts(self) -> dict[str, int]:
-        return dict(self._parts.groupBy("table_name").count().collect())
+        return dict(self._parts.groupBy(F.lower("table_name")).count().collect())
 
-    def _fetched(self, uris: list[str]) -> DataFrame:
-        return self._spark.read.format("binaryFile").load(uris).select("path", "content")
+    def _path_on_executors(self, file: FileInfo) -> str:
+        if file.uri.startswith(MOUNTED_SCHEME):
+            return file.uri.removeprefix(MOUNTED_SCHEME)
+        copied = _copied_files.setdefault(self._spark.sparkContext, {})
+        if file.name not in copied:
+            self._spark.sparkContext.addFile(file.uri)
+            copied[file.name] = file
+        if copied[file.name] != file:
+            raise FileExistsError(f"The executors already hold another {file.name}; load {file.uri} under a new name")
+        return file.name
+
+
+def _narrowest_type(classes: set[str], declared: str) -> str:
+    classes = classes or {next((kind for part, kind in AFFINITIES.items() if part in declared.upper()), "text")}
+    if "blob" in classes:
+        return "binary"
+    return next((data_type for data_type, held in TYPE_HOLDS.items() if classes <= held), "string")
 
 
 def _typed(table: str, name: str, data_type: str) -> Column:
-    text = F.col(name)
-    if data_type == "string":
-        return text
+    if data_type in ("string", "binary"):
+        return F.col(quoted(name)).cast(data_type)
+    text = F.col(quoted(name)).cast("string")
     misfit = F.raise_error(F.concat(F.lit(f"{table}.{name} should be {data_type} but holds "), text))
     return F.when(text != "", F.coalesce(text.try_cast(data_type), misfit))
 
 
+def _store_all(loads: Mapping[str, DataFrame], target: Tables, database: SqliteSource) -> None:
+    """A restart keeps the tables that were finished from the same files with the same columns."""
+
+    def store_table(table: str) -> None:
+        source = f"{database.fingerprint} {loads[table].schema.simpleString()}"
+        store_once(target.spark, target.path(table), lambda: loads[table], source)
+
+    run_concurrently(target.spark, store_table, loads)
+
+
+def load_database(source: str | Sequence[str], target: Tables) -> list[str]:
+    """Store whatever tables and columns SQLite files have, and return the tables' names, which are in lower case."""
+    database = SqliteSource(target.spark, source)
+    found = database.undeclared_columns(dict.fromkeys(database.table_names(), ()))
+    if not found:
+        raise SchemaError("The source has no table")
+    _store_all({table: database.read(table, columns, columns) for table, columns in found.items()}, target, database)
+    return list(found)
+
+
+@freeing_scratch()
 def ingest_database(
     spark: SparkSession, source: str | Sequence[str], output_dir: str | None = None, *, site_names: bool = False
 ) -> DataFrame:
     """Load the nine source tables from SQLite files into the stored tables that all other jobs read.
 
-    The files use the stored tables' names, or with ``site_names`` those of the site's own database. Nothing is written
-    unless all tables are there. A restart keeps the tables that were finished from the same files and loads the others
-    anew. Returns the row, null and distinct counts of every stored column.
+    The files use the stored tables' names, or with ``site_names`` those of the site's own database. Columns beyond the
+    declared ones follow these. Nothing is written unless all tables are there. A restart keeps the tables that were
+    finished from the same files and loads the others anew. Returns the row, null and distinct counts of every column.
     """
     database = SqliteSource(spark, source)
     logger.info("The source has the tables %s", ", ".join(database.table_names()))
     table_names, column_names = (SITE_TABLE_NAMES, SITE_COLUMN_NAMES) if site_names else ({}, {})
-    loads = {
-        table: database.read(
-            table_names.get(table, table), {column_names.get(name, name): kind for name, kind in columns.items()}
-        ).toDF(*columns)
+    declared = {
+        table_names.get(table, table).lower(): {column_names.get(name, name): kind for name, kind in columns.items()}
         for table, columns in SOURCE_TABLES.items()
     }
+    others = database.undeclared_columns(declared)
+    loads = {
+        table: database.read(theirs, declared[theirs] | others[theirs], others[theirs]).toDF(*columns, *others[theirs])
+        for (table, columns), theirs in zip(SOURCE_TABLES.items(), declared, strict=True)
+    }
     target = Tables.for_output(spark, output_dir)
-    run_concurrently(
-        spark, lambda table: store_once(spark, target.path(table), lambda: loads[table], database.fingerprint), loads
-    )
-    return column_counts({table: target[table] for table in loads}).drop("text_chars")
+    _store_all(loads, target, database)
+    return column_counts({table: target.whole(table) for table in loads}).drop("text_chars")

@@ -1,43 +1,73 @@
-"""What a Spark task does with one SQLite file. This module is sent to the executors, so it imports nothing of ours."""
+"""What a Spark task does with one SQLite file."""
 
 import os
 import sqlite3
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import closing
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import SparkFiles
 
 PART_SCHEMA = pa.schema(
-    [("path", pa.string()), ("table_name", pa.string()), ("first_rowid", pa.int64()), ("last_rowid", pa.int64())]
+    {
+        "path": pa.string(),
+        "table_name": pa.string(),
+        "columns": pa.list_(pa.struct({"name": pa.string(), "declared": pa.string()})),
+        "first_rowid": pa.int64(),
+        "last_rowid": pa.int64(),
+    }
 )
+CLASS_SCHEMA = pa.schema({"table_name": pa.string(), "column_name": pa.string(), "storage_class": pa.string()})
 ROWS_PER_BATCH = 10_000
 LIST_TABLES = "SELECT name FROM sqlite_master WHERE type = 'table' AND name NOT GLOB 'sqlite_*'"
+LIST_COLUMNS = "SELECT name, type FROM pragma_table_xinfo(?) WHERE hidden <> 1"
+# SQLite's own storage classes, with one more for the integers that a double cannot hold exactly.
+STORAGE_CLASS = f"iif(typeof({{0}}) = 'integer' AND {{0}} NOT BETWEEN {-(2**53)} AND {2**53}, 'large', typeof({{0}}))"
 
 
 def list_parts(files: Iterable[pa.RecordBatch], rows_per_part: int) -> Iterator[pa.RecordBatch]:
     """Cut every table of the given files into rowid ranges that can be read independently."""
     for file in _records(files):
         with closing(_connect(file)) as database:
-            parts = [
-                {"path": file["path"], "table_name": table, "first_rowid": first, "last_rowid": last}
-                for (table,) in database.execute(LIST_TABLES).fetchall()
-                for first, last in _rowid_ranges(database, _quoted(table), rows_per_part)
-            ]
-        yield pa.RecordBatch.from_pylist(parts, PART_SCHEMA)
+            for (table,) in database.execute(LIST_TABLES).fetchall():
+                known = {**file, "table_name": table, "columns": database.execute(LIST_COLUMNS, [table]).fetchall()}
+                ranges = _rowid_ranges(database, _quoted(table), rows_per_part)
+                parts = [known | {"first_rowid": first, "last_rowid": last} for first, last in ranges]
+                yield pa.RecordBatch.from_pylist(parts, PART_SCHEMA)
 
 
-def read_parts(parts: Iterable[pa.RecordBatch], table: str, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Read the named columns as text, because SQLite lets every value have its own type."""
-    select = f"SELECT {', '.join(map(_quoted, columns))} FROM {_quoted(table)}"
+def find_storage_classes(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tell for the listed columns of each part what kinds of value they hold."""
     for part in _records(parts):
+        names = [column["name"] for column in part["columns"]]
         with closing(_connect(part)) as database:
-            if part.get("first_rowid") is None:
-                cursor = database.execute(select)
-            else:
-                cursor = database.execute(f"{select} WHERE _rowid_ BETWEEN :first_rowid AND :last_rowid", part)
+            lists = [f"group_concat(DISTINCT {STORAGE_CLASS.format(_quoted(name))})" for name in names]
+            found = zip(names, _select(database, lists, part).fetchone(), strict=True)
+        rows = [(part["table_name"], name, kind) for name, kinds in found for kind in (kinds or "null").split(",")]
+        yield pa.record_batch(list(zip(*rows, strict=True)), schema=CLASS_SCHEMA)
+
+
+def read_parts(
+    parts: Iterable[pa.RecordBatch], columns: Sequence[str], optional: Collection[str]
+) -> Iterator[pa.RecordBatch]:
+    """Read the named columns as bytes, because SQLite lets every value have its own type.
+
+    An ``optional`` column is null in the files that lack it.
+    """
+    for part in _records(parts):
+        present = {column["name"].lower() for column in part["columns"]}
+        selected = ["NULL" if name in optional and name.lower() not in present else _quoted(name) for name in columns]
+        with closing(_connect(part)) as database:
+            database.text_factory = bytes
+            cursor = _select(database, selected, part)
             while rows := cursor.fetchmany(ROWS_PER_BATCH):
-                yield pa.record_batch([_as_text(values) for values in zip(*rows, strict=True)], names=list(columns))
+                yield pa.record_batch([_as_bytes(values) for values in zip(*rows, strict=True)], names=list(columns))
+
+
+def _select(database: sqlite3.Connection, expressions: Sequence[str], part: dict) -> sqlite3.Cursor:
+    in_part = "" if part["first_rowid"] is None else "WHERE _rowid_ BETWEEN :first_rowid AND :last_rowid"
+    return database.execute(f"SELECT {', '.join(expressions)} FROM {_quoted(part['table_name'])} {in_part}", part)
 
 
 def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -46,15 +76,9 @@ def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _connect(file: dict) -> sqlite3.Connection:
-    """Open a file from its content if Spark has fetched that, or else in place, without ever writing beside it."""
-    if "content" in file:
-        database = sqlite3.connect(":memory:")
-        database.deserialize(file["content"])
-        return database
-    for log in (f"{file['path']}-wal", f"{file['path']}-journal"):
-        if os.path.exists(log) and os.path.getsize(log):
-            raise RuntimeError(f"{log} holds unfinished changes; close the program that writes to the database")
-    return sqlite3.connect(f"{Path(file['path']).as_uri()}?mode=ro&immutable=1", uri=True)
+    """Open a file, without ever writing beside it. A bare name means the copy that Spark has put on this executor."""
+    path = file["path"] if os.path.isabs(file["path"]) else SparkFiles.get(file["path"])
+    return sqlite3.connect(f"{Path(path).as_uri()}?mode=ro&immutable=1", uri=True)
 
 
 def _quoted(name: str) -> str:
@@ -88,7 +112,8 @@ def _rowid_ranges(database: sqlite3.Connection, table: str, rows_per_part: int)
     return list(zip(starts, [start - 1 for start in starts[1:]] + [last], strict=True))
 
 
-def _as_text(values: Sequence) -> pa.Array:
+def _as_bytes(values: Sequence) -> pa.Array:
     if len(set(map(type, values)) - {type(None)}) > 1:
-        values = [value if value is None or isinstance(value, bytes) else str(value) for value in values]
-    return pa.array(values).cast(pa.string())
+        values = [value if value is None or isinstance(value, bytes) else str(value).encode() for value in values]
+    array = pa.array(values)
+    return array if pa.types.is_binary(array.type) else array.cast(pa.string()).cast(pa.binary())

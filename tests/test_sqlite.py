@@ -3,7 +3,8 @@ from contextlib import closing
 
 import pytest
 
-from clicklens.sources import sqlite
+from clicklens.plans.exploration import run_sql_statements
+from clicklens.plans.extracts import mirror_database
 from clicklens.sources.sqlite import SITE_COLUMN_NAMES, SITE_TABLE_NAMES, SqliteSource, ingest_database
 from clicklens.sources.tables import SOURCE_TABLES, SchemaError, Tables
 from clicklens.storage import COMPLETION_RECORD
@@ -58,13 +59,13 @@ def test_the_site_database_is_loaded_under_our_names(spark, awkward, tmp_path):
     for table, columns in SOURCE_TABLES.items():
         first = int(table == "impressions")
         names = [SITE_COLUMN_NAMES[name] for name in columns][first:]
-        rows = [row[first:] for row in loosely_typed(awkward, table)]
-        create_table(tmp_path / "site.sqlite", SITE_TABLE_NAMES[table], names, rows)
+        rows = [[*row[first:], 2**40] for row in loosely_typed(awkward, table)]
+        create_table(tmp_path / "site.sqlite", SITE_TABLE_NAMES[table], [*names, "Extra"], rows)
 
     ingest_database(spark, str(tmp_path / "site.sqlite"), str(tmp_path / "target"), site_names=True)
 
     target = Tables(spark, str(tmp_path / "target"))
-    assert_same_rows(target["users"], awkward.query("FROM users"))
+    assert_same_rows(target.whole("users"), awkward.query(f"SELECT *, {2**40} AS Extra FROM users"))
     by_rowid = awkward.query("SELECT * REPLACE (row_number() OVER () AS impression_id) FROM impressions")
     assert_same_rows(target["impressions"], by_rowid)
 
@@ -85,9 +86,39 @@ def test_one_table_is_read_by_many_tasks(spark, tmp_path, key, suffix, keys, tas
     assert rows_of(rows) == [(value,) for value in keys] and rows.rdd.getNumPartitions() == tasks
 
 
-@pytest.mark.parametrize("mounted_scheme", ["file:", "elsewhere:"], ids=["read in place", "fetched whole"])
-def test_values_of_mixed_types_are_cast(spark, tmp_path, monkeypatch, mounted_scheme):
-    monkeypatch.setattr(sqlite, "MOUNTED_SCHEME", mounted_scheme)
+def test_a_database_in_another_store_is_read_by_many_tasks(spark, tmp_path):
+    create_table(tmp_path / "remote.db", "things", ["id"], zip(range(95)))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./data", tmp_path.as_uri())
+    rows = SqliteSource(spark, "viewfs://store/data/remote.db", rows_per_task=10).read("things", {"id": "bigint"})
+    assert rows_of(rows) == list(zip(range(95))) and rows.rdd.getNumPartitions() == 10
+
+    create_table(tmp_path / "remote.db", "later", ["id"], [])
+    with pytest.raises(FileExistsError, match="another remote.db"):
+        SqliteSource(spark, "viewfs://store/data/remote.db").table_names()
+
+
+def test_an_undeclared_database_is_mirrored_whole(spark, tmp_path):
+    columns = ["row_no INTEGER", '"a.b `c`" INTEGER', "amount", "wide", "image BLOB", "unused REAL"]
+    rows = [(1, 7, 1, 2**60 + 1, b"\xff", None), (1, ' "x",\n\x00É', 0.5, 0.5, None, None)]
+    create_table(tmp_path / "source" / "a.db", '"../Odd"', columns, rows)
+    create_table(tmp_path / "source" / "b.db", '"../odd"', ["ROW_NO", "note"], [(2, "NA")])
+    create_table(tmp_path / "source" / "b.db", "_void", ["x INT"], [])
+
+    counts = mirror_database(spark, str(tmp_path / "source"), str(tmp_path / "target"))
+
+    mirrored = run_sql_statements(spark, str(tmp_path / "target"), {"odd": "SELECT * EXCEPT (note) FROM `../odd`"})
+    assert [kind for _, kind in mirrored.dtypes] == ["bigint", "string", "double", "string", "binary", "double"]
+    assert rows_of(mirrored) == [
+        (1, ' "x",\n\x00É', 0.5, "0.5", None, None),
+        (1, "7", 1.0, str(2**60 + 1), b"\xff", None),
+        (2, None, None, None, None, None),
+    ]
+    as_stored, as_dumped = (rows_of(counts.where(counts.stage == stage).drop("stage")) for stage in ("stored", "csv"))
+    assert as_stored == as_dumped and len(as_stored) == 8 and ("_void", "x", 1, 0, 0, 0, 0) in as_stored
+    assert {path.name for path in tmp_path.iterdir()} == {"source", "target"}
+
+
+def test_values_of_mixed_types_are_cast(spark, tmp_path):
     create_table(tmp_path / "a.db", "rates", ["rate"], [(1,), (0.1 + 0.2,), ("2.5",), ("",), (None,)])
     create_table(tmp_path / "b.db", "Other", ["x"], [])
     source = SqliteSource(spark, [str(tmp_path / "a.db"), str(tmp_path / "b.db")])
