@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from clicklens.sources.tables import quoted
 from clicklens.storage import materialize, small_frame
 
 ALL_ROWS = -1
@@ -90,13 +91,21 @@ def number_rows(rows: DataFrame, name: str = "row_no") -> DataFrame:
     return placed.join(offsets, "_partition").select(number.alias(name), *rows.columns)
 
 
+def number_stored_rows(stored: DataFrame, name: str = "row_no") -> DataFrame:
+    """:func:`number_rows` for a whole Parquet table, whose files already fix each row's place, so no copy is needed."""
+    place = stored.metadataColumn("_metadata")
+    placed = stored.select(F.struct("*"), place.file_path, place.row_index).toDF("_row", "_partition", "_index")
+    numbered = placed.join(_rows_before(placed.groupBy("_partition").count()), "_partition")
+    return numbered.selectExpr(f"_before + _index + 1 AS {quoted(name)}", "_row.*")
+
+
 def _rows_before(sizes: DataFrame) -> DataFrame:
     counts = dict(sorted(sizes.limit(MAX_BROADCAST_PARTITIONS + 1).collect()))
     if len(counts) > MAX_BROADCAST_PARTITIONS:
         ends = running_totals(sizes, ["_partition"], {"_end": F.col("count")})
         return ends.selectExpr("_partition", "_end - count AS _before")
     offsets = zip(counts, accumulate(counts.values(), initial=0), strict=False)
-    return F.broadcast(small_frame(sizes.sparkSession, offsets, "_partition bigint, _before bigint"))
+    return F.broadcast(small_frame(sizes.sparkSession, offsets, f"_partition {sizes.dtypes[0][1]}, _before bigint"))
 
 
 class _Bucket(NamedTuple):

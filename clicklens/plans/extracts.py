@@ -3,19 +3,21 @@
 import json
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.clicks import click_counts
 from clicklens.functions.times import date_parts, format_time, parse_time
-from clicklens.operators.joins import join_many_to_many, merge_with_suffixes
-from clicklens.operators.ordering import first_rows, number_rows
+from clicklens.operators.joins import merge_with_suffixes
+from clicklens.operators.ordering import first_rows, number_rows, number_stored_rows
+from clicklens.operators.pairs import numbered_pairs
 from clicklens.operators.profiling import column_counts, stack_named
 from clicklens.plans.inputs import all_clicks, categorised_clicks, categorised_searches
 from clicklens.session import run_concurrently
-from clicklens.sources.csv_files import EXTRACT_HEADERS, NULL_TEXT, ROW_NUMBER_HEADER, read_csv, write_csv
-from clicklens.sources.tables import Tables
-from clicklens.storage import SharedPath, materialize, output_folder, store_once
+from clicklens.sources.csv_files import EXTRACT_HEADERS, NULL_TEXT, read_csv, write_csv
+from clicklens.sources.sqlite import load_database
+from clicklens.sources.tables import Tables, as_file_name, quoted
+from clicklens.storage import Scratch, SharedPath, freeing_scratch, materialize, output_folder, store_once
 
 DUMPED_TABLES = ("scoring_impressions", "ads", "users", "categories", "locations", "phone_requests", "impressions")
 
@@ -32,15 +34,14 @@ def region_time_rows(tables: Tables) -> DataFrame:
     """Numbered pairs of a click and a visit by its user, with the search's region, login flag and parent category."""
     clicks = all_clicks(tables).join(categorised_searches(tables), "search_id").join(tables["locations"], "location_id")
     columns = ["region_id", "is_logged_on", "is_click", "parent_category_id", "search_id"]
-    return _numbered_with_visits(clicks, columns, _dated_visits(tables))
+    return _numbered_with_visits(tables, clicks, columns, F.col("view_date"))
 
 
 def device_time_rows(tables: Tables) -> DataFrame:
     """Numbered pairs of a click and a visit by its user, with the search's parent category and the user's equipment."""
     clicks = all_clicks(tables).join(categorised_searches(tables), "search_id").join(tables["users"], "user_id")
     columns = ["user_id", "parent_category_id", "is_click", "browser_id", "device_id", "os_id"]
-    visits = _dated_visits(tables).withColumn("view_date", format_time(F.col("view_ts")))
-    return _numbered_with_visits(clicks, columns, visits)
+    return _numbered_with_visits(tables, clicks, columns, format_time(F.col("view_ts")))
 
 
 def ctr_position_rows(tables: Tables) -> DataFrame:
@@ -48,16 +49,19 @@ def ctr_position_rows(tables: Tables) -> DataFrame:
     return number_rows(tables["impressions"].orderBy("impression_id").select("hist_ctr", "is_click", "position"))
 
 
-def _dated_visits(tables: Tables) -> DataFrame:
-    timed = tables["visits"].select("user_id", "view_date", parse_time(F.col("view_date")).alias("view_ts"))
-    return timed.withColumns(date_parts(F.col("view_ts"), "view", as_text=True))
+def _numbered_with_visits(tables: Tables, clicks: DataFrame, columns: Sequence[str], view_date: Column) -> DataFrame:
+    """Repeat each click once per visit of its user, at any time: in these extracts, the hour is the visit's."""
 
+    def with_dates(visits: DataFrame) -> DataFrame:
+        timed = visits.withColumn("view_ts", parse_time(F.col("view_date")))
+        return timed.withColumns({"view_date": view_date, **date_parts(F.col("view_ts"), "view", as_text=True)})
 
-def _numbered_with_visits(clicks: DataFrame, columns: Sequence[str], visits: DataFrame) -> DataFrame:
-    """Repeat each click once per visit of its user, at any time: in these extracts, the hour is the visit's."""
-    stored_clicks = materialize(clicks.select(*dict.fromkeys(["user_id", *columns])))
-    pairs = join_many_to_many(stored_clicks, visits.select("user_id", "view_date", *VIEW_DATE_PARTS), "user_id")
-    return number_rows(pairs.select(*columns, "view_date", *VIEW_DATE_PARTS))
+    place_in_log = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_key")
+    visits = tables["visits"].select("user_id", "view_date", place_in_log)
+    with Scratch() as scratch:
+        clicks = scratch.store(clicks.selectExpr("impression_id AS row_key", *dict.fromkeys(["user_id", *columns])))
+        pairs = numbered_pairs(clicks, visits, "user_id", "row_key", with_dates)
+    return pairs.select("row_no", *columns, "view_date", *VIEW_DATE_PARTS)
 
 
 def _export(rows: DataFrame, name: str, output_dir: str | None, read_as: Mapping[str, str] | None = None) -> DataFrame:
@@ -67,6 +71,7 @@ def _export(rows: DataFrame, name: str, output_dir: str | None, read_as: Mapping
     return read_csv(rows.sparkSession, path, {**dict(rows.dtypes), **(read_as or {})}, EXTRACT_HEADERS)
 
 
+@freeing_scratch()
 def extract_category_position(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export contextual clicks with category and position to the CSV folder ``category_position``; read it back."""
     return _export(category_position_rows(Tables(spark, data_dir)), "category_position", output_dir)
@@ -82,11 +87,13 @@ def extract_region_time(spark: SparkSession, data_dir: str, output_dir: str | No
     return rows
 
 
+@freeing_scratch()
 def extract_ctr_position(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export click rate, label and position of all impressions to the CSV folder ``ctr_position``; read it back."""
     return _export(ctr_position_rows(Tables(spark, data_dir)), "ctr_position", output_dir)
 
 
+@freeing_scratch()
 def extract_device_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every click, once per visit of its user, with equipment and time as the CSV folder ``device_time``.
 
@@ -120,6 +127,7 @@ def run_extracts(
     attempt = len(attempts.files()) + 1
     (attempts / f"{attempt}.json").commit_text(json.dumps({"application": spark.sparkContext.applicationId}))
 
+    @freeing_scratch()
     def ensure_stored(name: str) -> DataFrame:
         record = store_once(spark, target.path(name), lambda: extracts[name](tables), str(data_dir), attempt=attempt)
         counts = spark.read.parquet(target.path(name)).agg(*click_counts("row_count"))
@@ -135,16 +143,50 @@ def export_tables_csv(
 
     Per column: rows, missing values (null, empty or the text NA), distinct other values, and their characters.
     """
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    return _value_counts(_dump(Tables(spark, data_dir), names, output_folder(spark, output_dir))).drop("ordinal")
+
+
+@freeing_scratch()
+def mirror_database(spark: SparkSession, source: str | Sequence[str], output_dir: str | None = None) -> DataFrame:
+    """Store every table and column of SQLite files that nobody has described, and dump them to the folder ``csv``.
+
+    Returns the counts of :func:`export_tables_csv` for both stages, 'stored' and 'csv', to show that nothing was lost.
+    """
+    target = Tables.for_output(spark, output_dir)
+    names = load_database(source, target)
+    dumped = {name: rows.drop(rows.columns[0]) for name, rows in _dump(target, names, f"{target.folder}/csv").items()}
+    stages = {"stored": {name: _printable(target.whole(name)) for name in names}, "csv": dumped}
+    return stack_named({stage: _value_counts(tables) for stage, tables in stages.items()}, "stage")
+
+
+def _dump(tables: Tables, names: Sequence[str], folder: str) -> dict[str, DataFrame]:
+    """Write one numbered CSV folder per table, and read each back."""
 
     def export(name: str) -> DataFrame:
-        numbered = number_rows(tables[name])
-        write_csv(numbered, f"{folder}/{name}", ROW_NUMBER_HEADER)
-        read_back = read_csv(spark, f"{folder}/{name}", dict(numbered.dtypes), ROW_NUMBER_HEADER)
-        return read_back.replace(["", NULL_TEXT], None)
+        rows, path, row_number = tables.whole(name), f"{folder}/{as_file_name(name)}", "row_no"
+        while row_number in map(str.lower, rows.columns):
+            row_number = f"_{row_number}"
+        numbered = _printable(number_stored_rows(rows, row_number))
+        write_csv(numbered, path, {row_number: ""})
+        return read_csv(tables.spark, path, dict(numbered.dtypes), {row_number: ""})
+
+    return dict(zip(names, run_concurrently(tables.spark, export, names), strict=True))
+
+
+def _printable(rows: DataFrame) -> DataFrame:
+    """Show what CSV has no notation for as text: bytes in hexadecimal, and nested values as JSON."""
+    notations = {"binary": F.hex, "array": F.to_json, "map": F.to_json, "struct": F.to_json}
+    fields = [field for field in rows.schema if field.dataType.typeName() in notations]
+    return rows.withColumns({field.name: notations[field.dataType.typeName()](quoted(field.name)) for field in fields})
+
+
+def _value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    def with_missing_as_null(rows: DataFrame) -> DataFrame:
+        texts = {name: F.col(quoted(name)) for name, data_type in rows.dtypes if data_type == "string"}
+        return rows.withColumns({name: F.when(~text.isin("", NULL_TEXT), text) for name, text in texts.items()})
 
-    counts = column_counts(dict(zip(names, run_concurrently(spark, export, names), strict=True)))
-    return counts.drop("ordinal").withColumnRenamed("null_count", "missing_count")
+    counts = column_counts({name: with_missing_as_null(rows) for name, rows in tables.items()})
+    return counts.withColumnRenamed("null_count", "missing_count")
 
 
 def capped_extracts(

@@ -10,12 +10,9 @@ from clicklens.storage import claim
 
 NULL_TEXT = "NA"
 
-# The row number has a blank header in every file.
-ROW_NUMBER_HEADER = {"row_no": ""}
-
 # The headers under which the reports expect the columns of an extract.
 EXTRACT_HEADERS = {
-    **ROW_NUMBER_HEADER,
+    "row_no": "",
     "ad_id": "AdID",
     "browser_id": "UserAgentFamilyID",
     "category_id": "CategoryID",
@@ -56,10 +53,11 @@ def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str]) -> None:
 def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], headers: Mapping[str, str]) -> DataFrame:
     """Read what :func:`write_csv` wrote, with declared types. A wrong header or a malformed value is an error.
 
-    The text NA comes back as null, and Spark's parser drops NUL characters from text that also holds a quote.
+    The text NA comes back as null.
     """
     schema = as_ddl({headers.get(name, name): data_type for name, data_type in columns.items()})
-    reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
+    # Left unset, the last option is NUL, which the parser would then drop from text that also holds a quote.
+    reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST", charToEscapeQuoteEscaping='"')
     return reader.csv(path, schema, multiLine="string" in columns.values()).toDF(*columns)
 
 

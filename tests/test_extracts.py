@@ -1,16 +1,18 @@
 import csv
 import math
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from clicklens.operators import pairs
 from clicklens.plans import deliveries, extracts, extracts_sql
 from clicklens.sources.csv_files import read_csv, write_csv
 from clicklens.sources.tables import as_ddl
-from clicklens.storage import small_frame, store
+from clicklens.storage import Scratch, small_frame, store
 from tests.awkward import CATEGORY_HEADER, DEVICE_HEADER
 from tests.support import Dataset, assert_same_rows, csv_lines, rows_of, stored
 
@@ -51,6 +53,30 @@ def test_numbered_extract(spark, site, tmp_path, name):
     assert written_header.replace('"', "") == header.replace('"', "")
 
 
+def test_heavy_users_are_numbered_across_many_tiles(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(pairs, "ROWS_PER_BUNCH", 7)
+    monkeypatch.setattr(pairs, "MIN_PAIRS_PER_TASK", 1)
+    result = extracts.extract_region_time(spark, awkward.folder, str(tmp_path))
+    assert_numbered(result, awkward.query(extracts_sql.REGION_TIME_SQL))
+    per_task = [count for _, count in result.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) == 4 and max(per_task) < 1.1 * min(per_task)
+
+
+@pytest.mark.parametrize("job", [extracts.extract_device_time, extracts.export_tables_csv], ids=["pairs", "dump"])
+def test_output_has_no_scratch_copy_and_no_scratch_is_left(spark, awkward, tmp_path, monkeypatch, job):
+    store_in_scratch, scratch_rows = Scratch.store, [0]
+
+    def counting_store(scratch, rows):
+        scratch_rows.append((table := store_in_scratch(scratch, rows)).count())
+        return table
+
+    monkeypatch.setattr(Scratch, "store", counting_store)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    result = job(spark, awkward.folder, str(tmp_path))
+    assert max(scratch_rows) < result.count() / 20 and set(shared.iterdir()) == before
+
+
 def test_a_rerun_replaces_the_files_and_writes_null_as_na(spark, awkward, two_clicks_three_visits, tmp_path):
     for site in (awkward, two_clicks_three_visits):
         extracts.extract_ctr_position(spark, site.folder, str(tmp_path))
@@ -82,7 +108,7 @@ def test_any_text_and_double_survives_a_csv_file(spark, tmp_path_factory, values
 
     with next(folder.glob("*.csv")).open(newline="", encoding="utf-8") as file:
         assert [row["last"] for row in csv.DictReader(file)] == ["NA" if text is None else text for text, _ in values]
-    as_documented = F.expr("""nullif(if(contains(first, '"'), replace(first, char(0)), first), 'NA')""")
+    as_documented = F.expr("nullif(first, 'NA')")
     expected = written.withColumns({"first": as_documented, "last": as_documented})
     assert_same_rows(read_csv(spark, str(folder), columns, {"key": ""}), expected, tolerance=0)
 
