@@ -8,7 +8,7 @@ from clicklens.models.logistic import LogisticModel
 from clicklens.operators.joins import union_all
 from clicklens.sources.csv_files import as_predictions, read_predictions
 from clicklens.sources.tables import Tables, as_ddl
-from clicklens.storage import SharedPath, small_frame
+from clicklens.storage import Scratch, SharedPath, small_frame
 from clicklens.streaming.runner import DEFAULT_FILES_PER_BATCH, read_log, run_streams
 
 CLICK_COLUMNS = {"impression_id": "bigint", "search_id": "bigint", "ad_id": "bigint", "position": "int"}
@@ -41,9 +41,10 @@ def score_impression_stream(
 
 
 class ClicksWithSearches:
-    """The growing table of joined clicks, and the clicks that still wait for their search.
+    """The growing table of joined clicks, and the clicks that had to wait for their search.
 
-    Each batch writes both in one go into a folder of its own, and then commits it with a marker file.
+    Each batch writes in one go into a folder of its own, and then commits it with a marker file. A click is written as
+    'joined' at once, or as 'waiting' and in a later batch once more as 'released'. Nothing is ever rewritten.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -52,28 +53,33 @@ class ClicksWithSearches:
 
     def read(self) -> DataFrame:
         """The joined clicks of all committed batches."""
-        return self._read([int(marker.name) for marker in (self._folder / "commits").files()], is_joined=True)
+        return self._read("joined", "released")
 
     def add_batch(self, updates: DataFrame, batch_id: int) -> None:
         """Join a batch's clicks, and those left waiting, to its searches. A committed batch is not written again."""
-        # A replayed batch is computed too, because that is what moves the stream's state on.
-        staged = f"{self._folder}/staged"
-        updates.where("is_clicked").write.parquet(staged, mode="overwrite")
-        marker = self._folder / f"commits/{batch_id}"
-        if marker.exists():
-            return
-        entries = self._spark.read.schema(updates.schema).parquet(staged)
-        clicks = union_all([self._read([batch_id - 1], is_joined=False), entries.where("impression_id IS NOT NULL")])
-        searches = entries.where("has_arrived").select("search_id", *SEARCH_COLUMNS, F.lit(True).alias("is_joined"))
-        joined = clicks.select(*CLICK_COLUMNS).join(searches, "search_id", "left").fillna(False, "is_joined")
-        joined.write.parquet(f"{self._folder}/batch={batch_id}", mode="overwrite", partitionBy="is_joined")
+        with Scratch() as scratch:
+            # A replayed batch is computed too, because that is what moves the stream's state on.
+            entries = scratch.store(updates)
+            marker = self._folder / f"commits/{batch_id}"
+            if marker.exists():
+                return
+            searches = entries.where("has_arrived").selectExpr("search_id", *SEARCH_COLUMNS, "'joined' AS status")
+            new_clicks = entries.where("impression_id IS NOT NULL").select(*CLICK_COLUMNS)
+            awaited = searches.join(self._read("released"), "search_id", "left_anti")
+            released = self._read("waiting").select(*CLICK_COLUMNS).join(awaited, "search_id")
+            rows = [new_clicks.join(searches, "search_id", "left"), released.withColumn("status", F.lit("released"))]
+            writer = union_all(rows).fillna("waiting", "status").write
+            writer.parquet(f"{self._folder}/rows/batch={batch_id}", mode="overwrite", partitionBy="status")
         marker.commit_text("")
 
-    def _read(self, batch_ids: list[int], is_joined: bool) -> DataFrame:
-        schema = as_ddl(CLICK_COLUMNS | SEARCH_COLUMNS)
-        folders = [self._folder / f"batch={batch_id}/is_joined={str(is_joined).lower()}" for batch_id in batch_ids]
-        written = [str(folder) for folder in folders if folder.exists()]
-        return self._spark.read.schema(schema).parquet(*written) if written else small_frame(self._spark, [], schema)
+    def _read(self, *statuses: str) -> DataFrame:
+        columns = CLICK_COLUMNS | SEARCH_COLUMNS
+        committed = [int(name) for name in (self._folder / "commits").entry_names() if name.isdigit()]
+        if not committed:
+            return small_frame(self._spark, [], as_ddl(columns))
+        schema = f"{as_ddl(columns)}, batch bigint, status string"
+        rows = self._spark.read.schema(schema).parquet(f"{self._folder}/rows")
+        return rows.where((F.col("batch") <= max(committed)) & F.col("status").isin(*statuses)).select(*columns)
 
 
 def join_clicks_with_searches(
@@ -86,23 +92,17 @@ def join_clicks_with_searches(
 ) -> DataFrame:
     """Join streaming clicks to their streaming searches, whichever comes first and however long the other takes.
 
-    A stream-stream join would send all clicks of a hot search to one task. Instead a streaming aggregation holds the
-    searches, and each click touches its search's entry. Touches are combined before the shuffle, and the update that
-    they cause brings the search back into the batch, where an ordinary join, which can be split, finishes the work.
+    A stream-stream join would send all clicks of a hot search to one task. Instead a streaming aggregation holds one
+    entry per search id, which each click touches while passing by. Touches are combined before the shuffle, and the
+    update that they cause brings the search back into the batch, where an ordinary join finishes the work.
     """
     impressions, searches = (read_log(spark, landing_dir, log, files_per_batch) for log in ("impressions", "searches"))
     clicks = impressions.where(is_clicked() & F.col("search_id").isNotNull())
     searches = searches.withColumnRenamed("category_id", "search_category_id")
-    # Under its own id a click passes through; under a null id it touches the entry of its search.
-    as_click_and_touch = F.explode(F.array("impression_id", F.lit(None)))
-    entries = union_all(
-        [
-            clicks.select(*CLICK_COLUMNS).withColumns({"impression_id": as_click_and_touch, "is_clicked": F.lit(True)}),
-            searches.select("search_id", *SEARCH_COLUMNS, F.lit(True).alias("has_arrived")),
-        ]
-    )
-    key = ["search_id", "impression_id"]
-    updates = entries.groupBy(*key).agg(*(F.max(name).alias(name) for name in entries.columns if name not in key))
+    touches = clicks.select("search_id", F.lit(True).alias("is_clicked"))
+    entries = union_all([touches, searches.select("search_id", *SEARCH_COLUMNS, F.lit(True).alias("has_arrived"))])
+    state = entries.groupBy("search_id").agg(*(F.max(name).alias(name) for name in entries.columns[1:]))
+    updates = union_all([clicks.select(*CLICK_COLUMNS), state.where("is_clicked AND has_arrived")])
     table = ClicksWithSearches(spark, output_dir)
     writer = updates.writeStream.outputMode("update").foreachBatch(table.add_batch)
     run_streams(spark, {"clicks_with_searches": writer}, output_dir, interval)

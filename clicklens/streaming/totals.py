@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.clicks import in_contextual_slot, is_labelled
-from clicklens.functions.times import epoch_micros, hour_start, parse_time
+from clicklens.functions.times import hour_start, parse_time
 from clicklens.operators.joins import union_all
 from clicklens.plans.inputs import categorised_ads, counts_per
 from clicklens.sources.merged_table import COUNT, LATEST_TIME, MergedTable
 from clicklens.sources.tables import Tables
+from clicklens.storage import Scratch, store
 from clicklens.streaming.runner import DEFAULT_FILES_PER_BATCH, read_log, run_streams
 
 USER_SHARDS = 16
@@ -98,20 +99,18 @@ def maintain_hourly_visits(
     landing_dir: str,
     output_dir: str,
     *,
-    close_after: str | None = None,
     files_per_batch: int = DEFAULT_FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep exact distinct page views and viewers per calendar hour as visits stream in, repeated and late ones too.
 
-    Visits without a readable date go to the table ``quarantined_visits``. By default no hour ever closes, so the
-    stream's state grows with the log. A delay such as "7 days" in ``close_after`` bounds it: hours that far behind the
-    latest one are forgotten, and visits that still arrive for them are not counted.
+    Visits without a readable date go to the table ``quarantined_visits``. No hour ever closes, so the stream's state,
+    which is kept on disk, grows with the log.
     """
     visits = read_log(spark, landing_dir, "visits", files_per_batch)
     timed = visits.withColumn("view_ts", parse_time(F.col("view_date")))
     is_readable = F.col("view_ts").isNotNull()
-    changes = _first_sightings(timed.where(is_readable), close_after).select(
+    changes = _first_sightings(timed.where(is_readable)).select(
         hour_start(F.col("view_ts")).alias("hour_start"),
         F.col("is_view").cast("int").alias("view_count"),
         (~F.col("is_view")).cast("int").alias("user_count"),
@@ -127,7 +126,7 @@ def maintain_hourly_visits(
     return table.read()
 
 
-def _first_sightings(visits: DataFrame, close_after: str | None) -> DataFrame:
+def _first_sightings(visits: DataFrame) -> DataFrame:
     """Let each view (``is_view``: a user, ad and second) and each viewer (a user and hour) through once."""
     is_view, hour = F.col("is_view"), hour_start(F.col("view_ts"))
     sightings = _without_nearby_copies(
@@ -140,10 +139,6 @@ def _first_sightings(visits: DataFrame, close_after: str | None) -> DataFrame:
             F.when(is_view, F.col("view_ts")).otherwise(hour).alias("view_ts"),
         )
     )
-    if close_after:
-        # A watermark needs a time with a zone. Going by the hour closes its views and its viewers together.
-        sightings = sightings.withColumn("hour", F.timestamp_micros(epoch_micros(hour)))
-        sightings = sightings.withWatermark("hour", close_after)
     return sightings.dropDuplicates()
 
 
@@ -165,23 +160,29 @@ def load_daily_clicks(
 ) -> DataFrame:
     """Add a load to the stored counts of labelled contextual impressions per search date, category and position.
 
-    A late row corrects the day of its search, and days that the load does not touch are not rewritten. Impression ids
-    rise in order of arrival, so the table remembers the highest one and takes only rows beyond it. A repeated or
-    overlapping load therefore changes nothing, and the default load, the whole stored log, costs only its new rows.
+    A late row corrects the day of its search, and days that the load does not touch are not rewritten. The ids of the
+    counted rows are kept beside the table, so loads may repeat, overlap and come in any order. The default load is the
+    whole stored log.
     """
     tables, table = Tables(spark, data_dir), daily_clicks_table(spark, output_dir)
-    load = tables["impressions"] if impressions is None else impressions
-    if (loaded_up_to := table.last_batch) is not None:
-        load = load.where(F.col("impression_id") > loaded_up_to)
-    last_id, *search_range = load.agg(F.max("impression_id"), F.min("search_id"), F.max("search_id")).first()
-    if last_id is not None:
-        counted = load.where((F.col("impression_id") <= last_id) & in_contextual_slot() & is_labelled())
-        # The range lets the scan skip the searches of earlier loads.
-        searches = (
-            tables["searches"]
-            .where(F.col("search_id").between(*search_range))
-            .withColumn("search_date", F.col("search_ts").cast("date"))
-            .withColumnRenamed("category_id", "search_category_id")
-        )
-        table.merge(counts_per(counted, "search_id", "position").join(searches, "search_id", "left"), last_id)
+    load = (tables["impressions"] if impressions is None else impressions).where(in_contextual_slot() & is_labelled())
+    batch = (table.last_batch or 0) + 1
+    # A batch's ids count only once the table has committed that batch; a stopped attempt's are overwritten.
+    *earlier_ids, own_ids = (f"{output_dir}/counted_ids/{number}" for number in range(1, batch + 1))
+    if earlier_ids:
+        counted = spark.read.schema("impression_id bigint").parquet(*earlier_ids)
+        load = load.join(_in_range_of(counted, load, "impression_id"), "impression_id", "left_anti")
+    with Scratch() as scratch:
+        new_rows = scratch.store(load.select("impression_id", "search_id", "position", "is_click"))
+        if not new_rows.isEmpty():
+            store(new_rows.select("impression_id").sortWithinPartitions("impression_id"), own_ids)
+            searches = _in_range_of(tables["searches"], new_rows, "search_id").selectExpr(
+                "search_id", "date(search_ts) AS search_date", "category_id AS search_category_id"
+            )
+            table.merge(counts_per(new_rows, "search_id", "position").join(searches, "search_id", "left"), batch)
     return table.read()
+
+
+def _in_range_of(rows: DataFrame, load: DataFrame, key: str) -> DataFrame:
+    """Ids rise in order of arrival, so the range of a load's ids lets a scan skip most other files."""
+    return rows.where(F.col(key).between(*load.agg(F.min(key), F.max(key)).first()))

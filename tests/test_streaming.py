@@ -126,15 +126,14 @@ def test_hourly_visits(spark, awkward, tmp_path):
     assert rows_of(quarantined) == in_order(unreadable)
 
 
-@pytest.mark.parametrize(("close_after", "early_counts"), [(None, (2, 2)), ("2 days", (1, 1))])
-def test_hours_close_only_when_asked_to(spark, tmp_path, close_after, early_counts):
+def test_a_visit_counts_however_late_it_is(spark, tmp_path):
     early, recent = "2024-03-10 02:30:00", "2024-03-20 08:00:00"
     deliveries = [[(1, 1, early)], [(1, 1, recent)], [(1, 1, early), (2, 1, early), (1, 1, recent), (1, 2, recent)]]
     (tmp_path / "visits.parquet").mkdir()
     for number, visits in enumerate(deliveries):
         pq.write_table(as_table("visits", visits), tmp_path / "visits.parquet" / f"{number}.parquet")
-        hours = totals.maintain_hourly_visits(spark, str(tmp_path), str(tmp_path / "output"), close_after=close_after)
-    assert rows_of(hours) == [(datetime(2024, 3, 10, 2), *early_counts), (datetime(2024, 3, 20, 8), 2, 1)]
+        hours = totals.maintain_hourly_visits(spark, str(tmp_path), str(tmp_path / "output"))
+    assert rows_of(hours) == [(datetime(2024, 3, 10, 2), 2, 2), (datetime(2024, 3, 20, 8), 2, 1)]
 
 
 def test_clicks_with_searches(spark, awkward, tmp_path):
@@ -144,6 +143,12 @@ def test_clicks_with_searches(spark, awkward, tmp_path):
     result = run_with_stops(awkward, tmp_path, ["impressions", "searches"], job)
     assert rows_of(result) == logs_by_hand.clicks_with_searches(awkward)
 
+    state = spark.read.format("statestore").load(str(tmp_path / "output/checkpoints/clicks_with_searches"))
+    search_ids = "SELECT search_id FROM searches UNION SELECT search_id FROM impressions WHERE is_click = 1"
+    assert_same_rows(state.select("key.*"), awkward.query(search_ids).drop_null())
+    waiting = spark.read.parquet(str(tmp_path / "output/clicks_with_searches/rows")).where("status = 'waiting'")
+    assert 0 < waiting.count() == waiting.select("impression_id").distinct().count()
+
 
 def test_scoring(spark, awkward, tmp_path):
     model = LogisticModel(-2.0, {"hist_ctr": 3.0, "position": -0.1}, {}, {})
@@ -178,6 +183,13 @@ def test_daily_clicks_from_overlapping_repeated_and_failed_loads(spark, site, tm
     assert rows_of(load(key > 20_000)) == logs_by_hand.daily_clicks(site)
 
 
+def test_daily_clicks_from_loads_in_any_order(spark, awkward, tmp_path):
+    impressions = Tables(spark, awkward.folder)["impressions"]
+    for condition in (f"impression_id > {2**61}", "impression_id % 2 = 0", f"impression_id <= {2**61}"):
+        daily = totals.load_daily_clicks(spark, awkward.folder, str(tmp_path), impressions.where(condition))
+    assert rows_of(daily) == logs_by_hand.daily_clicks(awkward)
+
+
 def test_a_late_row_rewrites_only_its_own_day(spark, tmp_path):
     searches = [(day, 1, datetime(2024, 1, day, 23, 30), 1, 9) for day in (1, 2)]
     impressions = [(key, search, 1, 7, 3, None, 1) for key, search in enumerate([1, 2, 1])]
