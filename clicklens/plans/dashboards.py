@@ -73,19 +73,35 @@ def _by_visit_hour(tables: Tables, clicks: DataFrame, by: Sequence[str]) -> Data
     )
 
 
-def _known_hours(tables: Tables, by: Sequence[str], filters: Mapping[str, Members]) -> DataFrame:
+def _known_hours(
+    tables: Tables, by: Sequence[str], filters: Mapping[str, Members], ads: DataFrame | None, devices: Members = None
+) -> DataFrame:
+    """Clicks on ``ads``, or on anything, by readable visit hour. ``by`` may name ``on_device``: in ``devices``."""
+    shown = all_clicks(tables) if ads is None else all_clicks(tables).join(ads, "ad_id", "left_semi")
     clicks = (
-        counts_per(all_clicks(tables), "search_id")
+        counts_per(shown, "search_id")
         .join(categorised_searches(tables), "search_id")
         .groupBy("user_id", "parent_category_id")
         .agg(*summed("clicks"))
         .join(tables["users"], "user_id")
         .where(passes(filters))
+        .withColumn("on_device", is_member(F.col("device_id"), devices))
     )
     # Storing the few totals first keeps the filter from reaching the scan, where it would parse every date again.
     return materialize(_by_visit_hour(tables, clicks, by)).where(F.col("view_hour").isNotNull())
 
 
+def _ads_under(tables: Tables, parents: Members) -> DataFrame:
+    return categorised_ads(tables).where(is_member(F.col("parent_category_id"), parents))
+
+
+def _filtered_hours(
+    tables: Tables, by: Sequence[str], filters: Mapping[str, Members], ad_parents: Members
+) -> DataFrame:
+    """Unless ``ad_parents`` are chosen, clicks count even if their ad or its category is unknown."""
+    return _known_hours(tables, by, filters, None if ad_parents is None else _ads_under(tables, ad_parents))
+
+
 def click_explorer(
     spark: SparkSession, data_dir: str, *, category: int | None = None, position: int | None = None
 ) -> DataFrame:
@@ -123,7 +139,7 @@ def audience_dashboard(
     'position' counts each contextual click once, whatever its user's visits.
     """
     tables = Tables(spark, data_dir)
-    ads = categorised_ads(tables).where(is_member(F.col("parent_category_id"), ad_parents))
+    ads = _ads_under(tables, ad_parents)
     searches = categorised_searches(tables).where(is_member(F.col("parent_category_id"), search_parents))
     users = tables["users"].where(passes({"browser_id": browsers, "os_id": operating_systems}))
     clicks = materialize(
@@ -159,10 +175,11 @@ def hourly_reference_lines(
     browsers: Members = None,
     operating_systems: Members = None,
     search_parents: Members = None,
+    ad_parents: Members = None,
 ) -> DataFrame:
     """Total clicks by visit hour, with the mean, the range, and lines at 60% and 80% of the mean beside each hour."""
     filters = {"browser_id": browsers, "os_id": operating_systems, "parent_category_id": search_parents}
-    return with_guide_lines(_known_hours(Tables(spark, data_dir), [], filters), "clicks")
+    return with_guide_lines(_filtered_hours(Tables(spark, data_dir), [], filters, ad_parents), "clicks")
 
 
 def hourly_click_clusters(
@@ -172,10 +189,11 @@ def hourly_click_clusters(
     browsers: Members = None,
     operating_systems: Members = None,
     search_parents: Members = None,
+    ad_parents: Members = None,
 ) -> DataFrame:
     """Group the visit hours of :func:`hourly_reference_lines` from quiet to busy, into as many clusters as fit."""
     filters = {"browser_id": browsers, "os_id": operating_systems, "parent_category_id": search_parents}
-    hours = _known_hours(Tables(spark, data_dir), [], filters)
+    hours = _filtered_hours(Tables(spark, data_dir), [], filters, ad_parents)
     return fit_kmeans_choosing_k(hours, ["clicks"]).label(hours)
 
 
@@ -186,14 +204,42 @@ def hourly_category_stack(
     browsers: Members = None,
     operating_systems: Members = None,
     search_parents: Members = None,
+    ad_parents: Members = None,
     devices: Members = None,
 ) -> DataFrame:
     """Stack each visit hour's clicks by the search's parent category, with the lower and upper edge of every layer."""
     filters = {"browser_id": browsers, "os_id": operating_systems, "parent_category_id": search_parents}
-    layers = _known_hours(Tables(spark, data_dir), ["parent_category_id"], filters | {"device_id": devices})
+    filters |= {"device_id": devices}
+    layers = _filtered_hours(Tables(spark, data_dir), ["parent_category_id"], filters, ad_parents)
     return with_stack_edges(layers, "clicks", axis="view_hour", layer="parent_category_id")
 
 
+def filtered_hourly_sheets(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    browsers: Members = (1, 2, None),
+    operating_systems: Members = None,
+    search_parents: Members = None,
+    ad_parents: Members = (DEFAULT_PARENT_CATEGORY, 7),
+    devices: Members = None,
+) -> DataFrame:
+    """Give both hourly sheets from one pass: each layer of the stack beside its hour's total, guide lines and cluster.
+
+    Only clicks on ads of a listed category count. ``devices`` thins out the layers alone, so that one may have 0
+    clicks; the other filters apply to everything.
+    """
+    tables = Tables(spark, data_dir)
+    filters = {"browser_id": browsers, "os_id": operating_systems, "parent_category_id": search_parents}
+    pairs = _known_hours(tables, ["parent_category_id", "on_device"], filters, _ads_under(tables, ad_parents), devices)
+    on_device = total(F.when(F.col("on_device"), F.col("clicks"))).alias("clicks")
+    layers = pairs.groupBy("view_hour", "parent_category_id").agg(on_device)
+    hours = pairs.groupBy("view_hour").agg(*summed("clicks"))
+    described = fit_kmeans_choosing_k(hours, ["clicks"]).label(with_guide_lines(hours, "clicks"))
+    stacked = with_stack_edges(layers, "clicks", axis="view_hour", layer="parent_category_id")
+    return stacked.join(described.withColumnRenamed("clicks", "hour_clicks"), "view_hour").drop("lower_edge", "centre")
+
+
 def forecast_daily_clicks(spark: SparkSession, data_dir: str, horizon: int = WEEK) -> DataFrame:
     """Give daily clicks per parent category of the search as 'Actual' rows, followed by ``horizon`` 'Estimate' days."""
     tables = Tables(spark, data_dir)

@@ -64,6 +64,28 @@ HOURLY_CATEGORY_STACK_SQL = f"""
     WINDOW stack AS (PARTITION BY view_hour ORDER BY parent_category_id NULLS LAST)
 """
 
+FILTERED_LAYERS_AND_LINES_SQL = f"""
+    WITH layers AS (
+        SELECT view_hour, sc.parent_category_id, count(*) AS clicks
+        FROM impressions JOIN ads a USING (ad_id) JOIN searches s USING (search_id) JOIN users USING (user_id)
+        JOIN categories sc ON sc.category_id = s.category_id
+        JOIN categories ac ON ac.category_id = a.category_id
+        JOIN {_VISIT_HOURS} USING (user_id)
+        WHERE is_click = 1 AND view_hour IS NOT NULL AND ac.parent_category_id IN (5, 7)
+          AND (browser_id IN (1, 2) OR browser_id IS NULL)
+        GROUP BY ALL
+    ),
+    hours AS (
+        SELECT view_hour, sum(clicks)::BIGINT AS hour_clicks, avg(hour_clicks) OVER () AS avg_clicks,
+               min(hour_clicks) OVER () AS min_clicks, max(hour_clicks) OVER () AS max_clicks
+        FROM layers GROUP BY view_hour
+    )
+    SELECT layers.*, (sum(clicks) OVER stack)::BIGINT AS upper_edge, hours.* EXCLUDE (view_hour),
+           0.6 * avg_clicks AS band_60, 0.8 * avg_clicks AS band_80
+    FROM layers JOIN hours USING (view_hour)
+    WINDOW stack AS (PARTITION BY view_hour ORDER BY parent_category_id NULLS LAST)
+"""
+
 DAILY_CLICKS_PER_PARENT_SQL = """
     SELECT parent_category_id, search_ts::DATE AS click_date, count(*) AS clicks
     FROM impressions JOIN searches USING (search_id) JOIN categories USING (category_id)

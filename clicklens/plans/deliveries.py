@@ -1,4 +1,4 @@
-"""Jobs over the two CSV files that are delivered from outside: clicks by ad category, and clicks by device and time."""
+"""Jobs over CSV files that are delivered from outside: clicks by ad category, clicks by device and time, and ads."""
 
 from collections.abc import Mapping, Sequence
 
@@ -18,6 +18,7 @@ from clicklens.sources.delivered import (
     DEVICE_FILE,
     MALFORMED,
     delivered_lines,
+    delivered_records,
     good_rows,
     infer_columns,
     inferred_rows,
@@ -50,9 +51,23 @@ def infer_file_schema(spark: SparkSession, data_dir: str, names: Sequence[str] =
     return stack_named({name: infer_columns(delivered_lines(tables, name)) for name in names}, "table_name")
 
 
-def read_undeclared_file(spark: SparkSession, data_dir: str, name: str = "category_click_lines") -> DataFrame:
-    """Read a delivered file under the column names of its header and the types that its content suggests."""
-    return inferred_rows(delivered_lines(Tables(spark, data_dir), name))
+def read_undeclared_file(
+    spark: SparkSession, data_dir: str, name: str = "category_click_lines", output_dir: str | None = None
+) -> DataFrame:
+    """Read any delivered CSV file under the column names of its header and the types that its content suggests.
+
+    Quoted text may hold commas, doubled quotes and line breaks. Lines with a stray quote or another number of fields go
+    to the table ``quarantined_lines``.
+    """
+    rows, malformed = inferred_rows(delivered_records(Tables(spark, data_dir), name))
+    store(malformed, Tables.for_output(spark, output_dir).path("quarantined_lines"))
+    return rows
+
+
+def read_ad_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the delivered ads, whose text is quoted, as the table ``exported_ads`` beside ``quarantined_lines``."""
+    target = Tables.for_output(spark, output_dir)
+    return store(read_undeclared_file(spark, data_dir, "ad_export_lines", target.folder), target.path("exported_ads"))
 
 
 def audit_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """A first look at the stored tables, and ad hoc questions about them."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -10,11 +11,12 @@ from clicklens.functions.clicks import click_rate, summed
 from clicklens.functions.times import date_parts, hour_start, parse_time, year_start
 from clicklens.operators.metrics import label_counts
 from clicklens.operators.profiling import PREVIEW_ROWS, frequencies, preview, profile, stack_named
-from clicklens.plans.inputs import all_clicks
-from clicklens.sources.tables import COLUMNS, Tables
+from clicklens.session import run_concurrently
+from clicklens.sources.tables import Tables, quoted
 from clicklens.sources.workspace import SqlWorkspace
 
 PROFILED_TABLES = ("ads", "users", "categories", "locations", "phone_requests", "searches", "impressions")
+WIDE_TABLES = {"impression": "impressions", "search": "searches", "user": "users", "ad": "ads"}
 
 # The user whose history is shown unless another is asked for.
 DEFAULT_USER = 59703
@@ -40,52 +42,54 @@ CONTEXTUAL_ADS_ONLY = {"is_context": 1}
 def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored tables that SQL statements can read, with their numbers of columns and rows."""
     tables = Tables(spark, data_dir)
-    sizes = {
-        name: tables[name].agg(F.lit(len(COLUMNS[name])).alias("column_count"), F.count("*").alias("row_count"))
-        for name in tables.names()
-    }
-    return stack_named(sizes, "table_name")
+    names = tables.names()
+    sizes = [
+        rows.agg(F.lit(len(rows.columns)).alias("column_count"), F.count("*").alias("row_count"))
+        for rows in run_concurrently(spark, tables.whole, names)
+    ]
+    return stack_named(dict(zip(names, sizes, strict=True)), "table_name")
 
 
 def preview_rows(
     spark: SparkSession, data_dir: str, table: str = "impressions", count: int = PREVIEW_ROWS
 ) -> DataFrame:
     """Show a table's first rows in the order of its columns, so that every run shows the same ones."""
-    return preview(Tables(spark, data_dir)[table], count)
+    return preview(Tables(spark, data_dir).whole(table), count)
 
 
 def frequency_table(
     spark: SparkSession, data_dir: str, table: str = "impressions", column: str = "is_click"
 ) -> DataFrame:
     """Count a table's rows per value of one column, leaving out nulls."""
-    return frequencies(Tables(spark, data_dir)[table], column)
+    return frequencies(Tables(spark, data_dir).whole(table), column)
 
 
 def profile_tables(spark: SparkSession, data_dir: str, names: Sequence[str] = PROFILED_TABLES) -> DataFrame:
     """Describe every column of the given tables: type, rows, nulls and first values."""
     tables = Tables(spark, data_dir)
-    return stack_named({name: profile(tables[name]) for name in names}, "table_name")
+    return stack_named({name: profile(tables.whole(name)) for name in names}, "table_name")
 
 
 def clicked_impressions_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every click with all columns of its search, user and ad; clashing ones start with ``search_`` or ``ad_``."""
-    tables = Tables(spark, data_dir)
-
-    def prefixed(table: str, prefix: str) -> DataFrame:
-        return tables[table].withColumnsRenamed({name: f"{prefix}_{name}" for name in ("location_id", "category_id")})
-
-    parts = [all_clicks(tables), prefixed("searches", "search"), tables["users"], prefixed("ads", "ad")]
-    clicks, searches, users, ads = parts
+    """Show every click with all columns of its search, user and ad; clashing ones start with ``search_`` and so on."""
+    tables, keys = Tables(spark, data_dir), ("search_id", "user_id", "ad_id")
+    whole = {kind: tables.whole(table) for kind, table in WIDE_TABLES.items()}
+    uses = Counter(name.lower() for rows in whole.values() for name in rows.columns if name not in keys)
+    shown, searches, users, ads = parts = [
+        rows.withColumnsRenamed({name: f"{kind}_{name}" for name in rows.columns if uses[name.lower()] > 1})
+        for kind, rows in whole.items()
+    ]
+    clicks = shown.where(whole["impression"]["is_click"] == 1)
     wide = clicks.join(searches, "search_id").join(users, "user_id").join(ads, "ad_id")
-    return wide.select(*dict.fromkeys(column for part in parts for column in part.columns))
+    return wide.select(*dict.fromkeys(quoted(column) for part in parts for column in part.columns))
 
 
 def user_history(spark: SparkSession, data_dir: str, user_id: int = DEFAULT_USER) -> DataFrame:
     """List all page views and phone requests of one user, with their date text as stored."""
     tables = Tables(spark, data_dir)
     logs = {
-        "visit": tables["visits"].withColumnRenamed("view_date", "date_text"),
-        "phone_request": tables["phone_requests"].withColumnRenamed("request_date", "date_text"),
+        "visit": tables.whole("visits").withColumnRenamed("view_date", "date_text"),
+        "phone_request": tables.whole("phone_requests").withColumnRenamed("request_date", "date_text"),
     }
     return stack_named(logs, "activity").where(F.col("user_id") == user_id)
 

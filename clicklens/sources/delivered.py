@@ -1,22 +1,24 @@
 """CSV files that are delivered from outside and cannot be trusted.
 
-They repeat their header, and lines may be empty, cut off or run together. No field holds a comma, so a line is split at
-commas and a stray quote cannot swallow its neighbours. Enclosing quotes are dropped, and NA or an empty field is null.
+They repeat their header, and lines may be empty, cut off or run together. Enclosing quotes are dropped, and NA or an
+empty field is null. In the two click files no field holds a comma, so their lines are split at every comma and a stray
+quote cannot swallow its neighbours. Other files are read as RFC 4180 describes.
 
 The functions take the file as a DataFrame of ``line_id``, which rises in file order, and ``line``.
 """
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, parse_integer
 from clicklens.sources.csv_files import EXTRACT_HEADERS, NULL_TEXT
-from clicklens.sources.tables import Tables
+from clicklens.sources.tables import Tables, as_ddl
 from clicklens.storage import SharedPath
 
 # The fields of the two files, in order.
@@ -50,6 +52,24 @@ INFERRED_TYPES = ("bigint", "double", "string")
 
 # Up to 18 digits cannot overflow 64 bits.
 _USUAL_INTEGER_FIELD = f'(?:[0-9]{{1,18}}+|"[0-9]{{1,18}}+"|{NULL_TEXT})'
+_QUOTED_TEXT = '"(?:[^"]++|"")*+'
+_STANDARD_FIELD = f'(?:{_QUOTED_TEXT}"|[^,"]*+)'
+
+
+class Dialect(NamedTuple):
+    """How a line falls into raw fields, null if it does not, and how a raw field gives its value."""
+
+    raw_fields: Callable[[Column], Column]
+    value: Callable[[Column], Column]
+
+
+def _standard_fields(line: Column) -> Column:
+    is_valid = line.rlike(rf"\A{_STANDARD_FIELD}(?:,{_STANDARD_FIELD})*+\z")
+    return F.when(is_valid, F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_STANDARD_FIELD}),")))
+
+
+AT_EVERY_COMMA = Dialect(lambda line: F.split(line, ","), lambda raw: _value(raw))
+STANDARD_CSV = Dialect(_standard_fields, lambda raw: F.replace(_value(raw), F.lit('""'), F.lit('"')))
 
 
 def delivered_lines(tables: Tables, name: str) -> DataFrame:
@@ -61,6 +81,22 @@ def delivered_lines(tables: Tables, name: str) -> DataFrame:
     return text.select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
 
 
+def delivered_records(tables: Tables, name: str) -> DataFrame:
+    """:func:`delivered_lines`, but a record of a text file stays one ``line`` even with line breaks in its text."""
+    lines, path = delivered_lines(tables, name), SharedPath(tables.spark, tables.folder) / f"{name}.csv"
+    ends_inside_quotes = F.col("line").rlike(rf"\A(?:{_STANDARD_FIELD},)*+{_QUOTED_TEXT}\z")
+    if not path.exists() or lines.where(ends_inside_quotes).isEmpty():
+        return lines
+    # Such a file can only be cut into records by parsing it from its start.
+    quoting = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+    reader = tables.spark.read.options(**quoting, multiLine=True, columnNameOfCorruptRecord="malformed")
+    fields = reader.csv(str(path)).columns
+    records = reader.csv(str(path), as_ddl(dict.fromkeys([*fields, "malformed"], "string")))
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    spelled = F.to_csv(F.struct(*fields), quoting | untrimmed)
+    return records.select(F.monotonically_increasing_id(), F.coalesce("malformed", spelled)).toDF(*lines.columns)
+
+
 def good_rows(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """The typed rows of the lines that have the declared fields, each ``bigint`` one null or a plain 64-bit integer."""
     return _typed(lines.where(_is_good(fields)), fields)
@@ -72,17 +108,17 @@ def with_line_status(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     return lines.withColumn("status", F.when(_is_good(fields), GOOD).when(is_header, HEADER).otherwise(MALFORMED))
 
 
-def infer_columns(lines: DataFrame) -> DataFrame:
+def infer_columns(lines: DataFrame, dialect: Dialect = AT_EVERY_COMMA) -> DataFrame:
     """Per header field: ``ordinal``, ``column_name``, ``inferred_type``, ``data_rows`` and ``null_count``.
 
     The header is the first line with any text; a blank name becomes F and its ordinal. Every value of every data line
     has a say in the type, and a column without values is text.
     """
     header = _header(lines)
-    values = lines.where(_is_as_wide_as(header)).select(
-        (F.col("line") != header).alias("is_data"), F.posexplode(_raw_fields()).alias("index", "raw")
+    values = lines.where(_is_as_wide_as(header, dialect)).select(
+        (F.col("line") != header).alias("is_data"), F.posexplode(_raw_fields(dialect)).alias("index", "raw")
     )
-    value = _value(F.col("raw"))
+    value = dialect.value(F.col("raw"))
     type_no = (
         F.when(~F.col("is_data") | F.col("value").isNull(), None)
         .when(parse_integer(F.col("value")).isNotNull(), INFERRED_TYPES.index("bigint"))
@@ -98,18 +134,23 @@ def infer_columns(lines: DataFrame) -> DataFrame:
             F.count_if(F.col("is_data") & F.col("value").isNull()).alias("null_count"),
         )
     )
-    name = F.coalesce(_value(F.get(F.split(header, ","), F.col("ordinal") - 1)), F.concat(F.lit("F"), "ordinal"))
+    heading = dialect.value(F.get(dialect.raw_fields(header), F.col("ordinal") - 1))
+    name = F.coalesce(heading, F.concat(F.lit("F"), "ordinal"))
     return columns.select("ordinal", name.alias("column_name"), "inferred_type", "data_rows", "null_count")
 
 
-def inferred_rows(lines: DataFrame) -> DataFrame:
-    """The data lines of a file without a declaration, under the names and types of :func:`infer_columns`."""
-    columns = sorted(infer_columns(lines).collect())
+def inferred_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Read standard CSV without a declaration, under the names and types of :func:`infer_columns`.
+
+    Returns the rows, and the lines that are neither one of them nor the header.
+    """
+    columns = sorted(infer_columns(lines, STANDARD_CSV).collect())
     fields = {column.column_name: column.inferred_type for column in columns}
     if len(fields) < len(columns):
         raise ValueError("The header names a column twice")
     header = _header(lines)
-    return _typed(lines.where(_is_as_wide_as(header) & (F.col("line") != header)), fields)
+    is_sound = F.coalesce(_is_as_wide_as(header, STANDARD_CSV), F.lit(False))
+    return _typed(lines.where(is_sound & (F.col("line") != header)), fields, STANDARD_CSV), lines.where(~is_sound)
 
 
 def _header(lines: DataFrame) -> Column:
@@ -117,12 +158,12 @@ def _header(lines: DataFrame) -> Column:
     return F.lit(first.line if first else None).cast("string")
 
 
-def _is_as_wide_as(header: Column) -> Column:
-    return F.array_size(_raw_fields()) == F.array_size(F.split(header, ","))
+def _is_as_wide_as(header: Column, dialect: Dialect) -> Column:
+    return F.array_size(_raw_fields(dialect)) == F.array_size(dialect.raw_fields(header))
 
 
-def _raw_fields() -> Column:
-    return F.split("line", ",")
+def _raw_fields(dialect: Dialect = AT_EVERY_COMMA) -> Column:
+    return dialect.raw_fields(F.col("line"))
 
 
 def _value(raw: Column) -> Column:
@@ -131,9 +172,9 @@ def _value(raw: Column) -> Column:
     return F.when(is_null, None).when(is_quoted, F.substring(raw, 2, F.length(raw) - 2)).otherwise(raw)
 
 
-def _typed(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    return lines.select(_raw_fields().alias("raw")).select(
-        *(_value(F.get("raw", index)).try_cast(fields[name]).alias(name) for index, name in enumerate(fields))
+def _typed(lines: DataFrame, fields: Mapping[str, str], dialect: Dialect = AT_EVERY_COMMA) -> DataFrame:
+    return lines.select(_raw_fields(dialect).alias("raw")).select(
+        *(dialect.value(F.get("raw", index)).try_cast(fields[name]).alias(name) for index, name in enumerate(fields))
     )
 
 

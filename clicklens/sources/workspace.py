@@ -1,21 +1,29 @@
 """Running SQL text over the stored tables and over named intermediate results."""
 
+import uuid
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from clicklens.sources.tables import Tables
+from clicklens.sources.tables import Tables, quoted
 
 
 class SqlWorkspace:
-    """Offers every stored table that exists as a temporary view of the session, under the table's name."""
+    """Offers every stored table, whole, as a view under its name.
+
+    The views live in a session of the workspace's own that has the caller's settings, so the caller's views are neither
+    seen nor replaced.
+    """
 
     def __init__(self, tables: Tables):
-        self._spark = tables.spark
-        self._names: set[str] = set()
-        for name in tables.names():
-            self.name_result(name, tables[name])
+        self._spark = tables.spark.newSession()
+        for setting, value in tables.spark.conf.getAll.items() - self._spark.conf.getAll.items():
+            if self._spark.conf.isModifiable(setting) or not setting.startswith("spark."):
+                self._spark.conf.set(setting, value)
+        self._tables = Tables(self._spark, tables.folder)
+        self._unopened = {name.lower(): name for name in tables.names()}
+        self._names = set(self._unopened)
 
     def table_names(self) -> list[str]:
         """The stored tables and named results that statements can read."""
@@ -23,9 +31,18 @@ class SqlWorkspace:
 
     def name_result(self, name: str, rows: DataFrame) -> None:
         """Let later statements read any DataFrame like a table. It stays lazy, so Spark optimizes across statements."""
-        rows.createOrReplaceTempView(name)
+        if rows.sparkSession is not self._spark:
+            # A global view is the one way for a plan to get from one session to another.
+            rows.createGlobalTempView(bridge := f"clicklens_{uuid.uuid4().hex}")
+            rows = self._spark.table(f"{self._spark.conf.get('spark.sql.globalTempDatabase')}.{bridge}")
+        rows.createOrReplaceTempView(quoted(name))
         self._names.add(name.lower())
+        self._unopened.pop(name.lower(), None)
 
     def run(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run one statement, binding values to its ``:name`` markers. An unknown table or column fails at once."""
+        # Opening a table lists its files, so it waits until a statement could mean it.
+        text = f"{statement} {parameters}".lower().replace("``", "`")
+        for name in [name for folded, name in self._unopened.items() if folded in text or "show" in text.split()]:
+            self.name_result(name, self._tables.whole(name))
         return self._spark.sql(statement, dict(parameters or {}))

@@ -1,13 +1,17 @@
+import csv
 from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from clicklens.operators.drift import distribution_distances
+from clicklens.operators.encoding import Features
 from clicklens.operators.forecast import forecast_daily
 from clicklens.plans import dashboards, deliveries, exploration, features, quality
 from clicklens.plans.dashboards_sql import (
     AUDIENCE_DASHBOARD_SQL,
     DAILY_CLICKS_PER_PARENT_SQL,
+    FILTERED_LAYERS_AND_LINES_SQL,
     HOURLY_CATEGORY_STACK_SQL,
     HOURLY_REFERENCE_LINES_SQL,
 )
@@ -15,6 +19,7 @@ from clicklens.plans.deliveries_sql import DELIVERED_DASHBOARD_SQL, FILES_SIDE_B
 from clicklens.sources.tables import SchemaError, Tables
 from clicklens.sources.workspace import SqlWorkspace
 from clicklens.storage import small_frame
+from tests import brute_force
 from tests.awkward import DEVICE_HEADER
 from tests.support import Dataset, assert_same_rows, physical_plan, rows_of, stored, to_frame
 
@@ -110,6 +115,56 @@ def test_an_undeclared_text_file_is_read_with_inferred_types(spark, tmp_path):
     assert rows_of(rows) == [(1, 7, 1.0, 1.0, "2", None), (2, None, 2.0**63, -5.0, " 3", None)]
 
 
+@pytest.mark.parametrize("last_text", ["plain", "two\nlines"])
+def test_quoted_text_survives_and_malformed_lines_are_quarantined(spark, tmp_path, last_text):
+    lines = ["id,text", '1,"a, b"', '2,"say ""hi"""', '3,"""\x00 \\"', "4,one,too many", f'5,"{last_text}"']
+    (tmp_path / "upload.csv").write_text("\n".join(lines))
+    rows = deliveries.read_undeclared_file(spark, str(tmp_path), "upload", str(tmp_path / "output"))
+    assert rows_of(rows) == [(1, "a, b"), (2, 'say "hi"'), (3, '"\x00 \\'), (5, last_text)]
+    assert rows_of(stored(spark, tmp_path / "output", "quarantined_lines").select("line")) == [(lines[4],)]
+
+
+def test_every_delivered_ad_is_parsed_or_quarantined(spark, typical, tmp_path):
+    ads = deliveries.read_ad_export(spark, typical.folder, str(tmp_path))
+    header, *lines = sorted(typical.rows("ad_export_lines"))
+    quarantined = rows_of(stored(spark, tmp_path, "quarantined_lines"))
+    sound = [line for line_id, line in lines if (line_id, line) not in quarantined and line != header.line]
+    fields = [[None if field in ("", "NA") else field for field in row] for row in csv.reader(sound)]
+    assert rows_of(ads.select("F1", "Title", "Params")) == sorted((int(row[0]), row[4], row[5]) for row in fields)
+    assert 0 < len(quarantined) < 0.02 * len(lines) and dict(ads.dtypes)["Price"] == "double"
+
+
+def test_filtered_hourly_sheets(spark, site):
+    sheets = dashboards.filtered_hourly_sheets(spark, site.folder).toArrow()
+    assert_same_rows(sheets.drop("cluster_id"), site.query(FILTERED_LAYERS_AND_LINES_SQL))
+    hours = sheets.to_pandas()[["view_hour", "hour_clicks", "cluster_id"]].drop_duplicates()
+    centres = hours.groupby("cluster_id")["hour_clicks"].transform("mean")
+    brute_force.assert_stable_clusters(hours.assign(centre=centres), "hour_clicks")
+
+
+def test_all_hourly_sheets_follow_the_ad_filter_and_only_layers_the_device_filter(spark, awkward):
+    filters = {"browsers": None, "ad_parents": [5, None]}
+    sheets = dashboards.filtered_hourly_sheets(spark, awkward.folder, devices=[2], **filters)
+    layers = dashboards.hourly_category_stack(spark, awkward.folder, devices=[2], **filters).drop("lower_edge")
+    assert_same_rows(sheets.where("clicks > 0").select(layers.columns), layers)
+    hours = rows_of(sheets.select("view_hour", "hour_clicks").distinct())
+    for job in (dashboards.hourly_reference_lines, dashboards.hourly_click_clusters):
+        assert rows_of(job(spark, awkward.folder, **filters).select("view_hour", "clicks")) == hours
+    assert rows_of(dashboards.hourly_reference_lines(spark, awkward.folder).select("view_hour", "clicks")) != hours
+
+
+def test_distances_between_distributions(spark):
+    schema = "number double, code int, apart int, void int"
+    training = small_frame(spark, [(1.0, 1, 1, 1), (2.0, 1, 1, 1), (3.0, 2, 1, 1), (4.0, 3, 1, 1)], schema)
+    scoring = small_frame(spark, [(3.5, 1, 2, None), (float("nan"), 4, 2, None)], schema)
+    assert rows_of(distribution_distances(training, scoring, Features(("number",), ("code", "apart", "void")))) == [
+        ("apart", 4, 2, 0, 0, 1.0),
+        ("code", 4, 2, 0, 0, 0.5),
+        ("number", 4, 2, 0, 1, 0.75),
+        ("void", 4, 2, 0, 2, None),
+    ]
+
+
 def test_forecast_follows_the_weekly_pattern_and_counts_gaps_as_zero(spark):
     history = {
         "constant": [5] * 17,
@@ -189,3 +244,29 @@ def test_a_renamed_column_fails_the_jobs_that_need_it(spark, tmp_path):
     assert exploration.click_ratio_by_ad_kind(spark, site.folder).count() == 0
     with pytest.raises(AnalysisException, match="category_id"):
         dashboards.click_explorer(spark, site.folder)
+
+
+def test_undeclared_tables_and_columns_are_seen_as_soon_as_they_are_stored(spark, tmp_path):
+    site = Dataset.of(tmp_path, impressions=[(1, 2, 0, 7, 3, 0.5, 1)], searches=[(2, 4)], users=[(4,)])
+    assert ("ads", 7, 0) in rows_of(exploration.list_tables(spark, site.folder))
+    for name in ("ads", "notes"):
+        rows = spark.range(2).selectExpr("id AS ad_id", "'red' AS colour", "'top' AS position")
+        rows.write.parquet(f"{site.folder}/{name}.parquet", mode="overwrite")
+
+    assert {("ads", 3, 2), ("notes", 3, 2), ("users", 4, 1)} < set(rows_of(exploration.list_tables(spark, site.folder)))
+    statement = {"colours": "SELECT ads.colour FROM ads JOIN Notes USING (ad_id)"}
+    assert rows_of(exploration.run_sql_statements(spark, site.folder, statement)) == [("red",)] * 2
+    wide = exploration.clicked_impressions_wide(spark, site.folder)
+    assert rows_of(wide.select("colour", "ad_position", "impression_position")) == [("red", "top", 7)]
+
+
+def test_statements_leave_the_callers_views_alone_and_keep_its_settings(spark, awkward):
+    spark.range(3).createTempView("users")
+    try:
+        workspace = SqlWorkspace(Tables(spark, awkward.folder))
+        workspace.name_result("numbers", spark.table("users"))
+        counts = workspace.run("SELECT (SELECT count(*) FROM users), count(*), current_timezone() FROM numbers")
+        assert counts.first() == (len(awkward.rows("users")), 3, spark.conf.get("spark.sql.session.timeZone"))
+        assert spark.table("users").columns == ["id"] and not spark.catalog.tableExists("numbers")
+    finally:
+        spark.catalog.dropTempView("users")
