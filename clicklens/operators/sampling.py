@@ -85,8 +85,15 @@ def sample_by_chance(
     return rows.where(reduce(or_, kept, F.lit(False)))
 
 
-def complement(rows: DataFrame, key: str, stratum: str, share: float | Fraction, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The rows that :func:`stratified_sample` leaves out. Lots go by key, so look-alikes of a drawn row stay."""
+def complement(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """The rows that were not chosen. Rows are told apart by key, so look-alikes of a chosen row stay."""
+    return rows.join(chosen.select(key), key, "left_anti")
+
+
+def sample_complement(
+    rows: DataFrame, key: str, stratum: str, share: float | Fraction, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The :func:`complement` of a :func:`stratified_sample`, as a plain filter."""
     (is_drawn,) = _draw(rows, lot(key, seed, "sample"), stratum, [_fixed_share(share)])
     return rows.where(~is_drawn)
 

@@ -3,14 +3,13 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.clicks import summed
-from clicklens.functions.numbers import is_finite, log_scale_step, total
+from clicklens.functions.numbers import constant_array, is_finite, log_scale_step, total
 from clicklens.operators.joins import union_all
 from clicklens.operators.metrics import area_under_curve, label_counts, score_quality, with_positives
-from clicklens.session import task_count
 from clicklens.storage import materialize
 
 # 2^14 registers give a relative standard error of 0.8%.
@@ -19,6 +18,9 @@ DISTINCT_SKETCH_BITS = 14
 # A frequent-items sketch that tracks m items miscounts by less than this multiple of N / m.
 FREQUENT_ITEMS_ERROR = 3.5
 
+# Sketches are merged in two stages, so that no task gets one from every input partition. This many meet in the second.
+MERGED_PARTS = 256
+
 
 def approx_auc(rows: DataFrame, label: str, score: str, by: Sequence[str], max_error: float = 0.005) -> DataFrame:
     """Per group: exact ``clicks`` and ``non_clicks``, and an ``auc`` within ``max_error`` of the exact one.
@@ -54,9 +56,10 @@ def approx_distinct_with_total(rows: DataFrame, by: str, counted: Mapping[str, C
     The total is the union of the groups' HyperLogLog sketches, so the rows are read once.
     """
     sketched = [F.hll_sketch_agg(value, DISTINCT_SKETCH_BITS).alias(name) for name, value in counted.items()]
-    sketches = _in_few_tasks(rows).groupBy(by).agg(F.count("*").alias("row_count"), *sketched)
-    unions = [F.hll_union_agg(name).alias(name) for name in counted]
-    overall = sketches.agg(total("row_count").alias("row_count"), *unions)
+    merged = [total("row_count").alias("row_count"), *(F.hll_union_agg(name).alias(name) for name in counted)]
+    parts = _with_part(rows).groupBy(by, "_part").agg(F.count("*").alias("row_count"), *sketched)
+    sketches = parts.groupBy(by).agg(*merged)
+    overall = sketches.agg(*merged)
     both = union_all([sketches.withColumn("is_total", F.lit(False)), overall.withColumn("is_total", F.lit(True))])
     return both.withColumns({name: F.hll_sketch_estimate(name) for name in counted})
 
@@ -73,15 +76,19 @@ def approx_quantiles(
         .unpivot(list(by), list(features), "feature", "value")
         .where(is_finite(F.col("value")))
     )
-    shares = [percentile / 100 for percentile in percentiles]
-    quantiles = F.percentile_approx("value", shares, accuracy=math.ceil(1 / rank_error))
-    points = F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), F.col("quantile_value"))
+    # Each part is represented by evenly spaced quantiles. Their spacing and their own error each take half the bound.
+    steps = math.ceil(2 / rank_error)
+    spaced = F.percentile_approx("value", constant_array(step / steps for step in range(1, steps + 1)), accuracy=steps)
+    group, in_order = Window.partitionBy("feature", *by), Window.partitionBy("feature", *by).orderBy("value")
     return (
-        _in_few_tasks(values)
-        .groupBy("feature", *by)
-        .agg(F.count("*").alias("value_count"), quantiles.alias("quantile_value"))
-        .select("feature", *by, "value_count", F.inline(points))
-        .select("feature", *by, "percentile", "value_count", "quantile_value")
+        _with_part(values)
+        .groupBy("feature", *by, "_part")
+        .agg(F.count("*").alias("part_size"), F.explode(spaced).alias("value"))
+        .withColumns({"weight": F.sum("part_size").over(in_order), "all_weight": F.sum("part_size").over(group)})
+        .withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .where("weight / all_weight >= percentile / 100")
+        .groupBy("feature", *by, "percentile", F.expr(f"all_weight div {steps} AS value_count"))
+        .agg(F.min("value").alias("quantile_value"))
     )
 
 
@@ -92,15 +99,20 @@ def heavy_hitters(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     off by less than a quarter of it. Tasks exchange fixed-size sketches instead of the long tail of keys.
     """
     tracked = math.ceil(FREQUENT_ITEMS_ERROR / (min_share / 4))
-    candidates = F.call_function("approx_top_k", F.col(key), F.lit(math.ceil(2 / min_share)), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    candidates = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / min_share)))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(key), F.lit(tracked))
     return (
-        _in_few_tasks(rows.where(F.col(key).isNotNull()))
-        .agg(candidates.alias("candidates"), F.count("*").alias("total_rows"))
+        _with_part(rows.where(F.col(key).isNotNull()))
+        .groupBy("_part")
+        .agg(sketch.alias("sketch"), F.count("*").alias("total_rows"))
+        # Unlike a total, a constant group has no row if there is no sketch to merge.
+        .groupBy(F.lit(True))
+        .agg(candidates.alias("candidates"), *summed("total_rows"))
         .select(F.inline("candidates").alias(key, "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= 0.75 * min_share * F.col("total_rows"))
     )
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """One task merges all of a group's sketches, so there must be one per task of the cluster, not per input file."""
-    return rows.coalesce(task_count(rows.sparkSession))
+def _with_part(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_part", F.spark_partition_id() % MERGED_PARTS)

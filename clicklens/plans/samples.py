@@ -30,7 +30,7 @@ def holdout_complement(
     spark: SparkSession, data_dir: str, *, share: float = DEFAULT_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Give the impressions that :func:`stratified_sample` leaves out, to test a model trained on the sample."""
-    return sampling.complement(_rows(spark, data_dir), KEY, LABEL, share, seed)
+    return sampling.sample_complement(_rows(spark, data_dir), KEY, LABEL, share, seed)
 
 
 def stratified_split(
