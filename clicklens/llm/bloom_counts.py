@@ -20,7 +20,7 @@ from clicklens.llm.arrays import Ragged, as_lists, combine, offsets_of
 from clicklens.storage import LARGE_ROWS, Scratch
 
 LEVELS_PER_DOUBLING = 2
-# An entry sets all its bits in one 64-bit word, so a probe reads memory once. About 1.2% of absent entries seem present.
+# An entry sets all its bits in one 64-bit word, so a probe reads memory once. About 1% of absent entries seem present.
 BITS_PER_ENTRY = 12
 BITS_SET = 5
 
@@ -124,7 +124,7 @@ class ShardedFilter(NamedTuple):
         return self.shards.sparkSession.sparkContext.broadcast(whole)
 
     def probe_remotely(self, blocks: DataFrame, keys_of: Callable[[bytes], np.ndarray]) -> DataFrame:
-        """Send the keys of each ``block``'s ``content`` to their shards; returns rows of ``block``, ``keys``, ``levels``."""
+        """Send the keys of each ``block``'s ``content`` to their shards, for rows of ``keys`` and ``levels``."""
         asked = blocks.mapInArrow(partial(_ask, keys_of, self.shard_count), "block bigint, shard int, keys binary")
         return (
             asked.groupBy("shard")

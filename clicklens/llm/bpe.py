@@ -117,7 +117,8 @@ class BytePairDatabase:
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._token_sizes = {rank: len(token) for token, rank in ranks.items()}
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
-        self._database.from_arrow(pa.table({"id": self._ids, "digits": [token.hex() for token in ranks]})).create("vocabulary")
+        vocabulary = pa.table({"id": self._ids, "digits": [token.hex() for token in ranks]})
+        self._database.from_arrow(vocabulary).create("vocabulary")
         self._database.execute(MERGE_TABLE_SQL)
         self.encode = WordwiseEncoder(self._encode_words)
 
@@ -144,7 +145,7 @@ class BytePairDatabase:
         return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([whole, short, long]), kind="stable"))
 
     def _contract(self, pieces: pa.Array) -> Iterator[pa.Array]:
-        """Merge the bytes of non-empty pieces to the fixpoint. Yields their lists of ids, a bounded number at a time."""
+        """Merge the bytes of non-empty pieces to the fixpoint. Yields their ids, a bounded number at a time."""
         for some in size_slices(pc.binary_length(pieces).to_numpy(), ROWS_PER_QUERY):
             content = Ragged.from_arrow(pieces[some])
             ids = self._byte_ids[content.values]
@@ -157,15 +158,17 @@ class BytePairDatabase:
     def _contract_in_windows(self, pieces: list[bytes]) -> pa.Array:
         """Encode long pieces exactly, from the encodings of overlapping windows.
 
-        Tokens are the encoding of their bytes precisely if every two neighbours are the encoding of theirs. So where two
-        windows have the same token at the same place, the one's tokens up to it and the other's after it fit together.
+        Tokens are the encoding of their bytes precisely if every two neighbours are the encoding of theirs. So where
+        two windows have the same token at the same place, the one's tokens up to it and the other's after it fit
+        together.
         """
 
         def contract(windows: list[bytes]) -> list[list[int]]:
             return [ids for lists in self._contract(pa.array(windows, pa.large_binary())) for ids in lists.to_pylist()]
 
         grid = list({piece[at : at + 2 * STRIDE] for piece in pieces for at in range(0, len(piece) - STRIDE, STRIDE)})
-        on_grid, off_grid = dict(zip(grid, contract(grid), strict=True)), lru_cache(lambda window: contract([window])[0])
+        on_grid = dict(zip(grid, contract(grid), strict=True))
+        off_grid = lru_cache(lambda window: contract([window])[0])
 
         def placed(piece: bytes, start: int, stop: int) -> list[tuple[int, int]]:
             ids = on_grid.get(piece[start:stop]) or off_grid(piece[start:stop])

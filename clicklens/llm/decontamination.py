@@ -72,8 +72,8 @@ def with_benchmark_overlap(
     struct has ``n_words``, the ascending ``hit_words`` (numbered from 0) that lie in any occurrence, and the sorted
     ``item_ids`` found. A repeated id is listed once; an item with a null id hits words but is not listed.
 
-    A benchmark of up to ``shard_bytes`` is broadcast whole, and the documents are not shuffled. A larger one is searched
-    for shard by shard, and the hits are merged per document.
+    A benchmark of up to ``shard_bytes`` is broadcast whole, and the documents are not shuffled. A larger one is
+    searched for shard by shard, and the hits are merged per document.
     """
     items = benchmark.select("item_id", utf8("text").alias("text")).distinct()
     size = F.length("text") + F.coalesce(F.octet_length(F.col("item_id").cast("string")), F.lit(1))

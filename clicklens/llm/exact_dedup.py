@@ -24,8 +24,8 @@ def group_exact_copies(docs: DataFrame, payload: Column | None = None, first_dig
     """Group documents (``doc_id``, ``text``) whose texts are equal after :func:`collapse_white_space`.
 
     Returns for each row its ``doc_id``, the ``payload`` expression, a label ``group``, the ``group_size``, the group's
-    smallest id ``keep_id``, and whether the row has that id, ``kept``. A null id is kept only if its group has no other.
-    A repeated row counts each time and gets the same verdict each time.
+    smallest id ``keep_id``, and whether the row has that id, ``kept``. A null id is kept only if its group has no
+    other. A repeated row counts each time and gets the same verdict each time.
 
     Each pass splits every open group by its texts' next digit. A part is settled once it has a single row or its texts
     have ended, and only the unread bytes of the other parts go on. Parts are counted with partial aggregation and
@@ -41,8 +41,9 @@ def group_exact_copies(docs: DataFrame, payload: Column | None = None, first_dig
     with Scratch() as scratch:
         for depth in count():
             split = _split_by_digit(rows, width, scratch)
-            group = F.struct(F.lit(depth).alias("depth"), (F.col("group_size") > 1).alias("shared"), "part")
-            settled.append(split.where("settled").select("doc_id", "payload", group.alias("group"), "group_size", "keep_id"))
+            # Parts are numbered apart in each pass, and apart for single and for shared digits.
+            group = F.struct(F.lit(depth).alias("depth"), F.expr("group_size > 1 AS shared"), "part").alias("group")
+            settled.append(split.where("settled").select("doc_id", "payload", group, "group_size", "keep_id"))
             rows = split.where("NOT settled").select(*rows.columns)
             if rows.isEmpty():
                 break

@@ -10,8 +10,9 @@ from typing import NamedTuple
 # Elements by their part in the HTML standard. Any other element is inline and does not end a block.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = HEADINGS | frozenset(
-    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form "
-    "header hgroup hr legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
+    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure "
+    "footer form header hgroup hr legend li main menu nav ol p pre search section summary table tbody td tfoot "
+    "th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
@@ -28,7 +29,9 @@ IMPLIED_ENDS = {
 
 # A comment, a tag or a declaration; the end of the page closes any of them.
 _MARKUP = re.compile(
-    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?|<[!?/][^>]*+>?""",
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?"""
+    r"|<[!?/][^>]*+>?",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")

@@ -33,10 +33,11 @@ MAIN_TAGS = frozenset({"article", "main"})
 FRINGE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 # Words in classes, ids and roles that authors use for the fringe of a page.
 FRINGE_NAMES = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs byline comment "
-    "comments complementary consent contentinfo cookie cookies copyright discussion disqus foot footer gdpr header legal "
-    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
-    "reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs byline "
+    "comment comments complementary consent contentinfo cookie cookies copyright discussion disqus foot footer "
+    "gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
+    "promo related replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
 )
 HEADER_NAMES = frozenset({"header"})
 
@@ -111,7 +112,7 @@ def _tag_paths(page: Page) -> dict[Element, TagPath]:
 
 
 def _is_fringe(element: Element, in_main: bool) -> bool:
-    """Whether the author marks an element as something other than the article. An article's own header belongs to it."""
+    """Whether the author marks an element as not part of the article. An article's own header is part of it."""
     marks = (element.names & FRINGE_NAMES) | ({element.tag} & FRINGE_TAGS)
     return bool(marks - HEADER_NAMES if in_main else marks)
 

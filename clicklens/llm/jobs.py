@@ -23,17 +23,13 @@ TRAINING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(Tables(spark, data_dir).path(name))
-
-
 def _sha256_of_list(values: Column) -> Column:
     return F.sha2(F.array_join(values, ","), 256)
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, learning from four fifths of them so that the rest can measure accuracy."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", (fold(5) == 0).alias("held_out"))
+    docs = Tables(spark, data_dir).whole("documents").select("doc_id", "text", "lang", (fold(5) == 0).alias("held_out"))
     identifier = fit_language_identifier(docs.where("NOT held_out"))
     return docs.withColumn("found", identifier.identify("text")).selectExpr(
         "doc_id", "held_out", "found.lang AS lang_pred", "found.score", "found.cross_entropy", "found.rejected"
@@ -43,7 +39,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with the multilingual byte-level vocabulary, decode it again, and digest both results."""
     codec = BytePairCodec(spark, tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
-    coded = read_table(spark, data_dir, "documents").select("doc_id", codec.round_trip("text").alias("coded"))
+    coded = Tables(spark, data_dir).whole("documents").select("doc_id", codec.round_trip("text").alias("coded"))
     return coded.select(
         "doc_id",
         F.size("coded.ids").cast("bigint").alias("n_tokens"),
@@ -54,23 +50,23 @@ def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 
 def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint in hex, and the smallest id among its near copies."""
-    grouped = group_near_copies(read_table(spark, data_dir, "documents"))
+    grouped = group_near_copies(Tables(spark, data_dir).whole("documents"))
     return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its log10 probability under an n-gram model of six sevenths of them."""
-    docs, held_out = read_table(spark, data_dir, "documents"), fold(7) == 2
+    docs, held_out = Tables(spark, data_dir).whole("documents"), fold(7) == 2
     with Scratch() as scratch:
         model = fit_ngram_model(docs.where(~held_out), scratch)
         scored = model.score(docs)
-    train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    described = scored.withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("bigint")})
+    return described.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count in every document the words that repeat ten words of a benchmark item, and the items that they come from."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    """Count in every document the words that repeat ten words of a benchmark item, and the items they come from."""
+    docs, benchmark = (Tables(spark, data_dir).whole(name) for name in ("documents", "benchmark"))
     hits = F.size("overlap.hit_words").cast("bigint")
     return with_benchmark_overlap(docs.select("doc_id", "text"), benchmark).select(
         "doc_id",
@@ -84,27 +80,28 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which of the documents with the same text, white space aside, is the one to keep."""
-    grouped = group_exact_copies(read_table(spark, data_dir, "documents"), F.sha2(collapse_white_space("text"), 256))
+    grouped = group_exact_copies(Tables(spark, data_dir).whole("documents"), F.sha2(collapse_white_space("text"), 256))
     return grouped.select("doc_id", "keep_id", "group_size", "kept", F.col("payload").alias("text_sha256"))
 
 
 def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all but the first occurrence of every passage of twenty words, and digest what each document keeps."""
-    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    cut = remove_repeated_passages(Tables(spark, data_dir).whole("documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, learning from the labels of four fifths of them."""
-    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), fold(5) == 0
-    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
-    scored = docs.select("doc_id", held_out.alias("held_out"), fit_toxicity_model(docs, labels).score("text").alias("score"))
+    docs, held_out = Tables(spark, data_dir).whole("documents").select("doc_id", "text"), fold(5) == 0
+    labels = Tables(spark, data_dir).whole("labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    model = fit_toxicity_model(docs, labels)
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every web page."""
-    articles = read_table(spark, data_dir, "pages").select("page_id", "url", main_text("html").alias("text"))
+    articles = Tables(spark, data_dir).whole("pages").select("page_id", "url", main_text("html").alias("text"))
     return articles.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -113,5 +110,5 @@ def export_token_ids(
 ) -> DataFrame:
     """Write all documents as one compressed stream of token ids, and list where the stored files have each of them."""
     path, tokenizer = output_folder(spark, output_dir), tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir)
-    write_token_store(read_table(spark, data_dir, "documents"), path, tokenizer, END_OF_DOCUMENT)
+    write_token_store(Tables(spark, data_dir).whole("documents"), path, tokenizer, END_OF_DOCUMENT)
     return read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -75,6 +75,7 @@ def cross_entropies(models: Sequence[list[Order]], grams: Grams) -> Iterator[np.
     for model in models:
         chance = np.full(len(grams.distinct), UNIFORM)
         for order, ((gram_keys, gram_of), (context_keys, context_of)) in zip(model, keys, strict=True):
-            chance = order.discounted.get(gram_keys, 0)[gram_of] + order.backoff.get(context_keys, 1)[context_of] * chance
+            chance *= order.backoff.get(context_keys, 1)[context_of]
+            chance += order.discounted.get(gram_keys, 0)[gram_of]
         bits = Ragged((-np.log2(chance)).take(grams.of_text.values), grams.of_text.offsets)
         yield bits.sums() / np.maximum(bits.lengths, 1)

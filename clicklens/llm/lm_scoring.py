@@ -20,7 +20,7 @@ from clicklens.session import task_count
 from clicklens.storage import LARGE_ROWS, Scratch, materialize
 
 ORDER = 2
-# A context that was seen often gets this weight against the next shorter one; one seen HALF_TRUST times gets half of it.
+# A context that was seen often gets this weight against the next shorter one; one seen HALF_TRUST times gets half.
 CONTEXT_WEIGHT = 0.4
 HALF_TRUST = 2
 
@@ -52,8 +52,8 @@ class NgramModel:
         """For each row of ``docs`` (``doc_id``, ``text``), the log10 probability of its whole text.
 
         ``score`` interpolates the orders of the filter's counts. ``base_score`` is the exact add-one unigram figure to
-        compare it with, and ``n_known`` of the ``n_tokens`` were seen in training. A null or empty text is just its end.
-        A model without training texts gives every text the scores 0.
+        compare it with, and ``n_known`` of the ``n_tokens`` were seen in training. A null or empty text is just its
+        end. A model without training texts gives every text the scores 0.
 
         The filter is broadcast if it has at most ``max_broadcast_bytes``; otherwise the n-grams travel to its shards,
         with the same result. The exact counts of the commonest words are broadcast, and the other words are joined.
@@ -68,7 +68,8 @@ class NgramModel:
             else:
                 blocks = scratch.store(pack_blocks(docs), **LARGE_ROWS)
                 answers = self.ngram_counts.probe_remotely(blocks, scorer.keys_of_block)
-                scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(scorer.for_answers(), columns)
+                met = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+                scored = met.applyInArrow(lambda block, answers: scorer.with_answers(block, answers), columns)
             scored = scratch.store(scored.withColumn("row", F.monotonically_increasing_id()))
             for shared in filter(None, (whole_filter, scorer.common_words)):
                 shared.destroy()
@@ -78,7 +79,8 @@ class NgramModel:
         """All words with their counts down to the lowest power of two at which they still fit into ``max_bytes``."""
         by_size = self.word_counts.withColumn("power", F.floor(F.log2("count")))
         sizes = sorted(by_size.groupBy("power").agg(F.sum(F.length("word") + 12)).collect(), reverse=True)
-        fitting = [power for (power, _), end in zip(sizes, np.cumsum([size for _, size in sizes])) if end <= max_bytes]
+        ends = np.cumsum([size for _, size in sizes])
+        fitting = [power for (power, _), end in zip(sizes, ends, strict=True) if end <= max_bytes]
         common = by_size.where(F.col("power").isin(fitting)).drop("power").toArrow().combine_chunks()
         return self.word_counts.sparkSession.sparkContext.broadcast(common)
 
@@ -165,8 +167,8 @@ class _Scorer:
     def keys_of_block(self, content: bytes) -> np.ndarray:
         return _Tokens(unpack_block(content)["text"]).events(self.order)
 
-    def for_answers(self) -> Callable[[pa.Table, pa.Table], pa.Table]:
-        return lambda block, answers: pa.table(self._score(unpack_block(block["content"][0].as_py()), answered(answers)))
+    def with_answers(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+        return pa.table(self._score(unpack_block(block["content"][0].as_py()), answered(answers)))
 
     def _score(self, docs: pa.RecordBatch, levels_of: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
         tokens = _Tokens(docs["text"])

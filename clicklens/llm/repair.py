@@ -49,7 +49,8 @@ class Grammar:
         if start >= stop:
             return self.sequence[:0]
         first, last = row_at(self._offsets, [start, stop - 1])
-        symbols, before, after = self.sequence[first : last + 1], start - self._offsets[first], self._offsets[last + 1] - stop
+        symbols = self.sequence[first : last + 1]
+        before, after = start - self._offsets[first], self._offsets[last + 1] - stop
         while (is_rule := symbols >= self.terminals).any():
             is_filled = np.stack([np.ones_like(is_rule), is_rule], axis=1)
             symbols = self._halves.take(symbols, axis=0).compress(is_filled.ravel())

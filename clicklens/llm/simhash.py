@@ -72,9 +72,9 @@ def group_near_copies(
     ``group``, and the group's smallest id as ``component_id``, which is null only if all its ids are. Texts without
     words have equal fingerprints and so form one group. Equal fingerprints are searched for only once.
     """
-    payload = F.lit(0) if payload is None else payload
+    payload = (F.lit(0) if payload is None else payload).alias("payload")
     with Scratch() as scratch:
-        rows = scratch.store(docs.select("doc_id", payload.alias("payload"), simhash("text", shingle_words).alias("node")))
+        rows = scratch.store(docs.select("doc_id", payload, simhash("text", shingle_words).alias("node")))
         links = link_fingerprints(rows.select(F.col("node").alias("fingerprint")), max_distance, scratch)
         grouped = rows.join(connected_components(links, scratch), "node", "left").select(
             "doc_id", "payload", F.col("node").alias("fingerprint"), F.coalesce("root", "node").alias("group")

@@ -35,6 +35,8 @@ CROWDED = 4_096
 BLOCKS_PER_BUCKET = 4
 
 _PLACE = "block bigint, row bigint, start bigint, stop bigint"
+_ANCHOR_LISTS = "bucket bigint, anchors array<bigint>, windows array<bigint>, block bigint"
+_SHARED_LISTS = "block bigint, anchors array<bigint>, crowded array<boolean>"
 
 
 def remove_repeated_passages(
@@ -42,9 +44,9 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove from ``docs`` (``doc_id``, ``text``) every ``window`` consecutive words that also start earlier.
 
-    Earlier means in a document with a smaller id, or further up in the same one. Null ids come last, and rows that share
-    an id count in their stored order, so one of two repeated rows loses its text. Words are cut at ASCII white space and
-    compared unchanged; a text with fewer than ``window`` of them is never cut.
+    Earlier means in a document with a smaller id, or further up in the same one. Null ids come last, and rows that
+    share an id count in their stored order, so one of two repeated rows loses its text. Words are cut at ASCII white
+    space and compared unchanged; a text with fewer than ``window`` of them is never cut.
 
     Returns for each row its ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` spans of word numbers, and the kept
     words as ``text``, with one space between them.
@@ -81,10 +83,6 @@ def remove_repeated_passages(
     )
 
 
-_ANCHOR_LISTS = "bucket bigint, anchors array<bigint>, windows array<bigint>, block bigint"
-_SHARED_LISTS = "block bigint, anchors array<bigint>, crowded array<boolean>"
-
-
 def _anchors(word_hashes: np.ndarray, window: int) -> np.ndarray:
     """The anchor of the window at each position. It depends on the window's words alone."""
     width = max(1, round(window * ANCHOR_SHARE))
@@ -146,7 +144,8 @@ def _factor_documents(window: int, block: pa.Table, shared: pa.Table) -> pa.Tabl
     def places(starts: np.ndarray, stops: np.ndarray) -> dict:
         rows = row_at(words.offsets, starts)
         span = {"start": starts - words.offsets[rows], "stop": stops - words.offsets[rows]}
-        return {"block": pa.repeat(block["block"][0], len(rows)), "row": rows, **span, "doc_id": docs["doc_id"].take(rows)}
+        place = {"block": pa.repeat(block["block"][0], len(rows)), "row": rows, **span}
+        return place | {"doc_id": docs["doc_id"].take(rows)}
 
     sent = places(starts, stops) | {"anchor": anchors[starts], "words": spelled.to_binary().cast(pa.binary())}
     return pa.concat_tables([pa.table(sent), pa.table(places(factor_starts, factor_stops))], promote_options="default")
@@ -165,7 +164,7 @@ def _factor_stretches(window: int, block_bytes: int, batches: Iterator[pa.Record
         rows = row_at(words.offsets, starts)
         found = stretches.select(["block", "row", "start"]).take(rows)
         shift = found["start"].to_numpy() - words.offsets[rows]
-        yield pa.record_batch([found["block"], found["row"], starts + shift, stops + shift], ["block", "row", "start", "stop"])
+        yield found.set_column(2, "start", pa.array(starts + shift)).append_column("stop", pa.array(stops + shift))
 
         repeated_windows = Ragged(covered(starts, stops - window + 1, len(words)), words.offsets).sums()
         anchors = stretches["anchor"].to_numpy()

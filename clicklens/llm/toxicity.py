@@ -1,4 +1,4 @@
-"""Toxicity: logistic regression over character n-grams scaled by naive Bayes log-count ratios (Wang and Manning 2012)."""
+"""Toxicity: a linear model of character n-grams scaled by naive Bayes log-count ratios (Wang and Manning 2012)."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace

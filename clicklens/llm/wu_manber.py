@@ -30,7 +30,7 @@ class PatternSet:
         return hash_rows(windows[:, -self.block :]) & np.uint64(len(self.shifts) - 1)
 
     def _bucket_keys(self, windows: np.ndarray) -> np.ndarray:
-        """The slot of the suffix, which names the bucket, and below it a hash of the prefix, which orders the bucket."""
+        """The slot of the suffix, which names the bucket, and below it a hash of the prefix, which orders it."""
         return self._slots(windows) << np.uint64(32) | hash_rows(windows[:, : -self.block]) >> np.uint64(32)
 
     def search(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

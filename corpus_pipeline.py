@@ -1,7 +1,7 @@
 """From raw documents to token ids: drop unknown languages, copies and benchmark leaks, then encode what is left.
 
-Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the stored tables. All but the last return
-a subset of their rows with all columns unchanged, whatever these are called. An empty table stays empty.
+Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the stored tables. All but the last
+return a subset of their rows with all columns unchanged, whatever these are called. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from clicklens.llm.bpe import BytePairCodec
 from clicklens.llm.decontamination import with_benchmark_overlap
 from clicklens.llm.exact_dedup import group_exact_copies
-from clicklens.llm.jobs import MULTILINGUAL_RANKS, read_table
+from clicklens.llm.jobs import MULTILINGUAL_RANKS
 from clicklens.llm.language_id import fit_language_identifier
 from clicklens.llm.pretokenizing import tokenizer_file
 from clicklens.llm.simhash import group_near_copies
 from clicklens.llm.survivors import keep_one_per_group
 from clicklens.llm.texts import utf8
+from clicklens.sources.tables import Tables
 from clicklens.storage import Scratch, materialize
 
 
@@ -37,12 +38,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that hold a passage of the ``benchmark`` table. A null or empty text holds none."""
     rows = docs.select("text", F.struct("*").alias("row"))
-    searched = with_benchmark_overlap(rows, read_table(spark, sf_dir, "benchmark"))
+    searched = with_benchmark_overlap(rows, Tables(spark, sf_dir).whole("benchmark"))
     return searched.where(F.size("overlap.hit_words") == 0).select("row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, token ``ids`` and ``n_tokens``, and whether they decode to its text. Null has no tokens."""
+    """Each row's ``doc_id``, token ``ids`` and ``n_tokens``, and whether they decode to its text. Null has none."""
     codec = BytePairCodec(spark, tokenizer_file(MULTILINGUAL_RANKS))
     return docs.select("doc_id", "text", codec.round_trip("text").alias("coded")).select(
         "doc_id",
@@ -63,7 +64,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet, and removed once the next one is."""
-    docs = documents = read_table(spark, sf_dir, "documents")
+    docs = documents = Tables(spark, sf_dir).whole("documents")
     *filters, (_, last_stage) = STAGES
     with Scratch() as scratch:
         for _, stage in filters:

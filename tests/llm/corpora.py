@@ -29,9 +29,9 @@ class Corpus:
         ):
             records = [dict(zip(columns, row, strict=True)) | dict.fromkeys(CLASHING_COLUMNS, "x") for row in rows]
             schema = pa.schema(columns | dict.fromkeys(CLASHING_COLUMNS, text))
-            (folder / f"{name}.parquet").mkdir()
+            (table := folder / f"{name}.parquet").mkdir()
             for part in range(3):
-                pq.write_table(pa.Table.from_pylist(records[part::3], schema), folder / f"{name}.parquet/{part}.parquet")
+                pq.write_table(pa.Table.from_pylist(records[part::3], schema), table / f"{part}.parquet")
         return cls(str(folder))
 
     def rows(self, table: str, *columns: str) -> list[tuple]:
@@ -54,10 +54,10 @@ def prose(draw: random.Random, words: int, lang: str = "ka") -> str:
 def odd_corpus(folder: Path) -> Corpus:
     """Nulls in every column, blank and very long texts, copies, near copies, repeated rows and clashing columns."""
     draw = random.Random(7)
-    documents = [(number, prose(draw, draw.randint(30, 300), lang), lang) for number, lang in enumerate([*SYLLABLES] * 60)]
+    documents = [(key, prose(draw, draw.randint(30, 300), lang), lang) for key, lang in enumerate([*SYLLABLES] * 60)]
     toxic = range(0, 120, 7)
-    for number in toxic:
-        documents[number] = (number, f"{documents[number][1]} {' '.join(draw.sample(INSULTS, 2))}", documents[number][2])
+    for key, text, lang in documents[:: toxic.step]:
+        documents[key] = (key, " ".join([text, *draw.sample(INSULTS, 2)]), lang)
     item, passage, long_text = prose(draw, 25), prose(draw, 60), prose(draw, 120_000)
     texts = [None, "", " ", " \t\n\r\x0b\x0c ", "12 + 34 = 46 !", "one", "Two  WORDS", "two\twords", "ku " * 500]
     texts += ["É é\u00a0x\u2003 y\x00z \x1c 😀", "it's <|endoftext|> we'll  \n\n  go", "b" + "a" * 30_001]

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from clicklens.llm import jobs
 from clicklens.llm.decontamination import with_benchmark_overlap
 from clicklens.llm.wu_manber import PatternSet
+from clicklens.sources.tables import Tables
 from tests.llm import brute_force
 from tests.support import in_order, physical_plan, rows_of
 
@@ -19,14 +20,14 @@ def test_benchmark_passages(spark, corpus):
 
 
 def test_a_benchmark_of_several_shards_gives_the_same_overlap(spark, odd):
-    docs, benchmark = (jobs.read_table(spark, odd.folder, name) for name in ("documents", "benchmark"))
+    docs, benchmark = (Tables(spark, odd.folder).whole(name) for name in ("documents", "benchmark"))
     whole, sharded = with_benchmark_overlap(docs, benchmark), with_benchmark_overlap(docs, benchmark, shard_bytes=100)
     assert sharded.columns == docs.columns
     assert rows_of(sharded) == rows_of(whole)
 
 
 def test_an_empty_benchmark_hits_nothing(spark, odd):
-    docs, benchmark = (jobs.read_table(spark, odd.folder, name) for name in ("documents", "benchmark"))
+    docs, benchmark = (Tables(spark, odd.folder).whole(name) for name in ("documents", "benchmark"))
     assert with_benchmark_overlap(docs, benchmark.limit(0)).where("size(overlap.hit_words) > 0").isEmpty()
 
 

@@ -26,7 +26,7 @@ def test_exact_copies(spark, corpus):
 
 
 def test_texts_that_end_at_or_differ_behind_a_digit_are_told_apart(spark):
-    texts = ["", "a", "aa", "aa", "aa\0", "aaa", "é", "è", *("a" * length + end for length in (33, 34, 35) for end in "ab")]
+    texts = ["", "a", "aa", "aa", "aa\0", "aaa", "é", "è", *("a" * n + end for n in (33, 34, 35) for end in "ab")]
     docs = list(enumerate(texts * 2 + ["alone"]))
     grouped = group_exact_copies(small_frame(spark, docs, DOCS), first_digit=2)
     expected = in_order(row[:4] for row in brute_force.exact_copies(docs))

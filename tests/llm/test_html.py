@@ -18,36 +18,38 @@ ARTICLE = f"The harbour\n\n{FIRST}\n\nReally.\n\n{SECOND}"
 MENU = "<ul>" + '<li><a href="/x">News, sport and weather</a></li>' * 12 + "</ul>"
 REMARK = "I was there, and it was not like that at all. Who writes this, anyway?"
 
+LAYOUTS = {
+    "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{BODY}</main><footer>{REMARK}",
+    "named": f'<div id="cookieNotice"><p>{REMARK * 9}</div><div>{BODY}</div><div class="side-bar">{REMARK}</div>',
+    "commented": f"<article>{BODY}<aside>{REMARK}</aside><div id=comments>" + f"<article><p>{REMARK}</article>" * 30,
+    "unnamed": f"<div class=a>{MENU}</div><div class=b>{BODY}</div>"
+    + f"<div class=c><b>Kim</b><p>{REMARK}</div>" * 4
+    + "<div>(c) Us",
+    "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td><div class=z>All rights reserved.</div></table>",
+    "wrapped": f'<form><div class="with-sidebar"><div>{BODY}</div><form><label>Mail</label>Join, now!</form></div>',
+    "titled": f"<article><header><h1>The harbour</h1></header><div class=a><p>{FIRST}<p class=b>Really.<p>{SECOND}",
+    "interrupted": f"<article>{BODY}<div class=q>Buy now</div>{MENU}<p hidden>{REMARK}</p><button>Share it</button>",
+    "scripted": f"<title>T</title><script>a = '<p>{REMARK}'</script><style>p{{}}</style><!-- <p>Hi -->{BODY}<a href='",
+}
+MARKUP = "< > </ / = \" ' <!-- & x <p> </p> <li> <td> <ul> </ul> <h1> <svg> </svg> <script> <nav>".split()
 
-@pytest.mark.parametrize(
-    "page",
-    [
-        f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{BODY}</article></main><footer>{REMARK}</footer>",
-        f'<div id="cookieNotice"><p>{REMARK * 9}</div><div class="post">{BODY}</div><div class="side-bar">{REMARK}</div>',
-        f'<article>{BODY}<aside>{REMARK}</aside><section id="comments">{f"<article><p>{REMARK}</article>" * 30}</section>',
-        f'<div class="a1">{MENU}</div><div class="b">{BODY}</div>{f"<div class=c><b>Kim</b><p>{REMARK}</div>" * 4}<div>(c) Us',
-        f"<table><tr><td>{MENU}<td>{BODY}<tr><td><div class=z>All rights reserved.</div></table>",
-        f'<form id="page"><div class="with-sidebar"><div>{BODY}</div><form><label>Mail</label>Join, now!</form></div></form>',
-        f"<article><header><h1>The harbour</h1></header><div class=text><p>{FIRST}<p class=x>Really.<p>{SECOND}</div></article>",
-        f'<article>{BODY}<div class="q">Buy now</div>{MENU}<p hidden>{REMARK}</p><button>Share, please</button></article>',
-        f"<title>T</title><script>a = '<p>{REMARK}</p>'</script><style>p{{}}</style><!-- <p>{REMARK} -->{BODY}<a href='",
-    ],
-    ids="semantic named commented unnamed table wrapped titled interrupted scripted".split(),
-)
-def test_the_article_is_found_in_any_layout(page):
-    assert extract(page) == ARTICLE
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_article_is_found_in_any_layout(layout):
+    assert extract(LAYOUTS[layout]) == ARTICLE
 
 
 def test_lists_quotes_and_tables_of_an_article_stay():
-    extras = "<h2>Costs</h2><ul><li>Sand<li>Stone</ul><blockquote><p>Oh</blockquote><table><tr><td>1<td>2</table><pre>x\n y</pre>"
-    assert extract(f"<nav>{MENU}</nav><div>{BODY}{extras}</div>") == f"{ARTICLE}\n\nCosts\n\nSand\n\nStone\n\nOh\n\n1\n\n2\n\nx y"
+    extras = "<h2>Costs</h2><ul><li>Sand<li>Stone</ul><blockquote><p>Oh</blockquote><table><tr><td>1<td>2</table>"
+    blocks = [ARTICLE, "Costs", "Sand", "Stone", "Oh", "1", "2", "x y"]
+    assert extract(f"<nav>{MENU}</nav><div>{BODY}{extras}<pre>x\n y</pre></div>") == "\n\n".join(blocks)
 
 
 @pytest.mark.parametrize(
     "page, text",
     [
         ("<p>a &amp;lt; b&#x21; &eacute;&nbsp;\n <b>bo</b>ld<br>1 < 2", "a &lt; b! é bold 1 < 2"),
-        ('<P title="a>b">Read <a href=x>this</a> and <span style="display: none">not</span>more.', "Read this and more."),
+        ('<P title="a>b">Read <a href=x>this</a> and <i style="display: none">not</i>more.', "Read this and more."),
         (f'<div class="ad">{REMARK}</div><article><p>Hi</p></article><footer>{REMARK}', "Hi"),
         (f"<nav>{MENU}</nav><article></article><footer>{REMARK}</footer>", ""),
         ("<div>" * 30_000 + "deep" + "</span></p>" * 30_000, "deep"),
@@ -60,7 +62,7 @@ def test_details(page, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > </ / = \" ' <!-- & x <p> </p> <li> <td> <ul> </ul> <h1> <svg> </svg> <script> <nav>".split())))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_gives_trimmed_text(parts):
     text = extract("".join(parts))
     assert text == text.strip()

@@ -13,6 +13,7 @@ from clicklens.llm.arrays import Ragged
 from clicklens.llm.language_id import fit_language_identifier
 from clicklens.llm.toxicity import fit_toxicity_model
 from clicklens.llm.training import sample_per_label
+from clicklens.sources.tables import Tables
 from clicklens.storage import Scratch, small_frame
 from tests.llm import brute_force
 from tests.llm.corpora import INSULTS, fold, prose
@@ -45,7 +46,7 @@ def test_an_unknown_language_is_rejected_and_a_known_one_is_not(spark):
     draw = random.Random(2)
     docs = [(number, prose(draw, 80, lang), lang) for number, lang in enumerate(["ka", "zo"] * 40)]
     identifier = fit_language_identifier(small_frame(spark, docs, DOCS))
-    texts = [prose(draw, 3).upper(), prose(draw, 900, "zo"), "Съешь же ещё этих мягких булок", "A quick brown fox jumps by"]
+    texts = [prose(draw, 3).upper(), prose(draw, 900, "zo"), "Съешь же ещё этих булок", "A quick brown fox jumps by"]
     found = small_frame(spark, enumerate(texts), "key int, text string").select("key", identifier.identify("text"))
     assert [found.rejected for _, found in rows_of(found)] == [False, False, True, True]
 
@@ -53,8 +54,8 @@ def test_an_unknown_language_is_rejected_and_a_known_one_is_not(spark):
 def test_tied_languages_and_no_language(spark):
     twins = small_frame(spark, [(1, "same text", "b"), (2, "same text", "a"), (3, "123", None)], DOCS)
     for known, expected in ((twins, ("a", 0.5, False)), (twins.where("lang IS NULL"), ("und", 0, False))):
-        found = twins.select(fit_language_identifier(known).identify("text").alias("found"))
-        assert rows_of(found.select("found.lang", "found.score", "found.rejected")) == [expected] * 2 + [("und", 0, True)]
+        found = twins.select(fit_language_identifier(known).identify("text").alias("found")).select("found.*")
+        assert rows_of(found.select("lang", "score", "rejected")) == [expected] * 2 + [("und", 0, True)]
 
 
 def test_kneser_ney_follows_its_definition():
@@ -69,7 +70,8 @@ def test_kneser_ney_follows_its_definition():
         seen, times = counts[len(gram)], Counter(counts[len(gram)].values())
         followers = [count for other, count in seen.items() if other[:-1] == gram[:-1]]
         discount, lower = (times[1] + 1) / (times[1] + 2 * times[2] + 2), chance(gram[1:])
-        return (max(seen[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers) if followers else lower
+        mass = max(seen[gram] - discount, 0) + discount * len(followers) * lower
+        return mass / sum(followers) if followers else lower
 
     grams = kneser_ney.character_grams(pa.array([training.encode()]), 3)
     model = kneser_ney.estimate(grams.distinct, np.bincount(grams.of_text.values))
@@ -78,7 +80,7 @@ def test_kneser_ney_follows_its_definition():
 
 
 def test_the_sample_is_bounded_and_has_every_label(spark):
-    rows = [(number, f"{number:036}", "common") for number in range(2_000)] + [(1, "x" * 50_000, "long"), (2, "y", None)]
+    rows = [(key, f"{key:036}", "common") for key in range(2_000)] + [(1, "x" * 50_000, "long"), (2, "y", None)]
     sample = sample_per_label(small_frame(spark, rows, "doc_id bigint, text string, label string"), 10_000)
     assert rows_of(sample.groupBy("label").count()) == [("common", 50), ("long", 1)]
 
@@ -94,10 +96,11 @@ def test_toxicity(spark, corpus):
 
 
 def test_new_texts_are_toxic_only_with_insults_and_one_class_gives_one_score(spark, odd):
-    docs = jobs.read_table(spark, odd.folder, "documents")
-    labels = jobs.read_table(spark, odd.folder, "labels").selectExpr("doc_id", "toxic AS label")
+    docs = Tables(spark, odd.folder).whole("documents")
+    labels = Tables(spark, odd.folder).whole("labels").selectExpr("doc_id", "toxic AS label")
     clean = prose(random.Random(9), 100)
-    texts = small_frame(spark, [(0, clean), (1, f"{INSULTS[0].upper()}! {clean} {INSULTS[1]}")], "toxic int, text string")
+    insulting = f"{INSULTS[0].upper()}! {clean} {INSULTS[1]}"
+    texts = small_frame(spark, [(0, clean), (1, insulting)], "toxic int, text string")
     scores = dict(texts.select("toxic", fit_toxicity_model(docs, labels).score("text")).collect())
     assert scores[0] < 0.1 and scores[1] > 0.9
     scores = dict(texts.select("toxic", fit_toxicity_model(docs, labels.where("label = 0")).score("text")).collect())
@@ -114,7 +117,7 @@ def test_base_scores_are_exact(spark, corpus):
 
 @pytest.mark.parametrize("order", [2, 3])
 def test_scores_do_not_depend_on_what_is_broadcast(spark, odd, order):
-    docs = jobs.read_table(spark, odd.folder, "documents")
+    docs = Tables(spark, odd.folder).whole("documents")
     with Scratch() as scratch:
         model = lm_scoring.fit_ngram_model(docs.where("doc_id % 2 = 0"), scratch, order)
         assert_same_rows(model.score(docs, max_broadcast_bytes=0, common_words_bytes=500), model.score(docs))

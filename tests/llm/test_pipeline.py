@@ -5,15 +5,15 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from clicklens.llm.jobs import read_table
+from clicklens.sources.tables import Tables
 from tests.llm import brute_force
 from tests.support import rows_of
 
 
-@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1], ids=[name for name, _ in corpus_pipeline.STAGES[:-1]])
-def test_a_filter_returns_some_of_its_rows_unchanged(spark, odd, name, stage):
-    docs = read_table(spark, odd.folder, "documents")
-    result = stage(spark, docs, odd.folder)
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES[:-1]))
+def test_a_filter_returns_some_of_its_rows_unchanged(spark, odd, name):
+    docs = Tables(spark, odd.folder).whole("documents")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, odd.folder)
     rows = rows_of(result)
     assert result.dtypes == docs.dtypes and Counter(rows) < Counter(rows_of(docs))
 

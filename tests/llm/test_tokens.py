@@ -23,7 +23,9 @@ from clicklens.storage import small_frame
 from tests.llm.brute_force import sha256
 from tests.support import in_order, rows_of
 
-AWKWARD_TEXTS = st.lists(st.text(" \n\t\r\x1c\x85\xa0    　aes'tl1.é€Ā日😀", max_size=30), min_size=1)
+SPACE_LIKE = " \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000"
+AWKWARD_TEXTS = st.lists(st.text(SPACE_LIKE + "aes'tl1.,é€Ā日😀", max_size=30), min_size=1)
+REPEATED_UNITS = st.lists(st.tuples(st.lists(st.integers(0, 3), max_size=5), st.integers(1, 60)))
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +73,8 @@ def test_unusual_white_space_is_encoded_as_by_the_libraries(ranks):
 
 def test_long_pieces_are_merged_exactly(ranks):
     draw = random.Random(5)
-    texts = [start + unit * count for start in ("", "x", " é") for unit in ("-", "ha", "0", "\n", "日本") for count in (129, 777)]
+    units = ("-", "ha", "0", "\n", "日本")
+    texts = [start + unit * count for start in ("", "x", " é") for unit in units for count in (129, 777)]
     texts += ["".join(draw.choices(letters, k=5_000)) for letters in ("ab", "etaoinshr", ".-*")]
     assert encode_all(BytePairDatabase(ranks).encode, texts) == ranked_encoding(ranks).encode_ordinary_batch(texts)
 
@@ -115,16 +118,18 @@ def test_token_store(spark, corpus):
 def test_ranges_are_read_across_shards_and_a_store_is_not_overwritten(spark, odd, tmp_path):
     docs = [doc for doc in in_order(odd.texts) if len(doc[1]) < 5_000]
     stream = [token for ids in library_ids([text for _, text in docs]) for token in (*ids, 70_000)]
-    arguments = small_frame(spark, docs, "doc_id bigint, text string"), str(tmp_path), tokenizer_file(jobs.TRAINING_TOKENIZER)
+    rows = small_frame(spark, docs, "doc_id bigint, text string")
+    arguments = rows, str(tmp_path), tokenizer_file(jobs.TRAINING_TOKENIZER)
     write_token_store(*arguments, end_id=70_000, shard_bytes=8_000)
     for start, stop in ((0, 1), (1_234, 30_000), (len(stream) - 5, len(stream) + 5), (7, 7), (10**9, 10**10)):
-        assert [token for _, ids in rows_of(read_range(spark, str(tmp_path), start, stop)) for token in ids] == stream[start:stop]
+        parts = rows_of(read_range(spark, str(tmp_path), start, stop))
+        assert [token for _, ids in parts for token in ids] == stream[start:stop]
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_store(*arguments, end_id=2)
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.lists(st.integers(0, 3), max_size=5), st.integers(1, 60))), st.sampled_from([4, 70_000]), st.data())
+@given(REPEATED_UNITS, st.sampled_from([4, 70_000]), st.data())
 def test_any_range_of_a_grammar_decodes(repeats, terminals, data):
     ids = [token for unit, count in repeats for token in unit * count]
     grammar = compress(np.array(ids, np.int64), terminals)
