@@ -76,7 +76,7 @@ class Page:
         self.blocks: list[Block] = []
         self.elements = [Element("body", frozenset(), None)]
         self._current, self._open = self.elements[0], Counter()
-        self._texts, self._linked, self._in_link = [], 0, False
+        self._texts, self._linked, self._in_link, self._line_is_empty = [], 0, False, True
         position = 0
         while markup := _MARKUP.search(html, position):
             self._add_text(html[position : markup.start()])
@@ -94,6 +94,14 @@ class Page:
         if text and not self._current.hidden:
             self._texts.append(unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
             self._linked += len(self._texts[-1].strip()) * self._in_link
+            self._line_is_empty &= text.isspace()
+
+    def _break_line(self) -> None:
+        """One line break is white space; an empty line ends the block."""
+        if self._line_is_empty:
+            self._end_block()
+        self._add_text(" ")
+        self._line_is_empty = True
 
     def _end_block(self) -> None:
         if not self._current.hidden:
@@ -110,7 +118,7 @@ class Page:
             self._end_implied(tag)
             self._end_block()
         elif tag == "br":
-            self._add_text(" ")
+            self._break_line()
         hidden = hidden or tag in NOT_TEXT or (self._current.hidden and tag == self._current.tag)
         if tag not in VOID and (tag in BLOCKS or (hidden and not attributes.endswith("/"))):
             self._current = Element(tag, names, self._current, hidden or self._current.hidden)

@@ -1,7 +1,8 @@
 """Main-text extraction by tag-path ratios, after Wu et al. (2013).
 
 The paragraphs of an article lie on the same path from the root of the page, and that path has much text and much
-punctuation, in all and per node. Menus, notices and comments lie on other paths.
+punctuation, in all and per node. Menus, notices and comments lie on other paths. So that this also holds where a page
+is all unnamed ``div`` elements or table cells, a step into a box of several blocks includes which box it is.
 """
 
 import math
@@ -20,16 +21,18 @@ THRESHOLD = 0.65
 
 # The weights of smoothing: what is left of a score after one step along the tree of paths.
 WITHIN_PROSE = 0.98
+INTO_UNNAMED_BOX = 0.75
 INTO_BOX = 0.4
 OUT_OF_BOX = 0.2
-# The weight of paths outside the page's article or main element, if it has one with text.
-OUTSIDE_MAIN = 0.1
+# How much more a path counts inside the elements that are meant for the main text, and in a box with a main heading.
+MAIN_WEIGHTS = {"article": 12, "main": 4}
+TITLED_WEIGHT = 4
 
-# Elements that structure running text, elements that hold the main text, and elements that hold other things.
+# Elements that structure running text, that divide it, and that hold other things.
 PROSE_TAGS = HEADINGS | frozenset(
     "blockquote caption dd dl dt figcaption figure hgroup li ol p pre table tbody td tfoot th thead tr ul".split()
 )
-MAIN_TAGS = frozenset({"article", "main"})
+SECTION_TAGS = frozenset({"div", "section"})
 FRINGE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 # Words in classes, ids and roles that authors use for the fringe of a page.
 FRINGE_NAMES = frozenset(
@@ -39,7 +42,7 @@ FRINGE_NAMES = frozenset(
     "promo related replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe "
     "toolbar topbar widget".split()
 )
-HEADER_NAMES = frozenset({"header"})
+ARTICLE_NAMES = frozenset("article entry post story".split())
 
 # Sentence punctuation of Latin, Arabic, Indic and East Asian scripts.
 _PUNCTUATION = re.compile("[.,;:!?،؛؟।、。，；：！？]")
@@ -51,8 +54,8 @@ class TagPath:
 
     tag: str
     parent: "TagPath | None"
-    is_plain: bool = True  # has no names
-    in_main: bool = False
+    names: frozenset[str] = frozenset()
+    weight: float = 1
     in_fringe: bool = False
     blocks: int = 0
     characters: int = 0
@@ -60,6 +63,10 @@ class TagPath:
     punctuation: int = 0
     holders: set[Element] = field(default_factory=set)
 
+    @property
+    def in_main(self) -> bool:
+        return self.weight > 1
+
 
 def main_text(html: Column | str) -> Column:
     """The article of a whole page: its blocks in page order with a blank line between them; empty if there is none.
@@ -77,8 +84,7 @@ def extract(html: str) -> str:
     page = Page(html)
     path_of = _tag_paths(page)
     paths = list(dict.fromkeys(path_of.values()))
-    has_main = any(path.in_main and path.characters > path.linked and not path.in_fringe for path in paths)
-    ratios = {path: _fused_ratios(path) * (OUTSIDE_MAIN if has_main and not path.in_main else 1) for path in paths}
+    ratios = {path: _fused_ratios(path) * path.weight for path in paths}
     best = max(paths, key=ratios.get)
     if not ratios[best]:
         return ""
@@ -93,14 +99,18 @@ def extract(html: str) -> str:
 def _tag_paths(page: Page) -> dict[Element, TagPath]:
     """Each element's path, parents first, with the totals of its text."""
     root, *elements = page.elements
-    path_of, known, wrappers = {root: TagPath(root.tag, None)}, {}, _wrappers(page)
+    titles = [block.element for block in page.blocks if block.element.tag == "h1"]
+    titled, wrappers = {title.parent for title in titles}, _wrappers(page, titles)
+    blocks_within = _with_descendants(page, Counter(block.element for block in page.blocks))
+    path_of, known = {root: TagPath(root.tag, None)}, {}
     for element in elements:
         parent = path_of[element.parent]
-        if (key := (parent, element.tag, element.names)) not in known:
-            in_main = parent.in_main or element.tag in MAIN_TAGS
+        is_box = element.tag == "td" or (element.tag not in PROSE_TAGS and blocks_within[element] > 1)
+        if (step := element if is_box else (parent, element.tag, element.names)) not in known:
+            weight = MAIN_WEIGHTS.get(element.tag, TITLED_WEIGHT if is_box and element in titled else 1)
             in_fringe = parent.in_fringe or (_is_fringe(element, parent.in_main) and element not in wrappers)
-            known[key] = TagPath(element.tag, parent, not element.names, in_main, in_fringe)
-        path_of[element] = known[key]
+            known[step] = TagPath(element.tag, parent, element.names, max(weight, parent.weight), in_fringe)
+        path_of[element] = known[step]
     for block in page.blocks:
         path = path_of[block.element]
         path.blocks += 1
@@ -114,22 +124,22 @@ def _tag_paths(page: Page) -> dict[Element, TagPath]:
 def _is_fringe(element: Element, in_main: bool) -> bool:
     """Whether the author marks an element as not part of the article. An article's own header is part of it."""
     marks = (element.names & FRINGE_NAMES) | ({element.tag} & FRINGE_TAGS)
-    return bool(marks - HEADER_NAMES if in_main else marks)
+    return bool(marks - {"header"} if in_main or element.names & ARTICLE_NAMES else marks)
+
+
+def _with_descendants(page: Page, counts: Counter[Element]) -> Counter[Element]:
+    for element in reversed(page.elements):
+        counts[element.parent] += counts[element]
+    return counts
 
 
-def _wrappers(page: Page) -> set[Element]:
+def _wrappers(page: Page, titles: list[Element]) -> set[Element]:
     """Elements around a title and most of the page's text. Whatever they are called, they hold the article."""
-    characters, titled = Counter(), set()
+    characters = Counter()
     for block in page.blocks:
-        if block.element.tag == "h1":
-            titled.add(block.element)
-        else:
-            characters[block.element] += len(block.text) - block.linked
-    for element in reversed(page.elements):
-        characters[element.parent] += characters[element]
-        if element in titled:
-            titled.add(element.parent)
-    return {element for element in titled if 2 * characters[element] > characters[page.elements[0]]}
+        characters[block.element] += (len(block.text) - block.linked) * (block.element.tag != "h1")
+    characters, around_titles = _with_descendants(page, characters), +_with_descendants(page, Counter(titles))
+    return {element for element in around_titles if 2 * characters[element] > characters[page.elements[0]]}
 
 
 def _fused_ratios(path: TagPath) -> float:
@@ -148,21 +158,22 @@ def _fused_ratios(path: TagPath) -> float:
 def _smoothed(scores: dict[TagPath, float]) -> dict[TagPath, float]:
     """Let each path borrow from the best path near it, so that an article's headings, lists and tables are kept.
 
-    The kernel is the product of the weights of the steps between two paths. Steps through elements of running text, and
-    through the sections of an article, cost little; stepping out of or into any other box costs much.
+    The kernel is the product of the weights of the steps between two paths. Steps through elements of running text cost
+    little. Inside an article, so do steps out of a box, and from a box to its twins: siblings with its tag and names.
     """
-
-    def is_prose(path: TagPath) -> bool:
-        return path.tag in PROSE_TAGS or (path.tag in ("section", "div") and path.is_plain and path.parent.in_main)
-
-    scores, paths = dict(scores), list(scores)[1:]
+    scores, paths, twins = dict(scores), list(scores)[1:], Counter()
     for path in reversed(paths):
         # Outside an article, a cell is more likely a box of the layout than part of a table of figures.
-        leaves_box = not is_prose(path) or (path.tag == "td" and not path.in_main)
-        scores[path.parent] = max(scores[path.parent], scores[path] * (OUT_OF_BOX if leaves_box else WITHIN_PROSE))
+        is_cheap = path.tag != "article" if path.parent.in_main else path.tag in PROSE_TAGS and path.tag != "td"
+        scores[path.parent] = max(scores[path.parent], scores[path] * (WITHIN_PROSE if is_cheap else OUT_OF_BOX))
+        if path.parent.in_main and path.tag in SECTION_TAGS:
+            twins[path.parent, path.tag, path.names] = max(twins[path.parent, path.tag, path.names], scores[path])
     for path in paths:
         if not path.in_fringe:
-            scores[path] = max(scores[path], scores[path.parent] * (WITHIN_PROSE if is_prose(path) else INTO_BOX))
+            is_unnamed_part = path.parent.in_main and path.tag in SECTION_TAGS and not path.names
+            step = WITHIN_PROSE if path.tag in PROSE_TAGS else INTO_UNNAMED_BOX if is_unnamed_part else INTO_BOX
+            from_twin = twins[path.parent, path.tag, path.names]
+            scores[path] = max(scores[path], scores[path.parent] * step, from_twin)
     return scores
 
 

@@ -26,6 +26,13 @@ LAYOUTS = {
     + f"<div class=c><b>Kim</b><p>{REMARK}</div>" * 4
     + "<div>(c) Us",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td><div class=z>All rights reserved.</div></table>",
+    "plain": f"<div><p>We use cookies.</div><div>{BODY}</div><div>" + f"<div>Kim<p>{REMARK * 3}</div>" * 9,
+    "cells": f"<table><tr><td><p>Sale, today.<td>{BODY}<tr><td>All rights reserved.</table>",
+    "breaks": f"<table><tr><td>Sale, today.<td><b>The harbour</b><br><br>{FIRST}<br> <br>Really.<br/><br/>{SECOND}",
+    "sections": f"<div><h1>The harbour</h1><div class=s><p>{FIRST}<p>Really.</div><div class=ad>{REMARK}</div>"
+    + f"<div class=s><p>{SECOND}</div></div><div class=s><p>{REMARK}",
+    "followed": f"<main><article>{BODY}</article><section><h3>Replies</h3><div>Kim<p>{REMARK}</div></section></main>",
+    "blog": f"<div class=post-header><h1>The harbour</h1></div><div class=post><p>{FIRST}<p>Really.<p>{SECOND}</div>",
     "wrapped": f'<form><div class="with-sidebar"><div>{BODY}</div><form><label>Mail</label>Join, now!</form></div>',
     "titled": f"<article><header><h1>The harbour</h1></header><div class=a><p>{FIRST}<p class=b>Really.<p>{SECOND}",
     "interrupted": f"<article>{BODY}<div class=q>Buy now</div>{MENU}<p hidden>{REMARK}</p><button>Share it</button>",
