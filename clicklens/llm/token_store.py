@@ -11,7 +11,7 @@ A store is a folder of two Parquet tables, so that Spark commits it safely on an
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
 
@@ -35,27 +35,35 @@ MAX_PARTS = 1_000_000
 WORDS_PER_CALL = 256
 
 
+@lru_cache(maxsize=1)
+def _load(definition: str) -> tuple[Tokenizer, np.ndarray | None]:
+    """A tokenizer and, if it cuts text by the GPT-2 pattern alone, its tokens' sizes in bytes.
+
+    A worker loads it only once, because the library never gives back the memory of a tokenizer's word cache.
+    """
+    library = Tokenizer.from_str(definition)
+    library.encode_special_tokens = True
+    library.no_truncation()
+    library.no_padding()
+    splitter = library.pre_tokenizer
+    if (
+        isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and library.normalizer is None
+        and all(token.special for token in library.get_added_tokens_decoder().values())
+    ):
+        return library, np.array([len(library.id_to_token(number)) for number in range(library.get_vocab_size())])
+    return library, None
+
+
 class TextTokenizer:
     """Encodes batches of texts as the ``tokenizers`` library does, with special tokens read as ordinary text."""
 
     def __init__(self, definition: str):
-        self._library = library = Tokenizer.from_str(definition)
-        library.encode_special_tokens = True
-        library.no_truncation()
-        library.no_padding()
-        self.vocabulary_size = library.get_vocab_size()
-        splitter = library.pre_tokenizer
-        if (
-            isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and library.normalizer is None
-            and all(token.special for token in library.get_added_tokens_decoder().values())
-        ):
-            self._token_sizes = np.array([len(library.id_to_token(number)) for number in range(self.vocabulary_size)])
-            self.encode = WordwiseEncoder(self._encode_words)
-        else:
-            self.encode = self._encode_texts
+        self._library, self._token_sizes = _load(definition)
+        self.vocabulary_size = self._library.get_vocab_size()
+        self.encode = self._encode_texts if self._token_sizes is None else WordwiseEncoder(self._encode_words)
 
     def _encode_texts(self, texts: pa.Array) -> Ragged:
         # One text per call keeps the library to the task's own thread.
@@ -79,8 +87,8 @@ def write_token_store(
 ) -> None:
     """Encode ``docs`` (``doc_id``, ``text``), end each with ``end_id``, and write them in order of id to a new store.
 
-    A null or empty text is just its end. Null ids come last, and rows that share an id are ordered by their text. A shard
-    holds about ``shard_bytes`` of text. Fails if ``path`` already holds a store.
+    A null or empty text is just its end. Null ids come last, and rows that share an id are ordered by their text. A
+    shard holds about ``shard_bytes`` of text. Fails if ``path`` already holds a store.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -131,14 +139,14 @@ def _compress_part(
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Each stored document's ``doc_id``, its ``start`` in the stream, ``n_tokens``, and ``ids`` as little-endian uint32."""
+    """Each document's ``doc_id``, ``start`` in the stream and ``n_tokens``, and its ``ids`` as little-endian uint32."""
     shards = _placed_shards(spark.read.parquet(f"{path}/shards"), spark.read.parquet(f"{path}/parts"))
     id_type = shards.schema["doc_ids"].dataType.elementType.simpleString()
     return shards.mapInArrow(_decode_documents, f"doc_id {id_type}, start bigint, n_tokens bigint, ids binary")
 
 
 def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
-    """The stream from ``start`` up to ``stop``, as one row of ``start`` and ``ids`` per shard. No other id is decoded."""
+    """The stream from ``start`` up to ``stop``, as one row of ``start`` and ``ids`` per shard. No more is decoded."""
     parts = spark.read.parquet(f"{path}/parts").where(f"part_start < {stop:d} AND part_start + part_size > {start:d}")
     first, last = parts.agg(F.min("part"), F.max("part")).first()
     shards = _placed_shards(spark.read.parquet(f"{path}/shards").where(F.col("part").between(first, last)), parts)
@@ -164,14 +172,14 @@ def _grammars(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
             terminals, rules, lengths, sequence = (
                 batch[name][row].as_py() for name in ("terminals", "rules", "rule_lengths", "sequence")
             )
-            symbols = partial(np.frombuffer, dtype=symbol_type(terminals))
-            grammar = Grammar(terminals, symbols(rules).reshape(-1, 2), np.frombuffer(lengths, "<u4"), symbols(sequence))
-            yield batch.slice(row, 1), grammar
+            rules, sequence = (np.frombuffer(symbols, symbol_type(terminals)) for symbols in (rules, sequence))
+            yield batch.slice(row, 1), Grammar(terminals, rules.reshape(-1, 2), np.frombuffer(lengths, "<u4"), sequence)
 
 
 def _decode_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard, grammar in _grammars(batches):
-        ids = Ragged(grammar.decode(0, len(grammar)).astype("<u4"), offsets_of(shard["doc_lengths"].flatten().to_numpy()))
+        offsets = offsets_of(shard["doc_lengths"].flatten().to_numpy())
+        ids = Ragged(grammar.decode(0, len(grammar)).astype("<u4"), offsets)
         yield pa.record_batch(
             {
                 "doc_id": shard["doc_ids"].flatten(),
