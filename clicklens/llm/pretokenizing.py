@@ -15,6 +15,7 @@ MEMORY_BYTES = 48 << 20
 
 # In UTF-8, the last but one byte of every white space character outside ASCII is one of these.
 _BEFORE_END_OF_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
+_MAY_START_WORD = bytes(byte in b" \n,." for byte in range(256))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -27,15 +28,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 def word_starts(texts: Ragged) -> np.ndarray:
     """Where texts can be cut without changing how the GPT-2 split pattern parts them.
 
-    No match of that pattern continues from another character into white space, and none looks back. So a text is cut at
-    its start and before each space or line feed that follows a character which surely is no white space.
+    No match of that pattern continues from another character into white space or from a letter into punctuation, and
+    none looks back. So a text is cut at its start, before each space or line feed that follows a character which surely
+    is no white space, and before each comma or full stop that follows a-z.
     """
     content = texts.values
-    spaces = np.flatnonzero((content[2:] == 0x20) | (content[2:] == 0x0A)) + 2
-    last, before_last = content[spaces - 1], content[spaces - 2]
+    places = np.flatnonzero(np.frombuffer(content[2:].tobytes().translate(_MAY_START_WORD), bool)) + 2
+    last, before_last = content[places - 1], content[places - 2]
     after_space = (last <= 0x20) | ((last >= 0x80) & np.isin(before_last, _BEFORE_END_OF_WIDE_SPACE))
+    is_cut = np.where(content[places] <= 0x20, ~after_space, (last >= ord("a")) & (last <= ord("z")))
     is_start = np.zeros(len(content) + 1, bool)
-    is_start[spaces[~after_space]] = is_start[texts.offsets] = True
+    is_start[places[is_cut]] = is_start[texts.offsets] = True
     return np.flatnonzero(is_start)
 
 
