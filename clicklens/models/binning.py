@@ -8,18 +8,17 @@ from operator import call
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.numbers import fill_missing
-from clicklens.operators.encoding import Features, factor_values
-from clicklens.operators.metrics import label_counts
-from clicklens.operators.ordering import running_totals
+from clicklens.models.cuts import find_cuts
+from clicklens.operators.encoding import Features, factor_values, level_number
 from clicklens.session import run_concurrently
-from clicklens.storage import freeing_scratch, small_frame
+from clicklens.storage import small_frame
 
-# Bins end at these many quantiles of the rows, and of the clicks, which are found where rows are scarce.
-QUANTILES = 32
+# Up to this many levels, searching their list for each row is cheaper than a join.
+MAX_SEARCHED_LEVELS = 128
 
 
 @dataclass(frozen=True)
@@ -52,66 +51,21 @@ class Bins:
         )
         binned = bucketizer.transform(rows.withColumns(values))
         for name, levels in self.levels.items():
-            numbers = small_frame(rows.sparkSession, enumerate(levels, 1), f"`_bin_{name}` int, `_level_{name}` bigint")
-            binned = binned.join(numbers, F.col(name) == F.col(f"_level_{name}"), "left")
+            if len(levels) <= MAX_SEARCHED_LEVELS:
+                binned = binned.withColumn(f"_bin_{name}", level_number(F.col(name), levels))
+            else:
+                numbers = small_frame(rows.sparkSession, enumerate(levels, 1), f"`_bin_{name}` int, _level bigint")
+                binned = binned.join(numbers, F.col(name) == F.col("_level"), "left").drop("_level")
         return binned.select(*rows.columns, *(F.zeroifnull(name).cast("int").alias(name) for name in self.columns))
 
 
 def learn_bins(rows: DataFrame, label: str, features: Features) -> Bins:
     """Learn bins from counts over all rows, so that they do not depend on how those are stored or divided."""
-    find_thresholds = partial(_thresholds, rows, label, features.numeric)
+    find_thresholds = partial(find_cuts, rows, label, features.numeric)
     find_levels = partial(_levels, rows, features.factors)
     return Bins(*run_concurrently(rows.sparkSession, call, [find_thresholds, find_levels]))
 
 
-@freeing_scratch()
-def _thresholds(rows: DataFrame, label: str, features: Sequence[str]) -> dict[str, list[float]]:
-    """Each feature's exact quantiles by rows and by clicks, or all its values if it has no more than that.
-
-    Added to them is the one value, among all, that divides the labels best, with missing values on either side.
-    """
-    if not features:
-        return {}
-    numbers = F.array(*(fill_missing(F.col(name).cast("double"), -math.inf) for name in features))
-    values = rows.select(label, F.posexplode(numbers).alias("feature_no", "value"))
-    clicks, row_count = F.col("clicks"), F.col("clicks") + F.col("non_clicks")
-    is_missing = (F.col("value") == -math.inf).cast("int")
-    sums = {
-        "rank": F.lit(1),
-        "rows_left": row_count,
-        "clicks_left": clicks,
-        "rows_missing": row_count * is_missing,
-        "clicks_missing": clicks * is_missing,
-    }
-    counted = values.groupBy("feature_no", "value").agg(*label_counts(label))
-    cuts = running_totals(counted, ["value"], sums, by=["feature_no"], grand_totals="all").where(is_missing == 0)
-
-    def reaches_quantile(weight: str, own: Column) -> Column:
-        so_far, overall = (F.col(f"{part}{weight}_left") - F.col(f"{weight}_missing") for part in ("", "all."))
-        before, after = (F.floor(F.try_divide(amount * QUANTILES, overall)) for amount in (so_far - own, so_far))
-        return after > before
-
-    def best_cut(rows_left: Column, clicks_left: Column) -> Column:
-        right = _entropy(F.col("all.rows_left") - rows_left, F.col("all.clicks_left") - clicks_left)
-        return F.min_by("value", F.struct(_entropy(rows_left, clicks_left) + right, "value"))
-
-    has_few_values = F.col("all.rank") <= 2 * QUANTILES
-    ends_bin = reaches_quantile("rows", row_count) | reaches_quantile("clicks", clicks) | has_few_values
-    found = cuts.groupBy("feature_no").agg(
-        F.collect_list(F.when(ends_bin, F.col("value"))),
-        best_cut(F.col("rows_left"), F.col("clicks_left")),
-        best_cut(F.expr("rows_left - rows_missing"), F.expr("clicks_left - clicks_missing")),
-    )
-    ends = {feature_no: {*quantiles, *best} for feature_no, quantiles, *best in found.collect()}
-    return {name: [*sorted(ends.get(number, ())), math.inf] for number, name in enumerate(features)}
-
-
-def _entropy(rows: Column, clicks: Column) -> Column:
-    """The summed log loss of giving these rows their own click rate."""
-    whole, *labels = (count * F.log(F.greatest(count, F.lit(1))) for count in (rows, clicks, rows - clicks))
-    return whole - labels[0] - labels[1]
-
-
 def _levels(rows: DataFrame, factors: Sequence[str]) -> dict[str, list[int]]:
     if not factors:
         return {}

@@ -186,6 +186,7 @@ def fit_forest(
         minWeightFractionPerNode=min(MIN_LEAF_ROWS / row_count, 0.49),
         maxDepth=FULL_DEPTH if depth is None else depth,
         maxBins=max(most_bins, 2),
+        cacheNodeIds=True,
         seed=seed,
     )
     return Forest(spark, bins, row_count, estimator.fit(_with_vector(ordered, bins)))

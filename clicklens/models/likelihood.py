@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicklens.functions.numbers import constant_array
 from clicklens.operators.encoding import Features, factor_values
 from clicklens.storage import small_frame
 
@@ -79,14 +80,7 @@ def describe_groups(cells: DataFrame, features: Features) -> list[Group]:
 
 def sum_terms(cells: DataFrame, features: Features, trials: Sequence[Trial]) -> list[Sums]:
     """Make one pass over the cells and return the sums of each trial."""
-    spark = cells.sparkSession
-    models = small_frame(
-        spark,
-        [(number, *trial[:-1]) for number, trial in enumerate(trials)],
-        "_model int, _model_group bigint, _intercept double,"
-        " _slopes array<double>, _shifts array<double>, _scales array<double>",
-    )
-    rows = cells.join(models, F.expr("_group <=> _model_group"))
+    spark, rows = cells.sparkSession, _with_models(cells, trials)
     factor_terms = [f"_term{i}" for i in range(len(features.factors))]
     for i, name in enumerate(features.factors):
         effects = [(number, *effect) for number, trial in enumerate(trials) for effect in trial.effects[i]]
@@ -111,7 +105,7 @@ def sum_terms(cells: DataFrame, features: Features, trials: Sequence[Trial]) ->
     ]
     totals = (
         rows.selectExpr("*", *scaled)
-        .selectExpr("*", f"{' + '.join(['_intercept', *parts])} AS _log_odds", "exp(-abs(_log_odds)) AS _odds")
+        .selectExpr("*", f"{' + '.join(['_intercept[0]', *parts])} AS _log_odds", "exp(-abs(_log_odds)) AS _odds")
         .selectExpr("*", f"{residual} AS _residual", f"{weight} AS _weight")
         .groupBy("_model", *factor_terms)
         .agg(F.expr(f"stack({len(entries)}, {', '.join(entries)}) AS (rows, columns, values)"))
@@ -121,3 +115,17 @@ def sum_terms(cells: DataFrame, features: Features, trials: Sequence[Trial]) ->
     table = totals.toArrow().drop_null().sort_by("_model")
     starts = np.searchsorted(table["_model"].to_numpy(), np.arange(1, len(trials)))
     return list(map(Sums, *(np.split(table[name].to_numpy(), starts) for name in Sums._fields)))
+
+
+def _with_models(cells: DataFrame, trials: Sequence[Trial]) -> DataFrame:
+    """The cells of the trials' groups, each with its trial's number and dense coefficients."""
+    names = ("_intercept", "_slopes", "_shifts", "_scales")
+    arrays = [([trial.intercept], trial.slopes, trial.shifts, trial.scales) for trial in trials]
+    if len(trials) == 1:
+        # Behind a generator the constants are not folded into the generated code, so all passes share that code.
+        constants = [constant_array(values).alias(name) for name, values in zip(names, arrays[0], strict=True)]
+        own = cells.where(F.col("_group").eqNullSafe(trials[0].group))
+        return own.select("*", F.inline(F.array(F.struct(F.lit(0).alias("_model"), *constants))))
+    schema = f"_model int, _model_group bigint, {', '.join(f'{name} array<double>' for name in names)}"
+    models = [(number, trial.group, *arrays[number]) for number, trial in enumerate(trials)]
+    return cells.join(small_frame(cells.sparkSession, models, schema), F.expr("_group <=> _model_group"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from clicklens.functions.clicks import summed
 from clicklens.functions.numbers import constant_array
 from clicklens.models.binning import learn_bins
+from clicklens.models.cuts import entropy
 from clicklens.models.saving import load_parameters, save_parameters
 from clicklens.models.splits import ROOT, Split, depth_of, leaf_rule, leaves_of, value_by_leaf
 from clicklens.operators.encoding import Features
@@ -35,15 +36,6 @@ MAX_MERGED_CELLS = 1 << 20
 Impurity = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def entropy(clicks: np.ndarray, non_clicks: np.ndarray) -> np.ndarray:
-    """Splitting by this impurity maximises information gain."""
-
-    def n_log_n(count: np.ndarray) -> np.ndarray:
-        return count * np.log(np.where(count > 0, count, 1))
-
-    return n_log_n(clicks + non_clicks) - n_log_n(clicks) - n_log_n(non_clicks)
-
-
 def gini(clicks: np.ndarray, non_clicks: np.ndarray) -> np.ndarray:
     """The Gini impurity."""
     return 2 * clicks * non_clicks / np.where(clicks > 0, clicks + non_clicks, 1)
@@ -110,7 +102,7 @@ def fit_tree(
     impurity: Impurity = entropy,
     click_cost: float = 1,
 ) -> ClickTree:
-    """Grow one tree on numeric features, which may be null. ``rows`` is read twice.
+    """Grow one tree on numeric features, which may be null. ``rows`` is read a few times.
 
     The tree depends on the rows alone, not on how they are stored or divided.
     """

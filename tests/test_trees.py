@@ -6,7 +6,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from clicklens.models.binning import QUANTILES, learn_bins
+from clicklens.models.binning import learn_bins
+from clicklens.models.cuts import QUANTILES
 from clicklens.models.forest import Forest, fit_forest
 from clicklens.models.splits import ROOT, Split, leaf_rule, leaves_of
 from clicklens.models.tree import MAX_DEPTH, ClickTree, fit_tree, gini
