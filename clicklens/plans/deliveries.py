@@ -13,6 +13,7 @@ from clicklens.operators.clustering import fit_kmeans_choosing_k
 from clicklens.operators.joins import join_side_by_side, join_summary, union_all
 from clicklens.operators.profiling import stack_named
 from clicklens.plans.dashboards import DEFAULT_CATEGORY, DEFAULT_PARENT_CATEGORY, dashboard_sheets, explore_clicks
+from clicklens.session import run_concurrently
 from clicklens.sources.delivered import (
     CATEGORY_FILE,
     DEVICE_FILE,
@@ -160,8 +161,11 @@ def dashboard_from_files(
     tables = Tables(spark, data_dir)
     device_filters = {"browser_id": browsers, "os_id": operating_systems, "parent_category_id": search_parents}
     category_filters = {"parent_category_id": ad_parents}
-    device_rows = _parsed(_device_rows(tables), device_filters, ["view_hour", "parent_category_id", "device_id"])
-    category_rows = _parsed(_category_rows(tables), category_filters, ["position", "category_id"])
+    files = [
+        (_device_rows(tables), device_filters, ["view_hour", "parent_category_id", "device_id"]),
+        (_category_rows(tables), category_filters, ["position", "category_id"]),
+    ]
+    device_rows, category_rows = run_concurrently(spark, lambda file: _parsed(*file), files)
     rows = union_all(
         [
             _weighted(device_rows, category_rows, category_filters, own="device_clicks", other="category_clicks"),

@@ -4,6 +4,9 @@ The ``score_with_*`` jobs train a model, keep it in the folder ``model`` of ``ou
 ``predictions``. The ``apply_*`` jobs write the same predictions from a kept model, and read no labelled row.
 """
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +32,7 @@ from clicklens.plans.features import (
     training_activity_features,
     training_rows,
 )
+from clicklens.session import run_concurrently
 from clicklens.sources.csv_files import write_predictions
 from clicklens.sources.tables import Tables
 from clicklens.storage import freeing_scratch, materialize, output_folder
@@ -70,8 +74,12 @@ def score_with_forest(
     if sample_size is not None:
         train = stratified_sample(train, KEY, LABEL, size=sample_size, seed=seed)
     forest = fit_forest(train, KEY, LABEL, EXTENDED_FOREST_FEATURES, depth=depth, seed=seed)
-    forest.save(f"{folder}/model")
-    return write_predictions(forest.score(scoring_features(spark, data_dir)), f"{folder}/predictions")
+
+    def predict() -> DataFrame:
+        return write_predictions(forest.score(scoring_features(spark, data_dir)), f"{folder}/predictions")
+
+    predictions, _ = run_concurrently(spark, call, [predict, partial(forest.save, f"{folder}/model")])
+    return predictions
 
 
 def apply_forest(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -94,17 +102,23 @@ def score_with_cost_tree(
     and scores 0. Both feature tables are kept too.
     """
     folder = output_folder(spark, output_dir)
-    train = training_activity_features(spark, data_dir, folder).where("is_complete")
+    builders = [training_activity_features, scoring_activity_features]
+    labelled, unlabelled = run_concurrently(spark, lambda build: build(spark, data_dir, folder), builders)
+    train = labelled.where("is_complete")
     tuning = tune_cost_sensitive_tree(train, KEY, LABEL, TREE_FEATURES, choose_by=choose_by, seed=seed)
     tuning.tree.save(spark, f"{folder}/model")
-    return apply_cost_tree(spark, data_dir, f"{folder}/model", folder)
+    return _predict_with_tree(tuning.tree, unlabelled, folder)
 
 
 def apply_cost_tree(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the contextual scoring rows with a saved tree, giving each complete row its leaf's share of clicks."""
     tree, folder = ClickTree.load(spark, model_dir), output_folder(spark, output_dir)
+    return _predict_with_tree(tree, scoring_activity_features(spark, data_dir, folder), folder)
+
+
+def _predict_with_tree(tree: ClickTree, rows: DataFrame, folder: str) -> DataFrame:
     is_complete = has_all_tree_features()
-    scored = scoring_activity_features(spark, data_dir, folder).select(
+    scored = rows.select(
         "test_id",
         is_complete.alias("is_complete"),
         F.when(is_complete, tree.click_share()).otherwise(0.0).alias("score"),
