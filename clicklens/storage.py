@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clicklens.session import default_settings
+
 logger = logging.getLogger(__name__)
 
 COMPLETION_RECORD = "_COMPLETE.json"
@@ -32,6 +34,9 @@ LARGE_ROWS = {
     "parquet.enable.dictionary": "false",
 }
 
+# Once rows are stored, nothing reads the shuffles that made them. Spark would keep those until it collects garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _job_scratch: ContextVar["Scratch | None"] = ContextVar("job_scratch", default=None)
 _supplied_contexts = WeakSet()
 _supply_lock = threading.Lock()
@@ -215,7 +220,8 @@ class Scratch:
     def store(self, rows: DataFrame, **options: str) -> DataFrame:
         """Compute rows once into a Parquet table with the given writer options, and return the stored rows."""
         folder = shared_folder(rows.sparkSession).new_scratch_folder()
-        rows.write.options(**options).parquet(f"{folder}/rows")
+        with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+            rows.write.options(**options).parquet(f"{folder}/rows")
         stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
         self._folders[stored] = folder
         return stored

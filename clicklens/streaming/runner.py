@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from clicklens.session import session_settings
+from clicklens.session import default_settings
 from clicklens.sources.tables import COLUMNS, Tables, as_ddl
 
 DEFAULT_FILES_PER_BATCH = 1_000
@@ -37,10 +37,9 @@ def run_streams(
     Their checkpoints lie in ``output_dir``, so that progress and results are kept, moved and restored together.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
     queries = []
     try:
-        with session_settings(spark, unset):
+        with default_settings(spark, STATE_SETTINGS):
             for name, writer in writers.items():
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoints/{name}"))
         is_over = any if interval else all
