@@ -25,7 +25,7 @@ def group_exact_copies(docs: DataFrame, payload: Column | None = None, first_dig
 
     Returns for each row its ``doc_id``, the ``payload`` expression, a label ``group``, the ``group_size``, the group's
     smallest id ``keep_id``, and whether the row has that id, ``kept``. A null id is kept only if its group has no
-    other. A repeated row counts each time and gets the same verdict each time.
+    other. A repeated row counts each time and gets the same result each time.
 
     Each pass splits every open group by its texts' next digit. A part is settled once it has a single row or its texts
     have ended, and only the unread bytes of the other parts go on. Parts are counted with partial aggregation and

@@ -13,5 +13,7 @@ def keep_one_per_group(docs: DataFrame, group_copies: Callable[[DataFrame, Colum
     """
     row_key = F.struct(F.isnull("doc_id").alias("no_id"), F.col("doc_id"), F.xxhash64("text").alias("text"))
     survivors = group_copies(docs, row_key).groupBy("group").agg(F.min("payload").alias("key")).select("key")
+    # With exactly the stored keys' type, one shuffle of the texts serves both the deduplication and the join.
+    row_key = row_key.cast(survivors.schema["key"].dataType)
     rows = docs.select(row_key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(survivors, "key", "left_semi").select("row.*")
+    return rows.join(survivors, "key").select("row.*")
