@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +19,11 @@ from clicklens.models.saving import load_parameters, save_parameters
 from clicklens.operators.encoding import Features, factor_values
 from clicklens.operators.metrics import label_counts
 from clicklens.operators.ordering import running_totals
-from clicklens.storage import materialize, store
+from clicklens.storage import cached, materialize, store
 
 MAX_ITERATIONS = 5_000
 TOLERANCE = 1e-11
+NEGLIGIBLE_WEIGHT = 1e-20
 
 
 @dataclass(frozen=True)
@@ -66,15 +68,19 @@ def fit_personal_model(rows: DataFrame, label: str, features: Features, penalty:
         return PersonalModel(float(np.log((clicks + 0.5) / (non_clicks + 0.5))), {}, factors, no_effects)
 
     sizes = dict(levels.groupBy("feature").count().collect())
+    width = sum(sizes.values()) + len(features.numeric)
+    rows_per_penalty = 2 * penalty * (clicks + non_clicks) ** 2 / (clicks * non_clicks)
     estimator = LogisticRegression(
         labelCol=label,
+        weightCol="weight",
         regParam=2 * penalty / (clicks + non_clicks),
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
-    numbered_rows = materialize(_look_up(rows, factors, levels, "number"))
-    fit = estimator.fit(_vectors(numbered_rows, features).select(label, "features"))
+    with cached(_look_up(rows, factors, levels, "number").drop(*factors)) as numbered_rows:
+        vectors = _vectors(numbered_rows, features).select(label, "features", F.lit(1.0).alias("weight"))
+        fit = estimator.fit(vectors.union(_scaling_row(rows.sparkSession, width, rows_per_penalty)))
     if fit.summary.totalIterations >= MAX_ITERATIONS:
         raise RuntimeError(f"The personal model did not converge in {MAX_ITERATIONS} iterations")
 
@@ -92,6 +98,16 @@ def fit_personal_model(rows: DataFrame, label: str, features: Features, penalty:
     )
 
 
+def _scaling_row(spark: SparkSession, width: int, rows_per_penalty: float) -> DataFrame:
+    """A row that is too light to move the optimum, but adds to every feature's variance what the penalty is worth.
+
+    MLlib scales its search by the variances alone. A rare level's curvature is nearly all penalty, so without this row
+    its steps would be far too long, and the search would take many times as many passes.
+    """
+    values = F.array_repeat(F.lit((rows_per_penalty / NEGLIGIBLE_WEIGHT) ** 0.5), width)
+    return spark.range(1, numPartitions=1).select(F.lit(0), array_to_vector(values), F.lit(NEGLIGIBLE_WEIGHT))
+
+
 def _number(name: str) -> Column:
     return fill_missing(F.col(name).cast("double"), 0)
 
