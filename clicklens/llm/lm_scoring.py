@@ -27,6 +27,8 @@ HALF_TRUST = 2
 TEXT_BYTES_PER_SHARD = 8 << 20
 MAX_BROADCAST_FILTER_BYTES = 256 << 20
 COMMON_WORDS_BYTES = 16 << 20
+# A worker that holds the whole filter has less room for texts.
+SCORED_BATCH_BYTES = 1 << 20
 
 # The hash that stands for the start and the end of a text.
 _BOUNDARY = np.uint64(0x8000000000000001)
@@ -161,7 +163,7 @@ class _Scorer:
     common_words: Broadcast
 
     def with_whole_filter(self, shards: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatch(batches, "text"):
+        for batch in rebatch(batches, "text", SCORED_BATCH_BYTES):
             yield self._score(batch, partial(probe, shards.value))
 
     def keys_of_block(self, content: bytes) -> np.ndarray:
