@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from clicklens.operators import joins
 from clicklens.plans import ad_performance, exploration, features
 from clicklens.session import session_settings
-from clicklens.sources.tables import Tables
+from clicklens.sources.tables import SOURCE_TABLES, Tables
 from clicklens.storage import materialize, small_frame
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -111,7 +111,7 @@ def hot_site(spark, typical, tmp_path_factory):
         "impressions": {column: hot(column, value, "impression_id") for column, value in moved.items()},
         "searches": {"user_id": hot("user_id", search.user_id, "search_id")},
     }
-    for name in source.names():
+    for name in SOURCE_TABLES:
         source[name].withColumns(changes.get(name, {})).repartition(4).write.parquet(target.path(name))
     return target.folder
 
