@@ -6,6 +6,7 @@ Reading a count back probes level after level until one is missing. So a level i
 """
 
 import math
+import mmap
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -29,6 +30,8 @@ _FLOORS = np.array(sorted({math.ceil(2 ** (step / LEVELS_PER_DOUBLING)) for step
 COUNT_OF_LEVEL = np.concatenate([[0], np.sqrt(_FLOORS[:-1] * (_FLOORS[1:] - 1.0)), _FLOORS[-1:]])
 
 COUNTED_KEYS = "shard int, keys binary, counts binary"
+# A broadcast filter is this mark, then in 64-bit words its number of shards, their offsets and their content.
+_MARK = b"LOGBLOOM"
 
 
 def level_of(counts: np.ndarray) -> np.ndarray:
@@ -112,16 +115,18 @@ class ShardedFilter(NamedTuple):
         return cls(scratch.store(shards, **LARGE_ROWS), shard_count)
 
     def broadcast(self, max_bytes: int) -> Broadcast | None:
-        """Send the whole filter to all workers in the form that :func:`probe` takes, unless it is too large."""
+        """Send the whole filter to all workers for :func:`open_broadcast`, unless it is too large."""
         if 8 * (self.shards.agg(F.sum("word_count")).first()[0] or 0) > max_bytes:
             return None
         word_counts = np.zeros(self.shard_count, np.int64)
         for shard, word_count in self.shards.select("shard", "word_count").collect():
             word_counts[shard] = word_count
-        whole = Ragged(np.empty(word_counts.sum(), np.uint64), offsets_of(word_counts))
+        offsets = offsets_of(word_counts)
+        head = _MARK + np.append(self.shard_count, offsets).tobytes()
+        content, starts = bytearray(head).ljust(len(head) + 8 * offsets[-1]), len(head) + 8 * offsets
         for shard, words in self.shards.select("shard", "words").toLocalIterator():
-            whole.values[whole.offsets[shard] : whole.offsets[shard + 1]] = np.frombuffer(words, np.uint64)
-        return self.shards.sparkSession.sparkContext.broadcast(whole)
+            content[starts[shard] : starts[shard + 1]] = words
+        return self.shards.sparkSession.sparkContext.broadcast(content)
 
     def probe_remotely(self, blocks: DataFrame, keys_of: Callable[[bytes], np.ndarray]) -> DataFrame:
         """Send the keys of each ``block``'s ``content`` to their shards, for rows of ``keys`` and ``levels``."""
@@ -133,6 +138,23 @@ class ShardedFilter(NamedTuple):
         )
 
 
+def open_broadcast(shared: Broadcast) -> Ragged:
+    """A broadcast filter in the form that :func:`probe` takes.
+
+    Spark hands a broadcast to an executor as a file. Mapping that file lets all its workers share one copy.
+    """
+    if not getattr(shared, "_path", None):
+        # With encryption switched on, there is no file.
+        content = shared.value
+    else:
+        with open(shared._path, "rb") as file:
+            content = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+    start = content.find(_MARK) + len(_MARK)
+    words = np.frombuffer(content, np.uint64, (len(content) - start) // 8, start)
+    offsets, values = np.split(words[1:], [int(words[0]) + 1])
+    return Ragged(values, offsets.astype(np.int64))
+
+
 def _ask(keys_of: Callable, shard_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, content in zip(batch["block"], batch["content"], strict=True):

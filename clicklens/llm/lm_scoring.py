@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from clicklens.llm.arrays import Ragged, as_lists, combine, number_distinct, offsets_of, ranges
 from clicklens.llm.blocks import pack_blocks, unpack_block
-from clicklens.llm.bloom_counts import COUNT_OF_LEVEL, COUNTED_KEYS, ShardedFilter, answered, count_keys, probe
+from clicklens.llm.bloom_counts import (
+    COUNT_OF_LEVEL,
+    COUNTED_KEYS,
+    ShardedFilter,
+    answered,
+    count_keys,
+    open_broadcast,
+    probe,
+)
 from clicklens.llm.texts import LOWERED_AT_WHITE_SPACE, Words, prepare_workers, rebatch, utf8
 from clicklens.session import task_count
 from clicklens.storage import LARGE_ROWS, Scratch, materialize
@@ -163,8 +171,9 @@ class _Scorer:
     common_words: Broadcast
 
     def with_whole_filter(self, shards: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels_of = partial(probe, open_broadcast(shards))
         for batch in rebatch(batches, "text", SCORED_BATCH_BYTES):
-            yield self._score(batch, partial(probe, shards.value))
+            yield self._score(batch, levels_of)
 
     def keys_of_block(self, content: bytes) -> np.ndarray:
         return _Tokens(unpack_block(content)["text"]).events(self.order)
