@@ -29,10 +29,8 @@ class Dataset:
     def __init__(self, folder: Path | str):
         self.folder = str(folder)
         self._database = duckdb.connect()
-        for name in COLUMNS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                self._database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(folder).glob("*.parquet"):
+            self._database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
 
     @classmethod
     def of(cls, folder: Path, **rows: Iterable[Sequence]) -> "Dataset":
