@@ -1,71 +1,67 @@
-"""Random forests on MLlib. The 0/1 label is regressed, so the trees' mean prediction is a click probability.
+"""Random forests. The 0/1 label is regressed, so the trees' mean prediction is a click probability.
 
-MLlib gets every row, as its bins. Its own thresholds would come from a sample and so depend on how rows are stored.
+Trees see only a row's bins, so rows that agree in those are merged, and a pass costs no more than the distinct ones do.
+MLlib cannot draw single rows out of merged ones, and keeps two numbers per row and tree for the length of a fit.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from functools import cached_property
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, Row, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.clicks import click_rate, summed
-from clicklens.functions.numbers import fill_missing
 from clicklens.models.binning import Bins, learn_bins
+from clicklens.models.growing import Tree, grow_trees
 from clicklens.models.saving import load_parameters, save_parameters
 from clicklens.models.splits import ROOT, LevelSplit, Split, leaf_rule, leaves_of
 from clicklens.operators.encoding import Features
-from clicklens.operators.sampling import DEFAULT_SEED
-from clicklens.storage import claim, shared_folder, small_frame
+from clicklens.operators.sampling import DEFAULT_SEED, lot
+from clicklens.storage import Scratch, ship_package, small_frame, store
 
-TREES = 50
-# Each tree draws this share of the rows without replacement: as many distinct rows as a bootstrap sample holds.
-ROW_SHARE = 0.632
-MIN_LEAF_ROWS = 5
 DEFAULT_DEPTH = 6
-# MLlib's trees cannot grow deeper than this, which is room for a billion leaves each.
+# Trees grow no deeper than this, which is room for a billion leaves each.
 FULL_DEPTH = 30
 
-# Both the number of tasks and their size grow with the root of the rows, from the first size up to the second.
-MIN_ROWS_PER_TASK = 4_096
-MAX_ROWS_PER_TASK = 1_000_000
-
 _LEAF_SCHEMA = "tree_id int, leaf_id bigint, leaf_rule string, prediction double"
+_TREE_SCHEMA = (
+    "tree_no int, depth int, first_open bigint, prediction array<double>, gain array<double>,"
+    " feature array<bigint>, left array<bigint>, right_bins binary"
+)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Forest:
-    """A fitted forest with the bins and levels that it learned. Without training rows there is no ``model``."""
+    """A fitted forest with the bins and levels that it learned. Without training rows there are no ``trees``."""
 
     spark: SparkSession
     bins: Bins
     row_count: int
-    model: RandomForestRegressionModel | None
+    trees: list[Tree]
 
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Add the trees' mean prediction, or 0 if there is none."""
-        if self.model is None:
+        if not (trees := self.trees):
             return rows.withColumn(name, F.lit(0.0))
-        predicted = self.model.transform(_with_vector(self.bins.add_to(rows), self.bins))
-        # Rounding can lift a leaf of nothing but clicks just above 1.
-        return predicted.select(*rows.columns, F.least(fill_missing(F.col("_prediction"), 0), F.lit(1.0)).alias(name))
+
+        def mean_prediction(binned: np.ndarray) -> np.ndarray:
+            return sum(tree.prediction.take(tree.leaves(binned)) for tree in trees) / len(trees)
+
+        return self.bins.add_to(rows).select(*rows.columns, self._from_bins(mean_prediction, "double").alias(name))
 
     def depth(self) -> int:
         """The most splits between a root and a leaf."""
-        return max(tree.depth for tree in self.model.trees) if self.model else 0
+        return max((tree.depth for tree in self.trees), default=0)
 
     def importance(self) -> DataFrame:
         """Each feature's share of the squared error that splits removed, over all trees, and its rank by that."""
-        removed = dict.fromkeys(self.bins.features, 0.0)
-        for nodes in self._trees.values():
-            for node in filter(_is_split, nodes.values()):
-                removed[self.bins.features[node.featureIndex]] += node.gain * node.weight
+        removed = {
+            name: float(sum(tree.gain[tree.feature == number].sum() for tree in self.trees))
+            for number, name in enumerate(self.bins.features)
+        }
         overall = sum(removed.values()) or 1.0
         ranked = sorted(removed, key=lambda feature: (-removed[feature], feature))
         return small_frame(
@@ -79,74 +75,78 @@ class Forest:
 
         The rules speak of rows in which no feature is missing.
         """
-        if self.model is None:
+        if not (trees := self.trees):
             return small_frame(self.spark, [], f"{_LEAF_SCHEMA}, row_count bigint, clicks bigint, click_rate double")
-        leaves = [leaf for tree_no, nodes in self._trees.items() for leaf in self._describe_leaves(tree_no + 1, nodes)]
+
+        def nodes_reached(binned: np.ndarray) -> list[np.ndarray]:
+            return list(np.column_stack([tree.leaves(binned) for tree in trees]))
+
+        leaves = [leaf for tree_no, tree in enumerate(trees) for leaf in self._describe_leaves(tree_no + 1, tree)]
         counts = [F.count("*").alias("row_count"), F.sum(label).alias("clicks")]
         cells = self.bins.add_to(rows).groupBy(*self.bins.columns).agg(*counts)
         reached = (
-            self.model.transform(_with_vector(cells, self.bins), {self.model.leafCol: "leaves"})
-            .select(F.posexplode(vector_to_array(F.col("leaves"))).alias("tree_no", "leaf_no"), "row_count", "clicks")
-            .groupBy((F.col("tree_no") + 1).alias("tree_id"), F.col("leaf_no").cast("int").alias("leaf_no"))
+            cells.withColumn("nodes", self._from_bins(nodes_reached, "array<bigint>"))
+            .select(F.posexplode("nodes").alias("tree_no", "node"), "row_count", "clicks")
+            .groupBy((F.col("tree_no") + 1).alias("tree_id"), "node")
             .agg(*summed("row_count", "clicks"))
         )
         return (
-            small_frame(self.spark, leaves, f"{_LEAF_SCHEMA}, leaf_no int")
-            .join(reached, ["tree_id", "leaf_no"])
-            .drop("leaf_no")
+            small_frame(self.spark, leaves, f"{_LEAF_SCHEMA}, node bigint")
+            .join(reached, ["tree_id", "node"])
+            .drop("node")
             .withColumn("click_rate", click_rate("row_count"))
         )
 
     def save(self, model_dir: str) -> None:
-        if self.model is not None:
-            claim(self.spark, f"{model_dir}/trees")
-            self.model.write().overwrite().save(f"{model_dir}/trees")
+        if self.trees:
+            rows = [(tree_no, *tree[:-1], tree.right_bins.tobytes()) for tree_no, tree in enumerate(self.trees)]
+            store(small_frame(self.spark, rows, _TREE_SCHEMA), f"{model_dir}/trees")
         save_parameters(self.spark, model_dir, {"bins": asdict(self.bins), "row_count": self.row_count})
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "Forest":
-        saved = load_parameters(spark, model_dir)
-        model = RandomForestRegressionModel.load(f"{model_dir}/trees") if saved["row_count"] else None
-        return cls(spark, Bins(**saved["bins"]), saved["row_count"], model)
-
-    @cached_property
-    def _trees(self) -> dict[int, dict[int, Row]]:
-        """Every tree's nodes by heap number. MLlib shows them to Python only in the table that it saves."""
-        if self.model is None:
-            return {}
-        folder = shared_folder(self.spark).new_scratch_folder()
-        self.model.save(f"{folder}/forest")
-        weight = F.col("nodeData.impurityStats")[0].alias("weight")
-        saved = self.spark.read.parquet(f"{folder}/forest/data")
-        saved = saved.select("treeID", "nodeData.*", "nodeData.split.*", weight)
-        trees, numbers = defaultdict(dict), {}
-        # Saved ids run in pre-order, so a parent comes before its children.
-        for node in sorted(saved.drop("split", "impurityStats").collect()):
-            number = numbers.get((node.treeID, node.id), ROOT)
-            trees[node.treeID][number] = node
-            numbers[node.treeID, node.leftChild], numbers[node.treeID, node.rightChild] = 2 * number, 2 * number + 1
-        folder.remove()
-        return trees
-
-    def _describe_leaves(self, tree_id: int, nodes: Mapping[int, Row]) -> list[tuple]:
-        splits = {number: self._as_split(node) for number, node in nodes.items() if _is_split(node)}
+        saved, trees = load_parameters(spark, model_dir), []
+        rows = spark.read.parquet(f"{model_dir}/trees").collect() if saved["row_count"] else []
+        for _, depth, first_open, *arrays, bits in sorted(rows):
+            right_bins = np.frombuffer(bits, np.uint8).reshape(len(arrays[0]), -1)
+            trees.append(Tree(depth, first_open, *map(np.array, arrays), right_bins))
+        return cls(spark, Bins(**saved["bins"]), saved["row_count"], trees)
+
+    def _from_bins(self, compute: Callable[[np.ndarray], np.ndarray | list], data_type: str) -> Column:
+        """A column that is computed from a matrix of bin numbers, once for each distinct row of a batch."""
+        ship_package(self.spark)
+
+        def from_bins(binned: pd.DataFrame) -> pd.Series:
+            cell = binned.groupby(list(binned.columns), sort=False).ngroup().to_numpy()
+            distinct = np.empty((cell.max(initial=-1) + 1, binned.shape[1]), np.int32)
+            distinct[cell] = binned.to_numpy()
+            return pd.Series(compute(distinct)).take(cell).reset_index(drop=True)
+
+        return F.pandas_udf(from_bins, data_type)(F.struct(*self.bins.columns))
+
+    def _describe_leaves(self, tree_id: int, tree: Tree) -> list[tuple]:
+        nodes, splits, waiting = {ROOT: 0}, {}, [ROOT]
+        while waiting:
+            number = waiting.pop()
+            if (left := int(tree.left[nodes[number]])) != nodes[number]:
+                splits[number] = self._as_split(tree, nodes[number])
+                nodes |= {2 * number: left, 2 * number + 1: left + 1}
+                waiting += [2 * number, 2 * number + 1]
         return [
-            (tree_id, leaf, leaf_rule(splits, leaf), min(nodes[leaf].prediction, 1.0), leaf_no)
-            for leaf_no, leaf in enumerate(leaves_of(splits))
+            (tree_id, leaf, leaf_rule(splits, leaf), float(tree.prediction[nodes[leaf]]), nodes[leaf])
+            for leaf in leaves_of(splits)
         ]
 
-    def _as_split(self, node: Row) -> Split | LevelSplit:
+    def _as_split(self, tree: Tree, node: int) -> Split | LevelSplit:
         """Translate a split of bin numbers back to the feature's own values."""
-        feature = self.bins.features[node.featureIndex]
+        feature, goes_right = self.bins.features[tree.feature[node]], np.unpackbits(tree.right_bins[node]).tolist()
         if feature in self.bins.thresholds:
-            (cut,) = node.leftCategoriesOrThreshold
-            return Split(feature, [-math.inf, *self.bins.thresholds[feature]][int(cut)], nulls_left=True)
+            last_left = goes_right.index(1) - 1
+            return Split(feature, [-math.inf, *self.bins.thresholds[feature]][last_left], nulls_left=True)
         # List the side that does not hold bin 0, which stands for all other levels.
-        left_bins = set(node.leftCategoriesOrThreshold)
-        listed_left = 0 not in left_bins
         levels = enumerate(self.bins.levels[feature], start=1)
-        listed = [level for bin_no, level in levels if (bin_no in left_bins) == listed_left]
-        return LevelSplit(feature, listed, listed_left)
+        listed = [level for bin_no, level in levels if goes_right[bin_no] != goes_right[0]]
+        return LevelSplit(feature, listed, listed_left=bool(goes_right[0]))
 
 
 def fit_forest(
@@ -162,45 +162,10 @@ def fit_forest(
 
     With ``depth`` None, nodes are split for as long as that gains and leaves enough rows, down to ``FULL_DEPTH``.
     """
-    spark, bins, row_count = rows.sparkSession, learn_bins(rows, label, features), rows.count()
-    if not row_count:
-        return Forest(spark, bins, 0, None)
-
-    points = bins.add_to(rows).select(key, label, *bins.columns, F.lit(1).alias("_weight"))
-    most_bins = 1 + max(map(len, [*bins.thresholds.values(), *bins.levels.values()]))
-    if row_count < most_bins:
-        # MLlib refuses a factor that has more levels than there are rows. Weightless copies change no split.
-        points = points.union(points.withColumn("_weight", F.lit(0)))
-    # MLlib draws rows by their place in a partition, so the partitions and their order must follow from the rows alone.
-    tasks = math.ceil(max(math.sqrt(row_count / MIN_ROWS_PER_TASK), row_count / MAX_ROWS_PER_TASK))
-    ordered = points.repartition(tasks, key).sortWithinPartitions(*points.columns)
-    estimator = RandomForestRegressor(
-        featuresCol="_vector",
-        labelCol=label,
-        weightCol="_weight",
-        predictionCol="_prediction",
-        numTrees=TREES,
-        bootstrap=False,
-        subsamplingRate=ROW_SHARE,
-        featureSubsetStrategy="onethird",
-        minWeightFractionPerNode=min(MIN_LEAF_ROWS / row_count, 0.49),
-        maxDepth=FULL_DEPTH if depth is None else depth,
-        maxBins=max(most_bins, 2),
-        cacheNodeIds=True,
-        seed=seed,
-    )
-    return Forest(spark, bins, row_count, estimator.fit(_with_vector(ordered, bins)))
-
-
-def _is_split(node: Row) -> bool:
-    return node.leftChild >= 0
-
-
-def _with_vector(binned: DataFrame, bins: Bins) -> DataFrame:
-    """Add MLlib's feature vector of bin numbers, in which those of factors are marked as unordered."""
-    for name, column in zip(bins.features, bins.columns, strict=True):
-        if name in bins.levels:
-            # MLlib reads this mark only from columns of doubles.
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": len(bins.levels[name]) + 1}}
-            binned = binned.withColumn(column, F.col(column).cast("double")).withMetadata(column, nominal)
-    return VectorAssembler(inputCols=bins.columns, outputCol="_vector").transform(binned)
+    if depth is not None and not 0 <= depth <= FULL_DEPTH:
+        raise ValueError(f"A forest's depth must lie between 0 and {FULL_DEPTH}, got {depth}")
+    bins = learn_bins(rows, label, features)
+    alike = bins.add_to(rows).groupBy(F.col(label).cast("int").alias("label"), *bins.columns)
+    with Scratch() as scratch:
+        cells = scratch.store(alike.agg(F.count("*").alias("copies"), F.min(lot(key, seed, "forest")).alias("lot")))
+        return Forest(rows.sparkSession, bins, *grow_trees(cells, bins, FULL_DEPTH if depth is None else depth, seed))
