@@ -1,29 +1,25 @@
-"""Ridge logistic regression with an effect for every level of very wide factors, such as users and ads, on MLlib.
+"""Ridge logistic regression with an effect for every level of very wide factors, such as users and ads.
 
-Levels are numbered, and effects are looked up, by joins. Only MLlib's coefficient vector, one number per level, is held
-in one place.
+The effects are fitted in shards on the executors and looked up by joins, so no one place holds a number per level.
 """
 
+import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.numbers import fill_missing
 from clicklens.models.saving import load_parameters, save_parameters
+from clicklens.models.sharded import fit_sharded
 from clicklens.operators.encoding import Features, factor_values
+from clicklens.operators.joins import busy_keys, with_piece
 from clicklens.operators.metrics import label_counts
-from clicklens.operators.ordering import running_totals
-from clicklens.storage import cached, materialize, store
+from clicklens.storage import materialize, store
 
-MAX_ITERATIONS = 5_000
-TOLERANCE = 1e-11
-NEGLIGIBLE_WEIGHT = 1e-20
+# There is a block of rows for every core, as far as that leaves its size between these two.
+MIN_ROWS_PER_BLOCK = 250_000
+MAX_ROWS_PER_BLOCK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -40,7 +36,7 @@ class PersonalModel:
         terms = [_number(feature) * slope for feature, slope in self.slopes.items()]
         terms += [F.zeroifnull(f"_{factor}") for factor in self.factors]
         probability = 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
-        return _look_up(rows, self.factors, self.effects, "effect").select(*rows.columns, probability.alias(name))
+        return _look_up(rows, self.factors, self.effects).select(*rows.columns, probability.alias(name))
 
     def save(self, model_dir: str) -> None:
         store(self.effects, f"{model_dir}/effects")
@@ -58,56 +54,43 @@ def fit_personal_model(rows: DataFrame, label: str, features: Features, penalty:
     Null is a level, and no level is pooled. Rows with only one label give a constant model. ``rows`` is read three
     times.
     """
+    if penalty < 0:
+        raise ValueError(f"A penalty cannot be negative, got {penalty}")
     factors = list(features.factors)
-    clicks, non_clicks = rows.agg(*label_counts(label)).first()
-    distinct = factor_values(rows, factors).distinct()
-    numbered = running_totals(distinct, ["level_value"], {"rank": F.lit(1)}, by=["feature"])
-    levels = materialize(numbered.select("feature", _level("level_value").alias("level"), F.expr("rank - 1 AS number")))
+    clicks, non_clicks, widths, scales = rows.agg(
+        *label_counts(label),
+        F.array(*(F.approx_count_distinct(name, rsd=0.2) for name in factors)),
+        F.array(*(F.greatest(F.max(F.abs(_number(name))), F.lit(1.0)) for name in features.numeric)),
+    ).first()
+    log_odds, level = math.log((clicks + 0.5) / (non_clicks + 0.5)), _level("level_value").alias("level")
     if not (clicks and non_clicks):
-        no_effects = levels.select("feature", "level", F.lit(0.0).alias("effect"))
-        return PersonalModel(float(np.log((clicks + 0.5) / (non_clicks + 0.5))), {}, factors, no_effects)
-
-    sizes = dict(levels.groupBy("feature").count().collect())
-    width = sum(sizes.values()) + len(features.numeric)
-    rows_per_penalty = 2 * penalty * (clicks + non_clicks) ** 2 / (clicks * non_clicks)
-    estimator = LogisticRegression(
-        labelCol=label,
-        weightCol="weight",
-        regParam=2 * penalty / (clicks + non_clicks),
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
-    )
-    with cached(_look_up(rows, factors, levels, "number").drop(*factors)) as numbered_rows:
-        vectors = _vectors(numbered_rows, features).select(label, "features", F.lit(1.0).alias("weight"))
-        fit = estimator.fit(vectors.union(_scaling_row(rows.sparkSession, width, rows_per_penalty)))
-    if fit.summary.totalIterations >= MAX_ITERATIONS:
-        raise RuntimeError(f"The personal model did not converge in {MAX_ITERATIONS} iterations")
-
-    *by_factor, slopes = np.split(fit.coefficients.toArray(), np.cumsum([sizes[factor] for factor in factors]))
-    # At the optimum a factor's effects sum to 0. Only the penalty says so, which is what the search feels last.
-    effects = pa.concat_tables(
-        pa.table({"feature": pa.repeat(factor, len(own)), "number": np.arange(len(own)), "effect": own - own.mean()})
-        for factor, own in zip(factors, by_factor, strict=True)
+        no_effects = factor_values(rows, factors).distinct().select("feature", level, F.lit(0.0).alias("effect"))
+        return PersonalModel(log_odds, {}, factors, materialize(no_effects))
+
+    # Numbers are scaled into [-1, 1] so that their squares cannot overflow, and their penalty is scaled to match.
+    scaled = rows.select(
+        F.col(label).cast("tinyint"),
+        *((_number(name) / scale).alias(name) for name, scale in zip(features.numeric, scales, strict=True)),
+        *(F.col(name).cast("bigint") for name in factors),
     )
+    row_count, cores = clicks + non_clicks, rows.sparkSession.sparkContext.defaultParallelism
+    block_count = math.ceil(max(min(cores, row_count / MIN_ROWS_PER_BLOCK), row_count / MAX_ROWS_PER_BLOCK))
+    # With its rows in one block, a level of the widest factor is sent only once per pass. Busy ones are divided.
+    widest = factors[widths.index(max(widths))] if factors else features.numeric[0]
+    divided = with_piece(scaled, widest, busy_keys(scaled, [widest]), scaled.columns)
+    blocks = divided.repartition(block_count, widest, "_piece").drop("_piece")
+
+    slope_ridges = [2 * penalty / scale / scale for scale in scales]
+    (intercept, *slopes), effects = fit_sharded(blocks, block_count, log_odds, slope_ridges, 2.0 * penalty)
+    feature = F.get(F.lit(factors).cast("array<string>"), "factor_no").alias("feature")
     return PersonalModel(
-        fit.intercept + float(sum(own.mean() for own in by_factor)),
-        dict(zip(features.numeric, slopes.tolist(), strict=True)),
+        intercept,
+        {name: slope / scale for name, slope, scale in zip(features.numeric, slopes, scales, strict=True)},
         factors,
-        levels.join(rows.sparkSession.createDataFrame(effects), ["feature", "number"]).drop("number"),
+        effects.select(feature, level, "effect"),
     )
 
 
-def _scaling_row(spark: SparkSession, width: int, rows_per_penalty: float) -> DataFrame:
-    """A row that is too light to move the optimum, but adds to every feature's variance what the penalty is worth.
-
-    MLlib scales its search by the variances alone. A rare level's curvature is nearly all penalty, so without this row
-    its steps would be far too long, and the search would take many times as many passes.
-    """
-    values = F.array_repeat(F.lit((rows_per_penalty / NEGLIGIBLE_WEIGHT) ** 0.5), width)
-    return spark.range(1, numPartitions=1).select(F.lit(0), array_to_vector(values), F.lit(NEGLIGIBLE_WEIGHT))
-
-
 def _number(name: str) -> Column:
     return fill_missing(F.col(name).cast("double"), 0)
 
@@ -117,17 +100,9 @@ def _level(name: str) -> Column:
     return F.struct(F.col(name).cast("bigint").alias("value"))
 
 
-def _look_up(rows: DataFrame, factors: list[str], levels: DataFrame, column: str) -> DataFrame:
-    """Add as ``_<factor>`` what a column of ``levels`` says about each factor's value."""
+def _look_up(rows: DataFrame, factors: list[str], effects: DataFrame) -> DataFrame:
+    """Add as ``_<factor>`` the effect of each factor's value."""
     for factor in factors:
-        own = levels.where(F.col("feature") == factor).select("level", column).toDF("_level", f"_{factor}")
+        own = effects.where(F.col("feature") == factor).select("level", "effect").toDF("_level", f"_{factor}")
         rows = rows.join(own, _level(factor) == F.col("_level"), "left").drop("_level")
     return rows
-
-
-def _vectors(numbered: DataFrame, features: Features) -> DataFrame:
-    """Add sparse ``features``: each factor's indicators, and then the numbers."""
-    numbers, indicators = ([f"{prefix}_{name}" for name in features.factors] for prefix in ("", "_indicators"))
-    encoder = OneHotEncoder(inputCols=numbers, outputCols=indicators, dropLast=False).fit(numbered)
-    encoded = encoder.transform(numbered).withColumns({name: _number(name) for name in features.numeric})
-    return VectorAssembler(inputCols=[*indicators, *features.numeric], outputCol="features").transform(encoded)

@@ -22,6 +22,11 @@ MAX_TILES = 400_000
 SMALL_TILE = 5_000
 LARGE_TILE = 10_000_000
 
+# A key with more rows than one piece has is busy. A sample with this many rows per piece finds such keys.
+ROWS_PER_PIECE = 100_000
+SAMPLED_PER_PIECE = 100
+MAX_BUSY_KEYS = 100_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -41,6 +46,28 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
     return rows.join(keyed, same_key, how).drop(*renamed.values())
 
 
+def busy_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A small, fixed table of the keys, null too, whose rows are worth cutting into several ``_pieces``.
+
+    It is an estimate, so it may decide where rows are worked on, but never what comes of them.
+    """
+    share = min(SAMPLED_PER_PIECE / ROWS_PER_PIECE, 1.0)
+    pieces = F.ceil(F.count("*") / (share * ROWS_PER_PIECE)).alias("_pieces")
+    busy = rows.select(*on).sample(fraction=share, seed=0).groupBy(*on).agg(pieces).where("_pieces > 1")
+    busiest = busy.orderBy(F.desc("_pieces")).limit(MAX_BUSY_KEYS).collect()
+    return small_frame(rows.sparkSession, busiest, busy.schema.toDDL())
+
+
+def with_piece(rows: DataFrame, on: str, busy: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``_piece``: rows of :func:`busy_keys` are dealt into pieces by the columns ``by``, and others get 0."""
+    return _with_piece_count(rows, on, busy).select(*rows.columns, F.pmod(F.xxhash64(*by), "_pieces").alias("_piece"))
+
+
+def _with_piece_count(rows: DataFrame, on: str, busy: DataFrame) -> DataFrame:
+    counts = F.broadcast(busy.withColumnRenamed(on, "_busy"))
+    return rows.join(counts, F.col(on).eqNullSafe(F.col("_busy")), "left").fillna(1, "_pieces")
+
+
 def merge_with_suffixes(
     left: DataFrame, right: DataFrame, on: str, suffixes: tuple[str, str] = ("_x", "_y")
 ) -> DataFrame:
