@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clicklens.functions.clicks import summed
 from clicklens.functions.members import all_present
 from clicklens.functions.times import MICROS_PER_SECOND, epoch_micros
-from clicklens.operators.joins import join_summary, union_all
+from clicklens.operators.joins import busy_keys, join_summary, union_all
 from clicklens.operators.ordering import running_totals
 
 # Events without a time are put after every real moment, where they neither precede nor follow anything. Filtering them
@@ -25,22 +25,36 @@ def _events(logs: Mapping[str, DataFrame], on: Sequence[str]) -> DataFrame:
 
 
 def count_earlier_events(
-    rows: DataFrame, key: str, time: str, on: Sequence[str], logs: Mapping[str, DataFrame]
+    rows: DataFrame, key: str, time: str, on: Sequence[str], logs: Mapping[str, DataFrame | Column]
 ) -> DataFrame:
     """For each row's unique ``key``, count each log's events with the same ``on`` and a strictly earlier ``event_ts``.
 
+    In place of a log, a condition says which of the rows are themselves its events, so they are shuffled only once.
     The counts are named after the logs, and are null for a row that lacks its time or one of ``on``. Rows and events
     are laid on one timeline and the events are summed along it; a very active timeline is spread over many tasks.
+
+    ``rows`` is read several times, so materialize it first if it is costly.
     """
-    counts = _events(logs, on).groupBy(*on, "_at")
-    events = counts.agg(*(F.count_if(F.col("_log") == index).alias(name) for index, name in enumerate(logs)))
-    probes = rows.select(key, *on, epoch_micros(F.col(time)).alias("_at"))
-    is_placed = all_present([*on, "_at"])
-
-    timeline = union_all([probes.where(is_placed), events])
-    probes_first = ["_at", F.asc_nulls_last(key)]
-    counted = running_totals(timeline, probes_first, {name: F.coalesce(name, F.lit(0)) for name in logs}, by=on)
-    return union_all([counted.where(F.col(key).isNotNull()), probes.where(~is_placed)]).drop("_at")
+    others = {name: log for name, log in logs.items() if isinstance(log, DataFrame)}
+    own_marks = [log.cast("int").alias(name) for name, log in logs.items() if name not in others]
+    probes = rows.select(key, *on, epoch_micros(F.col(time)).alias("_at"), *own_marks)
+    is_placed, is_probe = all_present([*on, "_at"]), F.col(key).isNotNull()
+    timeline = probes.where(is_placed)
+    if others:
+        marks = [(F.col("_log") == index).cast("int").alias(name) for index, name in enumerate(others)]
+        timeline = union_all([timeline, _events(others, on).select(*on, "_at", *marks)])
+
+    busy = F.broadcast(busy_keys(timeline, on))
+    earlier = Window.partitionBy(*on).orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    counts = [F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in logs]
+    counted = timeline.join(busy, list(on), "left_anti").select(key, *on, *counts)
+    if not busy.isEmpty():
+        crowded = timeline.join(busy, list(on), "left_semi")
+        apart = union_all([crowded.where(is_probe).drop(*logs), crowded.groupBy(*on, "_at").agg(*summed(*logs))])
+        probes_first = ["_at", F.asc_nulls_last(key)]
+        sliced = running_totals(apart, probes_first, {name: F.zeroifnull(name) for name in logs}, by=on)
+        counted = union_all([counted, sliced])
+    return union_all([counted.where(is_probe), probes.where(~is_placed).drop(*logs)]).drop("_at")
 
 
 def flag_following_events(

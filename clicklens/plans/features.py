@@ -174,11 +174,17 @@ def click_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
         for scope, on in HISTORY_KEYS.items()
     ]
     rows = materialize(shown).select("source", "row_id", LABEL, "event_ts", F.inline(F.array(*scopes)))
-    events = {"shown": rows.where(is_labelled()), "clicks": rows.where(is_clicked())}
+    events = {"shown": is_labelled(), "clicks": is_clicked()}
     probes = rows.withColumn("probe", F.struct("source", "row_id"))
     counted = count_earlier_events(probes, "probe", "event_ts", ["scope", *ids], events)
-    measures = [total("shown").alias("shown"), F.max(F.try_divide("clicks", "shown")).alias("click_rate")]
-    return counted.groupBy("probe.source", "probe.row_id").pivot("scope", list(HISTORY_KEYS)).agg(*measures)
+    measures = []
+    for scope in HISTORY_KEYS:
+        own_shown = F.when(F.col("scope") == scope, F.col("shown"))
+        rate = F.max(F.try_divide("clicks", own_shown))
+        measures += [total(own_shown).alias(f"{scope}_shown"), rate.alias(f"{scope}_click_rate")]
+    # A row's three counts come from different tasks, so grouping before the shuffle would only widen them.
+    gathered = counted.select("probe.*", "scope", *events).repartition("source", "row_id")
+    return gathered.groupBy("source", "row_id").agg(*measures)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
