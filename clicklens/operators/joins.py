@@ -63,6 +63,17 @@ def with_piece(rows: DataFrame, on: str, busy: DataFrame, by: Sequence[str]) ->
     return _with_piece_count(rows, on, busy).select(*rows.columns, F.pmod(F.xxhash64(*by), "_pieces").alias("_piece"))
 
 
+def join_in_pieces(rows: DataFrame, table: DataFrame, on: str, busy: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Left-join a table to rows whose :func:`busy_keys` are dealt over many tasks by the columns ``by``.
+
+    Adaptive execution splits a partition only once it is hundreds of compressed megabytes, and sorting that many narrow
+    rows takes several times as much memory.
+    """
+    every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)).alias("_piece")
+    copies = _with_piece_count(table, on, busy).select(*table.columns, every_piece)
+    return with_piece(rows, on, busy, by).join(copies, [on, "_piece"], "left").drop("_piece")
+
+
 def _with_piece_count(rows: DataFrame, on: str, busy: DataFrame) -> DataFrame:
     counts = F.broadcast(busy.withColumnRenamed(on, "_busy"))
     return rows.join(counts, F.col(on).eqNullSafe(F.col("_busy")), "left").fillna(1, "_pieces")

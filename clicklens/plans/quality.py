@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.clicks import in_contextual_slot, is_contextual_ad, is_labelled
-from clicklens.operators.joins import join_summary, union_all
+from clicklens.operators.joins import busy_keys, join_in_pieces, join_summary, union_all
 from clicklens.operators.profiling import count_orphans
 from clicklens.operators.sampling import complement
+from clicklens.session import run_concurrently
 from clicklens.sources.tables import Tables
 from clicklens.storage import store
 
@@ -66,13 +67,13 @@ def validate_impressions(spark: SparkSession, data_dir: str, output_dir: str | N
         "repeat": F.col("impression_id") == F.coalesce("first_id", "impression_id"),
     }
     reason = F.coalesce(*(F.when(~is_met.eqNullSafe(True), name) for name, is_met in requirements.items()))
-    rejected = (
-        join_summary(impressions, repeated, content, "left")
-        .join(ads, "ad_id", "left")
-        .join(searches.join(users, "user_id", "left"), "search_id", "left")
-        .select(*impressions.columns, reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    references = [(impressions, ["ad_id"]), (impressions, ["search_id"]), (searches, ["user_id"])]
+    busy_ads, busy_searches, busy_users = run_concurrently(spark, lambda pair: busy_keys(*pair), references)
+    searches = join_in_pieces(searches, users, "user_id", busy_users, ["search_id"])
+    rows = join_summary(impressions, repeated, content, "left")
+    rows = join_in_pieces(rows, ads, "ad_id", busy_ads, ["impression_id"])
+    rows = join_in_pieces(rows, searches, "search_id", busy_searches, ["impression_id"])
+    rejected = rows.select(*impressions.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
     quarantined = store(rejected, target.path("quarantined_impressions"))
     store(complement(impressions, quarantined, "impression_id"), target.path("sound_impressions"))
     return quarantined.select("impression_id", "reason")
