@@ -16,6 +16,9 @@ def test_the_optimum_is_found_without_holding_a_number_per_level_in_one_place(sp
         "if(id % 3 = 0, NULL, id - 1000) AS person",
         "nullif(id % 7, 6) AS slot",
     )
+    # The first fit of a session imports modules and ships the package, whatever the number of levels.
+    two_rows = spark.range(2, numPartitions=1).selectExpr("int(id) AS label", "0 AS rate", "0 AS slot")
+    personal.fit_personal_model(two_rows, "label", Features(("rate",), ("slot",)), penalty=5)
     tracemalloc.start()
     try:
         model = personal.fit_personal_model(rows, "label", Features(("rate",), ("person", "slot")), penalty=5)
