@@ -44,11 +44,11 @@ class Forest:
 
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Add the trees' mean prediction, or 0 if there is none."""
-        if not (trees := self.trees):
+        if not (trees := [(tree.router(), tree.prediction) for tree in self.trees]):
             return rows.withColumn(name, F.lit(0.0))
 
-        def mean_prediction(binned: np.ndarray) -> np.ndarray:
-            return sum(tree.prediction.take(tree.leaves(binned)) for tree in trees) / len(trees)
+        def mean_prediction(columns: np.ndarray) -> np.ndarray:
+            return sum(prediction.take(route(columns)) for route, prediction in trees) / len(trees)
 
         return self.bins.add_to(rows).select(*rows.columns, self._from_bins(mean_prediction, "double").alias(name))
 
@@ -75,13 +75,13 @@ class Forest:
 
         The rules speak of rows in which no feature is missing.
         """
-        if not (trees := self.trees):
+        if not (routers := [tree.router() for tree in self.trees]):
             return small_frame(self.spark, [], f"{_LEAF_SCHEMA}, row_count bigint, clicks bigint, click_rate double")
 
-        def nodes_reached(binned: np.ndarray) -> list[np.ndarray]:
-            return list(np.column_stack([tree.leaves(binned) for tree in trees]))
+        def nodes_reached(columns: np.ndarray) -> list[np.ndarray]:
+            return list(np.column_stack([route(columns) for route in routers]))
 
-        leaves = [leaf for tree_no, tree in enumerate(trees) for leaf in self._describe_leaves(tree_no + 1, tree)]
+        leaves = [leaf for tree_id, tree in enumerate(self.trees, 1) for leaf in self._describe_leaves(tree_id, tree)]
         counts = [F.count("*").alias("row_count"), F.sum(label).alias("clicks")]
         cells = self.bins.add_to(rows).groupBy(*self.bins.columns).agg(*counts)
         reached = (
@@ -113,13 +113,13 @@ class Forest:
         return cls(spark, Bins(**saved["bins"]), saved["row_count"], trees)
 
     def _from_bins(self, compute: Callable[[np.ndarray], np.ndarray | list], data_type: str) -> Column:
-        """A column that is computed from a matrix of bin numbers, once for each distinct row of a batch."""
+        """A column that is computed from bin numbers, one array per feature, once for each distinct row of a batch."""
         ship_package(self.spark)
 
         def from_bins(binned: pd.DataFrame) -> pd.Series:
             cell = binned.groupby(list(binned.columns), sort=False).ngroup().to_numpy()
-            distinct = np.empty((cell.max(initial=-1) + 1, binned.shape[1]), np.int32)
-            distinct[cell] = binned.to_numpy()
+            distinct = np.empty((binned.shape[1], cell.max(initial=-1) + 1), int)
+            distinct[:, cell] = binned.to_numpy().T
             return pd.Series(compute(distinct)).take(cell).reset_index(drop=True)
 
         return F.pandas_udf(from_bins, data_type)(F.struct(*self.bins.columns))

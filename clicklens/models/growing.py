@@ -1,13 +1,16 @@
 """Growing all regression trees of a forest together, with one Spark pass per level.
 
 The input is ``cells``: the rows that agree in label and bins, merged. A tree draws each row by itself, so it gets a
-binomial number of a cell's rows. In a pass, each block of cells counts its drawn rows per open node, feature and bin.
-The counts are shuffled by tree and node, and only the splits that are chosen from them leave the executors.
+binomial number of a cell's rows. These numbers are drawn once and kept with the cells, in packed slices. In a pass,
+each block of cells counts its drawn rows per open node, feature and bin. The counts are shuffled by tree and node, and
+only the splits that are chosen from them leave the executors.
 """
 
+import io
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,9 +30,12 @@ MIN_LEAF_ROWS = 5
 # Both the number of blocks and their size grow with the root of the cells, from the first size up to the second.
 MIN_CELLS_PER_BLOCK = 16_384
 MAX_CELLS_PER_BLOCK = 400_000
+# A block is worked on in slices whose arrays fit a processor's cache.
+CELLS_PER_SLICE = 16_000
 # The nodes of a tree are split in groups that have about this many counts between them.
 COUNTS_PER_GROUP = 1 << 16
 
+_SLICE_SCHEMA = "labels binary, columns binary, weights binary"
 _COUNT_SCHEMA = "tree_no bigint, group_no bigint, gaps binary, counts binary"
 _SPLIT_SCHEMA = (
     "tree_no bigint, node bigint, feature bigint, right_bins binary, gain double,"
@@ -52,12 +58,35 @@ class Tree(NamedTuple):
     left: np.ndarray
     right_bins: np.ndarray
 
-    def leaves(self, binned: np.ndarray) -> np.ndarray:
-        """The node in which each row of bin numbers ends."""
-        goes_right, values = np.unpackbits(self.right_bins, axis=1), binned.ravel()
-        node, starts = np.zeros(len(binned), int), np.arange(0, binned.size, binned.shape[1])
+    def router(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from bin numbers, one array per feature, to the node in which each row ends."""
+        goes_right = np.unpackbits(self.right_bins, axis=1)
+        is_leaf = self.left == np.arange(len(self.left))
+        leaves = np.flatnonzero(is_leaf)
+        if len(leaves) > 64:
+            return partial(self._walk, goes_right)
+
+        # Each leaf has a bit, which a bin keeps unless it leads away from that leaf. A row's bins keep just one bit.
+        below, kept = np.zeros(len(is_leaf), np.uint64), {}
+        below[leaves] = np.uint64(1) << np.arange(len(leaves), dtype=np.uint64)
+        for node in np.flatnonzero(~is_leaf)[::-1]:
+            feature, (left, right) = self.feature[node], below[self.left[node] :][:2]
+            below[node] = left | right
+            kept[feature] = kept.get(feature, ~np.uint64(0)) & ~np.where(goes_right[node], left, right)
+
+        def look_up(columns: np.ndarray) -> np.ndarray:
+            bits = np.full(columns.shape[1], below[0])
+            for feature, by_bin in kept.items():
+                bits &= by_bin.take(columns[feature])
+            return leaves.take(_bit_numbers(bits))
+
+        return look_up
+
+    def _walk(self, goes_right: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        values, rows = columns.ravel(), np.arange(columns.shape[1])
+        node = np.zeros_like(rows)
         for _ in range(self.depth):
-            own_bin = values.take(starts + self.feature.take(node))
+            own_bin = values.take(self.feature.take(node) * len(rows) + rows)
             node = self.left.take(node) + goes_right.take(node * goes_right.shape[1] + own_bin)
         return node
 
@@ -88,10 +117,10 @@ def grow_trees(cells: DataFrame, bins: Bins, depth: int, seed: int) -> tuple[int
     # A tree that happens to draw no row keeps the click rate of all rows.
     trees = dict.fromkeys(range(TREES), Tree(0, 0, *_new_leaves(0, [clicks / row_count], math.ceil(width / 8))))
 
-    # Every pass repeats the draws, so the blocks and their order must follow from the cells alone.
-    columns = ["copies", "label", "lot", *bins.columns]
+    # A lost block repeats its draws, so the blocks and their order must follow from the cells alone.
     block_count = math.ceil(max(math.sqrt(cell_count / MIN_CELLS_PER_BLOCK), cell_count / MAX_CELLS_PER_BLOCK))
-    blocks = cells.select(*columns).repartition(block_count, *bins.columns).sortWithinPartitions(*columns).persist()
+    dealt = cells.select("copies", "label", "lot", *bins.columns).repartition(block_count, *bins.columns)
+    blocks = dealt.mapInArrow(partial(_draw, CELLS_PER_SLICE), _SLICE_SCHEMA).persist()
     try:
         for _ in range(max(depth, 1)):
             growing = {tree_no: tree for tree_no, tree in trees.items() if tree.first_open < len(tree.left)}
@@ -104,6 +133,20 @@ def grow_trees(cells: DataFrame, bins: Bins, depth: int, seed: int) -> tuple[int
     return row_count, list(trees.values())
 
 
+def _draw(slice_cells: int, block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per slice of a block: its labels, its bins by feature, and by tree the rows drawn from each cell."""
+    if not (batches := list(block)):
+        return
+    cells = pa.Table.from_batches(batches).combine_chunks()
+    cells = cells.sort_by([(name, "ascending") for name in cells.column_names])
+    randoms = [_random(cells["lot"][0].as_py(), tree_no) for tree_no in range(TREES)]
+    for part in cells.to_batches(slice_cells):
+        copies, labels, _, *columns = (column.to_numpy() for column in part.columns)
+        weights = [random.binomial(copies, ROW_SHARE) for random in randoms]
+        arrays = {"labels": labels, "columns": columns, "weights": weights}
+        yield pa.RecordBatch.from_pydict({name: [_packed(np.array(values))] for name, values in arrays.items()})
+
+
 @dataclass(frozen=True)
 class _Level:
     """One pass. A tree's counts are laid out by open node, tried feature, one of ``width`` bins, and label."""
@@ -136,20 +179,14 @@ class _Level:
 
     def _count(self, block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A block's non-zero counts per tree and group of nodes, with the gaps between their places."""
-        if not (batches := list(block)):
+        rows = (row for batch in block for row in batch.to_pylist())
+        if not (slices := [[np.load(io.BytesIO(packed)) for packed in row.values()] for row in rows]):
             return
-        copies, labels, lots, *columns = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
-        binned, group_size = np.column_stack(columns), self._group_nodes * self._tries * self.width * 2
-        for tree_no, tree in self.trees.items():
-            weights = _random(lots[0], tree_no).binomial(copies, ROW_SHARE)
-            drawn = np.flatnonzero(weights > 0)
-            node = tree.leaves(binned.take(drawn, axis=0)) - tree.first_open
-            drawn, node = drawn[node >= 0], node[node >= 0]
-            if not len(drawn):
+        group_size = self._group_nodes * self._tries * self.width * 2
+        for tree_no in self.trees:
+            places, counts = self._count_tree(tree_no, slices)
+            if not len(places):
                 continue
-            own_bins = binned.take(self._tried(tree_no).T.take(node, axis=1) + drawn * len(columns))
-            places = ((node * self._tries + np.arange(self._tries)[:, None]) * self.width + own_bins) * 2
-            places, counts = _sum_by_place((places + labels[drawn]).ravel(), np.tile(weights[drawn], self._tries))
             groups, starts = np.unique(places // group_size, return_index=True)
             gaps = [np.diff(own, prepend=0).astype(np.int32) for own in np.split(places % group_size, starts[1:])]
             yield pa.RecordBatch.from_pydict(
@@ -161,6 +198,25 @@ class _Level:
                 }
             )
 
+    def _count_tree(self, tree_no: int, slices: Sequence[Sequence[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """The places at which one tree has drawn rows, ascending, and their counts."""
+        tree, tried, span = self.trees[tree_no], self._tried(tree_no), self.width * 2
+        route, size, parts = tree.router(), tried.size * span, []
+        # Rows in nodes that are no longer open are counted behind the last place, which is cheaper than removing them.
+        closed = ((0, 0), (tree.first_open, 0))
+        starts = np.pad(np.arange(0, size, span).reshape(tried.shape).T, closed, constant_values=size)
+        tries = list(zip(np.ascontiguousarray(np.pad(tried.T, closed)), np.ascontiguousarray(starts), strict=True))
+        for labels, columns, weights in slices:
+            node, drawn, rows = route(columns), weights[tree_no].astype(float), np.arange(len(labels))
+            for feature, start in tries:
+                places = start.take(node) + columns.take(feature.take(node) * len(rows) + rows).astype(int) * 2 + labels
+                if size < len(rows):
+                    parts.append((np.arange(size), np.bincount(places, drawn, size)[:size]))
+                else:
+                    counted = np.flatnonzero((drawn > 0) & (places < size))
+                    parts.append((places.take(counted), drawn.take(counted)))
+        return _sum_by_place(*map(np.concatenate, zip(*parts, strict=True)))
+
     def _choose(self, counted: pa.Table) -> pa.Table:
         """Add up the blocks' counts for one group of nodes, and find the split that removes most squared error."""
         tree_no, first = counted["tree_no"][0].as_py(), counted["group_no"][0].as_py() * self._group_nodes
@@ -208,13 +264,25 @@ def _new_leaves(first: int, predictions: Sequence[float], bin_bytes: int) -> tup
     return np.array(predictions, float), np.zeros(count), np.zeros(count, int), first + np.arange(count), no_bins
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Non-negative integers in the narrowest type that holds them, as ``np.load`` reads them."""
+    packed = io.BytesIO()
+    np.save(packed, counts.astype(np.min_scalar_type(counts.max())))
+    return packed.getvalue()
+
+
+def _bit_numbers(bits: np.ndarray) -> np.ndarray:
+    """Which one of its 64 bits each value has set: the exponent that it has as a double."""
+    return (bits.view(np.int64).astype(float).view(np.int64) >> 52 & 0x7FF) - 1023
+
+
 def _random(*seeds: int) -> np.random.Generator:
     return np.random.default_rng([int(seed) % 2**64 for seed in seeds])
 
 
 def _sum_by_place(places: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places that occur, ascending, and their weights. Sorting is cheaper only where they lie far apart."""
-    if places.max() > 16 * len(places):
+    if places.max(initial=0) > 16 * len(places):
         found, numbers = np.unique(places, return_inverse=True)
         return found, np.bincount(numbers, weights)
     sums = np.bincount(places, weights)

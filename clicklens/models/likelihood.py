@@ -85,7 +85,12 @@ def sum_terms(cells: DataFrame, features: Features, trials: Sequence[Trial]) ->
     for i, name in enumerate(features.factors):
         effects = [(number, *effect) for number, trial in enumerate(trials) for effect in trial.effects[i]]
         schema = f"_model int, `{name}` bigint, _term{i} int, _effect{i} double"
-        rows = rows.join(small_frame(spark, effects, schema), ["_model", name], "left")
+        table = small_frame(spark, effects, schema)
+        if len(trials) == 1:
+            # A single integer is much cheaper to look up than a pair.
+            rows = rows.join(table.drop("_model"), name, "left")
+        else:
+            rows = rows.join(table, ["_model", name], "left")
     scaled = [f"(`{name}` - _shifts[{i}]) / _scales[{i}] AS _x{i}" for i, name in enumerate(features.numeric)]
     parts = [f"_slopes[{i}] * _x{i}" for i in range(len(scaled))]
     parts += [f"coalesce(_effect{i}, 0)" for i in range(len(factor_terms))]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.clicks import click_rate, cross_entropy
-from clicklens.functions.numbers import bin_lower_edge, bin_number, total
+from clicklens.functions.numbers import bin_lower_edge, bin_number, log_scale_step
 from clicklens.operators.ordering import number_rows, running_totals
 from clicklens.storage import small_frame
 
@@ -113,24 +113,54 @@ def roc_curve(rows: DataFrame, label: str, score: str) -> DataFrame:
 
 
 def score_quality(rows: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group: ``row_count``, ``clicks``, ``non_clicks``, ``log_loss``, the exact ``auc`` and ``rmse``."""
-    return quality_at(with_positives(_score_levels(rows, label, score, by), by), by)
+    """Per group: ``row_count``, ``clicks``, ``non_clicks``, ``log_loss``, the exact ``auc`` and ``rmse``.
+
+    Scores are ranked within narrow bands, and then the bands among each other, so no ranking is stored. A band lies in
+    one step of a logarithmic scale and in one of the scores' even slices, which keeps it small however close they are.
+    """
+    levels = _score_levels(rows, label, score, by).repartitionByRange("threshold", *by)
+    band = {"_step": log_scale_step(F.col("threshold")), "_slice": F.spark_partition_id()}
+
+    def clicks_above(*group: str) -> Column:
+        so_far = Window.partitionBy(*group).orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum("clicks").over(so_far) - F.col("clicks")
+
+    within = F.expr("sum(non_clicks * (_above + clicks / 2)) AS _within")
+    ranked = levels.withColumns(band).withColumn("_above", clicks_above(*band, *by))
+    bands = ranked.groupBy(*band, *by).agg(F.max("threshold").alias("threshold"), within, *_error_sums())
+
+    # This window sees one row per band.
+    pairs = F.sum("clicks").cast("double") * F.sum("non_clicks")
+    auc = F.try_divide(F.expr("sum(_within + double(non_clicks) * _above)"), pairs).alias("auc")
+    sums = (F.sum(name).alias(name) for name in ("clicks", "non_clicks", "_loss", "_squares"))
+    return _quality(bands.withColumn("_above", clicks_above(*by)).groupBy(*by).agg(auc, *sums), by)
 
 
 def quality_at(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """:func:`score_quality` from scores that are already ranked, as by :func:`roc_points`."""
+    return _quality(points.groupBy(*by).agg(area_under_curve().alias("auc"), *_error_sums()), by)
+
+
+def _error_sums() -> list[Column]:
+    """Aggregates over label counts per ``threshold``: both labels' rows, their log loss and their squared error."""
     clicks, non_clicks, level = F.col("clicks"), F.col("non_clicks"), F.col("threshold")
+    return [
+        F.sum(clicks).alias("clicks"),
+        F.sum(non_clicks).alias("non_clicks"),
+        F.sum(clicks * cross_entropy(F.lit(1), level) + non_clicks * cross_entropy(F.lit(0), level)).alias("_loss"),
+        F.sum(clicks * (1 - level) ** 2 + non_clicks * level**2).alias("_squares"),
+    ]
 
-    def mean(for_click: Column, for_non_click: Column) -> Column:
-        return F.try_divide(F.sum(clicks * for_click + non_clicks * for_non_click), F.sum(clicks + non_clicks))
 
-    return points.groupBy(*by).agg(
-        total(clicks + non_clicks).alias("row_count"),
-        total(clicks).alias("clicks"),
-        total(non_clicks).alias("non_clicks"),
-        mean(cross_entropy(F.lit(1), level), cross_entropy(F.lit(0), level)).alias("log_loss"),
-        area_under_curve().alias("auc"),
-        F.sqrt(mean((1 - level) ** 2, level**2)).alias("rmse"),
+def _quality(sums: DataFrame, by: Sequence[str]) -> DataFrame:
+    row_count = F.col("clicks") + F.col("non_clicks")
+    return sums.select(
+        *by,
+        F.coalesce(row_count, F.lit(0)).alias("row_count"),
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in ("clicks", "non_clicks")),
+        F.try_divide("_loss", row_count).alias("log_loss"),
+        "auc",
+        F.sqrt(F.try_divide("_squares", row_count)).alias("rmse"),
     )
 
 

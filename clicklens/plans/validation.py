@@ -156,13 +156,15 @@ def compare_click_models(
         scored = model.score(scored, name)
 
     names = ["constant", *fitters]
-    quality = metrics.score_quality(scored.unpivot(LABEL, names, "model_name", "score"), LABEL, "score", ["model_name"])
+    # Models go by number while their scores are ranked, which is cheaper to hash, shuffle and sort than a name.
+    scores = scored.select(LABEL, F.posexplode(F.array(*names)).alias("model_no", "score"))
+    models = [(number, name, train_rows) for number, name in enumerate(names)]
     return (
-        small_frame(spark, [(name, train_rows) for name in names], "model_name string, train_rows bigint")
-        .join(quality, "model_name", "left")
+        small_frame(spark, models, "model_no int, model_name string, train_rows bigint")
+        .join(metrics.score_quality(scores, LABEL, "score", ["model_no"]), "model_no", "left")
         .withColumnsRenamed({"row_count": "validation_rows", "clicks": "validation_clicks"})
         .fillna(0, ["validation_rows", "validation_clicks"])
-        .drop("non_clicks")
+        .drop("model_no", "non_clicks")
     )
 
 
