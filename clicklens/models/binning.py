@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.numbers import fill_missing
 from clicklens.models.cuts import find_cuts
-from clicklens.operators.encoding import Features, factor_values, level_number
+from clicklens.operators.encoding import Features, level_number
 from clicklens.session import run_concurrently
 from clicklens.storage import small_frame
 
@@ -69,5 +69,5 @@ def learn_bins(rows: DataFrame, label: str, features: Features) -> Bins:
 def _levels(rows: DataFrame, factors: Sequence[str]) -> dict[str, list[int]]:
     if not factors:
         return {}
-    found = factor_values(rows, factors).dropna().distinct().collect()
-    return {name: sorted(level for feature, level in found if feature == name) for name in factors}
+    found = rows.agg(*(F.collect_set(F.col(name).cast("bigint")) for name in factors)).first()
+    return dict(zip(factors, map(sorted, found), strict=True))

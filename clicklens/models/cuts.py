@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.functions.numbers import fill_missing, is_finite, log_scale_step
+from clicklens.functions.numbers import constant_array, fill_missing, is_finite, log_scale_step
 from clicklens.operators.metrics import label_counts
 from clicklens.storage import small_frame
 
@@ -93,6 +93,10 @@ def find_cuts(rows: DataFrame, label: str, features: Sequence[str]) -> dict[str,
         table = table[:, table[-4].argsort()]
         return [_Histogram(*table[-4:, table[0] == number]) for number in range(len(features))]
 
+    def step(number: Column) -> Column:
+        """Feature and step in one integer. As a join key that is never null, it is computed only once for a row."""
+        return F.coalesce(log_scale_step(number) * len(features) + F.col("feature_no"), F.lit(0))
+
     histograms = count(values, F.when(is_finite(value), log_scale_step(value)))
     while open_ranges := [
         (number, *bounds)
@@ -100,9 +104,11 @@ def find_cuts(rows: DataFrame, label: str, features: Sequence[str]) -> dict[str,
         for bounds in np.column_stack(histogram[:2])[histogram.is_open()].tolist()
     ]:
         ranges = small_frame(rows.sparkSession, open_ranges, "feature_no int, low double, high double")
-        located = values.withColumn("step", F.when(is_finite(value), log_scale_step(value))).join(
-            ranges.withColumn("step", log_scale_step(F.col("low"))), ["feature_no", "step"]
-        )
+        lows = constant_array(histogram.low[histogram.is_open()].min(initial=math.inf) for histogram in histograms)
+        highs = constant_array(histogram.high[histogram.is_open()].max(initial=-math.inf) for histogram in histograms)
+        near = values.where(value.between(F.get(lows, "feature_no"), F.get(highs, "feature_no")))
+        steps = ranges.select(step(F.col("low")).alias("step"), "low", "high")
+        located = near.withColumn("step", step(value)).join(F.broadcast(steps), "step")
         part = F.expr(f"floor((value - low) / (high - low) * {max(2, RANGES_PER_PASS // len(open_ranges))})")
         finer = count(located.where("value BETWEEN low AND high"), "low", part)
         histograms = list(map(_Histogram.refined, histograms, finer))

@@ -6,6 +6,7 @@ otherwise splits the log's hot partitions. The functions here cover the cases in
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.members import all_present
 from clicklens.functions.numbers import total
-from clicklens.session import task_count
+from clicklens.session import default_settings, task_count
 from clicklens.storage import small_frame
 
 TILES_PER_TASK = 4
@@ -27,12 +28,32 @@ ROWS_PER_PIECE = 100_000
 SAMPLED_PER_PIECE = 100
 MAX_BUSY_KEYS = 100_000
 
+# A task holds about this many rows of a keyed table in a hash table.
+HASHED_ROWS_PER_TASK = 500_000
+_HASHED_LOOKUPS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+}
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def hashed_lookups(largest: DataFrame) -> AbstractContextManager[None]:
+    """A block in which logs are joined to keyed tables, none with more rows than ``largest``, without being sorted.
+
+    Adaptive execution hashes a table whose partitions all turn out small, and else sorts as usual. It also splits the
+    log's hot partitions sooner. Whatever the session has set itself stays as it is.
+    """
+    spark, settings = largest.sparkSession, dict(_HASHED_LOOKUPS)
+    if (tasks := math.ceil(largest.count() / HASHED_ROWS_PER_TASK)) > task_count(spark):
+        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(tasks)
+    return default_settings(spark, settings)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that may have hot keys to a summary that was grouped by those keys. Null keys match nothing.
 

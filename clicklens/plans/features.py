@@ -11,7 +11,7 @@ from clicklens.functions.numbers import fill_missing, finite_or_null, parse_deci
 from clicklens.functions.times import parse_time
 from clicklens.operators.drift import distribution_distances
 from clicklens.operators.encoding import Features, compare_levels, sparse_design_matrix
-from clicklens.operators.joins import join_summary, union_all
+from clicklens.operators.joins import hashed_lookups, join_summary, union_all
 from clicklens.operators.profiling import stack_named
 from clicklens.operators.timelines import count_earlier_events
 from clicklens.plans.inputs import rated_impressions
@@ -78,7 +78,8 @@ def filled(rows: DataFrame, names: Sequence[str] = CONTEXT_COLUMNS) -> DataFrame
 
 def extended_rows(tables: Tables) -> DataFrame:
     """The filled training rows of the extended models, stored because fitting reads them several times."""
-    return materialize(filled(training_rows(tables)).select(KEY, LABEL, *EXTENDED_FOREST_FEATURES.names))
+    with hashed_lookups(tables["searches"]):
+        return materialize(filled(training_rows(tables)).select(KEY, LABEL, *EXTENDED_FOREST_FEATURES.names))
 
 
 def activity_counts(tables: Tables) -> DataFrame:
